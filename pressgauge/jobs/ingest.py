@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.execution import run_together, stage_counting
@@ -15,6 +15,7 @@ from pressgauge.operators.classify import classify
 from pressgauge.operators.dedup import INSERTION_ORDER, first_unseen, narrowed_to_batch
 from pressgauge.operators.ordering import with_rising_ids
 from pressgauge.roster import Roster
+from pressgauge.sources.news_csv import read_news_csv
 from pressgauge.sources.news_store import NewsStore
 from pressgauge.sources.tables import Tables
 from pressgauge.sources.versions import Batch
@@ -90,6 +91,20 @@ def ingest_collected(tables: Tables, store_path: str) -> Saved:
     return _save(tables, store_path, articles)
 
 
+def import_csv(spark: SparkSession, csv_path: str, store_path: str) -> None:
+    """Fill a new store from CSV in the layout of the export, keeping ids, labels and sentiments.
+
+    CSV does not tell null from ''. An empty source, title or content becomes '', and an empty URL
+    or sentiment null.
+    """
+    news = read_news_csv(spark, csv_path).fillna("", subset=["source", "title", "content"])
+    store = NewsStore.open_or_create(spark, store_path)
+    stored = store.read_with_origin()
+    if not stored.isEmpty():
+        raise FileExistsError(f"the news store at {store_path} already holds articles")
+    store.replace_all(stored.unionByName(news, allowMissingColumns=True))
+
+
 def log_searches(responses: DataFrame) -> None:
     """Log the items per politician and month, as a warning where responses failed."""
     counts = response_counts(responses).orderBy(F.desc("failed"), "politician", "month_start")

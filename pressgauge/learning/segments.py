@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import run_together, stage_counting
+from pressgauge.execution import run_together, stage
 from pressgauge.roster import Roster
 from pressgauge.sources.schemas import NEGATIVE, POSITIVE
 
@@ -36,9 +36,10 @@ def source_segments(
 
     Of several `tries` from different starting points, the tightest grouping is kept.
     """
-    profiles, outlets = stage_counting(source_profiles(news, roster))
+    profiles = stage(source_profiles(news, roster))
     grouped = profiles.withColumn("segment", F.lit(0))
-    if outlets:
+    # Spark's k-means fails unless it has two different points.
+    if profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
         points = profiles.withColumn("features", array_to_vector("profile"))
         learners = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(tries)]
         models = run_together(news.sparkSession, [partial(one.fit, points) for one in learners])

@@ -4,6 +4,7 @@ import math
 from datetime import datetime, timezone
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pressgauge.sources.schemas import TABLES
@@ -20,6 +21,13 @@ def rows(table):
     return in_order(tuple(row.values()) for row in records(table))
 
 
+def evaluate(spark, expression, texts):
+    """What a column expression makes of each text, as a dict."""
+    table = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    found = records(table.withColumn("result", expression(table["text"])))
+    return {row["text"]: row["result"] for row in found}
+
+
 def in_order(tuples):
     """Sorted tuples; nulls come first, and tiny differences between floats play no role."""
 

@@ -49,3 +49,18 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each of the data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes settings of the session for the length of one test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
