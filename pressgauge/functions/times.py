@@ -28,13 +28,12 @@ ZONE_OFFSETS = {
 
 _YEAR = r"(?!0000)\d{4}"
 _RFC_822 = (
-    rf"^(?:[A-Z]+\s*,\s*|[A-Z]{{3}}\s+)?(\d\d?\s+[A-Z]{{3}}\s+{_YEAR}\s+\d\d?:\d\d(?::\d\d)?)"
-    rf"\s+([+-]\d\d:?\d\d|{'|'.join(ZONE_OFFSETS)})\z"
-)
-_ISO_8601 = (
-    rf"^({_YEAR}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?)(?:(?<=:\d\d:\d\d)[.,]\d+)?"
-    r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
+    rf"^(?:[A-Z]+ *, *|[A-Z]{{3}} +)?(\d\d? +[A-Z]{{3}} +{_YEAR} +\d\d?:\d\d(?::\d\d)? +)"
+    rf"(?:[+-]\d\d:?\d\d|{'|'.join(ZONE_OFFSETS)})\z"
 )
+_ISO_MINUTE = rf"^{_YEAR}-\d\d-\d\dT\d\d:\d\d"
+_ISO_SECOND = r":\d\d(?:\.\d+)?"
+_ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _COLLECTED = rf"^({_YEAR}-\d\d?-\d\d?[Tt]\d\d?:\d\d?:\d\d?)(?:Z*\z|[+.])"
 
 
@@ -117,14 +116,21 @@ def _read_as_utc(clock: Column) -> Column:
 
 
 def _iso_8601(text: Column) -> Column:
-    clock, zone = (or_null(F.regexp_extract(text, _ISO_8601, group)) for group in (1, 2))
-    with_seconds = F.rpad(clock, len("yyyy-MM-ddTHH:mm:ss"), ":00")
-    return F.concat(with_seconds, F.coalesce(zone, F.lit("Z"))).try_cast("timestamp")
+    # Spark's cast takes far more than ISO 8601, but a zone only after seconds.
+    complete = (
+        F.when(text.rlike(rf"{_ISO_MINUTE}{_ISO_SECOND}{_ISO_ZONE}\z"), text)
+        .when(text.rlike(rf"{_ISO_MINUTE}{_ISO_SECOND}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_ISO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(
+            text.rlike(rf"{_ISO_MINUTE}{_ISO_ZONE}\z"), F.regexp_replace(text, _ISO_MINUTE, "$0:00")
+        )
+    )
+    return whole_seconds(complete.try_cast("timestamp"))
 
 
 def _rfc_822(text: Column) -> Column:
-    clock, zone = (F.regexp_extract(text, _RFC_822, group) for group in (1, 2))
+    clock = F.regexp_replace(F.regexp_extract(text, _RFC_822, 1), "  +", " ")
+    zone = F.substring_index(text, " ", -1)
     offsets = F.map_from_arrays(F.lit(list(ZONE_OFFSETS)), F.lit(list(ZONE_OFFSETS.values())))
     offset = F.coalesce(F.try_element_at(offsets, zone), F.replace(zone, F.lit(":")))
-    canonical = F.concat(F.regexp_replace(or_null(clock), r"\s+", " "), F.lit(" "), offset)
-    return F.try_to_timestamp(canonical, F.lit("d MMM yyyy H:mm[:ss] Z"))
+    return F.try_to_timestamp(F.concat(clock, offset), F.lit("d MMM yyyy H:mm[:ss] Z"))

@@ -1,12 +1,19 @@
-"""Discovering the themes of the coverage without labels, by latent Dirichlet allocation."""
+"""Discovering the themes of the coverage without labels.
+
+Headlines and summaries are too short to reveal a mix of topics one by one, so the model explains
+which words occur together in the corpus as a whole: Yan, Guo, Lan and Cheng, "A Biterm Topic Model
+for Short Texts" (WWW 2013). Spark sums those co-occurrences over all articles in a single pass.
+Their matrix has a fixed size, so fitting it costs the same for any number of articles.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +35,12 @@ class TopicSettings:
     """
 
     topics: int = 8
-    vocabulary: int = 2000
+    vocabulary: int = 1000
     min_share: float = 0.002
     max_share: float = 0.04
-    iterations: int = 20
+    iterations: int = 100
+    tries: int = 3
     top_words: int = 8
-    seed: int = 1
 
 
 def topic_shares(
@@ -53,39 +60,38 @@ def topic_shares(
 def assign_topics(
     news: DataFrame, roster: Roster, settings: TopicSettings = TopicSettings()
 ) -> DataFrame:
-    """Each article's main `topic`, counted from 1, and the `top_words` that describe it.
+    """Each article's main `topic`, the largest being 1, and the `top_words` that describe it.
 
     Markup and the politicians' names are removed first, so that topics are about subjects and not
     about people. An article without any word of the model gets `NO_TOPIC`.
     """
+    keys = ["id", "published_at", "politician"]
     prose = without_mentions(F.lower(F.regexp_replace(article_text(), "<[^<>]*>", " ")), roster)
     terms = F.array_distinct(words(prose, min_length=3)).alias("terms")
-    documents, count = stage_counting(news.select("id", "published_at", "politician", terms))
+    documents, count = stage_counting(news.select(*keys, terms))
     vocabulary = _vocabulary(documents, count, settings)
-    if not vocabulary:
-        no_topic = {"topic": F.lit(NO_TOPIC), "top_words": F.lit("")}
-        return documents.drop("terms").withColumns(no_topic)
-
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    bags = encoder.transform(documents)
-    # Each online step learns from a fifth of the articles, so twenty of them make four passes.
-    model = LDA(
-        k=settings.topics,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-        subsamplingRate=0.2,
-        learningOffset=2.0,
-        optimizeDocConcentration=False,
-    ).fit(bags)
+    together = _co_occurrences(documents, vocabulary)
+    if not together.any():
+        return documents.select(*keys, F.lit(NO_TOPIC).alias("topic"), F.lit("").alias("top_words"))
+
+    fits = [_fit(together, settings, seed) for seed in range(settings.tries)]
+    _, joint = max(fits, key=lambda fit: fit[0])
     descriptions = [
-        " ".join(vocabulary[word] for word in (-weights).argsort()[: settings.top_words])
-        for weights in model.topicsMatrix().toArray().T
+        " ".join(vocabulary[word] for word in np.argsort(-weights)[: settings.top_words])
+        for weights in joint.T
     ]
 
-    mixed = model.transform(bags).withColumn("mix", vector_to_array("topicDistribution"))
-    largest = F.array_max("mix")
-    topic = F.when(largest > 0, F.array_position("mix", largest)).otherwise(NO_TOPIC).cast("int")
-    assigned = mixed.select("id", "published_at", "politician", topic.alias("topic"))
+    # Each word casts one vote, divided among the topics in whole millionths so that sums are exact.
+    shares = np.rint(1e6 * joint / joint.sum(axis=1, keepdims=True))
+    votes = news.sparkSession.createDataFrame(
+        list(zip(vocabulary, shares.astype(int).tolist())), "term string, votes array<bigint>"
+    )
+    used = documents.withColumn("term", F.explode_outer("terms"))
+    sums = F.array(*[F.sum(F.get("votes", topic)) for topic in range(settings.topics)])
+    tallies = used.join(F.broadcast(votes), "term", "left").groupBy(*keys).agg(sums.alias("votes"))
+    most = F.array_max("votes")
+    topic = F.when(most > 0, F.array_position("votes", most)).otherwise(NO_TOPIC).cast("int")
+    assigned = tallies.select(*keys, topic.alias("topic"))
     return assigned.withColumn("top_words", F.get(F.lit(["", *descriptions]), F.col("topic")))
 
 
@@ -95,3 +101,24 @@ def _vocabulary(documents: DataFrame, count: int, settings: TopicSettings) -> li
         F.col("count").between(max(2, settings.min_share * count), settings.max_share * count)
     )
     return [row.term for row in usable.orderBy(F.desc("count"), "term").take(settings.vocabulary)]
+
+
+def _co_occurrences(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often two different words share an article, each article divided by its word count."""
+    if not vocabulary:
+        return np.zeros((0, 0))
+    bags = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "bag").transform(documents)
+    scaled = Normalizer(inputCol="bag", outputCol="scaled").transform(bags).select("scaled")
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(scaled)).computeGramianMatrix().toArray()
+    return matrix - np.diag(matrix.diagonal())
+
+
+def _fit(together: np.ndarray, settings: TopicSettings, seed: int) -> tuple[float, np.ndarray]:
+    """Expectation maximisation: the log likelihood and P(word, topic), largest topic first."""
+    observed = together / together.sum()
+    joint = np.random.default_rng(seed).random((len(observed), settings.topics))
+    for _ in range(settings.iterations):
+        given_topic = joint / joint.sum(axis=0)
+        expected = joint @ given_topic.T + 1e-30
+        joint = joint * ((observed / expected) @ given_topic) + 1e-30
+    return float((observed * np.log(expected)).sum()), joint[:, np.argsort(-joint.sum(axis=0))]

@@ -13,14 +13,15 @@ from pressgauge.roster import Roster
 def with_mentions(articles: DataFrame, roster: Roster) -> DataFrame:
     """Add `mentions`: the names found in `title` and `content`, in roster order."""
     lowered = articles.withColumn("_text", F.lower(article_text()))
-    return lowered.withColumn("mentions", mentioned(F.col("_text"), roster)).drop("_text")
+    # Passing the names through a one-row generator keeps Catalyst from copying the pattern search
+    # into later filters, which would run it a second time.
+    names = F.explode(F.array(mentioned(F.col("_text"), roster)))
+    return lowered.withColumn("mentions", names).drop("_text")
 
 
 def with_category(articles: DataFrame, roster: Roster) -> DataFrame:
     """Add `mentions`, `category` and `category_rank`; the last two are null if nobody is named."""
-    # Passing the names through a one-row generator keeps Catalyst from copying the pattern search
-    # into later filters, which would run it a second time.
-    found = with_mentions(articles, roster).withColumn("mentions", F.explode(F.array("mentions")))
+    found = with_mentions(articles, roster)
     labelled = found.withColumn("category", category(F.col("mentions")))
     return labelled.withColumn("category_rank", category_rank(F.col("category"), roster))
 

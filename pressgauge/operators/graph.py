@@ -68,28 +68,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     A node passes its rank on in proportion to its weights, or evenly to all nodes if it has none.
     """
-    totals = edges.groupBy(F.col("origin").alias("node")).agg(F.sum("weight").alias("total"))
-    ranks, stats = _stage_ranks(nodes.join(totals, "node", "left").withColumn("rank", F.lit(1.0)))
-    # Ranks are kept as multiples of 1/N, so that the start does not depend on N.
-    for _ in range(iterations if stats["nodes"] else 0):
-        senders = ranks.where(F.col("total").isNotNull()).withColumnRenamed("node", "origin")
-        passed = edges.join(senders, "origin").select(
-            F.col("target").alias("node"),
-            (damping * F.col("rank") * F.col("weight") / F.col("total")).alias("rank"),
-        )
-        even_share = 1 - damping + damping * stats["stranded"] / stats["nodes"]
-        received = ranks.withColumn("rank", F.lit(even_share)).unionByName(passed, True)
-        ranks, stats = _stage_ranks(
-            received.groupBy("node").agg(F.max("total").alias("total"), F.sum("rank").alias("rank"))
-        )
-    return ranks.select("node", (F.col("rank") / max(stats["nodes"], 1)).alias("rank"))
-
-
-def _stage_ranks(ranks: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    observation = Observation()
-    stranded = F.sum(F.when(F.col("total").isNull(), F.col("rank")).otherwise(0.0))
-    observed = ranks.observe(observation, F.count("*").alias("nodes"), stranded.alias("stranded"))
-    return stage(observed), observation.get
+    received, count = stage_counting(nodes.withColumn("received", F.lit(0.0)))
+    totals = stage(edges.groupBy("origin").agg(F.sum("weight").alias("total")))
+    shares = edges.join(totals, "origin").select(
+        "origin", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    )
+    # An empty share for itself keeps a node that nobody links to in the result.
+    shares = stage(shares.union(received.select("node", "node", F.lit(0.0))))
+
+    # Ranks sum to 1, so whatever was not passed along edges is what all nodes share evenly.
+    passed = 0.0
+    for _ in range(iterations if count else 0):
+        rank = F.col("received") + (1 - passed) / count
+        sent = shares.join(received.toDF("origin", "received"), "origin").groupBy("target")
+        sums = sent.agg(F.sum(rank * F.col("share"))).toDF("node", "received")
+        total = Observation()
+        received = stage(sums.observe(total, F.sum("received").alias("passed")))
+        passed = total.get["passed"]
+    return received.select("node", (F.col("received") + (1 - passed) / (count or 1)).alias("rank"))
 
 
 def _downhill(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.execution import stage
 
+MIN_HOT_ROWS = 5000
 MAX_BLOCKS = 4096
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition number above these bits
 
@@ -48,63 +49,45 @@ def stretches(
     `length`, `first_order`, `last_order`, `first_seen`, `last_seen` and `next_seen`, which is the
     following stretch's `first_seen`.
 
-    A window over the key alone would put all rows of a hot key into one task. Here `order` is cut
-    into blocks of equal size and stretches are found per key and block. Only the first and the
-    last one of a block can continue elsewhere, so only those meet to be joined up.
+    A window over the key alone would put all rows of a hot key into one task. For the largest
+    keys, `order` is therefore cut into blocks of equal size, stretches are found block by block,
+    and only those at the edges of a block meet to be joined up. There are as many such keys as
+    blocks, so any other key holds no more of the table than a block does.
     """
-    pieces = stage(_pieces(_with_blocks(rows, order), key, order, value, seen, weight))
-    at_edge = (F.col("piece_no") == 1) | F.col("next_seen").isNull()
-
-    along_key = Window.partitionBy(key).orderBy("first_order")
-    continues = F.lag(value).over(along_key).eqNullSafe(F.col(value))
-    step = F.when(F.col("piece_no") > 1, F.col("piece_no") - 1).otherwise((~continues).cast("int"))
-    edges = pieces.where(at_edge).withColumn("_step", step)
-    edges = edges.withColumn("stretch_no", F.sum("_step").over(along_key))
-
-    joined_up = (
-        edges.groupBy(key, "stretch_no", value)
-        .agg(
-            F.sum("length").alias("length"),
-            F.min("first_order").alias("first_order"),
-            F.max("last_order").alias("last_order"),
-            F.min_by("first_seen", "first_order").alias("first_seen"),
-            F.max_by("last_seen", "last_order").alias("last_seen"),
-            F.max_by("next_seen", "last_order").alias("next_seen"),
-        )
-        .withColumn("next_seen", F.coalesce("next_seen", F.lead("first_seen").over(along_key)))
-    )
-    block_starts = edges.where((F.col("piece_no") == 1) & F.col("next_seen").isNotNull())
-    inner = pieces.where(~at_edge).join(
-        block_starts.select(key, "_block", "stretch_no"), [key, "_block"]
-    )
-    inner = inner.withColumn("stretch_no", F.col("stretch_no") + F.col("piece_no") - 1)
-    return joined_up.unionByName(inner.select(joined_up.columns))
+    blocks = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
+    sizes = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
+    largest = sizes.where(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count")).take(blocks)
+    is_hot = F.xxhash64(key).isin([row.key_hash for row in largest])
+
+    plain = _stretches_within(rows.where(~is_hot), [key], order, value, seen, weight)
+    if not largest:
+        return plain
+    in_blocks = _with_blocks(rows.where(is_hot), order, blocks)
+    pieces = stage(_stretches_within(in_blocks, [key, "_block"], order, value, seen, weight))
+    return plain.unionByName(_joined_up(pieces, key, value))
 
 
 def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _with_blocks(rows: DataFrame, order: str) -> DataFrame:
+def _with_blocks(rows: DataFrame, order: str, blocks: int) -> DataFrame:
     """Add `_block`, which rises with `order` and takes each value about equally often."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(4 * partitions, MAX_BLOCKS)
     cuts = rows.approxQuantile(order, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    return Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    cut = Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)
+    return cut.withColumn("_block", F.col("_block").cast("int"))
 
 
-def _pieces(
-    rows: DataFrame, key: str, order: str, value: str, seen: str, weight: Column | None
+def _stretches_within(
+    rows: DataFrame, group: list[str], order: str, value: str, seen: str, weight: Column | None
 ) -> DataFrame:
-    """The stretches inside each block; `next_seen` is null for the last one of a block."""
-    along_block = Window.partitionBy(key, "_block").orderBy(order)
-    changes = ~F.lag(value).over(along_block).eqNullSafe(F.col(value))
-    marked = rows.withColumn("_block", F.col("_block").cast("int")).withColumns(
-        {"_change": changes.cast("int"), "_next": F.lead(seen).over(along_block)}
-    )
-    numbered = marked.withColumn("piece_no", F.sum("_change").over(along_block))
-    return numbered.groupBy(key, "_block", "piece_no", value).agg(
+    along = Window.partitionBy(*group).orderBy(order)
+    changes = ~F.lag(value).over(along).eqNullSafe(F.col(value))
+    marked = rows.withColumns({"_change": changes.cast("int"), "_next": F.lead(seen).over(along)})
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = marked.withColumn("stretch_no", F.sum("_change").over(so_far))
+    return numbered.groupBy(*group, "stretch_no", value).agg(
         F.sum(F.lit(1) if weight is None else weight).alias("length"),
         F.min(order).alias("first_order"),
         F.max(order).alias("last_order"),
@@ -112,3 +95,29 @@ def _pieces(
         F.max_by(seen, order).alias("last_seen"),
         F.max_by("_next", order).alias("next_seen"),
     )
+
+
+def _joined_up(pieces: DataFrame, key: str, value: str) -> DataFrame:
+    """From the stretches within blocks to those of the whole key."""
+    pieces = pieces.withColumnRenamed("stretch_no", "piece_no")
+    is_first, is_last = F.col("piece_no") == 1, F.col("next_seen").isNull()
+
+    along = Window.partitionBy(key).orderBy("first_order")
+    changes = ~F.lag(value).over(along).eqNullSafe(F.col(value))
+    step = F.when(is_first, changes.cast("int")).otherwise(F.col("piece_no") - 1)
+    edges = pieces.where(is_first | is_last).withColumn("_step", step)
+    edges = edges.withColumn("stretch_no", F.sum("_step").over(along))
+    outer = edges.groupBy(key, "stretch_no", value).agg(
+        F.sum("length").alias("length"),
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+        F.min_by("first_seen", "first_order").alias("first_seen"),
+        F.max_by("last_seen", "last_order").alias("last_seen"),
+        F.max_by("next_seen", "last_order").alias("next_seen"),
+    )
+    outer = outer.withColumn("next_seen", F.coalesce("next_seen", F.lead("first_seen").over(along)))
+
+    starts = edges.where(is_first & ~is_last).select(key, "_block", "stretch_no")
+    inner = pieces.where(~is_first & ~is_last).join(starts, [key, "_block"])
+    inner = inner.withColumn("stretch_no", F.col("stretch_no") + F.col("piece_no") - 1)
+    return outer.unionByName(inner.select(outer.columns))

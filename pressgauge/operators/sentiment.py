@@ -79,43 +79,43 @@ def lexicon_hits(
     keys: Sequence[str],
     tokenize: Callable[[Column], Column],
     offsets: Sequence[int],
-    first_use: bool = False,
 ) -> DataFrame:
-    """One row per lexicon token, with its valence as `_value`.
+    """One row per lexicon token, with its valence as `_value` and its `_weight` around "but".
 
-    The tokens at `offsets` from it, or with `first_use` from its first occurrence in the article,
-    are attached as `neighbour` columns. An article's first token is kept in any case, with a null
-    value if need be, so that no article drops out.
+    The tokens at `offsets` from it are attached as `neighbour` columns. An article's first token
+    is kept in any case, with a null value if need be, so that no article drops out.
     """
-    texts = articles.select(*keys, article_text().alias("_text"))
-    texts = texts.select(
-        *keys, tokenize(F.col("_text")).alias("_tokens"), _emphasis("_text").alias("_emphasis")
-    ).withColumns(
+    text, pos, but = F.col("_text"), F.col("_pos"), F.col("_but")
+    texts = articles.select(*keys, article_text().alias("_text")).select(
+        *keys,
+        tokenize(text).alias("_tokens"),
+        _emphasis(text).alias("_emphasis"),
+        F.lower(text).contains("but").alias("_may_turn"),
+    )
+    first_but = F.array_position(F.transform("_tokens", lambda token: F.lower(token)), "but")
+    texts = texts.withColumns(
         {
-            "_but": F.array_position(F.transform("_tokens", lambda t: F.lower(t)), "but") - 1,
+            "_but": F.when(F.col("_may_turn"), first_but - 1),
             "_mixed_case": ~F.forall("_tokens", in_capitals),
         }
     )
     exploded = texts.select("*", F.posexplode_outer("_tokens").alias("_pos", _neighbour_name(0)))
-    place = F.col("_pos")
-    if first_use:
-        place = F.array_position("_tokens", neighbour(0)).cast("int") - 1
-    in_context = exploded.withColumn("_place", place).withColumns(
-        {_neighbour_name(offset): F.get("_tokens", F.col("_place") + offset) for offset in offsets}
+    in_context = exploded.withColumns(
+        {_neighbour_name(offset): F.get("_tokens", pos + offset) for offset in offsets}
     )
 
     hits = look_up(in_context.drop("_tokens"), F.lower(neighbour(0)), lexicon, "valence", "_value")
-    hits = hits.where(F.col("_value").isNotNull() | (F.coalesce("_pos", F.lit(0)) == 0))
-    return hits.withColumn("_value", F.col("_value").cast("double"))
+    contrast = F.when(but < 0, 1.0).when(pos < but, BEFORE_BUT).when(pos > but, AFTER_BUT)
+    return hits.where(F.col("_value").isNotNull() | (F.coalesce(pos, F.lit(0)) == 0)).withColumns(
+        {"_value": F.col("_value").cast("double"), "_weight": contrast.otherwise(1.0)}
+    )
 
 
 def compound_scores(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply the rules for contrast and punctuation to `lexicon_hits` and sum up each article."""
-    pos, but = F.col("_pos"), F.col("_but")
-    contrast = F.when(but < 0, 1.0).when(pos < but, BEFORE_BUT).when(pos > but, AFTER_BUT)
-    units = F.rint(F.coalesce("_value", F.lit(0.0)) * contrast.otherwise(1.0) * _UNITS)
+    """Sum up each article's weighted `lexicon_hits`, add its punctuation and normalise."""
+    units = F.rint(F.coalesce("_value", F.lit(0.0)) * F.col("_weight") * _UNITS).cast("bigint")
     sums = hits.groupBy(*keys).agg(
-        raised(F.sum(units.cast("bigint")) / _UNITS, F.max("_emphasis")).alias("_total")
+        raised(F.sum(units) / _UNITS, F.max("_emphasis")).alias("_total")
     )
     total = F.col("_total")
     compound = F.round(total / F.sqrt(total * total + NORMALIZATION), 4)
@@ -158,7 +158,7 @@ def _neighbour_name(offset: int) -> str:
     return f"_back_{-offset}" if offset < 0 else f"_ahead_{offset}"
 
 
-def _emphasis(text: str) -> Column:
+def _emphasis(text: Column) -> Column:
     questions = count_ascii(text, "?")
     doubt = F.when(questions > 3, MANY_QUESTIONS).when(questions > 1, questions * QUESTION)
     exclamations = F.least(count_ascii(text, "!"), F.lit(MAX_EXCLAMATIONS))

@@ -43,11 +43,17 @@ IDIOMS = {
 HEDGES = ("kind of", "sort of", "just enough")
 NEVER_SO_BY_DISTANCE = {2: 1.5, 3: 1.25}
 
+_OFFSETS = range(-3, 3)
 # Where an idiom is looked for, as (first, last) offsets from the word; the first one found counts.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 _MARK = "|".join(map(re.escape, EDGE_MARKS))
 _WORD = rf"[^{SPACE}\p{{Punct}}]{{2,}}+"
-_MARKED_WORD = f"(?<!{NOT_SPACE})(?:({_WORD})(?:{_MARK})|(?:{_MARK})({_WORD}))(?!{NOT_SPACE})"
+# A word with one mark after it, a word with one mark before it, or any other piece as it stands.
+_START, _END = f"(?<!{NOT_SPACE})", f"(?!{NOT_SPACE})"
+_TOKEN = (
+    f"{_START}(?:(?=\\p{{Punct}})(?:{_MARK})(?={_WORD}{_END}))?"
+    f"({_WORD}(?={_END}|(?:{_MARK}){_END})|{NOT_SPACE}{{2,}}+)"
+)
 
 
 def score_full_rules(
@@ -56,7 +62,7 @@ def score_full_rules(
     """One row per article: its `keys`, a `compound` score from -1 to 1 and a `sentiment`."""
     degree_words = vocabulary.modifiers.where(F.col("kind") != NEGATOR)
     lexicon = vocabulary.lexicon.join(degree_words, "token", "left_anti")
-    hits = lexicon_hits(articles, lexicon, keys, _tokens, (-3, -2, -1, 1, 2), first_use=True)
+    hits = lexicon_hits(articles, lexicon, keys, _tokens, _OFFSETS)
 
     value = F.col("_value")
     hits = hits.withColumn("_value", value + _direction(value <= 0) * stress(neighbour(0)))
@@ -68,18 +74,22 @@ def score_full_rules(
         modified = F.when(modifies, _modified(value, distance)).otherwise(value)
         hits = hits.withColumn("_value", modified).drop("_kind")
 
-    hedged = _phrase(-3, -2).isin(*HEDGES) | _phrase(-2, -1).isin(*HEDGES)
+    hedged = _pair(-3).isin(*HEDGES) | _pair(-2).isin(*HEDGES)
     phrased = F.coalesce(_idiom(), value) - F.when(hedged, DEGREE).otherwise(0.0)
     sees_phrases = value.isNotNull() & neighbour(-3).isNotNull() & F.col("_valence_3").isNull()
     hits = hits.withColumn("_value", F.when(sees_phrases, phrased).otherwise(value))
 
-    final = F.when(F.lower(_phrase(0, 1)) == "kind of", 0.0).when(_after_least(), value * NEGATION)
-    return compound_scores(hits.withColumn("_value", final.otherwise(value)), keys)
+    final = F.when(F.lower(_pair(0)) == "kind of", 0.0).when(_after_least(), value * NEGATION)
+    per_token = hits.groupBy(*keys, neighbour(0)).agg(
+        F.min_by(final.otherwise(value), "_pos").alias("_value"),
+        F.sum("_weight").alias("_weight"),
+        F.max("_emphasis").alias("_emphasis"),
+    )
+    return compound_scores(per_token, keys)
 
 
 def _tokens(text: Column) -> Column:
-    unmarked = F.regexp_replace(text, _MARKED_WORD, "$1$2")
-    return F.regexp_extract_all(unmarked, F.lit(f"{NOT_SPACE}{NOT_SPACE}+"), 0)
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
 
 
 def _direction(downwards: Column) -> Column:
@@ -101,15 +111,23 @@ def _modified(value: Column, distance: int) -> Column:
     return boosted * factor
 
 
-def _phrase(first: int, last: int) -> Column:
-    """The tokens from one offset to another, null if the text does not reach that far."""
-    joined = F.concat_ws(" ", *[neighbour(offset) for offset in range(first, last + 1)])
-    return F.when(neighbour(first).isNotNull() & neighbour(last).isNotNull(), joined)
+def _pair(offset: int) -> Column:
+    """The token at an offset together with the next one."""
+    return F.concat(neighbour(offset), F.lit(" "), neighbour(offset + 1))
 
 
 def _idiom() -> Column:
+    """The value of the idiom that the word is part of or follows, else null."""
+    around = [neighbour(offset) for offset in _OFFSETS]
     idioms = F.map_from_arrays(F.lit(list(IDIOMS)), F.lit(list(IDIOMS.values())))
-    return F.coalesce(*[F.try_element_at(idioms, _phrase(*span)) for span in _IDIOM_SPANS])
+
+    def value(span: Column) -> Column:
+        phrase = F.slice(F.array(*around), span[0] - _OFFSETS[0] + 1, span[1] - span[0] + 1)
+        return F.try_element_at(idioms, F.array_join(phrase, " ", null_replacement=""))
+
+    values = F.transform(F.lit([list(span) for span in _IDIOM_SPANS]), value)
+    any_nearby = F.concat_ws(" ", *around).rlike("|".join(IDIOMS))
+    return F.when(any_nearby, F.get(F.array_compact(values), 0))
 
 
 def _after_least() -> Column:

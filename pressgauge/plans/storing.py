@@ -32,8 +32,7 @@ def detect_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored article and politician whom its text names, whatever its label."""
     tables = Tables(spark, data_dir)
     found = with_mentions(tables.texts("news"), tables.roster())
-    credits = found.select("id", F.explode_outer("mentions").alias("politician"))
-    return credits.where(F.col("politician").isNotNull())
+    return found.select("id", F.explode("mentions").alias("politician"))
 
 
 def dedup_by_url(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def test_chains_are_followed_to_the_end(spark, depth):
 
 
 @pytest.mark.parametrize("change_every", [1, 3, 40, 10_000])
-def test_stretches_across_blocks(spark, change_every):
+def test_stretches_of_hot_and_other_keys(spark, monkeypatch, change_every):
+    monkeypatch.setattr(ordering, "MIN_HOT_ROWS", 20)
     draw, articles, title = random.Random(change_every), [], "a"
     for seq in range(1500):
         title = draw.choice("abc") if draw.randrange(change_every) == 0 else title
