@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,9 @@ from pressgauge.sources.news_store import NewsStore
 from pressgauge.sources.schemas import TABLES
 from pressgauge.sources.tables import Tables
 from pressgauge.sources.versions import VersionedFolder
+from pressgauge.streaming.batches import Sink
 from pressgauge.streaming.ingest import ingest_landed, keep_current
+from pressgauge.streaming.views import VIEWS
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -58,7 +61,12 @@ def _run(spark: SparkSession, options: Namespace) -> int:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Save the new articles of one landed table."""
-    _INGESTS[options.channel](_tables(spark, options), options.store)
+    jobs = {
+        "feeds": partial(ingest.ingest_feeds, sanitize=options.sanitize),
+        "api": ingest.ingest_responses,
+        "collected": ingest.ingest_collected,
+    }
+    jobs[options.channel](_tables(spark, options), options.store)
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
@@ -71,6 +79,15 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
         ingest_landed(tables, options.store, options.checkpoint)
 
 
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Keep one live table up to date from a landing folder, and show its first rows."""
+    view = VIEWS[options.view]
+    sink = Sink(options.output, options.checkpoint, options.every)
+    period = Period(options.start, options.present or datetime(9999, 1, 1))
+    view.start(_tables(spark, options), period, sink).awaitTermination()
+    view.read(spark, options.output).show(truncate=60)
+
+
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Give every stored article without a sentiment one."""
     scorer = score_full_rules if options.full_rules else score
@@ -150,11 +167,6 @@ def _table_path(text: str) -> tuple[str, str]:
     return name, path
 
 
-_INGESTS = {
-    "feeds": ingest.ingest_feeds,
-    "api": ingest.ingest_responses,
-    "collected": ingest.ingest_collected,
-}
 _ARGUMENTS = {
     "--data": dict(required=True, help="folder that holds the input tables as NAME.parquet"),
     "--table": dict(
@@ -165,7 +177,7 @@ _ARGUMENTS = {
         help="read one table from another place, as Parquet, .csv or .jsonl",
     ),
     "--store": dict(required=True, help="folder of the news store"),
-    "--output": dict(required=True, help="folder for the export and the reports"),
+    "--output": dict(required=True, help="folder in which the results are published"),
     "--start": dict(
         type=datetime.fromisoformat,
         default=DEFAULT_PERIOD.start,
@@ -176,15 +188,19 @@ _ARGUMENTS = {
     "--checkpoint": dict(required=True, help="folder that remembers which files were read"),
     "--every-hours": dict(type=float, help="keep running, with this pause between cycles"),
     "--full-rules": dict(action="store_true", help="also score emoticons and idioms"),
+    "--sanitize": dict(action="store_true", help="store the markup of feeds as safe HTML"),
+    "--every": dict(metavar="INTERVAL", help="keep running, for example every '5 minutes'"),
     "--save": dict(metavar="PATH", help="a new folder for the whole result"),
-    "channel": dict(choices=_INGESTS),
+    "channel": dict(choices=["feeds", "api", "collected"]),
+    "view": dict(choices=VIEWS),
     "name": dict(choices=named_queries(), metavar="NAME", help="one of: %(choices)s"),
     "path": dict(),
 }
 _COMMANDS = {
     "run": (_run, "--data --table --store --output --start --present --skip"),
-    "ingest": (_ingest, "channel --data --table --store"),
+    "ingest": (_ingest, "channel --data --table --store --sanitize"),
     "follow": (_follow, "--data --table --store --checkpoint --every-hours"),
+    "watch": (_watch, "view --data --table --output --checkpoint --every --start --present"),
     "score": (_score, "--data --table --store --full-rules"),
     "reclassify": (_reclassify, "--data --table --store"),
     "report": (_report, "--data --table --store --output --start --present"),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ from pressgauge.files import FreshFolder
 
 T = TypeVar("T")
 
+_staged_in_block: ContextVar[list[FreshFolder] | None] = ContextVar("staged", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
@@ -41,15 +45,32 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     written table lets later steps prune columns and tells Spark its true size when it chooses a
-    join. The files are removed when the application ends.
+    join. The files are removed at the end of the enclosing `staging` block, or else when the
+    application ends.
     """
     spark = rows.sparkSession
     folder = FreshFolder(spark, shared_folder(spark), "stage")
     rows.write.parquet(folder.path)
-    folder.remove_on_exit()
+    if (in_block := _staged_in_block.get()) is None:
+        folder.remove_on_exit()
+    else:
+        in_block.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def staging() -> Iterator[None]:
+    """A block whose staged tables are removed at its end, so that a long-lived job leaves none."""
+    folders: list[FreshFolder] = []
+    outer = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def stage_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """`stage`, also counting the rows (or those that meet `condition`) in the same pass."""
     rows, count = counting(rows, condition)

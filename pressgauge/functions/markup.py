@@ -40,7 +40,7 @@ _ATTRIBUTE = r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?"
 _SAFE_URL = rf"(?i)^(?:(?:{'|'.join(SAFE_SCHEMES)}):|(?:[^/?#:&]++|&amp;)*+(?:[/?#]|\z))"
 
 
-def sanitize_html(html: Column | str, base_url: Column) -> Column:
+def sanitize_html(html: Column, base_url: Column) -> Column:
     """The markup without unsafe elements, attributes and links, its relative links resolved."""
 
     def clean(piece: Column) -> Column:
@@ -53,7 +53,8 @@ def sanitize_html(html: Column | str, base_url: Column) -> Column:
             .otherwise(F.concat(F.lit("<"), name, _attributes(piece, base_url), F.lit(">")))
         )
 
-    return F.array_join(F.transform(F.regexp_extract_all(html, F.lit(_PIECE), 0), clean), "")
+    pieces = F.transform(F.regexp_extract_all(html, F.lit(_PIECE), 0), clean)
+    return F.when(html.contains("<"), F.array_join(pieces, "")).otherwise(html)
 
 
 def _attributes(tag: Column, base_url: Column) -> Column:

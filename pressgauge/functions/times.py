@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pressgauge.functions.text import or_null, strip
+from pressgauge.functions.text import strip
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400

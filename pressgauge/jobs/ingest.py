@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import run_together, stage_counting
+from pressgauge.execution import run_together, stage_counting, staging
 from pressgauge.operators import normalize
 from pressgauge.operators.backfill import response_counts
 from pressgauge.operators.classify import classify
@@ -39,6 +39,7 @@ def new_articles(articles: DataFrame, stored: DataFrame, roster: Roster) -> Data
     return first_unseen(_candidates(articles, roster), stored)
 
 
+@staging()
 def save_articles(
     store: NewsStore, articles: DataFrame, roster: Roster, batch: Batch | None = None
 ) -> Saved:
@@ -67,10 +68,13 @@ def save_articles(
     return Saved(rows, by_category)
 
 
-def ingest_feeds(tables: Tables, store_path: str) -> Saved:
-    """Save the articles of `feed_payloads`, creating the store if it is absent."""
+def ingest_feeds(tables: Tables, store_path: str, sanitize: bool = False) -> Saved:
+    """Save the articles of `feed_payloads`, creating the store if it is absent.
+
+    Markup is stored as it was delivered, unless `sanitize` asks for safe HTML.
+    """
     articles = normalize.articles_from_feeds(
-        tables.texts("feed_payloads"), tables.read("feed_catalog")
+        tables.texts("feed_payloads"), tables.read("feed_catalog"), sanitize
     )
     return _save(tables, store_path, articles)
 

@@ -11,16 +11,17 @@ from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import run_together, stage_counting
+from pressgauge.execution import run_together, stage_counting, staging
 from pressgauge.operators import reports
 from pressgauge.period import Period
 from pressgauge.roster import Roster
 from pressgauge.sources.news_csv import write_news_csv
 from pressgauge.sources.news_store import NewsStore
-from pressgauge.sources.tables import Tables, empty_table
+from pressgauge.sources.schemas import empty_table
+from pressgauge.sources.tables import Tables
 from pressgauge.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -110,6 +111,7 @@ def _write_csv(output: VersionedFolder, news: DataFrame) -> dict[str, list[str]]
     return {CSV: [part.path]}
 
 
+@staging()
 def _write_reports(
     output: VersionedFolder, news: DataFrame, tables: Tables, period: Period
 ) -> dict[str, list[str]]:
@@ -130,17 +132,13 @@ def _write_reports(
 
 def _cells(spark: SparkSession, name: str, path: str) -> DataFrame:
     report = REPORTS[name]
-    cells = [
-        F.struct(
-            (F.col(report.series) if report.series else F.lit(amount.removesuffix("_mean"))).alias(
-                "series"
-            ),
-            F.col(amount).cast("double").alias("amount"),
-        )
-        for amount in report.amounts
-    ]
+
+    def cell(amount: str) -> Column:
+        series = F.col(report.series) if report.series else F.lit(amount.removesuffix("_mean"))
+        return F.struct(series.alias("series"), F.col(amount).cast("double").alias("amount"))
+
     return spark.read.parquet(path).select(
         F.lit(name).alias("report"),
         F.col(report.item).cast("string").alias("item"),
-        F.inline(F.array(*cells)),
+        F.inline(F.array(*map(cell, report.amounts))),
     )

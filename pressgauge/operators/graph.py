@@ -7,6 +7,7 @@ between written tables, where adaptive execution broadcasts a small side or spli
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -57,42 +58,78 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = edges.join(merged.withColumnRenamed("node", end), end, "left")
             edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
-        edges, remaining = stage_counting(_downhill(edges).distinct())
+        edges, remaining = stage_counting(_downhill(edges))
     if len(merges) == 1:
         return merges[0]
     return follow_to_roots(_union(merges).toDF("node", "parent")).select("node", "root")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """From distinct (node) rows and (origin, target, weight) edges to (node, rank).
+class Hubs(NamedTuple):
+    """Edges from every origin of a hub to every one of its targets, without listing the pairs.
+
+    `inbound` is (origin, hub, weight) and `outbound` is (hub, target, factor). The weight of an
+    edge is the product of the two numbers.
+    """
+
+    inbound: DataFrame
+    outbound: DataFrame
+
+
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, hubs: Hubs | None = None
+) -> DataFrame:
+    """From distinct (node) rows and (origin, target, weight) edges to (node, in_weight, rank).
 
     A node passes its rank on in proportion to its weights, or evenly to all nodes if it has none.
     """
-    received, count = stage_counting(nodes.withColumn("received", F.lit(0.0)))
-    totals = stage(edges.groupBy("origin").agg(F.sum("weight").alias("total")))
-    shares = edges.join(totals, "origin").select(
-        "origin", "target", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    # An empty share for itself keeps a node that nobody links to in the result.
-    shares = stage(shares.union(received.select("node", "node", F.lit(0.0))))
+    nodes, count = stage_counting(nodes)
+    # A weightless edge to itself keeps a node that nobody links to in every result.
+    edges = stage(edges.union(nodes.select("node", "node", F.lit(0))))
+    senders = stage(_out_weights(edges, hubs))
+
+    def as_shares(weighted: DataFrame) -> DataFrame:
+        share = F.coalesce(F.try_divide(damping * F.col("weight"), "out_weight"), F.lit(0.0))
+        return stage(weighted.join(senders, "origin").withColumn("weight", share))
+
+    shares = as_shares(edges)
+    hub_shares = hubs and Hubs(as_shares(hubs.inbound), hubs.outbound)
 
     # Ranks sum to 1, so whatever was not passed along edges is what all nodes share evenly.
-    passed = 0.0
+    ranks = nodes.withColumn("amount", F.lit(1 / (count or 1)))
     for _ in range(iterations if count else 0):
-        rank = F.col("received") + (1 - passed) / count
-        sent = shares.join(received.toDF("origin", "received"), "origin").groupBy("target")
-        sums = sent.agg(F.sum(rank * F.col("share"))).toDF("node", "received")
-        total = Observation()
-        received = stage(sums.observe(total, F.sum("received").alias("passed")))
-        passed = total.get["passed"]
-    return received.select("node", (F.col("received") + (1 - passed) / (count or 1)).alias("rank"))
+        passed = Observation()
+        received = _send(ranks, shares, hub_shares).observe(passed, F.sum("amount").alias("all"))
+        received = stage(received)
+        ranks = received.withColumn("amount", F.col("amount") + (1 - passed.get["all"]) / count)
+
+    in_weights = _send(nodes.withColumn("amount", F.lit(1)), edges, hubs)
+    return in_weights.toDF("node", "in_weight").join(ranks.toDF("node", "rank"), "node")
+
+
+def _send(amounts: DataFrame, edges: DataFrame, hubs: Hubs | None) -> DataFrame:
+    """What each (node, amount) receives if all send their amount times each edge's weight."""
+    senders, carried = amounts.toDF("origin", "amount"), F.col("amount") * F.col("weight")
+    sent = edges.join(senders, "origin").select("target", carried.alias("amount"))
+    if hubs:
+        pooled = hubs.inbound.join(senders, "origin").groupBy("hub").agg(F.sum(carried))
+        relayed = hubs.outbound.join(stage(pooled.toDF("hub", "amount")), "hub")
+        sent = sent.union(relayed.select("target", F.col("amount") * F.col("factor")))
+    return sent.groupBy("target").agg(F.sum("amount")).toDF("node", "amount")
+
+
+def _out_weights(edges: DataFrame, hubs: Hubs | None) -> DataFrame:
+    weights = edges.select("origin", "weight")
+    if hubs:
+        reach = stage(hubs.outbound.groupBy("hub").agg(F.sum("factor").alias("factor")))
+        relayed = hubs.inbound.join(reach, "hub")
+        weights = weights.union(relayed.select("origin", F.col("weight") * F.col("factor")))
+    return weights.groupBy("origin").agg(F.sum("weight").alias("out_weight"))
 
 
 def _downhill(edges: DataFrame) -> DataFrame:
-    """The edges between different nodes, each from its higher end `a` to its lower end `b`."""
-    return edges.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    )
+    """The edges between different nodes, once each, from the higher end `a` to the lower `b`."""
+    proper = edges.where(F.col("a") != F.col("b"))
+    return proper.select(F.greatest("a", "b"), F.least("a", "b")).toDF("a", "b").distinct()
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

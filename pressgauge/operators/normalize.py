@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.markup import sanitize_html
@@ -47,21 +49,30 @@ def dated(entries: DataFrame) -> DataFrame:
     return entries.withColumn("published_at", F.explode(usable))
 
 
-def sanitized(entries: DataFrame) -> DataFrame:
-    """A `feed_entries` table with safe HTML in `summary` and in every version of `content`.
+def sanitized(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Feed entries with safe HTML in the given columns, and with an absolute `link`.
 
-    Relative links are resolved against the entry's own link, or against the feed's address if the
-    entry has none. A relative `link` is resolved too.
+    Relative links in the HTML are resolved against the entry's own link, or against the feed's
+    address if the entry has none.
     """
     link = resolve_url(F.col("feed_url"), F.col("link"))
     located = entries.withColumn("link", or_null(strip("link"))).withColumn("link", link)
     base = F.coalesce("link", "feed_url")
+    return located.withColumns({column: sanitize_html(F.col(column), base) for column in columns})
+
 
-    def clean(version: Column) -> Column:
-        return version.withField("value", sanitize_html(version["value"], base))
+def entry_texts(entries: DataFrame) -> DataFrame:
+    """From a `feed_entries` table, a row for each entry's summary and each version of its content.
 
-    return located.withColumns(
-        {"summary": sanitize_html("summary", base), "content": F.transform("content", clean)}
+    Adds `part` ('summary' or 'content'), `version_no` (from 1 within the part) and the `html`.
+    """
+    versions = F.coalesce(F.col("content.value"), F.array().cast("array<string>"))
+    texts = F.posexplode(F.concat(F.array("summary"), versions)).alias("_place", "html")
+    return entries.select("*", texts).withColumns(
+        {
+            "part": F.when(F.col("_place") == 0, "summary").otherwise("content"),
+            "version_no": F.greatest("_place", F.lit(1)),
+        }
     )
 
 
@@ -73,9 +84,13 @@ def articles_from_entries(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     return _feed_articles(flat, catalog)
 
 
-def articles_from_feeds(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
+def articles_from_feeds(
+    payloads: DataFrame, catalog: DataFrame, sanitize: bool = False
+) -> DataFrame:
     """The articles of landed feed documents. Feeds outside the catalog are not even parsed."""
     entries = parse_feeds(payloads.join(catalog, "feed_url", "left_semi"))
+    if sanitize:
+        entries = sanitized(entries, ["summary", "content"])
     return _feed_articles(
         entries.withColumnsRenamed({"payload_seq": "seq", "entry_pos": "pos"}), catalog
     )

@@ -8,31 +8,33 @@ from pyspark.sql import functions as F
 from pressgauge.execution import stage, stage_counting
 from pressgauge.functions.text import headline, or_null
 from pressgauge.functions.times import utc_day
-from pressgauge.operators.graph import connected_components, follow_to_roots, page_rank
+from pressgauge.operators.graph import Hubs, connected_components, follow_to_roots, page_rank
 
 INFLUENCE_ITERATIONS = 20
 INFLUENCE_DAMPING = 0.85
+MAX_DIRECT_HOLDERS = 4
 
 
 def story_clusters(raw_articles: DataFrame) -> DataFrame:
     """Group articles that are connected by shared URLs or headlines, however long the chain.
 
-    Returns every `seq` with its story's lowest `story_seq`, `story_rows` and `story_sources`. An
-    article is linked only to the first one with its URL and the first one with its headline, so
-    there are at most two links per article however many copies exist.
+    Returns every `seq` with its story's lowest `story_seq`, `story_rows` and `story_sources`. A URL
+    or headline is represented by the first article that has it, and an article links just these
+    two. Copies thus add nothing to the graph, however many there are.
     """
     traits = F.posexplode(F.array(or_null("url"), headline())).alias("kind", "trait")
-    marks = raw_articles.select("seq", traits).where(F.col("trait").isNotNull())
+    marks = stage(raw_articles.select("seq", traits).where(F.col("trait").isNotNull()))
     firsts = marks.groupBy("kind", "trait").agg(
         F.min("seq").alias("first"), F.count("*").alias("articles")
     )
     shared = stage(firsts.where(F.col("articles") > 1).drop("articles"))
-    links = marks.join(shared, ["kind", "trait"]).select("seq", "first").toDF("a", "b")
-    roots = connected_components(links).withColumnRenamed("node", "seq")
+    ends = marks.join(shared, ["kind", "trait"]).groupBy("seq")
+    links = stage(ends.agg(F.max("first").alias("a"), F.min("first").alias("b")))
+    roots = connected_components(links.drop("seq")).withColumnRenamed("node", "b")
 
-    members = raw_articles.join(roots, "seq", "left").select(
-        "seq", "source", F.coalesce("root", "seq").alias("story_seq")
-    )
+    placed = raw_articles.join(links.join(roots, "b", "left"), "seq", "left")
+    story = F.coalesce("root", "b", "seq").alias("story_seq")
+    members = stage(placed.select("seq", "source", story))
     outlets = members.groupBy("story_seq", "source").count()
     sizes = outlets.groupBy("story_seq").agg(
         F.sum("count").alias("story_rows"), F.count("*").alias("story_sources")
@@ -90,26 +92,35 @@ def citation_parents(news: DataFrame) -> DataFrame:
 def source_influence(
     news: DataFrame, iterations: int = INFLUENCE_ITERATIONS, damping: float = INFLUENCE_DAMPING
 ) -> DataFrame:
-    """Each outlet's `citations` by other outlets, and its PageRank `influence` along them."""
+    """Each outlet's `citations` by other outlets, and its PageRank `influence` along them.
+
+    A URL that many outlets hold becomes a hub of the graph, rather than an edge from every citing
+    outlet to each of them.
+    """
     named = news.where(F.col("source") != "")
-    citing = named.select(
-        F.col("source").alias("origin"), F.explode(F.array_distinct(_links())).alias("url")
-    )
-    citing = citing.groupBy("url", "origin").agg(F.count("*").alias("citing"))
-    cited = named.groupBy("url", F.col("source").alias("target")).agg(F.count("*").alias("cited"))
-    edges = stage(
-        citing.join(cited, "url")
-        .where(F.col("origin") != F.col("target"))
-        .groupBy("origin", "target")
-        .agg(F.sum(F.col("citing") * F.col("cited")).alias("weight"))
-    )
-    ranks = page_rank(named.select("source").distinct().toDF("node"), edges, iterations, damping)
-    citations = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("citations"))
-    return ranks.join(citations, "node", "left").select(
-        F.col("node").alias("source"),
-        F.coalesce("citations", F.lit(0)).alias("citations"),
-        F.col("rank").alias("influence"),
+    links = named.select(
+        F.col("source").alias("origin"), F.explode(F.array_distinct(_links())).alias("hub")
     )
+    citing = links.groupBy("origin", "hub").agg(F.count("*").alias("weight"))
+    holders = named.where(F.col("url") != "").groupBy("url", "source").count()
+    holders = stage(holders.toDF("hub", "target", "factor"))
+    crowded = holders.groupBy("hub").count().where(F.col("count") > MAX_DIRECT_HOLDERS)
+    crowded, any_crowded = stage_counting(crowded.select("hub"))
+
+    weight, is_own = F.col("weight") * F.col("factor"), F.col("origin") == F.col("target")
+    direct = holders.join(crowded, "hub", "left_anti") if any_crowded else holders
+    edges, hubs = citing.join(direct, "hub").where(~is_own).withColumn("weight", weight), None
+    if any_crowded:
+        hubs = Hubs(*[stage(side.join(crowded, "hub", "left_semi")) for side in (citing, holders)])
+        # A hub also leads an outlet back to itself, which a negative edge takes out again.
+        back = hubs.outbound.withColumn("origin", F.col("target"))
+        own = hubs.inbound.join(back, ["hub", "origin"])
+        edges = edges.unionByName(own.withColumn("weight", -weight))
+
+    edges = edges.groupBy("origin", "target").agg(F.sum("weight").alias("weight"))
+    outlets = named.select("source").distinct().toDF("node")
+    ranks = page_rank(outlets, edges, iterations, damping, hubs)
+    return ranks.toDF("source", "citations", "influence")
 
 
 def _links() -> Column:

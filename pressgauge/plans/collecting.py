@@ -26,6 +26,19 @@ def feed_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("seq", "published", iso_text(feed_time("published")).alias("utc"))
 
 
+def drop_undated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of all polled feeds, catalogued or not, that have a usable date."""
+    entries = normalize.dated(Tables(spark, data_dir).read("feed_entries"))
+    return entries.select("seq", "feed_url", "title", "link", "published_at")
+
+
+def feed_source_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of catalogued feeds, once under each outlet that the catalog gives the feed."""
+    tables = Tables(spark, data_dir)
+    entries = normalize.with_outlet(tables.read("feed_entries"), tables.read("feed_catalog"))
+    return entries.select("seq", "feed_seq", "source", "feed_url")
+
+
 def feed_articles_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated entries of catalogued feeds as articles, named after the catalog's outlet."""
     tables = Tables(spark, data_dir)
@@ -36,9 +49,9 @@ def feed_articles_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_markup_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entry's summary and first full text as safe HTML with absolute links."""
-    entries = normalize.sanitized(Tables(spark, data_dir).texts("feed_entries"))
-    return entries.select("seq", "link", "summary", F.get("content", 0)["value"].alias("content"))
+    """Each entry's summary and every version of its text, as safe HTML with absolute links."""
+    texts = normalize.entry_texts(Tables(spark, data_dir).texts("feed_entries"))
+    return normalize.sanitized(texts, ["html"]).select("seq", "part", "version_no", "link", "html")
 
 
 def api_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,15 @@ WITH {_DATED_ENTRIES}
 SELECT seq, published, strftime(published_at, '%Y-%m-%dT%H:%M:%SZ') AS utc FROM dated_entries
 """
 
+DROP_UNDATED = f"""
+WITH {_DATED_ENTRIES}
+SELECT seq, feed_url, title, link, published_at FROM dated_entries WHERE published_at IS NOT NULL
+"""
+
+FEED_SOURCE_LOOKUP = """
+SELECT seq, feed_seq, source, feed_url FROM feed_entries JOIN feed_catalog USING (feed_url)
+"""
+
 FEED_ARTICLES_NORMALIZE = f"WITH {_FEED_ARTICLES} SELECT * EXCLUDE (run_seq) FROM feed_articles"
 
 API_RESPONSE_SCAN = f"""

@@ -9,9 +9,9 @@ from pressgauge.execution import work_folder
 from pressgauge.period import DEFAULT_PERIOD, Period
 from pressgauge.plans.trial import trial_store
 from pressgauge.sources.news_store import NewsStore
-from pressgauge.sources.schemas import API, FEED
 from pressgauge.sources.tables import Tables
-from pressgauge.streaming import articles, coverage, outages
+from pressgauge.streaming import views
+from pressgauge.streaming.batches import Sink
 from pressgauge.streaming.ingest import ingest_landed
 
 
@@ -30,68 +30,49 @@ def daily_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected article whose URL is seen for the first time."""
-    tables, (path, checkpoint) = Tables(spark, data_dir), _folders(spark)
-    arriving, news = tables.stream("raw_articles"), tables.read("news")
-    articles.start_new_urls(arriving, news, path, checkpoint).awaitTermination()
-    return articles.read_new_urls(spark, path)
+    return _drain(views.NEW_URLS, spark, data_dir)
 
 
 def stream_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collected articles, classified and scored as they arrive."""
-    tables, (path, checkpoint) = Tables(spark, data_dir), _folders(spark)
-    articles.start_sentiment_labels(
-        tables.stream("raw_articles"), tables.roster(), tables.vocabulary(), path, checkpoint
-    ).awaitTermination()
-    return articles.read_sentiment_labels(spark, path)
+    return _drain(views.SENTIMENT_LABELS, spark, data_dir)
 
 
 def stream_channel_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed and API articles paired by URL, with how far one channel lagged the other."""
-    tables, (path, checkpoint) = Tables(spark, data_dir), _folders(spark)
-    arriving = tables.stream("raw_articles")
-    feed, api = (arriving.where(F.col("channel") == channel) for channel in (FEED, API))
-    articles.start_channel_matches(feed, api, path, checkpoint).awaitTermination()
-    return articles.read_channel_matches(spark, path)
+    return _drain(views.CHANNEL_MATCHES, spark, data_dir)
 
 
 def stream_daily_mentions(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Live daily counts of articles and sentiment per label, late articles included."""
-    tables, (path, checkpoint) = Tables(spark, data_dir), _folders(spark)
-    news = tables.stream("news").where(period.contains())
-    coverage.start_daily_mentions(news, path, checkpoint).awaitTermination()
-    return coverage.read_daily_mentions(spark, path)
+    return _drain(views.DAILY_MENTIONS, spark, data_dir, period)
 
 
 def stream_sliding_tone(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each politician's tone over a sliding day, with an alert when it is mostly negative."""
-    tables, (path, checkpoint) = Tables(spark, data_dir), _folders(spark)
-    news = tables.stream("news").where(period.contains())
-    coverage.start_sliding_tone(news, tables.roster(), path, checkpoint).awaitTermination()
-    return coverage.read_sliding_tone(spark, path)
+    return _drain(views.SLIDING_TONE, spark, data_dir, period)
 
 
 def stream_coverage_bursts(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each outlet's articles on a label, grouped into bursts of continuous coverage."""
-    tables, (path, checkpoint) = Tables(spark, data_dir), _folders(spark)
-    news = tables.stream("news").where(period.contains())
-    coverage.start_bursts(news, path, checkpoint).awaitTermination()
-    return coverage.read_bursts(spark, path)
+    return _drain(views.BURSTS, spark, data_dir, period)
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each feed stopped delivering entries, and when it recovered."""
-    tables, (path, checkpoint) = Tables(spark, data_dir), _folders(spark)
-    outages.start_outages(tables.stream("feed_payloads"), path, checkpoint).awaitTermination()
-    return outages.read_outages(spark, path)
+    return _drain(views.OUTAGES, spark, data_dir)
 
 
-def _folders(spark: SparkSession) -> tuple[str, str]:
-    """New paths for a stream's table and its checkpoint."""
+def _drain(
+    view: views.View, spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     home = work_folder(spark, "stream")
-    return f"{home}/table", f"{home}/checkpoint"
+    sink = Sink(path=f"{home}/table", checkpoint=f"{home}/checkpoint")
+    view.start(Tables(spark, data_dir), period, sink).awaitTermination()
+    return view.read(spark, sink.path)

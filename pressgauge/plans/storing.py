@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.execution import work_folder
+from pressgauge.functions.text import article_text
 from pressgauge.jobs import ingest, labels
 from pressgauge.jobs.summaries import DailyCounts
 from pressgauge.operators import collection, dedup
 from pressgauge.operators.audit import audit
 from pressgauge.operators.classify import classify, with_mentions
-from pressgauge.operators.normalize import articles_from_collected
+from pressgauge.operators.normalize import articles_from_collected, articles_from_responses
+from pressgauge.operators.reports import polar
 from pressgauge.period import DEFAULT_PERIOD, Period
 from pressgauge.plans.trial import trial_store
 from pressgauge.sources.news_store import NewsStore
@@ -28,6 +30,15 @@ def classify_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search results that name somebody: the searched name beside the category of the text."""
+    tables = Tables(spark, data_dir)
+    named = classify(articles_from_responses(tables.texts("api_responses")), tables.roster())
+    return named.select(
+        F.col("seq").alias("payload_seq"), F.col("pos").alias("item_pos"), "politician", "category"
+    ).distinct()
+
+
 def detect_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored article and politician whom its text names, whatever its label."""
     tables = Tables(spark, data_dir)
@@ -100,9 +111,32 @@ def daily_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read(last_batch=batch)
 
 
-def news_scan(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The stored articles of the period, as the reports read them."""
-    return NewsStore.open(spark, trial_store(Tables(spark, data_dir))).read(period)
+def news_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored articles, read with the declared schema."""
+    return Tables(spark, data_dir).read("news")
+
+
+def date_range_filter(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """The stored articles of the period, both bounds included."""
+    return news_scan(spark, data_dir).where(period.contains())
+
+
+def recent_filter(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The stored articles of the period's last 30 times 24 hours."""
+    return date_range_filter(spark, data_dir, period.recent())
+
+
+def polar_filter(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The stored articles of the period that are positive or negative."""
+    return polar(date_range_filter(spark, data_dir, period))
+
+
+def unscored_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that the next scoring run will take, with the `text` that it will read."""
+    backlog = NewsStore.open(spark, trial_store(Tables(spark, data_dir))).backlog()
+    return backlog.select("id", "title", "content", article_text().alias("text"))
 
 
 def store_audit(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -7,9 +7,11 @@ with `id` counting from 1, which is what remains of the real ids once they are r
 from pressgauge.plans.collecting_sql import API_ARTICLES
 from pressgauge.plans.common_sql import (
     COLLECTED,
-    COVERED,
     PRESENT,
+    RECENT,
+    START,
     STORED,
+    TEXT,
     classified,
     stated_time,
     stripped,
@@ -41,6 +43,12 @@ SELECT seq, array_to_string(mentions, ',') AS mentions, category,
 FROM ({classified("raw_articles")}) WHERE category IS NOT NULL
 """
 
+LABEL_BY_QUERY = f"""
+WITH {API_ARTICLES}
+SELECT payload_seq, item_pos, politician, category
+FROM ({classified("api_articles")}) WHERE category IS NOT NULL
+"""
+
 DETECT_MENTIONS = f"SELECT id, unnest(mentions) AS politician FROM ({classified('news')})"
 
 DEDUP_BY_URL = f"""
@@ -105,7 +113,15 @@ SELECT published_at::DATE AS day, politician, count(*) AS articles,
 FROM after_append GROUP BY ALL
 """
 
-NEWS_SCAN = f"WITH {COVERED} SELECT * EXCLUDE (day, month) FROM covered"
+NEWS_SCAN = f"WITH {STORED} SELECT * FROM stored"
+
+DATE_RANGE_FILTER = f"{NEWS_SCAN} WHERE published_at BETWEEN {START} AND {PRESENT}"
+
+RECENT_FILTER = f"{DATE_RANGE_FILTER} AND published_at >= {RECENT}"
+
+POLAR_FILTER = f"{DATE_RANGE_FILTER} AND sentiment IN ('positive', 'negative')"
+
+UNSCORED_FILTER = f"SELECT id, title, content, {TEXT} AS text FROM news WHERE sentiment IS NULL"
 
 STORE_AUDIT = f"""
 WITH {STORED},

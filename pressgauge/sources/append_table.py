@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.sources.versions import Batch, VersionedFolder
 
+PARTS_PER_LEVEL = 16
+
 
 class AppendTable:
-    """Each batch appears whole and once, however often it is offered."""
+    """Each batch appears whole and once, however often it is offered.
+
+    Like the digits of a counter, `PARTS_PER_LEVEL` parts of one level are merged into one part of
+    the next. The number of parts, and of times a row is rewritten, grows only logarithmically.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._folder = VersionedFolder(spark, path)
@@ -16,15 +22,16 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows; none before the first batch."""
-        return self._folder.read_parts(self._parts, self._schema)
+        parts = [path for paths in self._folder.parts.values() for path in paths]
+        return self._folder.read_parts(parts, self._schema)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows, unless the batch was added before."""
         if self._folder.has_applied(batch):
             return
-        if written := self._folder.write_part("rows", rows):
-            self._folder.publish({"rows": self._parts + written}, batch)
-
-    @property
-    def _parts(self) -> list[str]:
-        return self._folder.parts.get("rows", [])
+        parts, level = self._folder.parts, 0
+        while len(parts.get(role := f"level{level}", [])) + 1 >= PARTS_PER_LEVEL:
+            rows = rows.unionByName(self._folder.read_parts(parts.pop(role), self._schema))
+            level += 1
+        if written := self._folder.write_part(role, rows):
+            self._folder.publish({**parts, role: parts.get(role, []) + written}, batch)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pressgauge.files import Folder
 from pressgauge.functions.times import utc_month
 from pressgauge.period import Period
-from pressgauge.sources.schemas import NEWS, NEWS_COLUMNS
-from pressgauge.sources.tables import empty_table
+from pressgauge.sources.schemas import NEWS, NEWS_COLUMNS, empty_table
 from pressgauge.sources.versions import Batch, VersionedFolder
 
 # Beside the news columns, a stored row records where it came from: the collector's run, the landed
@@ -38,6 +37,11 @@ class NewsStore:
     def __init__(self, folder: VersionedFolder) -> None:
         self._folder = folder
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether there is a store at the path."""
+        return VersionedFolder(spark, path).version > 0
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> NewsStore:
         """Open an existing store. A missing one is an error rather than an empty report."""
@@ -58,17 +62,18 @@ class NewsStore:
 
     @classmethod
     def adopt(cls, spark: SparkSession, path: str, news_path: str) -> NewsStore:
-        """Create a store that starts with the rows of a plain Parquet `news` table.
+        """Create a store that starts with the rows of a plain Parquet table or of another store.
 
-        The table is neither copied nor ever written to; it must stay in place until the store has
-        been compacted.
+        Their files are neither copied nor ever written to. They must stay in place until the new
+        store has been compacted.
         """
         folder, news = VersionedFolder(spark, path), Folder(spark, news_path)
         if folder.version:
             raise FileExistsError(f"there already is a news store at {path}")
         if not news.exists():
             raise FileNotFoundError(f"there is no news table at {news_path}")
-        folder.publish({"base": [news.path]})
+        original = VersionedFolder(spark, news_path)
+        folder.publish(original.parts if original.version else {"base": [news.path]})
         return cls(folder)
 
     @property

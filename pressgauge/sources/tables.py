@@ -4,44 +4,66 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pressgauge.execution import spread
 from pressgauge.roster import Roster
+from pressgauge.sources.news_store import NewsStore
 from pressgauge.sources.schemas import TABLES
 from pressgauge.vocabulary import Vocabulary
 
+# How a path is read, by its ending. Anything else is Parquet.
+_TEXT_FORMATS = {
+    ".csv": ("csv", {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}),
+    ".jsonl": ("json", {}),
+}
+_STRICT = {"mode": "FAILFAST", "timeZone": "UTC"}
+
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read the table `name` from Parquet, or from a path that ends in `.csv` or `.jsonl`.
 
-    The text formats are meant for the tables that people edit, such as `politicians`, so a bad
-    line in them is an error.
+    `news` may also be a news store, and `lexicon` a word list that ends in `.txt`. A line that does
+    not fit the schema is an error.
     """
-    reader = spark.read.schema(TABLES[name])
-    if path.endswith(".csv"):
-        return reader.options(timeZone="UTC").csv(path, header=True, escape='"', mode="FAILFAST")
-    if path.endswith(".jsonl"):
-        return reader.options(timeZone="UTC").json(path, mode="FAILFAST")
-    return reader.parquet(path)
+    if name == "news" and NewsStore.exists(spark, path):
+        return NewsStore.open(spark, path).read()
+    if name == "lexicon" and path.endswith(".txt"):
+        return read_word_list(spark, path)
+    file_format, options = _format(path)
+    return spark.read.load(path, file_format, TABLES[name], **options)
+
 
+def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """A lexicon in the usual published form: token, valence and any other fields, split by tabs.
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    blank = spark.range(1).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row"))
-    return blank.select("row.*").limit(0)
+    Such lists repeat a few tokens, of which the last line counts.
+    """
+    fields = F.split("value", "\t")
+    lines = spark.read.text(path).withColumn("line", F.monotonically_increasing_id())
+    entries = lines.where(F.trim("value") != "").groupBy(fields[0].alias("token"))
+    return entries.agg(F.max_by(fields[1].cast("decimal(4,2)"), "line").alias("valence"))
 
 
 def stream_table(spark: SparkSession, name: str, path: str, **options: object) -> DataFrame:
-    """Read the Parquet files that land at `path` as a stream of the table `name`."""
+    """Read the files that land at `path` as a stream of the table `name`."""
+    if NewsStore.exists(spark, path):
+        raise ValueError(f"{path} is a store; a stream needs a folder in which plain files land")
     # Spark takes a plain path for a folder. As a pattern it may also name a single file, or a
     # landing folder that the collector has not created yet.
     parent, slash, last = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(TABLES[name]).options(**options)
-    return reader.parquet(f"{parent}{slash}{{{last}}}")
+    file_format, defaults = _format(path)
+    pattern = f"{parent}{slash}{{{last}}}"
+    return spark.readStream.load(pattern, file_format, TABLES[name], **defaults | options)
+
+
+def _format(path: str) -> tuple[str, dict[str, object]]:
+    if known := _TEXT_FORMATS.get(PurePosixPath(path).suffix):
+        return known[0], known[1] | _STRICT
+    return "parquet", {}
 
 
 @dataclass(frozen=True)

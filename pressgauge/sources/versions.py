@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.execution import counting
 from pressgauge.files import Folder, FreshFolder
-from pressgauge.sources.tables import empty_table
+from pressgauge.sources.schemas import empty_table
 
 
 class Batch(NamedTuple):

@@ -1,6 +1,5 @@
 """Structured Streaming jobs.
 
-Each `start_*` function returns a running query. With `every=None` it works off what has landed and
-stops; with an interval such as "5 minutes" it keeps running. Started again with the same
-checkpoint, it goes on where it stopped and applies no batch twice.
+Each `start_*` function takes a `Sink` and returns a running query. Started again with the same
+sink, it goes on where it stopped and applies no batch twice.
 """

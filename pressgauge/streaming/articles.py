@@ -15,7 +15,7 @@ from pressgauge.operators.sentiment import score
 from pressgauge.roster import Roster
 from pressgauge.sources.append_table import AppendTable
 from pressgauge.sources.versions import Batch
-from pressgauge.streaming.batches import start_batches, writer
+from pressgauge.streaming.batches import Sink, start_batches, writer
 from pressgauge.vocabulary import Vocabulary
 
 NEW_URLS = (
@@ -27,9 +27,7 @@ MATCHES = (
 )
 
 
-def start_new_urls(
-    raw_articles: DataFrame, news: DataFrame, path: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def start_new_urls(raw_articles: DataFrame, news: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each article whose URL is null, or neither in `news` nor seen with a lower `seq`.
 
     The written table is the memory of seen URLs. Unlike Spark's streaming de-duplication it keeps
@@ -37,13 +35,13 @@ def start_new_urls(
     """
 
     def emit(arrived: DataFrame, batch: Batch) -> None:
-        table = AppendTable(arrived.sparkSession, path, NEW_URLS)
+        table = AppendTable(arrived.sparkSession, sink.path, NEW_URLS)
         seen = table.read().select("url").unionByName(news.select("url"))
         seen = narrowed_to_batch(seen, arrived, arrived.count())
         table.append(first_unseen(arrived, seen, order=["seq"], origin=["seq"]), batch)
 
     arriving = raw_articles.select("seq", "fetched_at", "channel", "source", "title", "url")
-    return start_batches(arriving, emit, checkpoint, every)
+    return start_batches(arriving, emit, sink)
 
 
 def read_new_urls(spark: SparkSession, path: str) -> DataFrame:
@@ -52,24 +50,19 @@ def read_new_urls(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_sentiment_labels(
-    raw_articles: DataFrame,
-    roster: Roster,
-    vocabulary: Vocabulary,
-    path: str,
-    checkpoint: str,
-    every: str | None = None,
+    raw_articles: DataFrame, roster: Roster, vocabulary: Vocabulary, sink: Sink
 ) -> StreamingQuery:
     """Append the label, publication time and sentiment of each article that names somebody."""
 
     def label(arrived: DataFrame, batch: Batch) -> None:
         named = classify(spread(arrived, "seq"), roster)
         scores = score(named, vocabulary, keys=["seq", "politician", "published_at"])
-        AppendTable(arrived.sparkSession, path, LABELS).append(scores, batch)
+        AppendTable(arrived.sparkSession, sink.path, LABELS).append(scores, batch)
 
     arriving = raw_articles.select(
         "seq", "title", "content", "politician", publish_time().alias("published_at")
     )
-    return start_batches(arriving, label, checkpoint, every)
+    return start_batches(arriving, label, sink)
 
 
 def read_sentiment_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -118,11 +111,9 @@ def channel_matches(
     )
 
 
-def start_channel_matches(
-    feed: DataFrame, api: DataFrame, path: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def start_channel_matches(feed: DataFrame, api: DataFrame, sink: Sink) -> StreamingQuery:
     """Append `channel_matches` to a table through Spark's file sink, which writes a batch once."""
-    return writer(channel_matches(feed, api), checkpoint, every).format("parquet").start(path)
+    return writer(channel_matches(feed, api), sink).format("parquet").start(sink.path)
 
 
 def read_channel_matches(spark: SparkSession, path: str) -> DataFrame:

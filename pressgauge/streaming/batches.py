@@ -3,49 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pressgauge.execution import staging
 from pressgauge.sources.keyed_table import KeyedTable
 from pressgauge.sources.versions import Batch
 
 
-def writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that drains what has landed or, given an interval, keeps running."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+class Sink(NamedTuple):
+    """Where a stream writes, where it records its progress, and how often it looks for more.
+
+    With `every=None` the stream works off what has landed and stops. With an interval such as
+    "5 minutes" it keeps running.
+    """
+
+    path: str
+    checkpoint: str
+    every: str | None = None
+
+
+def writer(stream: DataFrame, sink: Sink) -> DataStreamWriter:
+    """A writer with the sink's checkpoint and trigger."""
+    trigger = {"processingTime": sink.every} if sink.every else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", sink.checkpoint).trigger(**trigger)
 
 
 def start_batches(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, Batch], object],
-    checkpoint: str,
-    every: str | None = None,
-    mode: str = "append",
+    stream: DataFrame, apply: Callable[[DataFrame, Batch], None], sink: Sink, mode: str = "append"
 ) -> StreamingQuery:
     """Call `apply` with each micro-batch and a name for it that is the same on a replay."""
 
     def name_and_apply(rows: DataFrame, number: int) -> None:
         # The id is kept in the checkpoint. Batch numbers alone would start again with a new one.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(rows, Batch(query_id or checkpoint, number))
+        with staging():
+            apply(rows, Batch(query_id or sink.checkpoint, number))
 
-    return writer(stream, checkpoint, every).outputMode(mode).foreachBatch(name_and_apply).start()
+    return writer(stream, sink).outputMode(mode).foreachBatch(name_and_apply).start()
 
 
-def start_upserts(
-    aggregate: DataFrame, keys: Sequence[str], path: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregation into the `KeyedTable` at `path`."""
+def start_upserts(aggregate: DataFrame, keys: Sequence[str], sink: Sink) -> StreamingQuery:
+    """Upsert the changed rows of a streaming aggregation into the `KeyedTable` of the sink."""
     schema = ", ".join(f"{name} {kind}" for name, kind in aggregate.dtypes)
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
-        table = KeyedTable(changed.sparkSession, path, schema, keys)
+        table = KeyedTable(changed.sparkSession, sink.path, schema, keys)
         if table.has_applied(batch):
             # The state store saves its new version only if the batch is computed in full.
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed, batch)
 
-    return start_batches(aggregate, upsert, checkpoint, every, mode="update")
+    return start_batches(aggregate, upsert, sink, mode="update")

@@ -17,7 +17,7 @@ from pressgauge.roster import Roster
 from pressgauge.sources.keyed_table import KeyedTable
 from pressgauge.sources.schemas import NEGATIVE, POSITIVE
 from pressgauge.sources.versions import Batch
-from pressgauge.streaming.batches import start_batches, start_upserts
+from pressgauge.streaming.batches import Sink, start_batches, start_upserts
 
 DAILY = "day date, politician string, articles bigint, positive bigint, negative bigint"
 DAILY_KEYS = ["day", "politician"]
@@ -33,14 +33,12 @@ MIN_ALERT_ARTICLES = 5
 BURST_GAP_HOURS = 6
 
 
-def start_daily_mentions(
-    news: DataFrame, path: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def start_daily_mentions(news: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep a table of all, positive and negative articles per day and label."""
     counts = news.groupBy(utc_day("published_at").alias("day"), "politician").agg(
         F.count("*").alias("articles"), count_sentiment(POSITIVE), count_sentiment(NEGATIVE)
     )
-    return start_upserts(counts, DAILY_KEYS, path, checkpoint, every)
+    return start_upserts(counts, DAILY_KEYS, sink)
 
 
 def read_daily_mentions(spark: SparkSession, path: str) -> DataFrame:
@@ -48,9 +46,7 @@ def read_daily_mentions(spark: SparkSession, path: str) -> DataFrame:
     return KeyedTable(spark, path, DAILY, DAILY_KEYS).read()
 
 
-def start_sliding_tone(
-    news: DataFrame, roster: Roster, path: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def start_sliding_tone(news: DataFrame, roster: Roster, sink: Sink) -> StreamingQuery:
     """Keep a table of each politician's scored articles in days that start every six hours.
 
     `alert` is true while a window has enough articles and most of them are negative.
@@ -67,7 +63,7 @@ def start_sliding_tone(
         NEGATIVE,
         alert.alias("alert"),
     )
-    return start_upserts(tone, TONE_KEYS, path, checkpoint, every)
+    return start_upserts(tone, TONE_KEYS, sink)
 
 
 def read_sliding_tone(spark: SparkSession, path: str) -> DataFrame:
@@ -75,13 +71,7 @@ def read_sliding_tone(spark: SparkSession, path: str) -> DataFrame:
     return KeyedTable(spark, path, TONE, TONE_KEYS).read()
 
 
-def start_bursts(
-    news: DataFrame,
-    path: str,
-    checkpoint: str,
-    every: str | None = None,
-    gap_hours: int = BURST_GAP_HOURS,
-) -> StreamingQuery:
+def start_bursts(news: DataFrame, sink: Sink, gap_hours: int = BURST_GAP_HOURS) -> StreamingQuery:
     """Keep a table of each outlet's bursts of articles on a label, split by longer gaps.
 
     Spark's session windows need a watermark or rewrite every session in every batch. Here the
@@ -90,7 +80,7 @@ def start_bursts(
     gap = gap_hours * SECONDS_PER_HOUR
 
     def merge(arrived: DataFrame, batch: Batch) -> None:
-        table = KeyedTable(arrived.sparkSession, path, BURSTS, BURST_KEYS)
+        table = KeyedTable(arrived.sparkSession, sink.path, BURSTS, BURST_KEYS)
         # No gap fits inside a slot as wide as the gap, so its articles belong to one burst. That
         # leaves even the busiest outlet with a few rows per day.
         slot = F.floor(F.unix_seconds("published_at") / gap)
@@ -109,7 +99,7 @@ def start_bursts(
             spans = spans.unionByName(nearby.drop("since").withColumn("stored", F.lit(True)))
         table.upsert(_burst_changes(spans, gap), batch, deleted=F.col("absorbed"))
 
-    return start_batches(news.select(*BEAT, "published_at"), merge, checkpoint, every)
+    return start_batches(news.select(*BEAT, "published_at"), merge, sink)
 
 
 def read_bursts(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pressgauge.sources.news_store import NewsStore
 from pressgauge.sources.search_api import item_count
 from pressgauge.sources.tables import Tables
 from pressgauge.sources.versions import Batch
-from pressgauge.streaming.batches import start_batches
+from pressgauge.streaming.batches import Sink, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -28,13 +28,14 @@ def ingest_landed(tables: Tables, store_path: str, checkpoint: str) -> None:
 
     Runs must land whole and in order. A cycle takes both folders together and orders what it finds
     by run, so the store does not depend on how runs fall into cycles. There is no watermark: the
-    store itself remembers every URL, and no article is too late. Spark logs and skips a file that
-    is not readable Parquet, which would otherwise hold up all later ones.
+    store itself remembers every URL, and no article is too late. A file or line that cannot be read
+    at all is skipped, since it would otherwise hold up all later ones.
     """
     roster = tables.roster()
     NewsStore.open_or_create(tables.spark, store_path)
     feeds, responses = (
-        tables.stream(name, ignoreCorruptFiles=True) for name in ("feed_payloads", "api_responses")
+        tables.stream(name, ignoreCorruptFiles=True, mode="DROPMALFORMED")
+        for name in ("feed_payloads", "api_responses")
     )
 
     def save(payloads: DataFrame, batch: Batch) -> None:
@@ -52,7 +53,7 @@ def ingest_landed(tables: Tables, store_path: str, checkpoint: str) -> None:
             log.warning("%d payloads failed or were empty, the first being number %d", *bad)
 
     landed = feeds.unionByName(responses, allowMissingColumns=True)
-    start_batches(landed, save, checkpoint).awaitTermination()
+    start_batches(landed, save, Sink(store_path, checkpoint)).awaitTermination()
 
 
 def keep_current(

@@ -11,7 +11,7 @@ from pressgauge.operators.ordering import stretches
 from pressgauge.sources.feeds import closes_an_entry
 from pressgauge.sources.keyed_table import KeyedTable
 from pressgauge.sources.versions import Batch
-from pressgauge.streaming.batches import start_batches
+from pressgauge.streaming.batches import Sink, start_batches
 
 MIN_FAILED_POLLS = 2
 
@@ -25,19 +25,17 @@ STREAK_KEYS = ["feed_url", "first_payload_seq"]
 _IS_OUTAGE = f"failed and polls >= {MIN_FAILED_POLLS}"
 
 
-def start_outages(
-    payloads: DataFrame, path: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def start_outages(payloads: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep a table of each feed's outages. Payloads must first arrive in `payload_seq` order."""
 
     def advance(polls: DataFrame, batch: Batch) -> None:
-        table = KeyedTable(polls.sparkSession, path, STREAKS, STREAK_KEYS)
+        table = KeyedTable(polls.sparkSession, sink.path, STREAKS, STREAK_KEYS)
         streaks = _streaks(stage(polls.distinct()), table.read().where("ended_at is null"))
         table.upsert(streaks, batch, deleted=F.col("ended_at").isNotNull() & ~F.expr(_IS_OUTAGE))
 
     failed = ~closes_an_entry(F.col("body"))
     polls = payloads.select("feed_url", "payload_seq", "fetched_at", failed.alias("failed"))
-    return start_batches(polls, advance, checkpoint, every)
+    return start_batches(polls, advance, sink)
 
 
 def read_outages(spark: SparkSession, path: str) -> DataFrame:

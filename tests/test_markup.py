@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions import markup
 from pressgauge.functions.urls import resolve_url
-from pressgauge.operators.normalize import sanitized
+from pressgauge.jobs.ingest import ingest_feeds
 from pressgauge.plans.collecting import feed_markup_sanitize
-from tests.compare import evaluate, records, table_records
-from tests.samples import frame
+from pressgauge.sources.tables import Tables
+from tests.compare import evaluate, rows, table_records
+from tests.samples import item, rss, write_tables
 
 BASE = "https://news.example/world/2024/story?page=1"
 
@@ -90,26 +91,27 @@ def test_random_markup_comes_out_safe_and_stable(spark):
     assert evaluate(spark, clean, cleaned) == {html: html for html in cleaned}
 
 
-def test_every_version_of_an_entry_is_cleaned(spark):
-    versions = [None, {"mime": "text/html", "value": "<a href=b onclick=x>"}]
-    entries = frame(spark, "feed_entries", [{"link": " /2024/a\n", "content": versions}])
-    (entry,) = records(sanitized(entries))
-    assert entry["link"] == "https://feeds.example/2024/a"
-    safe = {"mime": "text/html", "value": '<a href="https://feeds.example/2024/b">'}
-    assert entry["content"] == [None, safe]
+def test_feeds_can_be_sanitized_on_their_way_into_the_store(spark, tmp_path):
+    body = rss(item("Orm", link="/2024/a", summary="<a href=b onclick=x>more</a>"))
+    tables = Tables(spark, write_tables(tmp_path / "data", feed_payloads=[{"body": body}]))
+    saved = ingest_feeds(tables, str(tmp_path / "store"), sanitize=True)
+    assert rows(saved.rows.select("url", "content")) == [
+        ("https://feeds.example/2024/a", '<a href="https://feeds.example/2024/b">more</a>')
+    ]
 
 
 def test_harmless_entries_keep_their_text_and_get_absolute_links(spark, data_dir):
-    found = {row["seq"]: row for row in records(feed_markup_sanitize(spark, data_dir))}
-    entries = table_records(data_dir, "feed_entries")
-    assert len(found) == len(entries)
-    for entry in entries:
+    found = {row[:3]: row[-1] for row in rows(feed_markup_sanitize(spark, data_dir))}
+    for entry in table_records(data_dir, "feed_entries"):
         base = urljoin(entry["feed_url"], (entry["link"] or "").strip())
-        content = ((entry["content"] or [None])[0] or {}).get("value")
-        for column, html in (("summary", entry["summary"]), ("content", content)):
-            before, after = Page(html), Page(found[entry["seq"]][column])
+        texts = {("summary", 1): entry["summary"]}
+        for number, version in enumerate(entry["content"] or [], start=1):
+            texts["content", number] = version and version["value"]
+        for key, html in texts.items():
+            before, after = Page(html), Page(found.pop((entry["seq"], *key)))
             assert (after.tags, after.text) == (before.tags, before.text)
             assert after.attributes == [
                 (name, urljoin(base, value) if name == "href" else value)
                 for name, value in before.attributes
             ]
+    assert not found

@@ -1,6 +1,7 @@
 """The sentiment rules against sums worked out by hand."""
 
 import math
+from decimal import Decimal
 
 import pytest
 
@@ -8,7 +9,7 @@ from pressgauge.operators.sentiment import label, score
 from pressgauge.operators.sentiment_full import score_full_rules
 from pressgauge.plans import scoring
 from pressgauge.sources.tables import Tables
-from tests.compare import evaluate, records, table_records
+from tests.compare import evaluate, records, rows, table_records
 from tests.samples import frame
 
 SHARED_SUMS = {
@@ -70,6 +71,13 @@ def test_compound_scores(spark, empty_dir, scorer, sums):
     }
 
 
+def test_a_published_word_list_serves_as_lexicon(spark, tmp_path):
+    path = tmp_path / "words.txt"
+    path.write_bytes(b'ok\t1.6\t0.6\t[1, 2]\r\n:"(\t-2.2\t0.4\t[-2]\r\nok\t1.2\t0.4\t[1]\r\n\r\n')
+    lexicon = Tables(spark, "", {"lexicon": str(path)}).read("lexicon")
+    assert rows(lexicon) == [(':"(', Decimal("-2.2")), ("ok", Decimal("1.2"))]
+
+
 def test_both_bounds_of_neutral_belong_to_it(spark):
     cases = {"0.2001": "positive", "0.2": "neutral", "-0.2": "neutral", "-0.2001": "negative"}
     assert evaluate(spark, lambda text: label(text.cast("double")), cases) == cases

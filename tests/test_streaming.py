@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut, and across stops and replays."""
 
+import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -7,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pressgauge import DEFAULT_PERIOD
+from pressgauge.cli import main
 from pressgauge.plans import live_sql
 from pressgauge.sources.news_store import NewsStore
 from pressgauge.sources.tables import Tables
 from pressgauge.sources.versions import VersionedFolder
 from pressgauge.streaming import articles, coverage, ingest, outages
+from pressgauge.streaming.batches import Sink
 from tests.compare import assert_matches_sql, assert_same_rows, rows, table_records, with_ranked_ids
 from tests.plain import PlainMonitor
 from tests.samples import ROSTER, item, land, response, rss
@@ -24,7 +27,7 @@ class Landing:
         streamed = ("news", "raw_articles", "feed_payloads", "api_responses")
         self.tables = Tables(spark, data_dir, {name: str(folder / name) for name in streamed})
         self.path, self.checkpoint = str(folder / "table"), str(folder / "checkpoint")
-        self.folders = (self.path, self.checkpoint)
+        self.sink = Sink(self.path, self.checkpoint)
 
     def land(self, name, arrived):
         land(self.tables.path(name), name, arrived)
@@ -70,7 +73,7 @@ def in_arrival_order(data_dir, name, key):
             live_sql.STREAM_DAILY_MENTIONS,
         ),
         (
-            lambda news, *folders: coverage.start_sliding_tone(news, ROSTER, *folders),
+            lambda news, sink: coverage.start_sliding_tone(news, ROSTER, sink),
             coverage.read_sliding_tone,
             live_sql.STREAM_SLIDING_TONE,
         ),
@@ -83,7 +86,7 @@ def test_coverage_views_take_articles_in_any_order(
 ):
     def drain():
         news = landing.tables.stream("news").where(DEFAULT_PERIOD.contains())
-        start(news, *landing.folders).awaitTermination()
+        start(news, landing.sink).awaitTermination()
 
     landing.in_three_parts("news", table_records(awkward_dir, "news"), drain)
     assert_matches_sql(read(spark, landing.path), statement, awkward_dir)
@@ -92,7 +95,7 @@ def test_coverage_views_take_articles_in_any_order(
 def test_a_late_article_joins_two_bursts(spark, landing):
     def arrive(*hours):
         landing.land("news", [{"published_at": datetime(2024, 9, 5, hour)} for hour in hours])
-        coverage.start_bursts(landing.tables.stream("news"), *landing.folders).awaitTermination()
+        coverage.start_bursts(landing.tables.stream("news"), landing.sink).awaitTermination()
         bursts = rows(coverage.read_bursts(spark, landing.path))
         return [(start.hour, end.hour, count) for _, _, start, end, count in bursts]
 
@@ -106,7 +109,7 @@ def test_new_urls(spark, awkward_dir, landing):
 
     def drain():
         arriving = landing.tables.stream("raw_articles")
-        articles.start_new_urls(arriving, news, *landing.folders).awaitTermination()
+        articles.start_new_urls(arriving, news, landing.sink).awaitTermination()
 
     arrived = in_arrival_order(awkward_dir, "raw_articles", "seq")
     landing.in_three_parts("raw_articles", arrived, drain)
@@ -117,7 +120,7 @@ def test_new_urls(spark, awkward_dir, landing):
 def test_sentiment_labels(spark, awkward_dir, landing):
     def drain():
         arriving, words = landing.tables.stream("raw_articles"), landing.tables.vocabulary()
-        query = articles.start_sentiment_labels(arriving, ROSTER, words, *landing.folders)
+        query = articles.start_sentiment_labels(arriving, ROSTER, words, landing.sink)
         query.awaitTermination()
 
     landing.in_three_parts("raw_articles", table_records(awkward_dir, "raw_articles"), drain)
@@ -131,7 +134,7 @@ def test_channel_matches_span_batches_and_old_rows_leave_the_state(spark, awkwar
         landing.land("raw_articles", arrived[first : first + 101])
         stream = landing.tables.stream("raw_articles")
         feed, api = (stream.where(stream.channel == name) for name in ("feed", "api"))
-        query = articles.start_channel_matches(feed, api, *landing.folders)
+        query = articles.start_channel_matches(feed, api, landing.sink)
         query.awaitTermination()
     pairs = articles.read_channel_matches(spark, landing.path)
     assert_matches_sql(pairs, live_sql.STREAM_CHANNEL_MATCH, awkward_dir)
@@ -141,7 +144,7 @@ def test_channel_matches_span_batches_and_old_rows_leave_the_state(spark, awkwar
 def test_outages_ignore_payloads_that_land_again_later(spark, awkward_dir, landing):
     def drain():
         payloads = landing.tables.stream("feed_payloads")
-        outages.start_outages(payloads, *landing.folders).awaitTermination()
+        outages.start_outages(payloads, landing.sink).awaitTermination()
 
     arrived = in_arrival_order(awkward_dir, "feed_payloads", "payload_seq")
     landing.in_three_parts("feed_payloads", arrived + arrived[10:40], drain)
@@ -154,7 +157,7 @@ def test_an_outage_grows_and_ends_poll_by_poll(spark, landing):
         time = datetime(2024, 9, number)
         landing.land("feed_payloads", [{"payload_seq": number, "fetched_at": time, "body": body}])
         payloads = landing.tables.stream("feed_payloads")
-        outages.start_outages(payloads, *landing.folders).awaitTermination()
+        outages.start_outages(payloads, landing.sink).awaitTermination()
         return [row[1:] for row in rows(outages.read_outages(spark, landing.path))]
 
     began = (1, datetime(2024, 9, 1))
@@ -165,6 +168,17 @@ def test_an_outage_grows_and_ends_poll_by_poll(spark, landing):
     assert poll(4, rss(item())) == [(*began, 3, datetime(2024, 9, 4))]
 
 
+def test_json_lines_can_be_watched_from_the_command_line(spark, empty_dir, tmp_path, capsys):
+    landed = tmp_path / "news.jsonl"
+    landed.mkdir()
+    article = {"id": 1, "politician": "Orm", "published_at": "2031-05-06T23:59:00"}
+    (landed / "first").write_text(json.dumps(article))
+    folders = ["--output", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "checkpoint")]
+    inputs = ["--data", empty_dir, "--table", f"news={landed}"]
+    assert main(["watch", "daily_mentions", *inputs, *folders]) == 0
+    assert "2031-05-06" in capsys.readouterr().out
+
+
 def test_daily_ingest_does_not_depend_on_cycles(spark, awkward_dir, landing):
     def land_runs(*runs):
         for name in ("feed_payloads", "api_responses"):
@@ -172,7 +186,7 @@ def test_daily_ingest_does_not_depend_on_cycles(spark, awkward_dir, landing):
             landing.land(name, [row for row in arrived if row["run_seq"] in runs])
 
     def drain():
-        ingest.ingest_landed(landing.tables, *landing.folders)
+        ingest.ingest_landed(landing.tables, landing.path, landing.checkpoint)
 
     land_runs(0, 1)
     drain()
@@ -199,7 +213,7 @@ def test_failed_cycles_and_bad_files_do_not_block_later_ones(spark, landing, mon
         raise OSError("the store is out of reach")
 
     monkeypatch.setattr(ingest, "save_articles", fail_once)
-    ingest.keep_current(landing.tables, *landing.folders, every=timedelta(0), cycles=2)
+    ingest.keep_current(landing.tables, landing.path, landing.checkpoint, timedelta(0), cycles=2)
 
     stored = NewsStore.open(spark, landing.path).read()
     assert [row[1] for row in rows(stored.select("id", "title"))] == ["Orm", "Balik"]
