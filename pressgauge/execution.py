@@ -17,6 +17,8 @@ from pressgauge.files import FreshFolder
 
 T = TypeVar("T")
 
+MAX_TASKS_PER_SPLIT = 8
+
 _staged_in_block: ContextVar[list[FreshFolder] | None] = ContextVar("staged", default=None)
 
 
@@ -87,13 +89,15 @@ def counting(
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a small table ahead of heavy work on its text.
+    """Give more cores a share of a small table ahead of heavy work on its text.
 
     A scan with enough splits to keep half the cores busy is returned as it is, so a large table
     is never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if not 0 < 2 * splits < cores:
+        return scan
+    return scan.repartition(min(cores, MAX_TASKS_PER_SPLIT * splits), key)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

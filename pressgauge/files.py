@@ -23,11 +23,19 @@ class Folder:
         """Whether anything lies at the path."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder, rather than a file or nothing, lies at the path."""
+        return self._fs.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        entries = self._fs.listStatus(self._path) if self.is_folder() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of the `names` that match a glob, without fetching all others from the JVM."""
+        matches = self._fs.globStatus(self._to_path(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pressgauge.functions.urls import let, resolve_url
+from pressgauge.functions.binding import let
+from pressgauge.functions.urls import resolve_url
 
 # Elements that only structure or format text, attributes that only describe it, and link schemes
 # that run no code.
@@ -74,4 +75,4 @@ def _attribute(written: Column, base_url: Column) -> Column:
 
 
 def _if_safe(url: Column) -> Column:
-    return F.get(F.filter(F.array(url), lambda bound: bound.rlike(_SAFE_URL)), 0)
+    return let(url, lambda bound: F.when(bound.rlike(_SAFE_URL), bound))

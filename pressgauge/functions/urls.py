@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pressgauge.functions.binding import let
+
 SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
 _COMPONENTS = ("scheme", "authority", "path", "query", "fragment")
 _URL = rf"(?s)^({SCHEME})?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
-
-
 def resolve_url(base: Column, link: Column) -> Column:
     """The link made absolute against `base`. It stays as it is if there is no absolute base."""
     resolved = let(F.array(_split(base), _split(link)), lambda both: _resolve(both[0], both[1]))

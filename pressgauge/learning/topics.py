@@ -8,6 +8,7 @@ Their matrix has a fixed size, so fitting it costs the same for any number of ar
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,8 +84,9 @@ def assign_topics(
 
     # Each word casts one vote, divided among the topics in whole millionths so that sums are exact.
     shares = np.rint(1e6 * joint / joint.sum(axis=1, keepdims=True))
-    votes = news.sparkSession.createDataFrame(
-        list(zip(vocabulary, shares.astype(int).tolist())), "term string, votes array<bigint>"
+    by_term = json.dumps(dict(zip(vocabulary, shares.astype(int).tolist())))
+    votes = news.sparkSession.range(1).select(
+        F.explode(F.from_json(F.lit(by_term), "map<string, array<bigint>>")).alias("term", "votes")
     )
     used = documents.withColumn("term", F.explode_outer("terms"))
     sums = F.array(*[F.sum(F.get("votes", topic)) for topic in range(settings.topics)])

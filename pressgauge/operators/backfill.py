@@ -11,7 +11,7 @@ from pressgauge.execution import stage
 from pressgauge.functions.mentions import searched_for
 from pressgauge.functions.text import article_text
 from pressgauge.functions.times import utc_month_start
-from pressgauge.operators.dedup import unseen
+from pressgauge.operators.dedup import held_urls
 from pressgauge.period import Period
 from pressgauge.roster import Roster
 from pressgauge.sources.search_api import item_count
@@ -121,11 +121,11 @@ def archive_recall(
 ) -> DataFrame:
     """Per request of the plan, how many `archive_matches` were stored or lie beyond the limit."""
     found = stage(matches.select(*REQUEST, "seq", "url", "published_at").distinct())
-    stored = news.where(F.col("url") != "")
+    held = held_urls(found, news.where(F.col("url") != ""))
     tallied = {
         "matches": found,
-        "missed": unseen(found, stored),
-        "missed_in_reach": unseen(_newest(found, limit), stored),
+        "missed": found.join(held, "url", "left_anti"),
+        "missed_in_reach": _newest(found, limit).join(held, "url", "left_anti"),
     }
     rows = plan.select(*REQUEST, F.lit("planned").alias("tally"))
     for name, members in tallied.items():

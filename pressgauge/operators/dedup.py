@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressgauge.execution import stage
+
 # A run saves its articles category by category, so a later copy that names one politician goes
 # before an earlier one that names several.
 INSERTION_ORDER = ("run_seq", "turn", "category_rank", "feed_seq", "seq", "pos")
@@ -20,9 +22,23 @@ ORIGIN = ("channel", "seq", "pos")
 MAX_BROADCAST_URLS = 4_000_000
 
 
+def held_urls(articles: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct URLs of the articles that are in `stored` too, as a staged table.
+
+    This is an aggregation, so a URL may be hot on either side. The result is no larger than the
+    batch and its size is known, so joining it back rarely has to shuffle the articles.
+    """
+    sides = articles.select("url", F.lit(False).alias("is_stored")).union(
+        stored.select("url", F.lit(True))
+    )
+    in_both = F.bool_or("is_stored") & ~F.bool_and("is_stored")
+    urls = sides.where(F.col("url").isNotNull()).groupBy("url").agg(in_both.alias("in_both"))
+    return stage(urls.where("in_both").select("url"))
+
+
 def unseen(articles: DataFrame, stored: DataFrame) -> DataFrame:
     """The articles whose URL is not in `stored`. Copies among the articles all stay."""
-    return articles.join(stored.select("url"), "url", "left_anti").select(articles.columns)
+    return articles.join(held_urls(articles, stored), "url", "left_anti").select(articles.columns)
 
 
 def first_copies(articles: DataFrame, order: Sequence[str], origin: Sequence[str]) -> DataFrame:

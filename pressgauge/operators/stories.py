@@ -132,7 +132,7 @@ def _lowest_earlier_id(links: DataFrame, targets: DataFrame) -> DataFrame:
 
     The running minimum is taken within each day and across days, so that a hot URL is spread out.
     """
-    candidates = targets.join(links.select("url").distinct(), "url", "left_semi")
+    candidates = targets.join(stage(links.select("url").distinct()), "url", "left_semi")
     moments = (
         candidates.unionByName(links.select("url", "published_at"), allowMissingColumns=True)
         .groupBy("url", utc_day("published_at").alias("day"), "published_at")

@@ -23,11 +23,13 @@ def stripped(text: str) -> str:
 
 def has_words(text: str, pattern: str) -> str:
     """Whether a pattern occurs in the lower-cased text as whole words."""
+    # DuckDB compiles such a pattern for every row. A class of just the separators that the text
+    # holds compiles far faster than one of all that Unicode has.
+    separators = rf"regexp_escape(regexp_replace(lower({text}), '[\pL\pN_ ]+', '', 'g'))"
+    edge = f"'[ ' || {separators} || ']'"
     unicode_pattern = rf"replace({pattern}, '\s', '{SPACE}')"
-    return (
-        rf"regexp_matches(lower({text}), "
-        rf"'(^|[^\pL\pN_])(?:' || {unicode_pattern} || ')($|[^\pL\pN_])')"
-    )
+    whole = f"'(^|' || {edge} || ')(?:' || {unicode_pattern} || ')($|' || {edge} || ')'"
+    return f"regexp_matches(lower({text}), {whole})"
 
 
 def stated_time(raw: str) -> str:

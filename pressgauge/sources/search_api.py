@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.functions.binding import let
+
 HTTP_OK = 200
 ITEM_FIELDS = ("source", "title", "url", "published_at", "description")
 
@@ -41,8 +43,8 @@ def _data(element_type: str) -> Column:
     # A field placed behind the body is reached only if the body is whole and nothing trails it.
     schema = f"body struct<data: array<{element_type}>>, whole boolean, _corrupt_record string"
     wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"whole":true}'))
-    sound = F.filter(
-        F.array(F.from_json(wrapped, schema, _STRICT_JSON)),
-        lambda parsed: parsed["whole"] & parsed["_corrupt_record"].isNull(),
-    )
-    return F.get(sound, 0)["body"]["data"]
+
+    def if_sound(parsed: Column) -> Column:
+        return F.when(parsed["whole"] & parsed["_corrupt_record"].isNull(), parsed["body"]["data"])
+
+    return let(F.from_json(wrapped, schema, _STRICT_JSON), if_sound)

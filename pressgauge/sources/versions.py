@@ -39,9 +39,9 @@ class VersionedFolder:
         self.path = self._root.path
         self._manifests = Folder(spark, f"{self.path}/_versions")
         self._manifest = {"version": 0, "parts": {}, "batches": {}}
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        if published:
-            self._manifest = json.loads(self._manifests.read_text(published[-1]))
+        newest = self._manifests.last_name("*.json") if self._root.is_folder() else None
+        if newest:
+            self._manifest = json.loads(self._manifests.read_text(newest))
 
     @property
     def version(self) -> int:

@@ -1,7 +1,10 @@
 """Every query whose result SQL can state gives exactly what DuckDB gives."""
 
+from functools import partial
+
 import pytest
 
+from pressgauge.execution import run_together
 from pressgauge.plans import (
     collecting,
     collecting_sql,
@@ -42,8 +45,11 @@ STATED = [
 
 
 @pytest.mark.parametrize("query, statement", STATED)
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, query, statement):
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+    run_together(spark, [partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)])
 
 
 @pytest.mark.parametrize(

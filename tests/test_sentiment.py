@@ -1,16 +1,18 @@
 """The sentiment rules against sums worked out by hand."""
 
 import math
+import random
 from decimal import Decimal
 
 import pytest
 
 from pressgauge.operators.sentiment import label, score
-from pressgauge.operators.sentiment_full import score_full_rules
+from pressgauge.operators.sentiment_full import HEDGES, IDIOMS, score_full_rules
 from pressgauge.plans import scoring
 from pressgauge.sources.tables import Tables
 from tests.compare import evaluate, records, rows, table_records
-from tests.samples import frame
+from tests.plain_scorer import PlainScorer
+from tests.samples import MODIFIERS, VALENCES, frame, write_tables
 
 SHARED_SUMS = {
     None: 0,
@@ -83,11 +85,28 @@ def test_both_bounds_of_neutral_belong_to_it(spark):
     assert evaluate(spark, lambda text: label(text.cast("double")), cases) == cases
 
 
-def test_the_special_cases_score_every_article(spark, data_dir):
-    scores = records(scoring.sentiment_score_full_rules(spark, data_dir))
-    ids = sorted(row["id"] for row in table_records(data_dir, "news"))
-    assert sorted(row["id"] for row in scores) == ids
-    assert all(-1 <= row["compound"] <= 1 for row in scores)
+def assert_full_rules_match_plain_python(spark, data_dir):
+    scorer = PlainScorer(data_dir)
+    expected = {
+        row["id"]: scorer.compound(f"{row['title'] or ''} {row['content'] or ''}")
+        for row in table_records(data_dir, "news")
+    }
+    found = {row[0]: row[1] for row in rows(scoring.sentiment_score_full_rules(spark, data_dir))}
+    assert found == expected
+
+
+def test_full_rules_match_a_token_by_token_scorer(spark, data_dir):
+    assert_full_rules_match_plain_python(spark, data_dir)
+
+
+def test_full_rules_on_texts_dense_with_special_cases(spark, tmp_path):
+    phrases = [
+        *(*VALENCES, *MODIFIERS, *IDIOMS, *HEDGES, "never so", "never this", "at least", "least"),
+        *("but", "VERY", "BAD!", "'good", "good?!", "won't", "x", "x!", "--", "and", "Kind Of"),
+    ]
+    draw = random.Random(11)
+    news = [{"content": " ".join(draw.choices(phrases, k=7))} for _ in range(3000)]
+    assert_full_rules_match_plain_python(spark, write_tables(tmp_path, news=news))
 
 
 def test_the_special_cases_change_few_labels_of_ordinary_prose(spark, sample_dir):
