@@ -15,6 +15,10 @@ from pressgauge.roster import MIXED, Roster
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _NEVER = "(?!)"
+# A pattern that begins with mandatory letters and has '|' only inside plain, unnested groups.
+_LETTERS_THEN_NO_OPEN_CHOICE = re.compile(
+    r"(?P<letters>(?:\w(?![?*{]))++)(?:\\[^Q]|\([^()\[\\]*\)|[^|(\[\\])*"
+)
 
 
 def mentioned(lowered: Column, roster: Roster) -> Column:
@@ -45,15 +49,20 @@ def category_rank(label: Column, roster: Roster) -> Column:
 
 
 def _names_found(lowered: Column, patterns: Mapping[str, str]) -> Column:
-    # The bare pattern is a fast substring search that rules most texts out before the slower
-    # one, which inspects both neighbours, has to run.
     hits = [
-        F.when(lowered.rlike(f"(?U){pattern}") & lowered.rlike(_whole_words(pattern)), name)
+        F.when(_may_occur(lowered, pattern) & lowered.rlike(_whole_words(pattern)), name)
         for name, pattern in patterns.items()
     ]
     return F.array_compact(F.array(*hits).cast("array<string>"))
 
 
+def _may_occur(lowered: Column, pattern: str) -> Column:
+    """A cheap test that rules most texts out: for the usual pattern, a search for its start."""
+    if usual := _LETTERS_THEN_NO_OPEN_CHOICE.fullmatch(pattern):
+        return lowered.contains(usual["letters"])
+    return lowered.rlike(f"(?U){pattern}")
+
+
 def _whole_words(pattern: str) -> str:
     # The leading look-ahead spares the costly look-behind wherever the pattern cannot start.
     return f"(?U)(?={pattern})(?<!{_WORD_CHARACTER})(?:{pattern})(?!{_WORD_CHARACTER})"

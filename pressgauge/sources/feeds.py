@@ -30,12 +30,20 @@ _FEED_ROOT = r"<(?:rss|feed|channel|(?:\w+:)?RDF)[\s>]"
 # CDATA sections and comments hide tags. One that a cut left open runs to the end of the document.
 # The loops are possessive, so a long entry needs neither backtracking nor stack.
 _OPAQUE = r"<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+(?:\]\]>)?|<!--(?:[^-]++|-(?!->))*+(?:-->)?"
-_ENTRY = (
-    rf"{_OPAQUE}|(<(item|entry)(?:\s[^<>]*?)?"
-    rf"(?:/>|>(?:[^<]++|{_OPAQUE}|<(?!/?\2[\s/>]))*+</\2\s*>))"
+_ENTITY = r"(?:amp|lt|gt|quot|apos|#[0-9]+|#x\p{XDigit}+);"
+_OTHER_TAG = r"<(?!/?\2[\s/>])"
+# Most entries need no repair: they have no stray ampersand, carriage return, comment or capital in
+# a tag name. The pattern tries that reading first. Any other entry is captured without its last
+# '>', which tells the two kinds apart without a second look at the text.
+_TIDY_REST = (
+    rf"(?: [^<>&]*+(?<!/))?>(?:[^<&\r]++|{_OTHER_TAG}/?(?:pubDate|[a-z:]++)[ />]|&{_ENTITY}"
+    r"|<!\[CDATA\[[^\]\r]*+\]\]>)*+</\2>"
 )
+_ANY_REST = rf"(?:\s[^<>]*?)?(?:/|>(?:[^<]++|{_OPAQUE}|{_OTHER_TAG})*+</\2\s*)(?=>)"
+_ENTRY = rf"{_OPAQUE}|(<(item|entry)(?:{_TIDY_REST}|{_ANY_REST}))"
+
 _PIECE = rf"{_OPAQUE}|<[^<>]*+>?|[^<]++"
-_STRAY_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x\p{XDigit}+);)"
+_STRAY_AMPERSAND = rf"&(?!{_ENTITY})"
 _NAMES = "|".join([*_TEXT_NAMES, "link"])
 _OTHER_CASE_TAG = rf"<(/?)(?!(?:{_NAMES})[\s/>])(?=(?i:{_NAMES})[\s/>])"
 
@@ -81,15 +89,10 @@ def _entries(body: Column) -> Column:
 
 
 def _repaired(xml: Column) -> Column:
-    """Rewrite what the XML parser would reject, alter or confuse; most entries have none of it."""
-    needs_repair = (
-        (xml.contains("&") & xml.rlike(_STRAY_AMPERSAND))
-        | xml.contains("\r")
-        | xml.contains("<!--")
-        | xml.rlike(_OTHER_CASE_TAG)
-    )
-    pieces = F.transform(F.regexp_extract_all(xml, F.lit(_PIECE), 0), _repaired_piece)
-    return F.when(needs_repair, F.array_join(pieces, "")).otherwise(xml)
+    """Rewrite what the XML parser would reject, alter or confuse, unless the entry is tidy."""
+    pieces = F.regexp_extract_all(F.concat(xml, F.lit(">")), F.lit(_PIECE), 0)
+    repaired = F.array_join(F.transform(pieces, _repaired_piece), "")
+    return F.when(xml.endswith(">"), xml).otherwise(repaired)
 
 
 def _repaired_piece(piece: Column) -> Column:

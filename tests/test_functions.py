@@ -95,9 +95,16 @@ def test_mentions_are_whole_words_in_roster_order(spark):
     assert evaluate(spark, lambda column: mentions.mentioned(column, ROSTER), cases) == cases
 
 
-def test_alternatives_of_a_pattern_each_need_boundaries(spark):
-    roster = Roster([Politician("Ek", "ek|eck", "Ek")])
-    cases = {"eck": ["Ek"], "eke": [], "neck": []}
+def test_any_pattern_finds_what_python_finds(spark):
+    patterns = [
+        *("ek|eck", "ec?k", "ec*k", "ec{0,1}k", "(?:ek|eck)e", "e(?:k|ck)", "e(?:k)|neck", "eck+"),
+        *(r"ek\(|ne\)?ck", "ek[(]|eck[)]?", r"ek\s+(?:(?:e|n)e|ck)", "пут(?:ин|ина)", r"\w+ck"),
+    ]
+    roster = Roster(Politician(pattern, pattern, pattern) for pattern in patterns)
+    cases = {
+        text: [pattern for pattern in patterns if regex.search(rf"\b(?:{pattern})\b", text)]
+        for text in ["ek", "eck", "eke", "neck", "ecke", "eckk", "ek  ne", "у путина", "путь", ""]
+    }
     assert evaluate(spark, lambda column: mentions.mentioned(column, roster), cases) == cases
 
 

@@ -21,6 +21,7 @@ TITLES_OF_DOCUMENTS = {
     "never closed": (rss("<item><title>x</title>", B), ["b"]),
     "malformed entry": (rss(A, "<item><title>x<br></title></item>", B), ["a", None, "b"]),
     "empty entries": (rss("<item/>", "<item></item>", B), [None, None, "b"]),
+    "attributes": (rss('<item a="/"/>', '<item a="x&y"><title>a</title></item >'), [None, "a"]),
     "entry in a comment": (rss(f"<!-- {A} -->", B), ["b"]),
 }
 TITLES_OF_ENTRIES = {
@@ -34,6 +35,8 @@ TITLES_OF_ENTRIES = {
     "no grandchildren": ("<source><title>x</title></source><title>z</title>", "z"),
     "markup stays": ('<title type="xhtml">a <b>bold</b> c</title>', "a <b>bold</b> c"),
     "comment": ("<title>a<!-- & </item> -->b</title>", "ab"),
+    "brackets in cdata": ("<title><![CDATA[a[1]]]> &amp; b</title>", "a[1] & b"),
+    "long tidy text": (f"<title>{'a &amp; b' * 30_000}</title>", "a & b" * 30_000),
     "long text": (f"<title><![CDATA[{LONG_TEXT}]]></title>", LONG_TEXT),
 }
 DOCUMENTS = TITLES_OF_DOCUMENTS | {
