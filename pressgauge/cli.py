@@ -76,7 +76,7 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
         pause = timedelta(hours=options.every_hours)
         keep_current(tables, options.store, options.checkpoint, pause)
     else:
-        ingest_landed(tables, options.store, options.checkpoint)
+        ingest_landed(tables, options.store, options.checkpoint, options.skip_unreadable)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -187,6 +187,7 @@ _ARGUMENTS = {
     "--skip": dict(choices=monitor.STEPS, action="append", default=[], help="leave out a step"),
     "--checkpoint": dict(required=True, help="folder that remembers which files were read"),
     "--every-hours": dict(type=float, help="keep running, with this pause between cycles"),
+    "--skip-unreadable": dict(action="store_true", help="give up landed files that cannot be read"),
     "--full-rules": dict(action="store_true", help="also score emoticons and idioms"),
     "--sanitize": dict(action="store_true", help="store the markup of feeds as safe HTML"),
     "--every": dict(metavar="INTERVAL", help="keep running, for example every '5 minutes'"),
@@ -199,7 +200,7 @@ _ARGUMENTS = {
 _COMMANDS = {
     "run": (_run, "--data --table --store --output --start --present --skip"),
     "ingest": (_ingest, "channel --data --table --store --sanitize"),
-    "follow": (_follow, "--data --table --store --checkpoint --every-hours"),
+    "follow": (_follow, "--data --table --store --checkpoint --every-hours --skip-unreadable"),
     "watch": (_watch, "view --data --table --output --checkpoint --every --start --present"),
     "score": (_score, "--data --table --store --full-rules"),
     "reclassify": (_reclassify, "--data --table --store"),

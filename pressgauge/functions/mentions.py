@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pressgauge.roster import MIXED, Roster
+from pressgauge.roster import MIXED, Politician, Roster
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _NEVER = "(?!)"
@@ -28,10 +28,21 @@ def mentioned(lowered: Column, roster: Roster) -> Column:
 
 def searched_for(lowered: Column, roster: Roster) -> Column:
     """The names whose search keywords occur in order as whole words, in roster order."""
-    phrases = {politician.name: _phrase_pattern(politician.keywords) for politician in roster}
+    phrases = {
+        politician.name: r"\s+".join(map(re.escape, _keywords(politician))) or _NEVER
+        for politician in roster
+    }
     return _names_found(lowered, phrases)
 
 
+def lookalikes(lowered: Column, politician: Politician) -> Column:
+    """The distinct words that hold one of a politician's search keywords, alone or inside them."""
+    keyword = "|".join(map(re.escape, _keywords(politician))) or _NEVER
+    words = F.regexp_extract_all(lowered, F.lit(f"{_WORD_CHARACTER}+"), 0)
+    found = F.array_distinct(F.filter(words, lambda word: word.rlike(keyword)))
+    return F.when(lowered.rlike(keyword), found)
+
+
 def without_mentions(lowered: Column, roster: Roster) -> Column:
     """The text with a space in place of every mention."""
     anyone = "|".join(f"(?:{politician.pattern})" for politician in roster) or _NEVER
@@ -68,6 +79,5 @@ def _whole_words(pattern: str) -> str:
     return f"(?U)(?={pattern})(?<!{_WORD_CHARACTER})(?:{pattern})(?!{_WORD_CHARACTER})"
 
 
-def _phrase_pattern(keywords: str) -> str:
-    phrase = keywords.replace('"', "").lower().split()
-    return r"\s+".join(map(re.escape, phrase)) or _NEVER
+def _keywords(politician: Politician) -> list[str]:
+    return politician.keywords.replace('"', "").lower().split()

@@ -51,6 +51,16 @@ def headline_terms(title: Column | str = "title") -> Column:
     return words(title, MIN_TERM_LENGTH)
 
 
+def without_markup(text: Column | str) -> Column:
+    """The text with a space in place of every tag."""
+    return F.regexp_replace(text, "<[^<>]*>", " ")
+
+
+def sentences(text: Column | str) -> Column:
+    """The stretches of a text up to and including each '.', '!' or '?', or up to a line's end."""
+    return F.regexp_extract_all(text, F.lit(r"[^.!?\n]+[.!?]*"), 0)
+
+
 def count_ascii(text: Column | str, character: str) -> Column:
     """How often an ASCII character occurs in the text."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

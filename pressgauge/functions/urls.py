@@ -1,4 +1,4 @@
-"""Resolving relative links as in RFC 3986, section 5.2."""
+"""URL expressions: resolving relative links, and recognising variants of one address."""
 
 from __future__ import annotations
 
@@ -6,14 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pressgauge.functions.binding import let
+from pressgauge.functions.text import strip
 
 SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
 _COMPONENTS = ("scheme", "authority", "path", "query", "fragment")
 _URL = rf"(?s)^({SCHEME})?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
 
+# Query parameters that only say where a reader came from.
+TRACKING_PARAMETERS = ("utm_[a-z]+", "ref", "fbclid", "gclid")
+
+
+def page_address(url: Column | str) -> Column:
+    """A URL without case, scheme, "www.", tracking parameters, fragment and trailing slash."""
+    noise = rf"^[a-z]+://(?:www\.)?|#.*|[?&](?:{'|'.join(TRACKING_PARAMETERS)})=[^&#]*"
+    bare = F.regexp_replace(F.lower(strip(url)), noise, "")
+    with_query_mark = F.regexp_replace(bare, "^([^?&]*+)&", "$1?")
+    return F.regexp_replace(with_query_mark, r"/++(\?|\z)", "$1")
+
 
 def resolve_url(base: Column, link: Column) -> Column:
-    """The link made absolute against `base`. It stays as it is if there is no absolute base."""
+    """The link made absolute as in RFC 3986, 5.2. Without an absolute base it stays as it is."""
     resolved = let(F.array(_split(base), _split(link)), lambda both: _resolve(both[0], both[1]))
     return F.when(~is_absolute(link) & is_absolute(base), resolved).otherwise(link)
 

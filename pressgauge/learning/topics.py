@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.execution import stage_counting
 from pressgauge.functions.mentions import without_mentions
-from pressgauge.functions.text import article_text, words
+from pressgauge.functions.text import article_text, without_markup, words
 from pressgauge.functions.times import utc_month
 from pressgauge.roster import Roster
 
@@ -67,7 +67,7 @@ def assign_topics(
     about people. An article without any word of the model gets `NO_TOPIC`.
     """
     keys = ["id", "published_at", "politician"]
-    prose = without_mentions(F.lower(F.regexp_replace(article_text(), "<[^<>]*>", " ")), roster)
+    prose = without_mentions(F.lower(without_markup(article_text())), roster)
     terms = F.array_distinct(words(prose, min_length=3)).alias("terms")
     documents, count = stage_counting(news.select(*keys, terms))
     vocabulary = _vocabulary(documents, count, settings)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.functions.mentions import category, category_rank, mentioned
+from pressgauge.functions.mentions import category, category_rank, lookalikes, mentioned
 from pressgauge.functions.text import article_text
 from pressgauge.roster import Roster
 
@@ -34,3 +34,27 @@ def classify(articles: DataFrame, roster: Roster) -> DataFrame:
     """
     named = with_category(articles, roster).where(F.col("category").isNotNull())
     return named.withColumn("politician", F.coalesce("politician", "category"))
+
+
+def near_misses(articles: DataFrame, roster: Roster) -> DataFrame:
+    """The words that resemble a politician's name in articles that the pattern does not match.
+
+    They show whether a pattern is too strict. `dropped` counts those of the `articles` that name
+    nobody else either and are therefore lost.
+    """
+    judged = with_mentions(articles, roster).withColumn("_text", F.lower(article_text()))
+    missed = [
+        F.when(~F.array_contains("mentions", person.name), lookalikes(F.col("_text"), person))
+        for person in roster
+    ]
+    by_name = F.map_from_arrays(roster.name_array(), F.array(*missed).cast("array<array<string>>"))
+    return (
+        judged.select("seq", "mentions", F.explode(by_name).alias("politician", "words"))
+        .withColumn("word", F.explode("words"))
+        .groupBy("politician", "word")
+        .agg(
+            F.count("*").alias("articles"),
+            F.count_if(F.size("mentions") == 0).alias("dropped"),
+            F.min("seq").alias("example_seq"),
+        )
+    )

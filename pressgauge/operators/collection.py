@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pressgauge.execution import stage
 from pressgauge.functions.text import or_empty, strip
 from pressgauge.functions.times import collected_time, feed_time
+from pressgauge.functions.urls import page_address
 from pressgauge.operators.classify import with_category
 from pressgauge.operators.dedup import first_copies, unseen
 from pressgauge.operators.ordering import stretches
@@ -106,6 +107,18 @@ def url_revisions(raw_articles: DataFrame) -> DataFrame:
     )
 
 
+def url_variants(raw_articles: DataFrame) -> DataFrame:
+    """The pages that arrive under several `variants` of their URL, each of which gets stored."""
+    urls = addressed(raw_articles).groupBy("url")
+    counted = urls.agg(F.count("*").alias("articles"), F.min("seq").alias("first_seq"))
+    pages = counted.groupBy(page_address("url").alias("page")).agg(
+        F.count("*").alias("variants"),
+        F.sum("articles").alias("articles"),
+        F.min("first_seq").alias("first_seq"),
+    )
+    return pages.where(F.col("variants") > 1)
+
+
 def channel_overlap(raw_articles: DataFrame) -> DataFrame:
     """Per outlet, its URLs by the channels that delivered them, and how often the API was first.
 

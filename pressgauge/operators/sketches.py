@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressgauge.execution import stage
 from pressgauge.functions.text import headline_terms
 from pressgauge.functions.times import (
     collected_time,
@@ -137,11 +138,10 @@ def backlog_tone(backlog: DataFrame, vocabulary: Vocabulary, sample_size: int =
     order. Only hashes low enough to stand a chance are shuffled: about twice the sample, which
     falls short of it with a probability below 1e-20.
     """
-    sizes = backlog.groupBy("politician").agg(F.count("*").alias("backlog"))
+    sizes = stage(backlog.groupBy("politician").agg(F.count("*").alias("backlog")))
     lot = F.xxhash64("id")
     chance = (2 * sample_size + 100) / F.col("backlog")
-    # One row per label that was ever given.
-    entered = backlog.join(F.broadcast(sizes), "politician").where(lot / 2.0**64 + 0.5 <= chance)
+    entered = backlog.join(sizes, "politician").where(lot / 2.0**64 + 0.5 <= chance)
     draw = F.row_number().over(Window.partitionBy("politician").orderBy(lot, "id"))
     drawn = entered.withColumn("_draw", draw).where(F.col("_draw") <= sample_size)
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.functions.text import article_text
+from pressgauge.functions.text import article_text, or_empty, sentences, without_markup
+from pressgauge.functions.times import utc_month
+from pressgauge.operators.classify import with_mentions
 from pressgauge.operators.sentiment import score, tokens
 from pressgauge.roster import Roster
 from pressgauge.sources.schemas import NEGATIVE, POSITIVE
@@ -82,6 +84,32 @@ def rescore_impact(news: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return moves.withColumn("share", F.col("articles") / whole)
 
 
+def mention_tone(news: DataFrame, vocabulary: Vocabulary, roster: Roster) -> DataFrame:
+    """Per month and politician, the sentiment of just the sentences and titles that name them.
+
+    An article's own sentiment says little about any one of several people in it.
+    """
+    passages = F.concat(F.array("title"), sentences(without_markup(or_empty("content"))))
+    split = news.select(
+        "id",
+        utc_month("published_at").alias("month"),
+        F.lit("").alias("title"),
+        F.posexplode(passages).alias("place", "content"),
+    )
+    naming = with_mentions(split, roster).where(F.size("mentions") > 0)
+    scores = score(naming, vocabulary, keys=["id", "place", "month", "mentions"])
+    return (
+        scores.withColumn("politician", F.explode("mentions"))
+        .groupBy("month", "politician")
+        .agg(
+            F.count("*").alias("sentences"),
+            count_sentiment(POSITIVE),
+            count_sentiment(NEGATIVE),
+            F.avg("compound").alias("mean_compound"),
+        )
+    )
+
+
 def weightiest_words(
     news: DataFrame, lexicon: DataFrame, roster: Roster, limit: int = 10
 ) -> DataFrame:

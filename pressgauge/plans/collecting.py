@@ -155,6 +155,11 @@ def url_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.url_revisions(Tables(spark, data_dir).read("raw_articles"))
 
 
+def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that slip through the exact comparison of URLs and so count more than once."""
+    return collection.url_variants(Tables(spark, data_dir).read("raw_articles"))
+
+
 def channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outlet, which URLs only feeds or only the API deliver, and how often the API is first."""
     return collection.channel_overlap(Tables(spark, data_dir).read("raw_articles"))

@@ -216,6 +216,20 @@ WINDOW history AS (PARTITION BY url ORDER BY seq)
 QUALIFY count(*) OVER (PARTITION BY url) > 1
 """
 
+URL_VARIANTS = rf"""
+WITH parts AS (
+    SELECT seq, url, regexp_extract(lower({stripped("url")}),
+        '^(?:[a-z]+://(?:www\.)?)?([^?#]*)\??([^#]*)', ['path', 'query']) AS part
+    FROM raw_articles WHERE url <> ''
+)
+SELECT concat_ws('?', rtrim(part.path, '/'), nullif(array_to_string([
+           p FOR p IN string_split(part.query, '&')
+           IF NOT regexp_matches(p, '^(utm_[a-z]+|ref|fbclid|gclid)=')
+       ], '&'), '')) AS page,
+       count(DISTINCT url) AS variants, count(*) AS articles, min(seq) AS first_seq
+FROM parts GROUP BY page HAVING variants > 1
+"""
+
 CHANNEL_OVERLAP = """
 WITH urls AS (
     SELECT arg_min(source, seq) AS source, min(fetched_at) FILTER (channel = 'feed') AS feed,

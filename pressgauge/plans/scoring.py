@@ -43,6 +43,13 @@ def rescore_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return tone.rescore_impact(tables.texts("news"), tables.vocabulary())
 
 
+def mention_tone(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Each politician's monthly tone, judged only from the sentences that name them."""
+    tables = Tables(spark, data_dir)
+    news = tables.texts("news").where(period.contains())
+    return tone.mention_tone(news, tables.vocabulary(), tables.roster())
+
+
 def weightiest_words(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

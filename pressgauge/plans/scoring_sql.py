@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `scoring`."""
 
-from pressgauge.plans.common_sql import COVERED, SPACE, TEXT
+from pressgauge.plans.common_sql import COVERED, SPACE, TEXT, classified
 
 
 def _tokens(articles: str, key: str) -> str:
@@ -85,6 +85,28 @@ moves AS (
 SELECT *, articles / sum(articles) OVER (PARTITION BY politician, old_sentiment) AS share FROM moves
 """
 
+MENTION_TONE = rf"""
+WITH {COVERED},
+split AS (
+    SELECT id, month, [title] || regexp_extract_all(
+        regexp_replace(coalesce(content, ''), '<[^<>]*>', ' ', 'g'), '[^.!?\n]+[.!?]*'
+    ) AS found
+    FROM covered
+),
+passages AS (
+    SELECT id || '/' || unnest(range(len(found))) AS passage, month, '' AS title,
+           unnest(found) AS content
+    FROM split
+),
+naming AS (SELECT * FROM ({classified("passages")}) WHERE mentions IS NOT NULL),
+{scores("naming", "passage")}
+SELECT month, politician, count(*) AS sentences,
+       count(*) FILTER (sentiment = 'positive') AS positive,
+       count(*) FILTER (sentiment = 'negative') AS negative, avg(compound) AS mean_compound
+FROM (SELECT *, unnest(mentions) AS politician FROM naming) JOIN scores ON id = passage
+GROUP BY ALL
+"""
+
 WEIGHTIEST_WORDS = f"""
 WITH {COVERED}, {_tokens("covered", "id")},
 words AS (

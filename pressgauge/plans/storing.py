@@ -11,7 +11,7 @@ from pressgauge.jobs import ingest, labels
 from pressgauge.jobs.summaries import DailyCounts
 from pressgauge.operators import collection, dedup
 from pressgauge.operators.audit import audit
-from pressgauge.operators.classify import classify, with_mentions
+from pressgauge.operators.classify import classify, near_misses, with_mentions
 from pressgauge.operators.normalize import articles_from_collected, articles_from_responses
 from pressgauge.operators.reports import polar
 from pressgauge.period import DEFAULT_PERIOD, Period
@@ -46,6 +46,12 @@ def detect_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("id", F.explode("mentions").alias("politician"))
 
 
+def mention_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that resemble a name in collected articles that its pattern does not match."""
+    tables = Tables(spark, data_dir)
+    return near_misses(tables.texts("raw_articles"), tables.roster())
+
+
 def dedup_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy naming somebody of each collected URL, with the number of such copies."""
     tables = Tables(spark, data_dir)

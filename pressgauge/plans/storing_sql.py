@@ -51,6 +51,21 @@ FROM ({classified("api_articles")}) WHERE category IS NOT NULL
 
 DETECT_MENTIONS = f"SELECT id, unnest(mentions) AS politician FROM ({classified('news')})"
 
+MENTION_NEAR_MISSES = rf"""
+WITH words AS (
+    SELECT seq, mentions, unnest(regexp_extract_all(lower({TEXT}), '[\pL\pN_]+')) AS word
+    FROM ({classified("raw_articles")})
+),
+keywords AS (
+    SELECT politician, unnest(regexp_extract_all(lower(keywords), '[^" ]+')) AS keyword
+    FROM politicians
+)
+SELECT politician, word, count(DISTINCT seq) AS articles,
+       count(DISTINCT seq) FILTER (mentions IS NULL) AS dropped, min(seq) AS example_seq
+FROM words JOIN keywords ON contains(word, keyword)
+WHERE NOT list_contains(coalesce(mentions, []), politician) GROUP BY ALL
+"""
+
 DEDUP_BY_URL = f"""
 SELECT seq, url, title, category,
        CASE WHEN url IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY url) END AS copies

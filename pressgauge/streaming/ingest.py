@@ -23,20 +23,23 @@ from pressgauge.streaming.batches import Sink, start_batches
 log = logging.getLogger(__name__)
 
 
-def ingest_landed(tables: Tables, store_path: str, checkpoint: str) -> None:
+def ingest_landed(
+    tables: Tables, store_path: str, checkpoint: str, skip_unreadable: bool = False
+) -> None:
     """One cycle: save the articles of the unread files in `feed_payloads` and `api_responses`.
 
     Runs must land whole and in order. A cycle takes both folders together and orders what it finds
     by run, so the store does not depend on how runs fall into cycles. There is no watermark: the
-    store itself remembers every URL, and no article is too late. A file or line that cannot be read
-    at all is skipped, since it would otherwise hold up all later ones.
+    store itself remembers every URL, and no article is too late.
+
+    A bad payload is only logged. A landed file that cannot be read at all fails the cycle, unless
+    `skip_unreadable` gives it up for good.
     """
     roster = tables.roster()
     NewsStore.open_or_create(tables.spark, store_path)
-    feeds, responses = (
-        tables.stream(name, ignoreCorruptFiles=True, mode="DROPMALFORMED")
-        for name in ("feed_payloads", "api_responses")
-    )
+    options = {"ignoreCorruptFiles": True, "mode": "DROPMALFORMED"} if skip_unreadable else {}
+    feeds = tables.stream("feed_payloads", **options)
+    responses = tables.stream("api_responses", **options)
 
     def save(payloads: DataFrame, batch: Batch) -> None:
         spark = payloads.sparkSession
@@ -66,12 +69,16 @@ def keep_current(
     """Run `ingest_landed` again and again, for ever unless `cycles` is given.
 
     Each cycle reads the roster and the catalog anew. One that fails is logged, and the next one
-    takes up its files from the checkpoint before going on to newer ones.
+    takes up its files from the checkpoint before going on to newer ones. A file that is still
+    unreadable by then is skipped, so that it cannot hold up all later ones.
     """
+    failed = False
     for cycle in itertools.islice(itertools.count(), cycles):
         if cycle:
             time.sleep(every.total_seconds())
         try:
-            ingest_landed(tables, store_path, checkpoint)
+            ingest_landed(tables, store_path, checkpoint, skip_unreadable=failed)
+            failed = False
         except Exception:
             log.exception("the ingest cycle failed; the next one will take up its files")
+            failed = True

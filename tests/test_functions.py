@@ -8,7 +8,7 @@ import regex
 from pyspark.sql import functions as F
 
 from pressgauge import Period, Politician, Roster
-from pressgauge.functions import mentions, text, times
+from pressgauge.functions import mentions, text, times, urls
 from pressgauge.roster import MAX_POLITICIANS
 from tests.compare import evaluate
 from tests.samples import ROSTER, frame
@@ -71,6 +71,15 @@ def test_feed_time_converts_to_utc(spark):
     assert evaluate(spark, times.feed_time, cases) == cases
 
 
+def test_variants_of_a_url_have_one_page_address(spark):
+    cases = {
+        " HTTPS://www.News.example/a/?ref=rss&utm_medium=feed#top": "news.example/a",
+        "http://news.example/a/?utm_source=x&id=7&gclid=1&page=2": "news.example/a?id=7&page=2",
+        "news.example/a?pref=1": "news.example/a?pref=1",
+    }
+    assert evaluate(spark, urls.page_address, cases) == cases
+
+
 def test_calendar_fields_are_utc(spark):
     def fields(column):
         time = column.cast("timestamp")

@@ -1,8 +1,9 @@
 """Streams give the same result however their input is cut, and across stops and replays."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -201,21 +202,23 @@ def test_daily_ingest_does_not_depend_on_cycles(spark, awkward_dir, landing):
     assert_same_rows(with_ranked_ids(stored, above=0), monitor.inserted_rows(stored.columns))
 
 
-def test_failed_cycles_and_bad_files_do_not_block_later_ones(spark, landing, monkeypatch, caplog):
+@pytest.mark.parametrize("cause", ["store", "file"])
+def test_a_failed_cycle_does_not_block_later_ones(spark, landing, monkeypatch, caplog, cause):
     landing.land("api_responses", [{"body": response({"title": "Orm"})}, {"status": 502}])
-    # A file made unreadable on purpose.
-    Path(landing.tables.path("api_responses"), "torn.parquet").write_text("not parquet at all")
-    save_articles = ingest.save_articles
-
-    def fail_once(*_):
-        monkeypatch.setattr(ingest, "save_articles", save_articles)
+    if cause == "store":
+        monkeypatch.setattr(ingest, "save_articles", lambda *_: 1 / 0)
+    else:
+        # A file made unreadable on purpose.
+        Path(landing.tables.path("api_responses"), "torn.parquet").write_text("not parquet at all")
+
+    def a_day_passes(_):
+        monkeypatch.undo()
         landing.land("feed_payloads", [{"run_seq": 2, "body": rss(item("Balik", "b"))}])
-        raise OSError("the store is out of reach")
 
-    monkeypatch.setattr(ingest, "save_articles", fail_once)
-    ingest.keep_current(landing.tables, landing.path, landing.checkpoint, timedelta(0), cycles=2)
+    monkeypatch.setattr(ingest, "time", SimpleNamespace(sleep=a_day_passes))
+    ingest.keep_current(landing.tables, landing.path, landing.checkpoint, cycles=2)
 
     stored = NewsStore.open(spark, landing.path).read()
     assert [row[1] for row in rows(stored.select("id", "title"))] == ["Orm", "Balik"]
-    assert "the ingest cycle failed" in caplog.text
+    assert caplog.text.count("the ingest cycle failed") == 1
     assert "1 payloads failed" in caplog.text
