@@ -23,7 +23,7 @@ _TEXT_ELEMENTS = {
 _TEXT_NAMES = [name for names in _TEXT_ELEMENTS.values() for name in names]
 _ENTRY_SCHEMA = ", ".join(
     [f"`{name}` array<string>" for name in _TEXT_NAMES]
-    + ["link array<struct<_VALUE: string, _href: string, _rel: string>>"]
+    + ["link array<struct<_VALUE: string, _href: string, _rel: string>>", "_corrupt_record string"]
 )
 
 _FEED_ROOT = r"<(?:rss|feed|channel|(?:\w+:)?RDF)[\s>]"
@@ -74,7 +74,9 @@ def parse_feeds(payloads: DataFrame, keep_empty: bool = False) -> DataFrame:
         for field, names in _TEXT_ELEMENTS.items()
     }
     values["link"] = _link(entry["link"], F.col("_atom"))
-    fields = [or_null(strip(values[field])).alias(field) for field in ENTRY_FIELDS]
+    # After some errors the parser goes on and returns a guess, which must not pass for the entry.
+    sound = entry["_corrupt_record"].isNull()
+    fields = [or_null(strip(F.when(sound, values[field]))).alias(field) for field in ENTRY_FIELDS]
     return parsed.select(*carried, "entry_pos", *fields)
 
 

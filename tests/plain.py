@@ -142,7 +142,8 @@ def _items(response):
 
 
 def _stated_time(raw):
-    fields = re.fullmatch(r"(\d{4})-(\d+)-(\d+)[Tt](\d+):(\d+):(\d+)(?:Z*|[+.].*)", raw or "")
+    shape = r"(\d{4})-(\d\d?)-(\d\d?)[Tt](\d\d?):(\d\d?):(\d\d?)(?:Z*|[+.].*)"
+    fields = re.fullmatch(shape, raw or "")
     try:
         return fields and datetime(*map(int, fields.groups()))
     except ValueError:

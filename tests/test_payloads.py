@@ -1,9 +1,13 @@
 """Parsing feed documents and search responses. The damaged ones are made up for the tests."""
 
+import random
+from xml.parsers.expat import ExpatError
+
 import pytest
 
-from pressgauge.sources.feeds import parse_feeds
+from pressgauge.sources.feeds import ENTRY_FIELDS, parse_feeds
 from pressgauge.sources.search_api import item_count, parse_responses
+from tests import plain
 from tests.compare import records
 from tests.samples import frame, item, rss
 
@@ -83,6 +87,31 @@ def test_feed_titles(titles, case):
     assert titles[case] == DOCUMENTS[case][1]
 
 
+def test_random_entries_agree_with_the_standard_parser(spark):
+    pieces = [
+        *("<title>", "</title>", "<title>a</title>", '<title a="1" a="2">z</title>', "<Title/>"),
+        *("<link>u</link>", '<link href="h"/>', '<link rel="x" href="g">t</link>', "<link/>"),
+        *("<pubDate>p</pubDate>", "<summary>s &amp; t</summary>", "<b>", "</b>", "<![CDATA[c]]>"),
+        *("&", "&#0;", "&#x1F600;", "\x01", "<?pi x?>", "<!DOCTYPE x>", "]]>", "<", ">", "\n"),
+    ]
+    draw = random.Random(1)
+    bodies = [
+        rss(f"<{tag}>{''.join(draw.choices(pieces, k=draw.randint(1, 4)))}</{tag}>")
+        for tag in ["item", "entry"] * 4000
+    ]
+    for body, found in zip(bodies, parsed_entries(spark, bodies), strict=True):
+        values = {field: found[field] for field in ENTRY_FIELDS}
+        try:
+            (expected,) = plain.entries(body)
+        except ExpatError:
+            assert values == dict.fromkeys(ENTRY_FIELDS), body
+        else:
+            # The plain version reads no markup inside a title.
+            if "<" in (values["title"] or ""):
+                expected["title"] = values["title"]
+            assert values == expected, body
+
+
 def test_atom_and_rss_name_their_fields_differently(spark):
     atom = """<feed><entry><link rel="enclosure" href="x"/><link href="a?b=1&c=2"/>
         <link rel="alternate" href="y"/><updated>u</updated><published>p</published>
