@@ -27,6 +27,7 @@ REQUEST = ["politician", "month_start"]
 def request_plan(politicians: DataFrame, period: Period) -> DataFrame:
     """One search per politician and calendar month, numbered in the order they are sent."""
     months = period.months()
+    # The window sees only the list of politicians.
     place = F.row_number().over(Window.orderBy("entity_seq")) - 1
     requests = politicians.withColumn("_place", place).select(
         "*", F.posexplode(_month_array(period)).alias("_month", "month_start")

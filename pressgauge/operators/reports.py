@@ -208,6 +208,7 @@ def _rolling(coverage: DataFrame, roster: Roster, days: int) -> DataFrame:
 
 
 def _top(sources: DataFrame, size: Column, limit: int) -> DataFrame:
+    """The largest sources. Each task offers only its own best, and just the winners are ranked."""
     order = [size.desc(), F.col("source")]
     kept = sources.orderBy(*order).limit(limit)
     return kept.withColumn("source_rank", F.row_number().over(Window.orderBy(*order)))

@@ -4,6 +4,8 @@ Beyond the five rules of `sentiment`, this scorer knows emoticons, idioms, "kind
 "least", contractions in "n't" and boosters in capitals. It also keeps that scorer's habits: a
 lexicon word never modifies the next one, and a repeated token is always judged in the context of
 its first occurrence. It runs as the same explode, join and sum.
+
+Scores can agree with that scorer's only given its word tables, and have not been compared with it.
 """
 
 from __future__ import annotations
