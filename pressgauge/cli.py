@@ -82,7 +82,7 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep one live table up to date from a landing folder, and show its first rows."""
     view = VIEWS[options.view]
-    sink = Sink(options.output, options.checkpoint, options.every)
+    sink = Sink(options.output, options.checkpoint, options.every, options.max_partitions)
     period = Period(options.start, options.present or datetime(9999, 1, 1))
     view.start(_tables(spark, options), period, sink).awaitTermination()
     view.read(spark, options.output).show(truncate=60)
@@ -191,6 +191,7 @@ _ARGUMENTS = {
     "--full-rules": dict(action="store_true", help="also score emoticons and idioms"),
     "--sanitize": dict(action="store_true", help="store the markup of feeds as safe HTML"),
     "--every": dict(metavar="INTERVAL", help="keep running, for example every '5 minutes'"),
+    "--max-partitions": dict(type=int, help="use at most so many shuffle and state partitions"),
     "--save": dict(metavar="PATH", help="a new folder for the whole result"),
     "channel": dict(choices=["feeds", "api", "collected"]),
     "view": dict(choices=VIEWS),
@@ -201,7 +202,10 @@ _COMMANDS = {
     "run": (_run, "--data --table --store --output --start --present --skip"),
     "ingest": (_ingest, "channel --data --table --store --sanitize"),
     "follow": (_follow, "--data --table --store --checkpoint --every-hours --skip-unreadable"),
-    "watch": (_watch, "view --data --table --output --checkpoint --every --start --present"),
+    "watch": (
+        _watch,
+        "view --data --table --output --checkpoint --every --max-partitions --start --present",
+    ),
     "score": (_score, "--data --table --store --full-rules"),
     "reclassify": (_reclassify, "--data --table --store"),
     "report": (_report, "--data --table --store --output --start --present"),

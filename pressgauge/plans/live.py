@@ -73,6 +73,8 @@ def _drain(
     view: views.View, spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     home = work_folder(spark, "stream")
-    sink = Sink(path=f"{home}/table", checkpoint=f"{home}/checkpoint")
+    # The checkpoint serves this one run, so state stores beyond its cores would only add commits.
+    stores = spark.sparkContext.defaultParallelism if view.stateful else None
+    sink = Sink(path=f"{home}/table", checkpoint=f"{home}/checkpoint", max_partitions=stores)
     view.start(Tables(spark, data_dir), period, sink).awaitTermination()
     return view.read(spark, sink.path)

@@ -15,7 +15,7 @@ from pressgauge.operators.sentiment import score
 from pressgauge.roster import Roster
 from pressgauge.sources.append_table import AppendTable
 from pressgauge.sources.versions import Batch
-from pressgauge.streaming.batches import Sink, start_batches, writer
+from pressgauge.streaming.batches import Sink, start, start_batches
 from pressgauge.vocabulary import Vocabulary
 
 NEW_URLS = (
@@ -113,7 +113,8 @@ def channel_matches(
 
 def start_channel_matches(feed: DataFrame, api: DataFrame, sink: Sink) -> StreamingQuery:
     """Append `channel_matches` to a table through Spark's file sink, which writes a batch once."""
-    return writer(channel_matches(feed, api), sink).format("parquet").start(sink.path)
+    pairs = channel_matches(feed, api)
+    return start(pairs, pairs.writeStream.format("parquet").option("path", sink.path), sink)
 
 
 def read_channel_matches(spark: SparkSession, path: str) -> DataFrame:

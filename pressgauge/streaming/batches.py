@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,23 +13,39 @@ from pressgauge.execution import staging
 from pressgauge.sources.keyed_table import KeyedTable
 from pressgauge.sources.versions import Batch
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 class Sink(NamedTuple):
     """Where a stream writes, where it records its progress, and how often it looks for more.
 
     With `every=None` the stream works off what has landed and stops. With an interval such as
     "5 minutes" it keeps running.
+
+    Spark keeps one state store per shuffle partition and commits each in every batch, however
+    empty. `max_partitions` lowers the session's number for this stream, from its first start on.
     """
 
     path: str
     checkpoint: str
     every: str | None = None
+    max_partitions: int | None = None
 
 
-def writer(stream: DataFrame, sink: Sink) -> DataStreamWriter:
-    """A writer with the sink's checkpoint and trigger."""
+def start(stream: DataFrame, writer: DataStreamWriter, sink: Sink) -> StreamingQuery:
+    """Start a writer of the stream with the sink's checkpoint, trigger and partitions."""
     trigger = {"processingTime": sink.every} if sink.every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", sink.checkpoint).trigger(**trigger)
+    writer = writer.option("checkpointLocation", sink.checkpoint).trigger(**trigger)
+    settings = stream.sparkSession.conf
+    # A query copies the session's settings as it starts; there is no option for this one.
+    with _starting:
+        partitions = int(settings.get(_PARTITIONS))
+        settings.set(_PARTITIONS, min(partitions, sink.max_partitions or partitions))
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS, partitions)
 
 
 def start_batches(
@@ -42,7 +59,7 @@ def start_batches(
         with staging():
             apply(rows, Batch(query_id or sink.checkpoint, number))
 
-    return writer(stream, sink).outputMode(mode).foreachBatch(name_and_apply).start()
+    return start(stream, stream.writeStream.outputMode(mode).foreachBatch(name_and_apply), sink)
 
 
 def start_upserts(aggregate: DataFrame, keys: Sequence[str], sink: Sink) -> StreamingQuery:

@@ -17,10 +17,14 @@ from pressgauge.streaming.batches import Sink
 
 
 class View(NamedTuple):
-    """A live table. Only those on stored articles are limited to the period."""
+    """A live table. Only those on stored articles are limited to the period.
+
+    A `stateful` one remembers in Spark's state stores, the others in their own table.
+    """
 
     start: Callable[[Tables, Period, Sink], StreamingQuery]
     read: Callable[[SparkSession, str], DataFrame]
+    stateful: bool = False
 
 
 def _new_urls(tables: Tables, _: Period, sink: Sink) -> StreamingQuery:
@@ -57,9 +61,9 @@ def _outages(tables: Tables, _: Period, sink: Sink) -> StreamingQuery:
 
 NEW_URLS = View(_new_urls, articles.read_new_urls)
 SENTIMENT_LABELS = View(_sentiment_labels, articles.read_sentiment_labels)
-CHANNEL_MATCHES = View(_channel_matches, articles.read_channel_matches)
-DAILY_MENTIONS = View(_daily_mentions, coverage.read_daily_mentions)
-SLIDING_TONE = View(_sliding_tone, coverage.read_sliding_tone)
+CHANNEL_MATCHES = View(_channel_matches, articles.read_channel_matches, stateful=True)
+DAILY_MENTIONS = View(_daily_mentions, coverage.read_daily_mentions, stateful=True)
+SLIDING_TONE = View(_sliding_tone, coverage.read_sliding_tone, stateful=True)
 BURSTS = View(_bursts, coverage.read_bursts)
 OUTAGES = View(_outages, outages.read_outages)
 

@@ -93,6 +93,15 @@ def test_coverage_views_take_articles_in_any_order(
     assert_matches_sql(read(spark, landing.path), statement, awkward_dir)
 
 
+def test_a_stream_can_have_fewer_state_stores_than_its_session(spark, landing):
+    landing.land("news", [{}])
+    sink = landing.sink._replace(max_partitions=2)
+    query = coverage.start_daily_mentions(landing.tables.stream("news"), sink)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numStateStoreInstances"] == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_late_article_joins_two_bursts(spark, landing):
     def arrive(*hours):
         landing.land("news", [{"published_at": datetime(2024, 9, 5, hour)} for hour in hours])
