@@ -18,6 +18,7 @@ from pressgauge.files import FreshFolder
 T = TypeVar("T")
 
 MAX_TASKS_PER_SPLIT = 8
+MAX_BROADCAST_ROWS = 200_000
 
 _staged_in_block: ContextVar[list[FreshFolder] | None] = ContextVar("staged", default=None)
 
@@ -88,6 +89,16 @@ def counting(
     return rows.observe(observation, count.alias("rows")), lambda: observation.get["rows"]
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table of short rows for broadcast if it has few of them; a long one is shuffled.
+
+    Left alone, Spark would start to shuffle the large side of a join whenever it cannot tell the
+    size of the small one in advance.
+    """
+    rows = table.limit(MAX_BROADCAST_ROWS + 1).count()
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give more cores a share of a small table ahead of heavy work on its text.
 

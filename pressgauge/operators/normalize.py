@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.execution import broadcast_if_small
 from pressgauge.functions.markup import sanitize_html
 from pressgauge.functions.text import or_empty, or_null, strip
 from pressgauge.functions.times import feed_time, iso_text, publish_time
@@ -37,9 +38,10 @@ def landed_once(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_seq"])
 
 
-def with_outlet(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_outlet(polled: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `feed_seq` and `source` for each catalog row of the feed; other feeds drop out."""
-    return entries.join(catalog.select("feed_url", "feed_seq", "source"), "feed_url")
+    outlets = broadcast_if_small(catalog.select("feed_url", "feed_seq", "source"))
+    return polled.join(outlets, "feed_url")
 
 
 def dated(entries: DataFrame) -> DataFrame:
@@ -81,19 +83,17 @@ def articles_from_entries(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     flat = entries.withColumns(
         {"content": F.get("content", 0)["value"], "pos": F.lit(None).cast("int")}
     )
-    return _feed_articles(flat, catalog)
+    return _feed_articles(with_outlet(flat, catalog))
 
 
 def articles_from_feeds(
     payloads: DataFrame, catalog: DataFrame, sanitize: bool = False
 ) -> DataFrame:
     """The articles of landed feed documents. Feeds outside the catalog are not even parsed."""
-    entries = parse_feeds(payloads.join(catalog, "feed_url", "left_semi"))
+    entries = parse_feeds(with_outlet(payloads, catalog))
     if sanitize:
         entries = sanitized(entries, ["summary", "content"])
-    return _feed_articles(
-        entries.withColumnsRenamed({"payload_seq": "seq", "entry_pos": "pos"}), catalog
-    )
+    return _feed_articles(entries.withColumnsRenamed({"payload_seq": "seq", "entry_pos": "pos"}))
 
 
 def articles_from_responses(responses: DataFrame) -> DataFrame:
@@ -132,8 +132,8 @@ def in_arrival_order(feed_articles: DataFrame, api_articles: DataFrame) -> DataF
     return with_row_numbers(batch, ARRIVAL_ORDER, "arrival_no")
 
 
-def _feed_articles(entries: DataFrame, catalog: DataFrame) -> DataFrame:
-    articles = dated(with_outlet(entries, catalog)).withColumns(
+def _feed_articles(entries: DataFrame) -> DataFrame:
+    articles = dated(entries).withColumns(
         {
             "turn": F.lit(0),
             "channel": F.lit(FEED),

@@ -3,9 +3,9 @@
 The rules for capitals, degree, negation, contrast and punctuation are those of Hutto and Gilbert,
 "VADER: A Parsimonious Rule-based Model for Sentiment Analysis of Social Media Text" (ICWSM 2014).
 
-Texts are exploded into tokens, joined to the word tables and summed per article. Spark broadcasts
-the word tables if their size allows it, and a task then adds up each of its articles before the
-only shuffle, which carries one short row per article.
+Texts are exploded into tokens, joined to the word tables and summed per article. The word tables
+are broadcast if their size allows it, and a task then adds up each of its articles before the only
+shuffle, which carries one short row per article.
 """
 
 from __future__ import annotations
@@ -60,6 +60,7 @@ def score(articles: DataFrame, vocabulary: Vocabulary, keys: Sequence[str] = ("i
 
     `keys` must identify an article; further short columns can ride along in it.
     """
+    vocabulary = vocabulary.for_joins()
     back = [-distance for distance in DEGREE_BY_DISTANCE]
     value, kind = F.col("_value"), F.col("_kind")
     hits = lexicon_hits(articles, vocabulary.lexicon, keys, tokens, back)

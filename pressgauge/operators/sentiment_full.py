@@ -62,9 +62,8 @@ def score_full_rules(
     articles: DataFrame, vocabulary: Vocabulary, keys: Sequence[str] = ("id",)
 ) -> DataFrame:
     """One row per article: its `keys`, a `compound` score from -1 to 1 and a `sentiment`."""
-    degree_words = vocabulary.modifiers.where(F.col("kind") != NEGATOR)
-    lexicon = vocabulary.lexicon.join(degree_words, "token", "left_anti")
-    hits = lexicon_hits(articles, lexicon, keys, _tokens, _OFFSETS)
+    vocabulary = vocabulary.for_joins()
+    hits = lexicon_hits(articles, vocabulary.lexicon, keys, _tokens, _OFFSETS)
 
     value = F.col("_value")
     hits = hits.withColumn("_value", value + _direction(value <= 0) * stress(neighbour(0)))
@@ -81,7 +80,9 @@ def score_full_rules(
     sees_phrases = value.isNotNull() & neighbour(-3).isNotNull() & F.col("_valence_3").isNull()
     hits = hits.withColumn("_value", F.when(sees_phrases, phrased).otherwise(value))
 
-    final = F.when(F.lower(_pair(0)) == "kind of", 0.0).when(_after_least(), value * NEGATION)
+    hits = look_up(hits, F.lower(neighbour(0)), vocabulary.modifiers, "kind", "_kind")
+    only_modifies = (F.col("_kind") != NEGATOR) | (F.lower(_pair(0)) == "kind of")
+    final = F.when(only_modifies, 0.0).when(_after_least(), value * NEGATION)
     per_token = hits.groupBy(*keys, neighbour(0)).agg(
         F.min_by(final.otherwise(value), "_pos").alias("_value"),
         F.sum("_weight").alias("_weight"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressgauge.execution import broadcast_if_small
 from pressgauge.functions.text import article_text, or_empty, sentences, without_markup
 from pressgauge.functions.times import utc_month
 from pressgauge.operators.classify import with_mentions
@@ -117,7 +118,7 @@ def weightiest_words(
     found = news.where(roster.tracks()).select(
         "id", "politician", F.explode(tokens(article_text())).alias("token")
     )
-    loaded = lexicon.where(F.col("valence") != 0)
+    loaded = broadcast_if_small(lexicon.where(F.col("valence") != 0))
     hits = found.withColumn("token", F.lower("token")).join(loaded, "token")
     per_article = hits.groupBy("politician", "token", "valence", "id").count()
     per_word = per_article.groupBy("politician", "token", "valence").agg(

@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from pressgauge.execution import broadcast_if_small
+
 BOOSTER = "booster"
 DAMPENER = "dampener"
 NEGATOR = "negator"
@@ -16,3 +18,7 @@ class Vocabulary(NamedTuple):
 
     lexicon: DataFrame
     modifiers: DataFrame
+
+    def for_joins(self) -> Vocabulary:
+        """Both tables, each marked for broadcast if its size allows."""
+        return Vocabulary(*map(broadcast_if_small, self))

@@ -84,6 +84,15 @@ def test_a_hot_url_is_thinned_out_before_the_shuffle(spark, sample_dir, as_if_la
     assert re.search(r"Exchange hashpartitioning\(url.*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_word_tables_are_broadcast_only_while_small(spark, awkward_dir, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    broadcast = scoring.sentiment_score(spark, awkward_dir)
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 3)
+    shuffled = scoring.sentiment_score(spark, awkward_dir)
+    assert "SortMergeJoin" not in plan_of(broadcast) and "Broadcast" not in plan_of(shuffled)
+    assert rows(shuffled) == rows(broadcast)
+
+
 @pytest.fixture
 def hot_articles(spark, settings):
     """Articles of which a third share one URL, with Spark set to see skew at this small size."""
