@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import broadcast_if_small
+from pressgauge.execution import broadcast_if_small, stage_counting
 from pressgauge.functions.markup import sanitize_html
 from pressgauge.functions.text import or_empty, or_null, strip
 from pressgauge.functions.times import feed_time, iso_text, publish_time
@@ -32,10 +32,25 @@ ARTICLE_COLUMNS = (
     "politician",
 )
 
+MAX_BROADCAST_PAYLOADS = 4_000_000
+
 
 def landed_once(payloads: DataFrame) -> DataFrame:
-    """Drop the further copies of payloads that were landed more than once."""
-    return payloads.dropDuplicates(["payload_seq"])
+    """Drop the further copies of payloads that were landed more than once.
+
+    Such payloads are found from their numbers alone. While those are few enough to broadcast, the
+    bodies of all the others are not shuffled.
+    """
+    copies = payloads.groupBy("payload_seq").count()
+    repeated, count = stage_counting(copies.where(F.col("count") > 1).select("payload_seq"))
+    if not count:
+        return payloads
+    if count > MAX_BROADCAST_PAYLOADS:
+        return payloads.dropDuplicates(["payload_seq"])
+    single, several = (
+        payloads.join(F.broadcast(repeated), "payload_seq", how) for how in ("anti", "semi")
+    )
+    return single.union(several.dropDuplicates(["payload_seq"]))
 
 
 def with_outlet(polled: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from xml.parsers.expat import ExpatError
 
 import pytest
 
+from pressgauge.operators import normalize
 from pressgauge.sources.feeds import ENTRY_FIELDS, parse_feeds
 from pressgauge.sources.search_api import item_count, parse_responses
 from tests import plain
@@ -126,6 +127,14 @@ def test_atom_and_rss_name_their_fields_differently(spark):
     assert [{name: entry[name] for name in expected} for entry in found] == [expected] * 2
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, normalize.MAX_BROADCAST_PAYLOADS])
+def test_a_payload_counts_once_however_often_it_landed(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(normalize, "MAX_BROADCAST_PAYLOADS", broadcast_limit)
+    landed = [{"payload_seq": number, "body": str(number)} for number in [1, 2, 3, 2] + [4] * 50]
+    once = normalize.landed_once(frame(spark, "feed_payloads", landed))
+    assert sorted(row["body"] for row in records(once)) == ["1", "2", "3", "4"]
+
+
 def test_only_whole_json_with_a_data_array_gives_items(spark):
     sent = [{"body": body} for body in TITLES_OF_RESPONSES]
     responses = frame(spark, "api_responses", [*sent, {"body": '{"data": [{}]}', "status": 503}])
