@@ -25,7 +25,9 @@ def backfill_sentiment(tables: Tables, store_path: str, scorer: Scorer = score)
     if store.backlog().isEmpty():
         log.info("no article in %s is unscored", store.path)
         return 0
-    backlog = spread(store.backlog(), "id").drop("sentiment")
+    # Unscored articles crowd into the newest files. Dealing them out by id evens out the scoring,
+    # and is the partitioning that summing and joining the labels need anyway.
+    backlog = store.backlog().drop("sentiment").repartition("id")
     labels = scorer(backlog, tables.vocabulary()).select("id", "sentiment")
     scored, filled = counting(backlog.join(labels, "id"))
     store.replace_backlog(scored)
