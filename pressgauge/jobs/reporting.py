@@ -26,6 +26,7 @@ from pressgauge.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+KIND = "report output"
 CSV = "news_csv"
 CELLS = "report string, item string, series string, amount double"
 
@@ -71,7 +72,7 @@ REPORTS = {
 def export_csv(spark: SparkSession, store_path: str, output_path: str, period: Period) -> str:
     """Export the period's articles, replacing an earlier export, and return the CSV folder."""
     news = NewsStore.open(spark, store_path).read(period)
-    output = VersionedFolder(spark, output_path)
+    output = VersionedFolder(spark, output_path, KIND)
     output.publish({**output.parts, **_write_csv(output, news)})
     return output.parts[CSV][0]
 
@@ -85,7 +86,7 @@ def publish_reports(
     period without articles gives an export with only a header and no reports.
     """
     news = NewsStore.open(tables.spark, store_path).read(period)
-    output = VersionedFolder(tables.spark, output_path)
+    output = VersionedFolder(tables.spark, output_path, KIND)
     export, report_tables = run_together(
         tables.spark,
         [partial(_write_csv, output, news), partial(_write_reports, output, news, tables, period)],
@@ -97,7 +98,7 @@ def publish_reports(
 
 def read_cells(spark: SparkSession, output_path: str) -> DataFrame:
     """All published reports as one table of chart cells: `report`, `item`, `series`, `amount`."""
-    output = VersionedFolder(spark, output_path)
+    output = VersionedFolder(spark, output_path, KIND)
     if not output.version:
         raise FileNotFoundError(f"nothing has been published at {output_path}")
     parts = output.parts

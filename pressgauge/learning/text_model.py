@@ -90,19 +90,16 @@ def _features(text: Column) -> Column:
 def _weights(model: DataFrame) -> tuple[list[str], DataFrame]:
     """The labels, and at most `MAX_WEIGHTS` log probabilities as (word_hash, weights) rows."""
     is_word = F.col("word") != _EVERY_TEXT
-    cells = model.select("word", "by_label", F.explode("by_label").alias("label", "count"))
+    cells = model.select("word", F.explode("by_label").alias("label", "count"))
     classes = (
         cells.groupBy("label")
-        .agg(
-            F.sum(F.when(is_word, F.col("count")).otherwise(0)).alias("words"),
-            F.sum(1 / F.size("by_label")).alias("share_of_vocabulary"),
-        )
+        .agg(F.sum(F.when(is_word, F.col("count")).otherwise(0)).alias("words"))
         .orderBy("label")
         .take(MAX_LABELS + 1)
     )
     if len(classes) > MAX_LABELS:
         raise ValueError(f"a text model tells at most {MAX_LABELS} labels apart")
-    vocabulary = round(sum(row.share_of_vocabulary for row in classes))
+    vocabulary = model.count()
     min_articles = sum(row.words for row in classes) * len(classes) / MAX_WEIGHTS
 
     def weight(label: str, class_words: int) -> Column:

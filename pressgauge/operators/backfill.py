@@ -12,6 +12,7 @@ from pressgauge.functions.mentions import searched_for
 from pressgauge.functions.text import article_text
 from pressgauge.functions.times import utc_month_start
 from pressgauge.operators.dedup import held_urls
+from pressgauge.operators.tally import count_each
 from pressgauge.period import Period
 from pressgauge.roster import Roster
 from pressgauge.sources.search_api import item_count
@@ -123,16 +124,12 @@ def archive_recall(
     """Per request of the plan, how many `archive_matches` were stored or lie beyond the limit."""
     found = stage(matches.select(*REQUEST, "seq", "url", "published_at").distinct())
     held = held_urls(found, news.where(F.col("url") != ""))
-    tallied = {
-        "matches": found,
-        "missed": found.join(held, "url", "left_anti"),
-        "missed_in_reach": _newest(found, limit).join(held, "url", "left_anti"),
-    }
-    rows = plan.select(*REQUEST, F.lit("planned").alias("tally"))
-    for name, members in tallied.items():
-        rows = rows.unionByName(members.select(*REQUEST, F.lit(name).alias("tally")))
-    counts = rows.groupBy(*REQUEST).agg(
-        *[F.count_if(F.col("tally") == name).alias(name) for name in ("planned", *tallied)]
+    counts = count_each(
+        REQUEST,
+        planned=plan,
+        matches=found,
+        missed=found.join(held, "url", "left_anti"),
+        missed_in_reach=_newest(found, limit).join(held, "url", "left_anti"),
     )
     reached = F.col("matches") - F.col("missed")
     return counts.where(F.col("planned") > 0).select(

@@ -12,6 +12,7 @@ from pressgauge.functions.urls import page_address
 from pressgauge.operators.classify import with_category
 from pressgauge.operators.dedup import first_copies, unseen
 from pressgauge.operators.ordering import stretches
+from pressgauge.operators.tally import count_each
 from pressgauge.roster import Roster
 from pressgauge.sources.feeds import parse_feeds
 from pressgauge.sources.schemas import API, FEED
@@ -58,18 +59,14 @@ def ingest_funnel(raw_articles: DataFrame, news: DataFrame, roster: Roster) -> D
     collected = stage(with_category(raw_articles, roster).select(*outlet, *order, "url"))
     matched = collected.where(F.col("category_rank").isNotNull())
     new = unseen(matched, news)
-    survivors = [collected, matched, new, first_copies(new, order, origin=["seq"])]
-
-    rows = collected.select(*outlet, F.lit(0).alias("step"))
-    for step, left in enumerate(survivors[1:], start=1):
-        rows = rows.unionByName(left.select(*outlet, F.lit(step).alias("step")))
-    left_after = [F.count_if(F.col("step") == step) for step in range(len(survivors))]
-    return rows.groupBy(*outlet).agg(
-        left_after[0].alias("collected"),
-        (left_after[0] - left_after[1]).alias("unmatched"),
-        (left_after[1] - left_after[2]).alias("already_stored"),
-        (left_after[2] - left_after[3]).alias("repeated"),
-        left_after[3].alias("inserted"),
+    first = first_copies(new, order, origin=["seq"])
+    return count_each(outlet, collected=collected, matched=matched, new=new, inserted=first).select(
+        *outlet,
+        "collected",
+        (F.col("collected") - F.col("matched")).alias("unmatched"),
+        (F.col("matched") - F.col("new")).alias("already_stored"),
+        (F.col("new") - F.col("inserted")).alias("repeated"),
+        "inserted",
     )
 
 

@@ -17,7 +17,7 @@ class AppendTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder(spark, path, "append table")
         self._schema = schema
 
     def read(self) -> DataFrame:

@@ -20,7 +20,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder(spark, path, "keyed table")
         self._schema = f"{schema}, _version bigint, _deleted boolean"
         self._keys = keys
 

@@ -18,6 +18,7 @@ from pressgauge.sources.versions import Batch, VersionedFolder
 STORED = f"{NEWS}, channel string, run_seq bigint, seq bigint, pos int"
 STORED_COLUMNS = (*NEWS_COLUMNS, "channel", "run_seq", "seq", "pos")
 MONTH = "published_month"
+KIND = "news store"
 
 
 class NewsStore:
@@ -40,12 +41,12 @@ class NewsStore:
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether there is a store at the path."""
-        return VersionedFolder(spark, path).version > 0
+        return VersionedFolder(spark, path).kind == KIND
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> NewsStore:
         """Open an existing store. A missing one is an error rather than an empty report."""
-        folder = VersionedFolder(spark, path)
+        folder = VersionedFolder(spark, path, KIND)
         if not folder.version:
             raise FileNotFoundError(f"there is no news store at {path}")
         return cls(folder)
@@ -53,7 +54,7 @@ class NewsStore:
     @classmethod
     def open_or_create(cls, spark: SparkSession, path: str) -> NewsStore:
         """Open the store, creating an empty one if there is none."""
-        folder = VersionedFolder(spark, path)
+        folder = VersionedFolder(spark, path, KIND)
         if not folder.version:
             if any(".parquet" in name for name in Folder(spark, path).names()):
                 raise FileExistsError(f"{path} holds plain Parquet files; adopt them into a store")
@@ -67,12 +68,12 @@ class NewsStore:
         Their files are neither copied nor ever written to. They must stay in place until the new
         store has been compacted.
         """
-        folder, news = VersionedFolder(spark, path), Folder(spark, news_path)
+        folder, news = VersionedFolder(spark, path, KIND), Folder(spark, news_path)
         if folder.version:
             raise FileExistsError(f"there already is a news store at {path}")
         if not news.exists():
             raise FileNotFoundError(f"there is no news table at {news_path}")
-        original = VersionedFolder(spark, news_path)
+        original = VersionedFolder(spark, news_path, KIND)
         folder.publish(original.parts if original.version else {"base": [news.path]})
         return cls(folder)
 

@@ -31,17 +31,28 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class VersionedFolder:
-    """The newest version of a folder at the time of opening, and the means to publish the next."""
+    """The newest version of a folder at the time of opening, and the means to publish the next.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A writer names the `kind` of data it keeps. A folder of another kind is refused, so that a
+    mixed-up path cannot make a report supersede the store.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, kind: str | None = None) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
         self.path = self._root.path
         self._manifests = Folder(spark, f"{self.path}/_versions")
-        self._manifest = {"version": 0, "parts": {}, "batches": {}}
+        self._manifest = {"kind": kind, "version": 0, "parts": {}, "batches": {}}
         newest = self._manifests.last_name("*.json") if self._root.is_folder() else None
         if newest:
             self._manifest = json.loads(self._manifests.read_text(newest))
+        if kind not in (None, self.kind):
+            raise FileExistsError(f"{self.path} is in use as {self.kind}, not as {kind}")
+
+    @property
+    def kind(self) -> str | None:
+        """What the folder holds."""
+        return self._manifest["kind"]
 
     @property
     def version(self) -> int:
@@ -87,6 +98,7 @@ class VersionedFolder:
     def publish(self, parts: Mapping[str, Sequence[str]], batch: Batch | None = None) -> None:
         """Put exactly these parts in force, unless another job has published in the meantime."""
         manifest = {
+            "kind": self.kind,
             "version": self.version + 1,
             "parts": {role: list(map(self._name, paths)) for role, paths in parts.items()},
             "batches": {**self._manifest["batches"], **dict([batch] if batch else [])},
@@ -109,13 +121,13 @@ class VersionedFolder:
         return part.rpartition("/")[2] if self.owns(part) else part
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Publish `rows` as the whole content of the table at `path` and read them back."""
-    folder = VersionedFolder(rows.sparkSession, path)
+    folder = VersionedFolder(rows.sparkSession, path, "table")
     part = folder.new_part("table")
-    rows.write.partitionBy(*partition_by).parquet(part.path)
+    rows.write.parquet(part.path)
     folder.publish({"table": [part.path]})
-    return rows.sparkSession.read.schema(rows.schema).parquet(part.path).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(part.path)
 
 
 def current_path(spark: SparkSession, path: str, role: str = "table") -> str:

@@ -1,6 +1,7 @@
 """Reports on hand-made articles, the CSV export, and whole runs from the command line."""
 
 import csv
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,6 +10,8 @@ import pytest
 from pressgauge import DEFAULT_PERIOD, Period, Roster
 from pressgauge.cli import main
 from pressgauge.jobs import reporting
+from pressgauge.jobs.ingest import ingest_collected
+from pressgauge.jobs.labels import backfill_sentiment
 from pressgauge.jobs.monitor import run_monitor
 from pressgauge.operators import reports
 from pressgauge.plans.trial import trial_store
@@ -84,6 +87,13 @@ def test_a_rerun_replaces_all_outputs_even_with_nothing(spark, awkward_dir, tmp_
     assert reporting.read_cells(spark, output).isEmpty()
 
 
+def test_the_store_cannot_be_mistaken_for_the_output(spark, awkward_dir):
+    store = trial_store(Tables(spark, awkward_dir))
+    with pytest.raises(FileExistsError, match="in use as news store"):
+        reporting.publish_reports(Tables(spark, awkward_dir), store, store, DEFAULT_PERIOD)
+    assert not NewsStore.open(spark, store).read().isEmpty()
+
+
 def test_an_empty_store_still_exports_the_header(spark, tmp_path):
     store = NewsStore.open_or_create(spark, str(tmp_path / "store"))
     folder = reporting.export_csv(spark, store.path, str(tmp_path / "out"), DEFAULT_PERIOD)
@@ -134,6 +144,34 @@ def test_the_roster_can_be_a_csv_file(spark, landed, tmp_path):
     assert rows(NewsStore.open(spark, store).read().select("url", "politician")) == [("b", "C")]
 
 
+def test_the_example_configuration_works(spark, tmp_path):
+    collected = [{"title": "Xi Jinping: not really great"}, {"title": "Trump calls Putin"}]
+    examples = Path(__file__).parent.parent / "examples"
+    paths = {path.stem: str(path) for path in examples.glob("*.csv")}
+    tables = Tables(spark, write_tables(tmp_path / "data", raw_articles=collected), paths)
+    ingest_collected(tables, str(tmp_path / "store"))
+    backfill_sentiment(tables, str(tmp_path / "store"))
+    news = NewsStore.open(spark, str(tmp_path / "store")).read()
+    labels = rows(news.select("politician", "sentiment"))
+    assert labels == [("Mixed", "neutral"), ("Xi", "negative")]
+
+
+def test_a_store_is_kept_up_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
+    store = ["--store", str(tmp_path / "store")]
+    data = ["--data", awkward_dir, *store]
+    commands = [
+        ["adopt", f"{awkward_dir}/news.parquet", *store],
+        ["follow", *data, "--checkpoint", str(tmp_path / "checkpoint")],
+        ["score", *data, "--full-rules"],
+        ["reclassify", *data],
+        ["compact", *store],
+        ["export", *store, "--output", str(tmp_path / "out")],
+        ["audit", *data],
+    ]
+    assert [main(command) for command in commands] == [0] * len(commands)
+    assert re.search(r"unscored\| +0\|", capsys.readouterr().out)
+
+
 def test_reporting_on_a_missing_store_fails(spark, landed, tmp_path):
     paths = ["--store", str(tmp_path / "missing"), "--output", str(tmp_path / "out")]
     assert main(["report", "--data", landed, *paths]) == 1
