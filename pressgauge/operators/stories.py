@@ -73,6 +73,7 @@ def citation_parents(news: DataFrame) -> DataFrame:
     )
     links = news.select("id", "published_at", F.posexplode(_links()).alias("pos", "url"))
     backward = links.join(stage(urls), "url").where(F.col("earliest") < F.col("published_at"))
+    # Nearly always the URL's lowest id is early enough. Other links keep their URL for a search.
     plain_parent = F.when(F.col("lowest_id_at") < F.col("published_at"), F.col("lowest_id"))
     choice = F.struct(
         plain_parent.alias("parent_id"),
