@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import MAX_BROADCAST_ROWS
+from pressgauge.execution import MAX_BROADCAST_ROWS, stage
 
 MAX_BROADCAST_BYTES = 16 << 20
 MIN_HOT_ROWS = 10_000
@@ -30,14 +30,17 @@ def unit_hash(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most `size` rows, the same ones however the table is partitioned.
+def distinct_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """One row for each of at most `size` values of `key`, the same however rows are partitioned.
 
-    Rows are thinned out where they lie, so little more than the sample itself is sorted.
+    Rows are thinned out where they lie, so little more than the sample itself is shuffled.
     """
-    draw = unit_hash(F.lit("sample"), key)
-    share = (1.2 * size + 50) / max(rows.count(), 1)
-    return rows.where(draw < share).orderBy(draw).limit(size)
+    name = spare_name(rows, "draw")
+    drawn = rows.withColumn(name, unit_hash(F.lit("sample"), key))
+    (values,) = drawn.agg(F.approx_count_distinct(name)).first()
+    few = stage(drawn.where(F.col(name) * values < 1.1 * size + 50).dropDuplicates([name]))
+    (last,) = few.select(name).orderBy(name).limit(size).agg(F.max(name)).first()
+    return few.where(F.col(name) <= last).drop(name)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -18,7 +18,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -164,10 +163,7 @@ def _tokenized(
     encoded, end = Memo(encode), np.array([end_id], TOKEN)
     for batch in batches:
         for run in slices(batch["text"]):
-            words = spaced_words(batch["text"][run])
-            known = pa.array([encoded[word] for word in words.distinct], pa.large_binary())
-            counts = words.totals(pc.binary_length(known).to_numpy() // TOKEN.itemsize)
-            ids = np.frombuffer(known.take(words.codes).buffers()[2], TOKEN, counts.sum())
+            ids, counts = spaced_words(batch["text"][run]).expand(encoded, TOKEN)
             by_document = np.split(ids, np.cumsum(counts)[:-1])
             for doc_id, own in zip(batch["doc_id"][run].to_pylist(), by_document):
                 yield Piece(doc_id, len(own) + 1, 0, np.concatenate([own, end]))

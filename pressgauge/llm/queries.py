@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.llm import line_dedup, mixing, packing
+from pressgauge.llm import line_dedup, mixing, packing, top_k
+from pressgauge.llm.embedding_dedup import with_vector_classes
 from pressgauge.llm.license_templates import BASE_PHRASES, NOTICES
 from pressgauge.llm.licenses import scan_licenses
+from pressgauge.llm.minhash_dedup import near_duplicate_classes
+from pressgauge.llm.signatures import MinHash
 from pressgauge.llm.token_counts import with_token_counts
 from pressgauge.llm.tokenizer_files import tokenizer_path
 
@@ -84,3 +87,22 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"),
     )
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and class among those of its label with a cosine of 0.93 or more."""
+    classed = with_vector_classes(read(spark, data_dir, "embeddings"), 0.93, within="label")
+    return classed.select("vec_id", "n_links", "component_id", "kept")
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those that share 80% or more of their word pairs."""
+    return near_duplicate_classes(read(spark, data_dir, "documents"), MinHash(shingle_words=2))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest integer inner product."""
+    vector = top_k.quantized(F.col("embedding"), 64).alias("vector")
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", vector)
+    queries = vectors.where(F.col("vec_id") % 20 == 0).toDF("query_id", "vector")
+    return top_k.search(top_k.build_index(vectors), queries, k=20)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ MEMO_KEY_LENGTH = 48
 
 
 class Words(NamedTuple):
-    """The words of several texts: those of text `i` are `distinct[codes[bounds[i]:bounds[i+1]]]`."""
+    """The words of several texts: text `i` has `distinct[codes[bounds[i] : bounds[i + 1]]]`."""
 
     distinct: list[str]
     codes: np.ndarray
@@ -27,6 +27,12 @@ class Words(NamedTuple):
         running = np.concatenate([[0], np.cumsum(values[self.codes], dtype=np.int64)])
         return np.diff(running[self.bounds])
 
+    def expand(self, packed: Mapping[str, bytes], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers that stand for each word, all in a row, and how many belong to each text."""
+        known = pa.array([packed[word] for word in self.distinct], pa.large_binary())
+        counts = self.totals(pc.binary_length(known).to_numpy() // dtype.itemsize)
+        return np.frombuffer(known.take(self.codes).buffers()[2], dtype, counts.sum()), counts
+
 
 class Memo(dict):
     """A function of words as a dict that remembers a bounded number of short words."""
