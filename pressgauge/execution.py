@@ -51,9 +51,16 @@ def stage(rows: DataFrame) -> DataFrame:
     join. The files are removed at the end of the enclosing `staging` block, or else when the
     application ends.
     """
-    spark = rows.sparkSession
-    folder = FreshFolder(spark, shared_folder(spark), "stage")
-    rows.write.parquet(folder.path)
+    return stage_alone(lambda: rows)
+
+
+def stage_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what `compute` returns, and remove the tables that it staged on the way there."""
+    with staging():
+        rows = compute()
+        spark = rows.sparkSession
+        folder = FreshFolder(spark, shared_folder(spark), "stage")
+        rows.write.parquet(folder.path)
     if (in_block := _staged_in_block.get()) is None:
         folder.remove_on_exit()
     else:
