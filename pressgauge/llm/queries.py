@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressgauge.execution import broadcast_if_small
 from pressgauge.llm import line_dedup, mixing, packing, top_k
 from pressgauge.llm.embedding_dedup import with_vector_classes
+from pressgauge.llm.html_extraction import self_labelled_pages, train_extractor, with_main_text
 from pressgauge.llm.license_templates import BASE_PHRASES, NOTICES
 from pressgauge.llm.licenses import scan_licenses
 from pressgauge.llm.minhash_dedup import near_duplicate_classes
 from pressgauge.llm.signatures import MinHash
 from pressgauge.llm.token_counts import with_token_counts
 from pressgauge.llm.tokenizer_files import tokenizer_path
+from pressgauge.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
+TOXIC_SCORE = 0.3
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,6 +38,22 @@ def mix_plan(sizes: DataFrame) -> DataFrame:
     return mixing.plan_mix(sizes, mixing.cyclic_weights(3, 1, 2), total=1.5, max_rate=2)
 
 
+def is_held_out() -> Column:
+    """Whether a `doc_id` is in the quarter whose labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the documents labelled toxic against all documents, read as unlabelled.
+
+    Held-out and null labels are not looked at. Labels of 0 serve only to estimate the class prior.
+    """
+    known = labels.where(~is_held_out()).select("doc_id", (F.col("toxic") == 1).alias("is_toxic"))
+    (prior,) = known.agg(F.avg(F.col("is_toxic").cast("double"))).first()
+    confirmed = broadcast_if_small(known.where("is_toxic").select("doc_id"))
+    return train_toxicity(docs.join(confirmed, "doc_id", "semi"), docs, prior or 0.0)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = packing.pieces_of(training_sequences(read(spark, data_dir, "documents")))
@@ -106,3 +126,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read(spark, data_dir, "embeddings").select("vec_id", vector)
     queries = vectors.where(F.col("vec_id") % 20 == 0).toDF("query_id", "vector")
     return top_k.search(top_k.build_index(vectors), queries, k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    docs = read(spark, data_dir, "documents")
+    score = toxicity_score(toxicity_model(docs, read(spark, data_dir, "labels")))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts and comments around it."""
+    pages = read(spark, data_dir, "pages")
+    extracted = with_main_text(pages, train_extractor(self_labelled_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
