@@ -31,15 +31,22 @@ class _Page:
     def __init__(self, random: Random) -> None:
         self._random, self._pick = random, random.choice
         self._marked = self._pick([0.0, 0.5, 0.9, 1.0, 1.0])
+        self._in_table = self._sometimes(0.15)
         self._main_text: list[str] = []
 
     def write(self) -> tuple[str, str]:
-        middle = self._wrapped(self._article() + self._parts(0.4, "advert", "comments", "form"))
+        middle = self._article()
+        if not self._in_table or self._sometimes(0.5):
+            after = self._parts(0.4, "advert", "comments", "form")
+            middle = self._wrapped(self._as_article(middle) + after)
         columns = self._random.sample([middle, self._parts(0.6, "sidebar")], 2)
-        if self._sometimes(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
         top = self._parts(0.7, "notice", "header", "menu", "advert")
-        body = top + self._wrapped("".join(columns)) + self._parts(0.7, "footer", "notice")
+        bottom = self._parts(0.7, "footer", "notice")
+        body = top + self._wrapped("".join(columns)) + bottom
+        if self._in_table:
+            top, bottom = (self._pick([p, self._links(2), self._words(1, 9)]) for p in (top, bottom))
+            cells = self._pick(["<td>", "<tr><td>"]).join([top, "<td>".join(columns), bottom])
+            body = f"<table><tr><td>{cells}</table>"
         return f"<html><body>{self._wrapped(body)}</body></html>", "\n".join(self._main_text)
 
     def _sometimes(self, share: float) -> bool:
@@ -72,6 +79,11 @@ class _Page:
     def _article(self) -> str:
         inner = f"<h1>{self._kept(1, 12)}</h1>" if self._sometimes(0.75) else ""
         inner += self._paragraphs(self._pick([1, 1, 2, 3, 5, 8, 12]), self._pick([8, 40, 120]))
+        if self._sometimes(0.2 * self._marked):
+            inner += self._part("comments", is_marked=True)
+        return inner
+
+    def _as_article(self, inner: str) -> str:
         if not self._sometimes(self._marked):
             return self._plain(inner, self._pick(["div", "div", "section"]))
         named = f'<div class="{self._pick(CONTENT_NAMES)}">{inner}</div>'
@@ -111,7 +123,8 @@ class _Page:
         blurb = self._pick([text, f"<p>{text}</p>"])
         if part == "comments":
             tag = self._pick(["div", "li", "article"] if is_marked else ["div", "li"])
-            comment = self._plain(f'<a href="/">{self._word()}</a><p>{text}</p>', tag)
+            author = self._pick(["", '<a href="/">name</a>', "<b>name</b>", "<div>name</div>"])
+            comment = self._plain(author + self._pick([blurb, f"<p>{text}</p>"]), tag)
             inner = f"<h3>{self._words(1, 2)}</h3>" + comment * self._pick([1, 2, 5])
         elif part in ("notice", "form"):
             inner = blurb + self._pick(["", "<button>ok</button>", "<label>name</label><input>"])
