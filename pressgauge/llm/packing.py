@@ -11,21 +11,21 @@ is therefore cut at the next class's upper bound, and its rest is classed anew.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from pressgauge.llm.frames import text_of
-from pressgauge.llm.texts import Memo, slices, spaced_words
-from pressgauge.llm.tokenizer_files import read_tokenizer
+from pressgauge.llm.tokenizer_files import BytePairs
 
 TOKEN = np.dtype("<u4")
 TOKENS_PER_BATCH = 1 << 20
@@ -130,10 +130,13 @@ def pack(
     rows give no sequences. Tasks take their rows in sorted order, so one that is run again after
     a loss makes the same sequences.
     """
-    definition = read_tokenizer(tokenizer_file)
+    tokenizer = BytePairs.read(tokenizer_file)
+    made = [merged for _, _, merged in tokenizer.merges]
+    if tokenizer.normalizers or tokenizer.word_end or made != sorted(set(made)):
+        raise ValueError(f"{tokenizer_file} alters text or does not number its tokens by rank")
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _tokenized(batches, Tokenizer.from_str(definition), end_id)
+        documents = _tokenized(batches, tokenizer, end_id)
         filled = rules.fill(piece for document in documents for piece in rules.cut(document))
         rows = (_sequence_row(k, pieces, rules.capacity, pad_id) for k, pieces in filled)
         while some := list(islice(rows, 1 + TOKENS_PER_BATCH // rules.capacity)):
@@ -152,21 +155,33 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("token_ids", F.substring("token_ids", first_byte, size))
 
 
-def _tokenized(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
-) -> Iterator[Piece]:
-    """Each document as one piece."""
+def encoder(tokenizer: BytePairs) -> Callable[[str], np.ndarray]:
+    """The ids that the `tokenizers` library gives a text, from an engine four times as fast."""
+    ordinary = set(tokenizer.vocabulary.values()) - set(tokenizer.specials.values())
+    engine = tiktoken.Encoding(
+        "packing",
+        pat_str=tokenizer.pattern,
+        mergeable_ranks={token: id_ for token, id_ in tokenizer.vocabulary.items() if id_ in ordinary},
+        special_tokens=tokenizer.specials,
+    )
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return engine.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # The engine gives up on a run of a million white space characters.
+            library = Tokenizer.from_str(tokenizer.definition)
+            return np.array(library.encode(text, add_special_tokens=False).ids, TOKEN)
 
-    def encode(word: str) -> bytes:
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, TOKEN).tobytes()
+    return encode
 
-    encoded, end = Memo(encode), np.array([end_id], TOKEN)
+
+def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: BytePairs, end_id: int) -> Iterator[Piece]:
+    """Each document as one piece."""
+    encode, end = encoder(tokenizer), np.array([end_id], TOKEN)
     for batch in batches:
-        for run in slices(batch["text"]):
-            ids, counts = spaced_words(batch["text"][run]).expand(encoded, TOKEN)
-            by_document = np.split(ids, np.cumsum(counts)[:-1])
-            for doc_id, own in zip(batch["doc_id"][run].to_pylist(), by_document):
-                yield Piece(doc_id, len(own) + 1, 0, np.concatenate([own, end]))
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            ids = np.concatenate([encode(text.as_py()), end])
+            yield Piece(doc_id.as_py(), len(ids), 0, ids)
 
 
 def _sequence_row(size_class: int, pieces: list[Piece], capacity: int, pad_id: int) -> dict:

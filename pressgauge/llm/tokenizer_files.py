@@ -1,8 +1,11 @@
-"""Finding and checking the files of the `tokenizers` library."""
+"""Byte-level byte-pair tokenizers, read from the JSON files of the `tokenizers` library."""
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,12 +15,79 @@ from pressgauge.llm.texts import spaced_words
 
 _PROBE = "It's one line.\n\nAnd  a second one, of 12 345 signs:\n\tindented (twice) \n end"
 
+# How a byte-level pre-tokenizer splits text unless it follows a split of its own.
+_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# In a vocabulary these bytes stand for themselves, and the others for the code points from 256 on.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_TO_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=256))
+# Options of a model, and of its added tokens, that would change the tokens and are not followed.
+_MODEL_OPTIONS = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
+_TOKEN_OPTIONS = "single_word lstrip rstrip normalized".split()
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@dataclass(frozen=True)
+class BytePairs:
+    """A tokenizer as plain data, which travels with the tasks so that they need no file.
+
+    `definition` is the whole file, `normalizers` has the steps that alter a text, `pattern` finds
+    its words, `merges` has (left, right, merged) ids in order of rank, and `word_end` is what the
+    last symbol of a word is marked with.
+    """
+
+    definition: str
+    normalizers: list[dict]
+    pattern: str
+    vocabulary: dict[bytes, int]
+    merges: list[tuple[int, int, int]]
+    word_end: bytes
+    specials: dict[str, int]
+
+    @classmethod
+    def read(cls, path: str) -> BytePairs:
+        """Read a file, refusing any other kind of tokenizer."""
+        parts = json.loads(Tokenizer.from_str(Path(path).read_text(encoding="utf-8")).to_str())
+        model, added, normalizer = parts["model"], parts["added_tokens"], parts["normalizer"]
+        pattern = _word_pattern(parts["pre_tokenizer"])
+        unusual = any(model.get(option) for option in _MODEL_OPTIONS)
+        unusual |= any(token[option] for token in added for option in _TOKEN_OPTIONS)
+        if model["type"] != "BPE" or pattern is None or unusual:
+            raise ValueError(f"{path} is not a plain byte-level byte-pair tokenizer")
+        ids = model["vocab"]
+        return cls(
+            json.dumps(parts | {"truncation": None, "padding": None}, ensure_ascii=False),
+            normalizer.get("normalizers", [normalizer]) if normalizer else [],
+            pattern,
+            {token.translate(_TO_BYTES).encode("latin-1"): id_ for token, id_ in ids.items()},
+            [(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]],
+            (model["end_of_word_suffix"] or "").encode(),
+            {token["content"]: token["id"] for token in added},
+        )
+
+    def special_pattern(self) -> re.Pattern:
+        """Splits a text into ordinary parts at even places and special tokens at odd ones."""
+        longest_first = sorted(self.specials, key=len, reverse=True)
+        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+
+def _word_pattern(pre_tokenizer: dict | None) -> str | None:
+    match pre_tokenizer:
+        case {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}:
+            return _BYTE_LEVEL_PATTERN
+        case {
+            "pretokenizers": [
+                {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]
+        }:
+            return pattern
+    return None
+
+
 def read_tokenizer(path: str) -> str:
     """A tokenizer's definition without truncation or padding, to be sent along with the tasks.
 
