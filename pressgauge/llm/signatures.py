@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from pressgauge.llm.texts import listed_words
+from pressgauge.llm.texts import split_words
 
 SIGNED = "struct<n_shingles: long, digest: binary, signature: binary>"
 
@@ -45,16 +45,16 @@ class MinHash:
         Words lie between ASCII white space, with A-Z lower-cased. A text with too few words has
         their whole sequence as its one shingle, and a text without words has none.
         """
-        words = listed_words(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
-        hashes = np.array([xxh3_64_intdigest(word.encode()) for word in words.distinct], np.uint64)
-        hashes = hashes[words.codes]
+        words, owners = split_words(pc.ascii_lower(texts))
+        encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
         # runs[n][i] stands for the n + 1 words from the i-th on.
         runs = [hashes]
         for more in range(1, self.shingle_words):
             mixed = runs[-1][:-1] * _GOLDEN_RATIO
             runs.append((mixed ^ (mixed >> np.uint64(29))) + hashes[more:])
         sets = []
-        for start, end in pairwise(words.bounds.tolist()):
+        for start, end in pairwise(np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()):
             more = max(min(self.shingle_words, end - start) - 1, 0)
             shingles = np.sort(runs[more][start : end - more])
             sets.append(np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]]))

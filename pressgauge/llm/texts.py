@@ -1,52 +1,15 @@
-"""Arrow batches of text as numbered words, so that Python sees each distinct word only once."""
+"""Arrow batches of text inside a task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
-MEMO_ENTRIES = 400_000
-MEMO_KEY_LENGTH = 48
-
-
-class Words(NamedTuple):
-    """The words of several texts: text `i` has `distinct[codes[bounds[i] : bounds[i + 1]]]`."""
-
-    distinct: list[str]
-    codes: np.ndarray
-    bounds: np.ndarray
-
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its words of one integer per distinct word."""
-        running = np.concatenate([[0], np.cumsum(values[self.codes], dtype=np.int64)])
-        return np.diff(running[self.bounds])
-
-    def expand(self, packed: Mapping[str, bytes], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers that stand for each word, all in a row, and how many belong to each text."""
-        known = pa.array([packed[word] for word in self.distinct], pa.large_binary())
-        counts = self.totals(pc.binary_length(known).to_numpy() // dtype.itemsize)
-        return np.frombuffer(known.take(self.codes).buffers()[2], dtype, counts.sum()), counts
-
-
-class Memo(dict):
-    """A function of words as a dict that remembers a bounded number of short words."""
-
-    def __init__(self, compute: Callable[[str], object]) -> None:
-        self._compute = compute
-
-    def __missing__(self, word: str) -> object:
-        value = self._compute(word)
-        if len(word) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[word] = value
-        return value
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -57,36 +20,9 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
-def listed_words(lists: pa.ListArray) -> Words:
-    """The words of texts that Arrow has split, leaving out empty ones."""
-    flat, offsets = lists.flatten(), lists.offsets.to_numpy()
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    words_before = np.concatenate([[0], np.cumsum(is_word)])
-    return _numbered(flat.filter(is_word), words_before[offsets - offsets[0]])
-
-
-def spaced_words(texts: pa.Array) -> Words:
-    """Words with the white space that precedes them; joined, they give the texts back.
-
-    A text is cut only where a space or line feed follows a character that is no white space.
-    """
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-
-    is_cut = np.append((data == ord(" ")) | (data == ord("\n")), True)
-    is_cut[1:] &= data > ord(" ")
-    # White space beyond ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
-    is_cut[2:] &= data[:-1] != 0xC2
-    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return _numbered(words, np.searchsorted(cuts, offsets))
-
-
-def _numbered(words: pa.Array, bounds: np.ndarray) -> Words:
-    encoded = words.dictionary_encode()
-    return Words(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), bounds)
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words between ASCII white space, and the number of the text that each is in."""
+    lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = lists.flatten()
+    is_word = pc.binary_length(words).to_numpy() > 0
+    return words.filter(is_word), pc.list_parent_indices(lists).to_numpy()[is_word]

@@ -8,24 +8,23 @@ does this once per distinct word, and nothing is shuffled.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from unicodedata import is_normalized
 
-import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from pressgauge.llm.frames import text_of
-from pressgauge.llm.texts import Memo, slices, spaced_words
-from pressgauge.llm.tokenizer_files import read_tokenizer
+from pressgauge.llm.tokenizer_files import BytePairs
 
-# Options of a model, and of its added tokens, that would change the count and are not followed.
-_MODEL_OPTIONS = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
-_TOKEN_OPTIONS = "single_word lstrip rstrip normalized".split()
+REMEMBERED_WORDS = 600_000
+REMEMBERED_WORD_LENGTH = 32
+_GONE = -1  # At both ends of the list, and in place of a symbol that was merged away.
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -35,74 +34,108 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     null or empty text has 0. Rows are counted one by one, so repeated rows stay repeated and no
     rows give no rows. Other columns pass through, except that `n_tokens` is replaced.
     """
-    rules = BytePairRules(read_tokenizer(tokenizer_file))
+    tokenizer = BytePairs.read(tokenizer_file)
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counted = rules.counter()
-        for texts in batches:
-            for run in slices(texts):
-                words = spaced_words(texts[run])
-                counts = np.array([counted[word] for word in words.distinct], np.int64)
-                yield pa.array(words.totals(counts))
+        count = token_counter(tokenizer)
+        return (pa.array([count(text.as_py()) for text in texts], pa.int64()) for texts in batches)
 
     return docs.withColumn("n_tokens", count_tokens(text_of()))
 
 
-def merged_length(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
-    """How many symbols are left after all merges, lowest rank first and leftmost among equals."""
-    # None stands at both ends of the list and in place of a symbol that was merged away.
-    nodes = [None, *symbols, None]
-    before, after = list(range(-1, len(nodes) - 1)), list(range(1, len(nodes) + 1))
-    heap = [(ranks[pair], at) for at, pair in enumerate(pairwise(nodes)) if pair in ranks]
-    heapify(heap)
-    merges = 0
-    while heap:
-        rank, left = heappop(heap)
-        right = after[left]
-        if ranks.get((nodes[left], nodes[right])) != rank:
-            continue
-        nodes[left], nodes[right] = nodes[left] + nodes[right], None
-        after[left] = after[right]
-        before[after[left]] = left
-        merges += 1
-        for at in (before[left], left):
-            if (rank := ranks.get((nodes[at], nodes[after[at]]))) is not None:
-                heappush(heap, (rank, at))
-    return len(symbols) - merges
-
-
-class BytePairRules:
-    """What counting needs of a tokenizer's definition: how it splits text, and its merges."""
-
-    def __init__(self, definition: str) -> None:
-        parts = json.loads(definition)
-        model, added = parts["model"], parts["added_tokens"]
-        unusual = [option for option in _MODEL_OPTIONS if model.get(option)]
-        unusual += [option for option in _TOKEN_OPTIONS if any(token[option] for token in added)]
-        if model["type"] != "BPE" or not parts["pre_tokenizer"] or unusual:
-            raise ValueError(f"not a plain byte-pair tokenizer: {model['type']}, {unusual}")
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        self.word_end = model["end_of_word_suffix"] or ""
-        self.alphabet = {s for s in model["vocab"] if len(s.removesuffix(self.word_end)) == 1}
-        specials = sorted((token["content"] for token in added), key=len, reverse=True)
-        self.special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        self.splitting = json.dumps(parts | {"model": no_model, "added_tokens": []})
-
-    def counter(self) -> Memo:
-        """The token count of any text that is looked up."""
-        splitter = Tokenizer.from_str(self.splitting)
-        normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
-        split = splitter.pre_tokenizer.pre_tokenize_str
-        lengths = Memo(lambda word: merged_length(self._symbols(word), self.ranks))
-
-        def count(text: str) -> int:
-            ordinary = self.special.split(text)
-            merged = sum(lengths[word] for part in ordinary for word, _ in split(normalize(part)))
-            return merged + len(ordinary) - 1
-
-        return Memo(count)
-
-    def _symbols(self, word: str) -> list[str]:
-        return [s for s in (*word[:-1], word[-1] + self.word_end) if s in self.alphabet]
+def token_counter(tokenizer: BytePairs) -> Callable[[str], int]:
+    """A function that counts the tokens of a text, and remembers the words that it has merged."""
+    around_specials, words_of = tokenizer.special_pattern().split, _word_splitter(tokenizer)
+    length_of = WordLengths(tokenizer).__getitem__
+
+    def count(text: str) -> int:
+        parts = around_specials(text)
+        return len(parts) // 2 + sum(sum(map(length_of, words_of(part))) for part in parts[::2])
+
+    return count
+
+
+def _word_splitter(tokenizer: BytePairs) -> Callable[[str], list[str]]:
+    """A function from a text to its normalized words.
+
+    Python's own string methods are several times faster than the tokenizer's, and give the same
+    for composed text that has no capital sigma and no character that Python does not know.
+    """
+    no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+    own = Tokenizer.from_str(json.dumps(json.loads(tokenizer.definition) | no_model)).normalizer
+    own_split = Split(Regex(tokenizer.pattern), "removed", invert=True).pre_tokenize_str
+    steps, pattern = [*map(_in_python, tokenizer.normalizers)], regex.compile(tokenizer.pattern)
+
+    def words_of(text: str) -> list[str]:
+        is_known = text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable()
+        if not (all(steps) and is_known and "Σ" not in text and is_normalized("NFC", text)):
+            return [word for word, _ in own_split(own.normalize_str(text) if own else text)]
+        for step in steps:
+            text = step(text)
+        return pattern.findall(text)
+
+    return words_of
+
+
+def _in_python(normalizer: dict) -> Callable[[str], str] | None:
+    match normalizer:
+        case {"type": "NFC"}:
+            return str
+        case {"type": "Lowercase"}:
+            return str.lower
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            return lambda text: " ".join(f"<{text}>".split())[1:-1]
+    return None
+
+
+class WordLengths(dict):
+    """The number of tokens of any word that is looked up. A bounded number are remembered."""
+
+    def __init__(self, tokenizer: BytePairs) -> None:
+        ids = tokenizer.vocabulary
+        self._inner = [ids[bytes([byte])] for byte in range(256)]
+        self._last = [ids[bytes([byte]) + tokenizer.word_end] for byte in range(256)]
+        self._merged = [merged for _, _, merged in tokenizer.merges]
+        # By left symbol, then right symbol. The spare entry at the end is that of `_GONE`.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (left, right, _) in enumerate(tokenizer.merges):
+            self._ranks[left][right] = rank
+
+    def __missing__(self, word: str) -> int:
+        length = self._merged_length(word)
+        if len(word) <= REMEMBERED_WORD_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = length
+        return length
+
+    def _merged_length(self, word: str) -> int:
+        """The symbols left after all merges, lowest rank first and leftmost among equals."""
+        data, ranks, inner = word.encode(), self._ranks, self._inner
+        nodes = [_GONE, *[inner[byte] for byte in data[:-1]], self._last[data[-1]], _GONE]
+        size = len(nodes)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        # An entry is rank * size + the place of the pair's left symbol.
+        heap = [
+            rank * size + at
+            for at in range(1, size - 2)
+            if (rank := ranks[nodes[at]].get(nodes[at + 1])) is not None
+        ]
+        heapify(heap)
+        merges = 0
+        while heap:
+            rank, at = divmod(heappop(heap), size)
+            right = after[at]
+            if ranks[nodes[at]].get(nodes[right]) != rank:
+                continue
+            nodes[at] = merged = self._merged[rank]
+            nodes[right] = _GONE
+            after[at] = following = after[right]
+            before[following] = at
+            merges += 1
+            if (rank := ranks[nodes[before[at]]].get(merged)) is not None:
+                heappush(heap, rank * size + before[at])
+            if (rank := ranks[merged].get(nodes[following])) is not None:
+                heappush(heap, rank * size + at)
+        return len(data) - merges

@@ -8,13 +8,8 @@ import re
 from dataclasses import dataclass
 from pathlib import Path
 
-import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pressgauge.llm.texts import spaced_words
-
-_PROBE = "It's one line.\n\nAnd  a second one, of 12 345 signs:\n\tindented (twice) \n end"
-
 # How a byte-level pre-tokenizer splits text unless it follows a split of its own.
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # In a vocabulary these bytes stand for themselves, and the others for the code points from 256 on.
@@ -86,22 +81,3 @@ def _word_pattern(pre_tokenizer: dict | None) -> str | None:
         }:
             return pattern
     return None
-
-
-def read_tokenizer(path: str) -> str:
-    """A tokenizer's definition without truncation or padding, to be sent along with the tasks.
-
-    Tasks tokenize each distinct word once, so a tokenizer whose tokens reach across the end of a
-    word, or that marks the start of a text, is refused.
-    """
-    tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    words = spaced_words(pa.array([_PROBE]))
-    if [id_ for code in words.codes for id_ in encode(words.distinct[code])] != encode(_PROBE):
-        raise ValueError(f"{path} does not tokenize a text word by word")
-    return tokenizer.to_str()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.llm.adam import Adam
 from pressgauge.llm.frames import distinct_sample, text_of
-from pressgauge.llm.texts import slices
+from pressgauge.llm.texts import slices, split_words
 
 PREFIX_LENGTHS = (3, 4, 5, 6)
 WINDOW_WORDS = 512
@@ -154,11 +154,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: fl
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All lower-cased runs of letters and digits, and the number of the text that each is in."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " ")
-    lists = pc.ascii_split_whitespace(spaced.cast(pa.string()))
-    words = lists.flatten()
-    is_word = pc.binary_length(words).to_numpy() > 0
-    return words.filter(is_word), pc.list_parent_indices(lists).to_numpy()[is_word]
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " "))
 
 
 def _terms(words: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
