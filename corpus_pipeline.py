@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from pressgauge.execution import stage_alone
 from pressgauge.llm import line_dedup, minhash_dedup, mixing, packing, queries
-from pressgauge.llm.frames import spare_name
 from pressgauge.llm.toxicity import toxicity_score
+from pressgauge.operators.skew import spare_name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.execution import stage, stage_counting
-from pressgauge.llm.frames import distinct_sample, lookup, spare_name
+from pressgauge.llm.frames import distinct_sample
 from pressgauge.llm.tiles import deal_tiles, each_tile, unite
 from pressgauge.llm.vectors import as_matrix, distances, is_finite, squared_norms
 from pressgauge.operators.graph import connected_components
+from pressgauge.operators.skew import lookup, spare_name
 
 MIN_PIVOTS = 16
 STRIP_ROWS = 256

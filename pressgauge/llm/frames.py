@@ -1,15 +1,12 @@
-"""DataFrame steps that several operators share: safe lookups, samples and column names."""
+"""DataFrame steps that several operators share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import MAX_BROADCAST_ROWS, stage
-
-MAX_BROADCAST_BYTES = 16 << 20
-MIN_HOT_ROWS = 10_000
-MAX_SALTS = 1024
+from pressgauge.execution import stage
+from pressgauge.operators.skew import spare_name
 
 
 def text_of(column: str = "text") -> Column:
@@ -17,14 +14,6 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """`name`, lengthened until no column of `rows` has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def unit_hash(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
@@ -41,36 +30,3 @@ def distinct_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     few = stage(drawn.where(F.col(name) * values < 1.1 * size + 50).dropDuplicates([name]))
     (last,) = few.select(name).orderBy(name).limit(size).agg(F.max(name)).first()
     return few.where(F.col(name) <= last).drop(name)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table has few rows and, written out as text, few bytes."""
-    sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
-    count, size = sizes.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("bytes")).first()
-    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
-
-
-def lookup(rows: DataFrame, key: Column, table: DataFrame, into: str, spread: Column) -> DataFrame:
-    """Add the struct column `into`: the row of `table` that has the key, or else null.
-
-    `table` is cheap to read again. Its first column is the key, unique and possibly null, and its
-    column `n_rows` tells how many of `rows` have that key. A small table is broadcast. Otherwise
-    the rows of the most frequent keys are salted by `spread`, and their entries copied to each
-    salt. As many keys qualify as there are partitions, so no other key overfills one.
-    """
-    entries = table.select(F.struct("*").alias(into))
-    entry_key = F.col(into)[table.columns[0]]
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(entries), key.eqNullSafe(entry_key), "left")
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = table.where(F.col("n_rows") >= MIN_HOT_ROWS).orderBy(F.desc("n_rows"))
-    hot = [row[0] for row in frequent.select(F.xxhash64(table.columns[0])).take(partitions)]
-
-    def salts(of: Column) -> Column:
-        return F.when(F.xxhash64(of).isin(hot), min(partitions, MAX_SALTS)).otherwise(1)
-
-    salt = spare_name(rows, f"{into}_salt")
-    entries = entries.withColumn(salt, F.explode(F.sequence(F.lit(0), salts(entry_key) - 1)))
-    same_salt = F.pmod(F.xxhash64(spread), salts(key)) == F.col(salt)
-    return rows.join(entries, key.eqNullSafe(entry_key) & same_salt, "left").drop(salt)

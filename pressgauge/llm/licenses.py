@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.binding import let
-from pressgauge.llm.frames import spare_name
 from pressgauge.llm.license_templates import TEMPLATES, Template
+from pressgauge.operators.skew import spare_name
 
 # After A-Z are lower-cased: runs of a-z, digits and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.execution import stage
 from pressgauge.functions.binding import let
-from pressgauge.llm.frames import lookup, spare_name
+from pressgauge.operators.skew import lookup, spare_name
 
 MAX_RATIO = 0.05
 MIN_PAGES = 3

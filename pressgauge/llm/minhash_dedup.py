@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.execution import broadcast_if_small, stage, stage_counting
-from pressgauge.llm.frames import lookup, text_of
+from pressgauge.llm.frames import text_of
 from pressgauge.llm.signatures import SIGNED, MinHash, SequentialTest
 from pressgauge.llm.texts import slices
 from pressgauge.llm.tiles import deal_tiles, each_tile, unite
 from pressgauge.operators.graph import connected_components
+from pressgauge.operators.skew import lookup
 
 BLOCK_DOCS = 1024
 SHINGLES_PER_DOC = 512  # A longer document takes the room of several in a block.

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.execution import stage
-from pressgauge.llm.frames import lookup, spare_name, unit_hash
+from pressgauge.llm.frames import unit_hash
 from pressgauge.operators.ordering import with_row_numbers
+from pressgauge.operators.skew import lookup, spare_name
 
 # Adds the column `weight` to a table with one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pressgauge.execution import stage
-from pressgauge.llm.frames import lookup
+from pressgauge.operators.skew import lookup
 
 
 def deal_tiles(rows: DataFrame, member: str, share: Column, among_residents: bool = True) -> DataFrame:
