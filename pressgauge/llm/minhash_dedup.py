@@ -68,8 +68,10 @@ def near_duplicate_classes(
     roots = connected_components(first.union(copies)).toDF("doc_id", "root")
     second, found = links(_still_apart(members, roots), all_meet=False)
     if found:
-        merged = broadcast_if_small(connected_components(second).toDF("root", "lower"))
-        roots = roots.join(merged, "root", "left").select("doc_id", F.nvl("lower", "root").alias("root"))
+        # The second pass links the roots of the first, which have no row of their own so far.
+        merged = connected_components(second).toDF("root", "lower")
+        moved = roots.join(broadcast_if_small(merged), "root", "left")
+        roots = moved.select("doc_id", F.nvl("lower", "root").alias("root")).union(merged)
 
     component = F.nvl("root", "doc_id")
     return signed.join(roots, "doc_id", "left").select(
