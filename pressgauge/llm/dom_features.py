@@ -20,7 +20,8 @@ BOILERPLATE_NAMES = {
     "menu": "nav navbar navigation menu menubar topnav breadcrumb breadcrumbs pagination toolbar",
     "header": "header masthead banner topbar logo hdr head",
     "footer": "footer contentinfo colophon copyright legal foot ftr",
-    "sidebar": "sidebar side aside complementary widget related recommended popular rail share social",
+    "sidebar": "sidebar side aside complementary widget related recommended popular rail share "
+    "social",
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog disclaimer",
     "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo",
     "form": "form newsletter subscribe signup login search",
@@ -138,7 +139,8 @@ def _hints(tag: str, attributes: str) -> tuple[int, int, int]:
     """Whether a start tag is named like content; how suspect it is; a hash of its names."""
     names = " ".join(_NAMING.findall(attributes) + [tag] * ("-" in tag))
     words = [word.lower() for word in _NAME_WORD.findall(names)]
-    reasons = [True, not _SUSPECT.isdisjoint(words), tag in BOILERPLATE_TAGS, _HIDDEN.search(attributes)]
+    is_named, is_hidden = not _SUSPECT.isdisjoint(words), _HIDDEN.search(attributes)
+    reasons = [True, is_named, tag in BOILERPLATE_TAGS, is_hidden]
     suspicion = max(number for number, applies in enumerate(reasons) if applies)
     is_content = any(word in CONTENT_NAMES for word in words)
     return is_content, suspicion, crc32(" ".join(words).encode()) % VALUES_PER_FEATURE

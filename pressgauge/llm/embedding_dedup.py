@@ -109,7 +109,8 @@ def _cell_members(distinct: DataFrame, n_pivots: int, reach: float) -> DataFrame
         keys, lists = keys.to_numpy(), [[0]] * len(keys)
         for key in pivots.keys() & set(keys):
             for rows in _strips(np.flatnonzero(keys == key)):
-                for row, own in zip(rows, cells_of(_units(embeddings.take(rows)), pivots[key], reach)):
+                units = _units(embeddings.take(rows))
+                for row, own in zip(rows, cells_of(units, pivots[key], reach)):
                     lists[row] = own
         return pa.array(lists, pa.list_(pa.int32()))
 

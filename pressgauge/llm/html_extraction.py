@@ -94,7 +94,8 @@ def _training_sample(pages: DataFrame, max_pages: int) -> DataFrame:
 def _true_states(layout: Layout, main_texts: tuple[str, ...]) -> np.ndarray:
     """The states that follow from knowing which blocks of each page are content."""
     lines = [{" ".join(line.split()) for line in text.split("\n")} for text in main_texts]
-    is_listed = np.array([data in lines[page] for data, page in zip(layout.forest.data, layout.pages)])
+    nodes = zip(layout.forest.data, layout.pages)
+    is_listed = np.array([data in lines[page] for data, page in nodes])
     held = layout.below(is_listed & layout.is_text)
     holds_all = (held > 0) & (held == held[layout.roots][layout.pages])
     containers = holds_all & layout.has_tag("div", "section", "article", "main", "td", "form")

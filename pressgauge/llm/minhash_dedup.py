@@ -62,7 +62,8 @@ def near_duplicate_classes(
         key = ["doc_id", "text_hash"]
         needed = texts.join(broadcast_if_small(survivors.select(key)), key, "semi")
         needed = needed.dropDuplicates(key).withColumn("text", text_of())
-        return stage_counting(each_tile(survivors.join(needed, key), verifier.link, "a long, b long"))
+        forests = each_tile(survivors.join(needed, key), verifier.link, "a long, b long")
+        return stage_counting(forests)
 
     first, _ = links(_around_lowest_leaders(members), all_meet=True)
     roots = connected_components(first.union(copies)).toDF("doc_id", "root")
@@ -104,7 +105,8 @@ def _distinct_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     sets = stage(signed.groupBy("digest").agg(F.count("*").alias("n_rows"), lowest))
     shared = sets.where("n_rows > 1").select("digest", "n_rows", "lowest.doc_id")
     copies = lookup(signed, F.col("digest"), shared, "original", spread=F.col("doc_id"))
-    return sets.select("lowest.*"), copies.select("doc_id", "original.doc_id").toDF("a", "b").dropna()
+    links = copies.select("doc_id", "original.doc_id").toDF("a", "b").dropna()
+    return sets.select("lowest.*"), links
 
 
 def _group_members(sets: DataFrame, method: MinHash) -> DataFrame:
@@ -112,7 +114,8 @@ def _group_members(sets: DataFrame, method: MinHash) -> DataFrame:
     starts = F.lit([1 + band * method.rows for band in range(method.bands)])
     keys = F.transform(starts, lambda at: F.xxhash64(at, F.substring("signature", at, method.rows)))
     banded = sets.select("doc_id", F.explode(keys).alias("key"))
-    buckets = banded.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("group"))
+    leader = F.min("doc_id").alias("group")
+    buckets = banded.groupBy("key").agg(F.count("*").alias("n_rows"), leader)
     shared = stage(buckets.where("n_rows > 1"))
     members = lookup(banded, F.col("key"), shared, "bucket", spread=F.col("doc_id"))
     return stage(members.select("bucket.group", "doc_id").dropna().distinct())
@@ -131,7 +134,8 @@ def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     placed = members.join(roots, "doc_id", "left")
     placed = stage(placed.select("group", "doc_id", F.nvl("root", "doc_id").alias("component")))
     groups = placed.groupBy("group", "component").count().groupBy("group")
-    sizes = groups.agg(F.sum("count").alias("n_rows"), F.max(F.struct("count", "component")).alias("top"))
+    largest = F.max(F.struct("count", "component")).alias("top")
+    sizes = groups.agg(F.sum("count").alias("n_rows"), largest)
     split = stage(sizes.where("top.count < n_rows"))
     rows = lookup(placed, F.col("group"), split, "split", spread=F.col("doc_id"))
     is_stray = F.col("component") != F.col("split.top.component")
@@ -164,14 +168,17 @@ class _Verifier:
         sets, in_row = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(known), bool)
         roots = np.arange(len(names))
         for row, others in meetings:
-            others = test.survivors(row, others[roots[components[others]] != roots[components[row]]])
+            is_apart = roots[components[others]] != roots[components[row]]
+            others = test.survivors(row, others[is_apart])
             if not len(others):
                 continue
             in_row[sets[row]] = True
             is_shared = in_row[np.concatenate([sets[other] for other in others])]
             in_row[sets[row]] = False
-            both = np.add.reduceat(is_shared, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-            linked = others[100 * both >= self._method.percent * (sizes[row] + sizes[others] - both)]
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            both = np.add.reduceat(is_shared, starts, dtype=np.int64)
+            either = sizes[row] + sizes[others] - both
+            linked = others[100 * both >= self._method.percent * either]
             roots = unite(roots, np.full(len(linked), components[row]), components[linked])
         return pa.table({"a": names, "b": names[roots]}).filter(names != names[roots])
 

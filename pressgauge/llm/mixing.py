@@ -119,7 +119,8 @@ def _size_per_weight(sources: DataFrame, total: float, ceiling: Column) -> float
     while True:
         is_full = F.col("weight") * level >= ceiling
         left = F.sum("source_size") * total - F.sum(F.when(is_full, ceiling).otherwise(0))
-        (raised,) = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(left, open_weight)).first()
         if raised is None or raised <= level:
             return level
         level = raised

@@ -157,11 +157,12 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 def encoder(tokenizer: BytePairs) -> Callable[[str], np.ndarray]:
     """The ids that the `tokenizers` library gives a text, from an engine four times as fast."""
-    ordinary = set(tokenizer.vocabulary.values()) - set(tokenizer.specials.values())
+    special_ids = set(tokenizer.specials.values())
+    ranks = {token: id_ for token, id_ in tokenizer.vocabulary.items() if id_ not in special_ids}
     engine = tiktoken.Encoding(
         "packing",
         pat_str=tokenizer.pattern,
-        mergeable_ranks={token: id_ for token, id_ in tokenizer.vocabulary.items() if id_ in ordinary},
+        mergeable_ranks=ranks,
         special_tokens=tokenizer.specials,
     )
 
@@ -175,7 +176,9 @@ def encoder(tokenizer: BytePairs) -> Callable[[str], np.ndarray]:
     return encode
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: BytePairs, end_id: int) -> Iterator[Piece]:
+def _tokenized(
+    batches: Iterator[pa.RecordBatch], tokenizer: BytePairs, end_id: int
+) -> Iterator[Piece]:
     """Each document as one piece."""
     encode, end = encoder(tokenizer), np.array([end_id], TOKEN)
     for batch in batches:

@@ -10,6 +10,7 @@ from random import Random
 
 from pressgauge.llm.dom_features import BOILERPLATE_NAMES, CONTENT_NAMES
 
+_RARER_BLOCKS = "h2 h3 pre blockquote ul ol table figure section".split()
 _TAGS_OF_PARTS = {
     "menu": ["nav", "nav", "menu"],
     "header": ["header"],
@@ -44,7 +45,8 @@ class _Page:
         bottom = self._parts(0.7, "footer", "notice")
         body = top + self._wrapped("".join(columns)) + bottom
         if self._in_table:
-            top, bottom = (self._pick([p, self._links(2), self._words(1, 9)]) for p in (top, bottom))
+            top = self._pick([top, self._links(2), self._words(1, 9)])
+            bottom = self._pick([bottom, self._links(2), self._words(1, 9)])
             cells = self._pick(["<td>", "<tr><td>"]).join([top, "<td>".join(columns), bottom])
             body = f"<table><tr><td>{cells}</table>"
         return f"<html><body>{self._wrapped(body)}</body></html>", "\n".join(self._main_text)
@@ -92,7 +94,7 @@ class _Page:
     def _paragraphs(self, count: int, longest: int) -> str:
         usual, html = self._pick(["p", "p", "p", "div"]), ""
         for _ in range(count):
-            tag = self._pick([usual] * 14 + "h2 h3 pre blockquote ul ol table figure section".split())
+            tag = self._pick([usual] * 14 + _RARER_BLOCKS)
             if tag == "section":
                 html += self._plain(self._paragraphs(3, longest), self._pick([tag, "div"]))
             elif tag in ("ul", "ol", "table", "figure"):

@@ -140,4 +140,5 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without the menus, adverts and comments around it."""
     pages = read(spark, data_dir, "pages")
     extracted = with_main_text(pages, train_extractor(self_labelled_pages(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", length)

@@ -17,7 +17,8 @@ WITH lines AS (
     HAVING count(DISTINCT doc_id) >= 3 AND 20 * count(DISTINCT doc_id) > pages
 ), cleaned AS (
     SELECT doc_id, count(boilerplate.bare) AS lines_dropped,
-        coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (boilerplate.bare IS NULL), '') AS text
+        coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (boilerplate.bare IS NULL), '')
+            AS text
     FROM lines LEFT JOIN boilerplate
         ON lines.source IS NOT DISTINCT FROM boilerplate.source AND lines.bare = boilerplate.bare
     GROUP BY doc_id
@@ -37,7 +38,8 @@ WITH vectors AS (
     FROM vectors AS asked JOIN vectors AS found ON asked.vec_id <> found.vec_id
     WHERE asked.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
     vec_id, score
 FROM scored
 QUALIFY rank <= 20

@@ -85,8 +85,8 @@ class MinHash:
         for start in starts:
             # After m of n hashes agreed, a uniform prior becomes Beta(m + 1, n - m + 1). Its mass
             # above `agree` is the probability of at most m successes in n + 1 trials.
-            trials = min(start + self.batch, length) + 1
-            terms = (math.comb(trials, m) * agree**m * (1 - agree) ** (trials - m) for m in range(trials))
+            n = min(start + self.batch, length)
+            terms = (math.comb(n + 1, m) * agree**m * (1 - agree) ** (n + 1 - m) for m in range(n))
             least = sum(posterior < self.miss / len(starts) for posterior in accumulate(terms))
             hurdles.append((slice(start, start + self.batch), least))
         return hurdles

@@ -19,7 +19,9 @@ from pressgauge.execution import stage
 from pressgauge.operators.skew import lookup
 
 
-def deal_tiles(rows: DataFrame, member: str, share: Column, among_residents: bool = True) -> DataFrame:
+def deal_tiles(
+    rows: DataFrame, member: str, share: Column, among_residents: bool = True
+) -> DataFrame:
     """Copy rows with a `group` and a flag `resident` into tiles, adding `tile`, `left` and `right`.
 
     `share` is the part of a block that a row takes up, and the column `member` picks its block.
@@ -32,7 +34,9 @@ def deal_tiles(rows: DataFrame, member: str, share: Column, among_residents: boo
         return F.least(F.ceil(F.sum(F.when(side, share).otherwise(0))), F.count_if(side))
 
     sizes = rows.groupBy("group").agg(
-        F.count("*").alias("n_rows"), blocks(resident).alias("home"), blocks(~resident).alias("away")
+        F.count("*").alias("n_rows"),
+        blocks(resident).alias("home"),
+        blocks(~resident).alias("away"),
     )
     large = stage(sizes.where(F.greatest("home", "away") > 1))
     sized = lookup(rows, F.col("group"), large, "blocks", spread=F.col(member))

@@ -11,7 +11,7 @@ from pathlib import Path
 from tokenizers import Tokenizer
 
 # How a byte-level pre-tokenizer splits text unless it follows a split of its own.
-_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # In a vocabulary these bytes stand for themselves, and the others for the code points from 256 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _TO_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=256))

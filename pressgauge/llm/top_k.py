@@ -142,7 +142,8 @@ def _search_tile(tile: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
                 rows = np.flatnonzero(is_open & (following == annulus))
                 ring = slice(starts[annulus], starts[annulus] + ANNULUS_ROWS)
                 scores = (queries[rows] @ vectors[ring].T).astype(np.int64)
-                a, b = np.nonzero((scores >= to_beat[rows, None]) & (query_ids[rows, None] != ids[ring]))
+                is_other = query_ids[rows, None] != ids[ring]
+                a, b = np.nonzero((scores >= to_beat[rows, None]) & is_other)
                 found.append(np.stack([rows[a], ids[ring][b], scores[a, b]]))
             best = _keep_best(np.concatenate(found, axis=1), to_beat, k)
     return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})

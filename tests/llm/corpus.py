@@ -24,7 +24,8 @@ def prose(words, seed):
     """So many made-up words, the same for the same seed."""
     random = Random(seed)
     syllables = "ta ri mo ne su ka lo vi pe du an or el is un ba".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def documents(spark, texts, source="site"):

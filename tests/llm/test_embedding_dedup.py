@@ -17,7 +17,7 @@ RESULT = ["vec_id", "n_links", "component_id", "kept"]
 
 
 def all_pairs_classes(table, min_cosine):
-    units = [(id_, np.array(vector) / np.linalg.norm(vector), label) for id_, vector, label in table]
+    units = [(id_, np.array(v) / np.linalg.norm(v), label) for id_, v, label in table]
     pairs = combinations(units, 2)
     links = [(a, b) for (a, u, one), (b, v, other) in pairs if one == other and u @ v >= min_cosine]
     counts = Counter(id_ for link in links for id_ in link)
@@ -33,7 +33,8 @@ def test_links_across_cells_and_blocks_count_once(spark, dimensions, min_cosine,
     matrix = random.permutation([*scattered, *crowd, *[scattered[1]] * 100]).astype(np.float32)
     table = [(id_, vector, id_ % 3 // 2) for id_, vector in enumerate(matrix.tolist())]
 
-    classed = with_vector_classes(spark.createDataFrame(table, VECTORS), min_cosine, "label", block_rows)
+    vectors = spark.createDataFrame(table, VECTORS)
+    classed = with_vector_classes(vectors, min_cosine, "label", block_rows)
     assert_same_rows(rows(classed.select(RESULT)), all_pairs_classes(table, min_cosine))
 
 

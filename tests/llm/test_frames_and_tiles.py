@@ -12,12 +12,14 @@ from tests.compare import records, rows
 
 def test_a_sample_is_bounded_distinct_and_independent_of_partitions(spark):
     values = spark.range(9000).select(F.least("id", F.lit(3000)).alias("draw"))
-    first, second = (rows(frames.distinct_sample(v, "draw", 100)) for v in (values, values.repartition(3)))
+    tables = values, values.repartition(3)
+    first, second = (rows(frames.distinct_sample(table, "draw", 100)) for table in tables)
     assert first == second and len(set(first)) == len(first) == 100
 
 
 def test_rows_that_must_meet_do_so_in_exactly_one_small_tile(spark):
-    table = [(n, "large", n % 3 > 0) for n in range(150)] + [(n, "small", n % 2 > 0) for n in range(200, 206)]
+    table = [(n, "large", n % 3 > 0) for n in range(150)]
+    table += [(n, "small", n % 2 > 0) for n in range(200, 206)]
     members = spark.createDataFrame(table, "id long, group string, resident boolean")
     tiles = defaultdict(list)
     for row in records(deal_tiles(members, "id", share=F.lit(0.1))):

@@ -43,7 +43,8 @@ def test_message_passing_gives_the_marginals_of_all_assignments():
         states[nodes, state] += weight
         pairs[children, *edges] += weight
 
-    found = model.marginals(Trees(parents, levels_of(np.array([0, 1, 1, 2, 2, 0, 1])), features, kinds))
+    levels = levels_of(np.array([0, 1, 1, 2, 2, 0, 1]))
+    found = model.marginals(Trees(parents, levels, features, kinds))
     assert found[0] == pytest.approx(states / states[0].sum())
     assert found[1] == pytest.approx(pairs / states[0].sum())
 
@@ -67,11 +68,13 @@ def test_blocks_of_text(page, blocks):
 def test_the_article_is_found_however_the_page_marks_its_parts(spark, model):
     first, second, noise = prose(60, 1), prose(45, 2), prose(150, 3)
     body = f"<h1>A title</h1><p>{first}</p><p>Yes.</p>{{}}<p>{second} <a href='/'>a link</a></p>"
-    comments = f'<section id="comments"><h3>Replies</h3>{f"<article><p>{noise}</p></article>" * 3}</section>'
+    comment = f"<article><p>{noise}</p></article>"
+    comments = f'<section id="comments"><h3>Replies</h3>{comment * 3}</section>'
     pages = [
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{body.format('')}{comments}"
         f"</article></main><aside><p>{noise}</p></aside><footer>&copy; Site</footer>",
-        '<div class="cookieBanner">We use cookies.</div><div class="page has-sidebar"><div id="post">'
+        '<div class="cookieBanner">We use cookies.</div>'
+        '<div class="page has-sidebar"><div id="post">'
         + body.format('<div class="ad-slot">Buy it now.</div><form><label>Mail</label></form>')
         + f'</div><div class="user-comments"><p>{noise}</p></div></div>',
         f"<div>{MENU}</div><div>{body.format('')}</div><div>Made by somebody. {MENU}</div>",
@@ -91,7 +94,8 @@ def test_labelled_pages_teach_a_site_its_own_names(spark):
         text, inset = prose(50, seed), prose(50, seed + 500)
         return f'<article><p>{text}</p><p class="werbung">{inset}</p></article>', text
 
-    model = train_extractor(spark.createDataFrame([page(n) for n in range(1, 40)], LABELLED), layouts=60)
+    labelled = spark.createDataFrame([page(n) for n in range(1, 40)], LABELLED)
+    model = train_extractor(labelled, layouts=60)
     assert extract(spark, model, [page(77)[0]]) == [page(77)[1]]
 
 

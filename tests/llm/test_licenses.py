@@ -16,7 +16,12 @@ def plain_scan(doc_id, text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall("[a-z0-9\x80-\U0010ffff]+", lowered)
     phrases = [(phrase.label, phrase.text.split()) for phrase in BASE_PHRASES]
-    places = [(at, label) for at in range(len(words)) for label, own in phrases if words[at : at + len(own)] == own]
+    places = [
+        (at, label)
+        for at in range(len(words))
+        for label, own in phrases
+        if words[at : at + len(own)] == own
+    ]
     first, last = (places[0][0], places[-1][0]) if places else (None, None)
     return doc_id, len(words), len(places), first, last, ",".join(sorted({p[1] for p in places}))
 

@@ -27,7 +27,8 @@ def all_pairs_classes(texts, width):
         for (a, one), (b, other) in combinations(sets.items(), 2)
         if (both := len(one & other)) and 100 * both >= 80 * (len(one) + len(other) - both)
     ]
-    return [(id_, len(sets[id_]), low, low == id_) for id_, low in lowest_reachable(sets, links).items()]
+    lowest = lowest_reachable(sets, links)
+    return [(id_, len(sets[id_]), low, low == id_) for id_, low in lowest.items()]
 
 
 def edited(text, changes, seed):

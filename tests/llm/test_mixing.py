@@ -12,7 +12,8 @@ from tests.llm.corpus import DOCUMENTS, documents
 
 def test_size_counts_runs_between_ascii_white_space(spark):
     texts = [None, "", " \t\n\x0b\x0c\r", "a\xa0b c\x1cd", " a\nb\r\nc ", "w " * 100_000]
-    assert [size for *_, size in rows(mixing.measure(documents(spark, texts)))] == [0, 0, 0, 2, 3, 100_000]
+    sizes = rows(mixing.measure(documents(spark, texts)))
+    assert [size for *_, size in sizes] == [0, 0, 0, 2, 3, 100_000]
 
 
 def test_what_full_sources_cannot_take_goes_to_the_others_by_weight(spark):
@@ -29,14 +30,16 @@ def test_documents_come_floor_rate_times_or_once_more_with_all_their_columns(spa
     sources = ["thin"] * 600 + [None] * 200 + ["out"] * 200
     table = [(n, "one two", source) for n, source in enumerate(sources)]
     table += [(None, None, None), (2000, "", None), (2000, "", None)]
-    docs = spark.createDataFrame(table, DOCUMENTS).withColumns({"plan": F.lit(1), "copies": F.lit(9)})
+    clashing = {"plan": F.lit(1), "copies": F.lit(9)}
+    docs = spark.createDataFrame(table, DOCUMENTS).withColumns(clashing)
     weights = mixing.named_weights({"thin": 1, None: 3})
     plan = mixing.plan_mix(mixing.measure(docs), weights, total=0.6, max_rate=4)
     mixed = mixing.mix(docs, plan)
 
     copies = Counter(row[0] for row in rows(mixed))
     assert mixed.columns == docs.columns
-    assert {copies[n] for n in range(600)} == {0, 1} and {copies[n] for n in range(600, 800)} == {2, 3}
+    assert {copies[n] for n in range(600)} == {0, 1}
+    assert {copies[n] for n in range(600, 800)} == {2, 3}
     assert sum(copies[n] for n in range(600)) == pytest.approx(150, abs=2)
     assert sum(copies[n] for n in range(600, 800)) == pytest.approx(450, abs=2)
     assert not any(copies[n] for n in range(800, 1000))

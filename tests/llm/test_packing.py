@@ -52,7 +52,7 @@ def test_a_document_is_cut_only_if_it_would_cause_too_much_padding():
     assert lengths(4097) == [2048, 2048, 1]
 
 
-def test_sequences_give_back_the_ids_of_awkward_repeated_and_long_rows(spark, tokenizer_file, ids_of):
+def test_sequences_give_back_awkward_repeated_and_long_rows(spark, tokenizer_file, ids_of):
     rows = [(id_, text, None) for id_, text in enumerate([*AWKWARD_TEXTS, prose(20_000, 1)])]
     rows += [(50, "twice the same", "a"), (50, "twice the same", "a"), (None, "no id", "a")]
     docs = spark.createDataFrame(rows, DOCUMENTS).withColumn("sequence_id", F.lit("clash"))
@@ -90,7 +90,7 @@ def test_no_documents_give_no_sequences_and_other_tokenizers_are_refused(spark,
         pack(documents(spark, []), tokenizer_path("word_bpe_49k.json"), 1)
 
 
-def test_the_query_covers_every_id_once_with_little_padding_and_no_shuffle(spark, sample_dir, ids_of):
+def test_the_query_has_every_id_once_with_little_padding_and_no_shuffle(spark, sample_dir, ids_of):
     result = queries.packed_pieces(spark, sample_dir)
     pieces, by_document = records(result), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):

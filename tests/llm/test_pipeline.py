@@ -12,7 +12,8 @@ from tests.llm.corpus import DOCUMENTS, prose
 
 
 def write_corpus(spark, folder, docs, labels):
-    table = spark.createDataFrame(docs, DOCUMENTS).withColumn("n_chars", F.length("text").cast("long"))
+    length = F.length("text").cast("long")
+    table = spark.createDataFrame(docs, DOCUMENTS).withColumn("n_chars", length)
     clashing = dict.fromkeys(["dropped", "kept", "plan", "size", "toxic"], F.lit("clash"))
     table.withColumns(clashing).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
@@ -25,7 +26,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     bodies |= {200: bodies[1], 201: bodies[2] + " more", 202: prose(20_000, 202)}
     table = [(n, f"Home | About\n{body}", "ab"[n % 2]) for n, body in bodies.items()]
     table += [(203, "Home | About", "a"), (204, None, None), (205, "", "a"), table[3]]
-    docs = write_corpus(spark, tmp_path, table, [(n, int(n % 5 == 0)) for n in range(120)] + [(121, None)])
+    labels = [(n, int(n % 5 == 0)) for n in range(120)] + [(121, None)]
+    docs = write_corpus(spark, tmp_path, table, labels)
 
     after = {}
     for name, step in corpus_pipeline.STAGES:
@@ -41,8 +43,9 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
         if body := bodies.get(row["doc_id"]):
             assert (row["text"], row["n_chars"]) == (body, len(body))
     assert ids["near_dedup"] == clean - Counter([3, 200, 201, 203])
-    words = [sum(len((r["text"] or "").split()) for r in after[n]) for n in ("near_dedup", "mixing")]
-    assert words[0] < words[1] <= 2 * words[0] and set(ids["mixing"]) <= set(ids["near_dedup"])
+    words = {name: sum(len((r.get("text") or "").split()) for r in after[name]) for name in after}
+    assert words["near_dedup"] < words["mixing"] <= 2 * words["near_dedup"]
+    assert set(ids["mixing"]) <= set(ids["near_dedup"])
     assert Counter(row["doc_id"] for row in after["packing"] if row["start"] == 0) == ids["mixing"]
 
 

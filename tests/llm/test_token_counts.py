@@ -47,5 +47,5 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_counts_whole_texts(spark, sample_dir):
     count = library_count("word_bpe_49k.json")
     counts = [(doc, count(doc["text"])) for doc in table_records(sample_dir, "documents")]
-    expected = [(doc["doc_id"], len((doc["text"] or "").encode()), n, n > 2048) for doc, n in counts]
+    expected = [(d["doc_id"], len((d["text"] or "").encode()), n, n > 2048) for d, n in counts]
     assert_same_rows(rows(queries.token_counts(spark, sample_dir)), expected)

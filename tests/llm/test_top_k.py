@@ -1,5 +1,7 @@
 """The index finds what scoring every vector finds."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ VECTORS = "vec_id long, vector array<long>"
 
 def score_all(table, asked, k):
     for query_id, query in asked:
-        others = [(-sum(a * b for a, b in zip(query, v)), id_) for id_, v in table if id_ != query_id]
+        others = [(-sum(map(mul, query, vector)), id_) for id_, vector in table if id_ != query_id]
         for rank, (negated, id_) in enumerate(sorted(others)[:k], start=1):
             yield query_id, rank, id_, -negated
 

@@ -16,7 +16,8 @@ INSULTS = "zorgh blixt quorf wyxel".split()
 
 
 def rude(seed):
-    return f"{prose(40, seed)} {INSULTS[seed % 4].upper()}! {prose(30, seed + 9000)} {INSULTS[seed % 3]}."
+    first, second = INSULTS[seed % 4].upper(), INSULTS[seed % 3]
+    return f"{prose(40, seed)} {first}! {prose(30, seed + 9000)} {second}."
 
 
 def scores(spark, model, texts):
@@ -59,6 +60,7 @@ def test_the_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, sam
     for id_, row in scored.items():
         assert row["held_out"] == (crc32(str(id_).encode()) % 4 == 2)
         assert row["predicted"] == (row["score"] >= 0.3)
-    truth = [label for label in table_records(sample_dir, "labels") if scored[label["doc_id"]]["held_out"]]
-    toxic, clean = ([scored[t["doc_id"]]["predicted"] for t in truth if t["toxic"] == n] for n in (1, 0))
+    judged = [label | scored[label["doc_id"]] for label in table_records(sample_dir, "labels")]
+    held_out = [row for row in judged if row["held_out"]]
+    toxic, clean = ([row["predicted"] for row in held_out if row["toxic"] == n] for n in (1, 0))
     assert np.mean(toxic) >= 0.5 and np.mean(clean) <= 0.02
