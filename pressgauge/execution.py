@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.files import FreshFolder
@@ -19,6 +19,7 @@ T = TypeVar("T")
 
 MAX_TASKS_PER_SPLIT = 8
 MAX_BROADCAST_ROWS = 200_000
+MAX_SETTINGS_ROWS = 10_000
 
 _staged_in_block: ContextVar[list[FreshFolder] | None] = ContextVar("staged", default=None)
 
@@ -56,6 +57,25 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def stage_alone(compute: Callable[[], DataFrame]) -> DataFrame:
     """`stage` what `compute` returns, and remove the tables that it staged on the way there."""
+    return _staged(compute)[0]
+
+
+class Relay:
+    """Stages the states of an iteration, removing each once the next has been written."""
+
+    def __init__(self) -> None:
+        self._last: FreshFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """`stage` the next state. The one before can no longer be read."""
+        previous = self._last
+        rows, self._last = _staged(lambda: rows)
+        if previous:
+            previous.remove()
+        return rows
+
+
+def _staged(compute: Callable[[], DataFrame]) -> tuple[DataFrame, FreshFolder]:
     with staging():
         rows = compute()
         spark = rows.sparkSession
@@ -65,7 +85,7 @@ def stage_alone(compute: Callable[[], DataFrame]) -> DataFrame:
         folder.remove_on_exit()
     else:
         in_block.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
 @contextmanager
@@ -106,6 +126,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
 
 
+def settings_rows(table: DataFrame) -> list[Row]:
+    """All rows of a hand-kept table that becomes part of the plan. A huge one is refused."""
+    rows = table.take(MAX_SETTINGS_ROWS + 1)
+    if len(rows) > MAX_SETTINGS_ROWS:
+        raise ValueError(f"a table of settings may have at most {MAX_SETTINGS_ROWS} rows")
+    return rows
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give more cores a share of a small table ahead of heavy work on its text.
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pressgauge.execution import stage, stage_counting
+from pressgauge.execution import Relay, counting, stage, stage_counting
 
 JUMPS_PER_PASS = 3
 
@@ -49,16 +49,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots have no row. Each pass hangs every node under its lowest neighbour and contracts the
     resulting trees, which at least halves the connected nodes every second pass.
     """
-    merges: list[DataFrame] = []
-    edges, remaining = stage_counting(_downhill(edges))
-    while remaining or not merges:
+    merges, relay = [], Relay()
+    while True:
+        edges, remaining = counting(_downhill(edges))
+        edges = relay.stage(edges)
+        if merges and not remaining():
+            break
         lowest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         merged = follow_to_roots(stage(lowest)).select("node", "root")
         merges.append(merged)
         for end in ("a", "b"):
             edges = edges.join(merged.withColumnRenamed("node", end), end, "left")
             edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
-        edges, remaining = stage_counting(_downhill(edges))
     if len(merges) == 1:
         return merges[0]
     return follow_to_roots(_union(merges).toDF("node", "parent")).select("node", "root")
@@ -95,11 +97,11 @@ def page_rank(
     hub_shares = hubs and Hubs(as_shares(hubs.inbound), hubs.outbound)
 
     # Ranks sum to 1, so whatever was not passed along edges is what all nodes share evenly.
-    ranks = nodes.withColumn("amount", F.lit(1 / (count or 1)))
+    ranks, relay = nodes.withColumn("amount", F.lit(1 / (count or 1))), Relay()
     for _ in range(iterations if count else 0):
         passed = Observation()
         received = _send(ranks, shares, hub_shares).observe(passed, F.sum("amount").alias("all"))
-        received = stage(received)
+        received = relay.stage(received)
         ranks = received.withColumn("amount", F.col("amount") + (1 - passed.get["all"]) / count)
 
     in_weights = _send(nodes.withColumn("amount", F.lit(1)), edges, hubs)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.execution import stage, stage_counting
+from pressgauge.execution import stage, stage_alone, stage_counting
 from pressgauge.functions.text import headline, or_null
 from pressgauge.functions.times import utc_day
 from pressgauge.operators.graph import Hubs, connected_components, follow_to_roots, page_rank
+from pressgauge.operators.skew import lookup
 
 INFLUENCE_ITERATIONS = 20
 INFLUENCE_DAMPING = 0.85
@@ -22,19 +23,7 @@ def story_clusters(raw_articles: DataFrame) -> DataFrame:
     or headline is represented by the first article that has it, and an article links just these
     two. Copies thus add nothing to the graph, however many there are.
     """
-    traits = F.posexplode(F.array(or_null("url"), headline())).alias("kind", "trait")
-    marks = stage(raw_articles.select("seq", traits).where(F.col("trait").isNotNull()))
-    firsts = marks.groupBy("kind", "trait").agg(
-        F.min("seq").alias("first"), F.count("*").alias("articles")
-    )
-    shared = stage(firsts.where(F.col("articles") > 1).drop("articles"))
-    ends = marks.join(shared, ["kind", "trait"]).groupBy("seq")
-    links = stage(ends.agg(F.max("first").alias("a"), F.min("first").alias("b")))
-    roots = connected_components(links.drop("seq")).withColumnRenamed("node", "b")
-
-    placed = raw_articles.join(links.join(roots, "b", "left"), "seq", "left")
-    story = F.coalesce("root", "b", "seq").alias("story_seq")
-    members = stage(placed.select("seq", "source", story))
+    members = stage_alone(lambda: _story_members(raw_articles))
     outlets = members.groupBy("story_seq", "source").count()
     sizes = outlets.groupBy("story_seq").agg(
         F.sum("count").alias("story_rows"), F.count("*").alias("story_sources")
@@ -124,6 +113,24 @@ def source_influence(
     return ranks.toDF("source", "citations", "influence")
 
 
+def _story_members(raw_articles: DataFrame) -> DataFrame:
+    """(seq, source, story_seq) of every article."""
+    traits = F.posexplode(F.array(or_null("url"), headline())).alias("kind", "trait")
+    marks = stage(raw_articles.select("seq", traits).where(F.col("trait").isNotNull()))
+    trait = F.struct("kind", "trait")
+    firsts = marks.groupBy(trait.alias("key")).agg(
+        F.min("seq").alias("first"), F.count("*").alias("n_rows")
+    )
+    marked = lookup(marks, trait, stage(firsts.where("n_rows > 1")), "shared", spread=F.col("seq"))
+    ends = marked.select("seq", "shared.first").dropna().groupBy("seq")
+    links = stage(ends.agg(F.max("first").alias("a"), F.min("first").alias("b")))
+    roots = connected_components(links.drop("seq")).withColumnRenamed("node", "b")
+
+    placed = raw_articles.join(links.join(roots, "b", "left"), "seq", "left")
+    story = F.coalesce("root", "b", "seq").alias("story_seq")
+    return placed.select("seq", "source", story)
+
+
 def _links() -> Column:
     return F.regexp_extract_all("content", F.lit('href="([^"]+)"'), 1)
 
