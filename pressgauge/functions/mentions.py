@@ -15,6 +15,7 @@ from pressgauge.roster import MIXED, Politician, Roster
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _NEVER = "(?!)"
+_REFERS_TO_GROUPS = re.compile(r"\(\?<\w|\\[1-9]")
 # A pattern that begins with mandatory letters and has '|' only inside plain, unnested groups.
 _LETTERS_THEN_NO_OPEN_CHOICE = re.compile(
     r"(?P<letters>(?:\w(?![?*{]))++)(?:\\[^Q]|\([^()\[\\]*\)|[^|(\[\\])*"
@@ -45,8 +46,12 @@ def lookalikes(lowered: Column, politician: Politician) -> Column:
 
 def without_mentions(lowered: Column, roster: Roster) -> Column:
     """The text with a space in place of every mention."""
-    anyone = "|".join(f"(?:{politician.pattern})" for politician in roster) or _NEVER
-    return F.regexp_replace(lowered, _whole_words(anyone), " ")
+    # Patterns that name or number their groups would disturb each other in one expression.
+    apart = [p.pattern for p in roster if _REFERS_TO_GROUPS.search(p.pattern)]
+    anyone = "|".join(f"(?:{p.pattern})" for p in roster if p.pattern not in apart) or _NEVER
+    for pattern in (anyone, *apart):
+        lowered = F.regexp_replace(lowered, _whole_words(pattern), " ")
+    return lowered
 
 
 def category(names: Column) -> Column:
@@ -76,7 +81,9 @@ def _may_occur(lowered: Column, pattern: str) -> Column:
 
 def _whole_words(pattern: str) -> str:
     # The leading look-ahead spares the costly look-behind wherever the pattern cannot start.
-    return f"(?U)(?={pattern})(?<!{_WORD_CHARACTER})(?:{pattern})(?!{_WORD_CHARACTER})"
+    usual = _LETTERS_THEN_NO_OPEN_CHOICE.fullmatch(pattern)
+    start = f"(?={usual['letters']})" if usual else ""
+    return f"(?U){start}(?<!{_WORD_CHARACTER})(?:{pattern})(?!{_WORD_CHARACTER})"
 
 
 def _keywords(politician: Politician) -> list[str]:

@@ -13,6 +13,8 @@ WHITE_SPACE = (
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
 MIN_TERM_LENGTH = 4
+# Abbreviations whose full stop does not end a sentence.
+TITLES = "Mr Mrs Ms Dr Prof Sen Rep Gov Gen Col Lt St Jr Sr vs".split()
 
 
 def or_empty(text: Column | str) -> Column:
@@ -57,8 +59,12 @@ def without_markup(text: Column | str) -> Column:
 
 
 def sentences(text: Column | str) -> Column:
-    """The stretches of a text up to and including each '.', '!' or '?', or up to a line's end."""
-    return F.regexp_extract_all(text, F.lit(r"[^.!?\n]+[.!?]*"), 0)
+    """The text cut at line feeds, and at white space after '.', '!' or '?' and any closing quote.
+
+    The full stop of an initial or of one of the `TITLES` ends no sentence.
+    """
+    abbreviation = rf"(?<![\p{{L}}\p{{N}}])(?:\p{{Lu}}|{'|'.join(TITLES)})\."
+    return F.split(text, rf"""\n|(?={SPACE})(?<=[.!?]["'”’)]?)(?<!{abbreviation}){SPACE}""")
 
 
 def count_ascii(text: Column | str, character: str) -> Column:

@@ -85,13 +85,22 @@ moves AS (
 SELECT *, articles / sum(articles) OVER (PARTITION BY politician, old_sentiment) AS share FROM moves
 """
 
+_ABBREVIATION = r"((?:^|[^\pL\pN])(?:\p{Lu}|Mrs?|Ms|Dr|Prof|Sen|Rep|Gov|Gen|Col|Lt|St|Jr|Sr|vs)\.)"
+
 MENTION_TONE = rf"""
 WITH {COVERED},
+marked AS (
+    SELECT id, month, title, regexp_replace(
+        regexp_replace(coalesce(content, ''), '<[^<>]*>', ' ', 'g'),
+        '([.!?]["''”’)]?)[\t\v\f\r\x85\pZ]', '\1' || chr(1) || ' ', 'g'
+    ) AS text
+    FROM covered
+),
 split AS (
-    SELECT id, month, [title] || regexp_extract_all(
-        regexp_replace(coalesce(content, ''), '<[^<>]*>', ' ', 'g'), '[^.!?\n]+[.!?]*'
+    SELECT id, month, [title] || string_split_regex(
+        regexp_replace(text, '{_ABBREVIATION}\x01', '\1', 'g'), '\n|\x01 '
     ) AS found
-    FROM covered
+    FROM marked
 ),
 passages AS (
     SELECT id || '/' || unnest(range(len(found))) AS passage, month, '' AS title,

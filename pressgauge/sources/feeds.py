@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.functions.binding import let
 from pressgauge.functions.text import or_null, strip
 
 ENTRY_FIELDS = ("title", "link", "published", "summary", "content")
@@ -32,19 +33,21 @@ _FEED_ROOT = r"<(?:rss|feed|channel|(?:\w+:)?RDF)[\s>]"
 _OPAQUE = r"<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+(?:\]\]>)?|<!--(?:[^-]++|-(?!->))*+(?:-->)?"
 _ENTITY = r"(?:amp|lt|gt|quot|apos|#[0-9]+|#x\p{XDigit}+);"
 _OTHER_TAG = r"<(?!/?\2[\s/>])"
-# Most entries need no repair: they have no stray ampersand, carriage return, comment or capital in
-# a tag name. The pattern tries that reading first. Any other entry is captured without its last
-# '>', which tells the two kinds apart without a second look at the text.
+_NAMES = "|".join([*_TEXT_NAMES, "link"])
+_FIELD_START = rf"<(?:{_NAMES})(?: [^<>]*+(?<!/))?>"
+_TIDY_TEXT = rf"[^<&\r]++|&{_ENTITY}|<!\[CDATA\[[^\]\r]*+\]\]>"
+# Most entries need no repair: they have no stray ampersand, carriage return, comment, capital in
+# a tag name or tag inside a field. The pattern tries that reading first. Any other entry is
+# captured without its last '>', which tells the two kinds apart without a second look at the text.
 _TIDY_REST = (
-    rf"(?: [^<>&]*+(?<!/))?>(?:[^<&\r]++|{_OTHER_TAG}/?(?:pubDate|[a-z:]++)[ />]|&{_ENTITY}"
-    r"|<!\[CDATA\[[^\]\r]*+\]\]>)*+</\2>"
+    rf"(?: [^<>&]*+(?<!/))?>(?:{_TIDY_TEXT}|(?={_FIELD_START})<(?:{_TIDY_TEXT})*+(?=</)"
+    rf"|(?!{_FIELD_START}){_OTHER_TAG}/?(?:pubDate|[a-z:]++)[ />])*+</\2>"
 )
 _ANY_REST = rf"(?:\s[^<>]*?)?(?:/|>(?:[^<]++|{_OPAQUE}|{_OTHER_TAG})*+</\2\s*)(?=>)"
 _ENTRY = rf"{_OPAQUE}|(<(item|entry)(?:{_TIDY_REST}|{_ANY_REST}))"
 
-_PIECE = rf"{_OPAQUE}|<[^<>]*+>?|[^<]++"
+_PIECE = rf"""{_OPAQUE}|<(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+>?|[^<]++"""
 _STRAY_AMPERSAND = rf"&(?!{_ENTITY})"
-_NAMES = "|".join([*_TEXT_NAMES, "link"])
 _OTHER_CASE_TAG = rf"<(/?)(?!(?:{_NAMES})[\s/>])(?=(?i:{_NAMES})[\s/>])"
 
 
@@ -93,8 +96,43 @@ def _entries(body: Column) -> Column:
 def _repaired(xml: Column) -> Column:
     """Rewrite what the XML parser would reject, alter or confuse, unless the entry is tidy."""
     pieces = F.regexp_extract_all(F.concat(xml, F.lit(">")), F.lit(_PIECE), 0)
-    repaired = F.array_join(F.transform(pieces, _repaired_piece), "")
-    return F.when(xml.endswith(">"), xml).otherwise(repaired)
+    return F.when(xml.endswith(">"), xml).otherwise(let(pieces, _with_markup_as_text))
+
+
+def _with_markup_as_text(pieces: Column) -> Column:
+    """The entry with the tags inside its children escaped, so that values keep them as written.
+
+    A second copy with its tags intact follows as a child that no field reads. It makes the parser
+    refuse an entry whose inner tags do not match.
+    """
+
+    def rewrite(outer: Column) -> Column:
+        def flat(piece: Column, at: Column) -> Column:
+            is_inner = piece.rlike("^<[^!?]") & ~F.array_contains(outer, at)
+            escaped = F.regexp_replace(F.regexp_replace(piece, "<", "&lt;"), ">", "&gt;")
+            return F.when(is_inner, escaped).otherwise(piece)
+
+        unclosed = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), flat)
+        doubled = F.concat(unclosed, pieces, F.slice(pieces, -1, 1))
+        whole = F.when(F.size(pieces) > 1, doubled).otherwise(pieces)
+        return F.array_join(F.transform(whole, _repaired_piece), "")
+
+    return let(_outer_tags(pieces), rewrite)
+
+
+def _outer_tags(pieces: Column) -> Column:
+    """The places of the entry's own tags and of those of its direct children."""
+
+    def follow(state: Column, at: Column) -> Column:
+        piece = pieces[at]
+        step = F.when(piece.startswith("</"), -1).when(piece.endswith("/>"), 0).otherwise(1)
+        is_outer = F.least(state.depth, state.depth + step) <= 1
+        places = F.when(is_outer, F.array_append(state.places, at)).otherwise(state.places)
+        moved = F.struct((state.depth + step).alias("depth"), places.alias("places"))
+        return F.when(piece.rlike("^<[^!?]"), moved).otherwise(state)
+
+    start = F.struct(F.lit(0), F.array()).cast("struct<depth: int, places: array<int>>")
+    return F.aggregate(F.sequence(F.lit(0), F.size(pieces) - 1), start, follow).places
 
 
 def _repaired_piece(piece: Column) -> Column:

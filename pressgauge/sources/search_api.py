@@ -31,20 +31,34 @@ def item_count() -> Column:
     return F.when(F.col("status") == HTTP_OK, count)
 
 
+def with_items(responses: DataFrame) -> DataFrame:
+    """The responses with `items` in place of `status` and `body`, if they are not so yet."""
+    if "items" in responses.columns:
+        return responses
+    return responses.withColumn("items", response_items()).drop("status", "body")
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per item of each sound response: its other columns, `item_pos` and `ITEM_FIELDS`."""
-    carried = [column for column in responses.columns if column not in ("status", "body")]
-    items = responses.select(*carried, F.posexplode(response_items()).alias("item_pos", "_item"))
-    return items.select(*carried, "item_pos", "_item.*")
+    parsed = with_items(responses)
+    carried = [column for column in parsed.columns if column != "items"]
+    items = parsed.select(*carried, F.posexplode_outer("items").alias("item_pos", "_item"))
+    # With a plain explode, Spark would add a filter for empty arrays that parses the body again.
+    return items.where(F.isnotnull("item_pos")).select(*carried, "item_pos", "_item.*")
 
 
 def _data(element_type: str) -> Column:
     # Spark stops reading after the first JSON value and keeps what it has read of a damaged one.
-    # A field placed behind the body is reached only if the body is whole and nothing trails it.
-    schema = f"body struct<data: array<{element_type}>>, whole boolean, _corrupt_record string"
-    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"whole":true}'))
+    # A seal placed behind the body is the second and last part only if the body is one whole value.
+    # It is the body's own hash, so the body cannot bring one along.
+    part = f"struct<data: array<{element_type}>, seal: string>"
+    seal = F.xxhash64("body").cast("string")
+    wrapped = F.concat(F.lit('{"parts":['), F.col("body"), F.lit(',{"seal":"'), seal, F.lit('"}]}'))
 
     def if_sound(parsed: Column) -> Column:
-        return F.when(parsed["whole"] & parsed["_corrupt_record"].isNull(), parsed["body"]["data"])
+        parts = parsed["parts"]
+        is_whole = (F.array_size(parts) == 2) & (F.get(parts, 1)["seal"] == seal)
+        return F.when(is_whole & parsed["_corrupt_record"].isNull(), F.get(parts, 0)["data"])
 
+    schema = f"parts array<{part}>, _corrupt_record string"
     return let(F.from_json(wrapped, schema, _STRICT_JSON), if_sound)

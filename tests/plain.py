@@ -112,10 +112,22 @@ def _entry(xml):
     def escape(match):
         return "&amp;" if match.group() == "&" else match.group()
 
-    builder, parser = TreeBuilder(), expat.ParserCreate()
-    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    cdata_or_ampersand = r"(?s)<!\[CDATA\[.*?]]>|&(?:(?:amp|lt|gt|quot|apos|#\w+);)?"
+    source = re.sub(cdata_or_ampersand, escape, xml).encode()
+    builder, parser, opened = TreeBuilder(), expat.ParserCreate(), []
+
+    # Tags inside a child of the entry are part of its text, as they stand in the source.
+    def start(name, attributes):
+        opened.append(source[parser.CurrentByteIndex :].partition(b">")[0].decode() + ">")
+        builder.data(opened[-1]) if len(opened) > 2 else builder.start(name, attributes)
+
+    def end(name):
+        closing = "" if opened.pop().endswith("/>") else f"</{name}>"
+        builder.data(closing) if len(opened) > 1 else builder.end(name)
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
     parser.CharacterDataHandler = builder.data
-    parser.Parse(re.sub(r"(?s)<!\[CDATA\[.*?]]>|&(?:(?:amp|lt|gt|quot|apos|#\w+);)?", escape, xml))
+    parser.Parse(source)
     element = builder.close()
 
     def text(*names):

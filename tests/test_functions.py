@@ -141,3 +141,19 @@ def test_period_months():
 def test_period_converts_other_zones():
     eastern = datetime(2024, 10, 1, 1, tzinfo=timezone(timedelta(hours=3)))
     assert Period(eastern, eastern).months() == [date(2024, 9, 1)]
+
+
+def test_patterns_may_name_and_number_their_groups(spark):
+    patterns = {"Zeq": r"zeq\s+(?<g>lu|luvanor)", "Bo": r"(?<g>bo)\k<g>"}
+    patterns |= {"Ana": r"(a)n\1", "Orm": "(o)rm"}
+    roster = Roster([Politician(name, pattern, name) for name, pattern in patterns.items()])
+    lowered = "zeq luvanor, bobo, ana, orm"
+    found = evaluate(spark, lambda column: mentions.mentioned(column, roster), [lowered])
+    left = evaluate(spark, lambda column: mentions.without_mentions(column, roster), [lowered])
+    assert (found[lowered], left[lowered]) == ([*patterns], " ,  ,  ,  ")
+
+
+def test_sentences_do_not_end_at_initials_titles_or_decimals(spark):
+    parts = ["Orm hailed the U.S. deal as a great success.", 'Mr. Yu said "3.5!"', "No?!", "End"]
+    whole = " ".join(parts) + "\nof it."
+    assert evaluate(spark, text.sentences, [whole]) == {whole: [*parts, "of it."]}
