@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from pressgauge.execution import stage
 from pressgauge.functions.text import words
+from pressgauge.learning.word_sums import word_sums
 from pressgauge.sources.versions import replace_table
 
 log = logging.getLogger(__name__)
 
 MIN_WORD_ARTICLES = 2
 MAX_LABELS = 1000
-# A word is used if it makes up enough of all counted words for the weights to stay within this
-# number. Only a corpus of millions of words has any that fall short.
-MAX_WEIGHTS = 1 << 22
 
 # Every text is given this word, so its counts are the sizes of the classes.
 _EVERY_TEXT = ""
@@ -48,11 +46,11 @@ def predict(articles: DataFrame, text: Column, model: DataFrame, keys: list[str]
 
     A model that was trained on nothing gives no rows.
     """
-    labels, weights = _weights(model)
-    found = articles.select(*keys, F.explode(_features(text)).alias("word"))
-    evidence = found.join(F.broadcast(weights), F.xxhash64("word") == F.col("word_hash"))
-    sums = [F.sum(F.get("weights", place)) / _UNITS for place in range(len(labels))]
-    scores = evidence.groupBy(*keys).agg(F.array(*sums).cast("array<double>").alias("scores"))
+    vocabulary = model.count()
+    labels, weights = _weights(model, vocabulary)
+    sums = word_sums(articles, _features(text), keys, weights, len(labels), vocabulary)
+    scores = sums.withColumn("scores", F.transform("sums", lambda total: total / _UNITS))
+    scores = scores if labels else scores.limit(0)
 
     best = F.array_max("scores")
     winner = F.get(F.lit(labels).cast("array<string>"), F.array_position("scores", best) - 1)
@@ -87,8 +85,8 @@ def _features(text: Column) -> Column:
     return F.array_union(words(text), F.array(F.lit(_EVERY_TEXT)))
 
 
-def _weights(model: DataFrame) -> tuple[list[str], DataFrame]:
-    """The labels, and at most `MAX_WEIGHTS` log probabilities as (word_hash, weights) rows."""
+def _weights(model: DataFrame, vocabulary: int) -> tuple[list[str], DataFrame]:
+    """The labels, and every word of the model with the `vector` of its log probabilities."""
     is_word = F.col("word") != _EVERY_TEXT
     cells = model.select("word", F.explode("by_label").alias("label", "count"))
     classes = (
@@ -99,8 +97,6 @@ def _weights(model: DataFrame) -> tuple[list[str], DataFrame]:
     )
     if len(classes) > MAX_LABELS:
         raise ValueError(f"a text model tells at most {MAX_LABELS} labels apart")
-    vocabulary = model.count()
-    min_articles = sum(row.words for row in classes) * len(classes) / MAX_WEIGHTS
 
     def weight(label: str, class_words: int) -> Column:
         count = F.coalesce(F.try_element_at("by_label", F.lit(label)), F.lit(0))
@@ -108,6 +104,5 @@ def _weights(model: DataFrame) -> tuple[list[str], DataFrame]:
         return F.rint(F.log(chance) * _UNITS)
 
     weights = F.array(*[weight(row.label, row.words) for row in classes]).cast("array<bigint>")
-    used = model.where(~is_word | (F.col("articles") >= min_articles))
-    table = used.select(F.xxhash64("word").alias("word_hash"), weights.alias("weights"))
+    table = model.select("word", "articles", weights.alias("vector"))
     return [row.label for row in classes], table

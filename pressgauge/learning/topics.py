@@ -1,46 +1,45 @@
 """Discovering the themes of the coverage without labels.
 
-Headlines and summaries are too short to reveal a mix of topics one by one, so the model explains
-which words occur together in the corpus as a whole: Yan, Guo, Lan and Cheng, "A Biterm Topic Model
-for Short Texts" (WWW 2013). Spark sums those co-occurrences over all articles in a single pass.
-Their matrix has a fixed size, so fitting it costs the same for any number of articles.
+Articles are clustered by their words as in spherical k-means (Dhillon and Modha, "Concept
+Decompositions for Large Sparse Text Data", 2001). The model is a table with a row for every word
+that occurs in two articles or more. One pass joins the articles to it and moves each to the topic
+that its words favour most; an aggregation then gives the next table.
 """
 
 from __future__ import annotations
 
-import json
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from pressgauge.execution import stage_counting
+from pressgauge.execution import Relay, stage_counting
 from pressgauge.functions.mentions import without_mentions
 from pressgauge.functions.text import article_text, without_markup, words
 from pressgauge.functions.times import utc_month
+from pressgauge.learning.word_sums import word_sums
 from pressgauge.roster import Roster
 
 NO_TOPIC = 0
+# Masses and votes are whole millionths, so that their sums do not depend on the order of rows.
+_UNITS = 10**6
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """The size of the model and the words it may use.
+    """The size of the model, and when fitting ends.
 
-    A word counts if its share of the articles lies between `min_share` and `max_share`. Commoner
-    ones are grammar and boilerplate in any language, so no list of stop words is needed.
+    A word weighs the inverse square of its share of the articles plus `rare_share`. Grammar and
+    boilerplate then count for little in any language, so no word has to be left out. Fitting ends
+    after `iterations`, or when a pass sets the topics less than `tolerance` further apart.
     """
 
     topics: int = 8
-    vocabulary: int = 1000
-    min_share: float = 0.002
-    max_share: float = 0.04
-    iterations: int = 100
-    tries: int = 3
+    rare_share: float = 0.01
+    iterations: int = 12
+    tolerance: float = 0.01
     top_words: int = 8
 
 
@@ -68,59 +67,74 @@ def assign_topics(
     """
     keys = ["id", "published_at", "politician"]
     prose = without_mentions(F.lower(without_markup(article_text())), roster)
-    terms = F.array_distinct(words(prose, min_length=3)).alias("terms")
-    documents, count = stage_counting(news.select(*keys, terms))
-    vocabulary = _vocabulary(documents, count, settings)
-    together = _co_occurrences(documents, vocabulary)
-    if not together.any():
-        return documents.select(*keys, F.lit(NO_TOPIC).alias("topic"), F.lit("").alias("top_words"))
-
-    fits = [_fit(together, settings, seed) for seed in range(settings.tries)]
-    _, joint = max(fits, key=lambda fit: fit[0])
-    descriptions = [
-        " ".join(vocabulary[word] for word in np.argsort(-weights)[: settings.top_words])
-        for weights in joint.T
-    ]
-
-    # Each word casts one vote, divided among the topics in whole millionths so that sums are exact.
-    shares = np.rint(1e6 * joint / joint.sum(axis=1, keepdims=True))
-    by_term = json.dumps(dict(zip(vocabulary, shares.astype(int).tolist())))
-    votes = news.sparkSession.range(1).select(
-        F.explode(F.from_json(F.lit(by_term), "map<string, array<bigint>>")).alias("term", "votes")
-    )
-    used = documents.withColumn("term", F.explode_outer("terms"))
-    sums = F.array(*[F.sum(F.get("votes", topic)) for topic in range(settings.topics)])
-    tallies = used.join(F.broadcast(votes), "term", "left").groupBy(*keys).agg(sums.alias("votes"))
-    most = F.array_max("votes")
-    topic = F.when(most > 0, F.array_position("votes", most)).otherwise(NO_TOPIC).cast("int")
-    assigned = tallies.select(*keys, topic.alias("topic"))
-    return assigned.withColumn("top_words", F.get(F.lit(["", *descriptions]), F.col("topic")))
-
-
-def _vocabulary(documents: DataFrame, count: int, settings: TopicSettings) -> list[str]:
-    frequencies = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    usable = frequencies.where(
-        F.col("count").between(max(2, settings.min_share * count), settings.max_share * count)
+    own_words, terms = F.array_distinct(words(prose, min_length=3)), F.col("terms")
+    documents, count = stage_counting(news.select(*keys, own_words.alias("terms")))
+    placed = documents.withColumn("place", F.pmod(F.xxhash64("id"), F.lit(settings.topics)))
+    relay, separation = Relay(), 0.0
+    for _ in range(settings.iterations):
+        model = _fit(placed, count, settings, relay)
+        sums = word_sums(documents, terms, ["id"], model.votes, settings.topics, model.words)
+        place = F.array_position("sums", F.array_max("sums")).cast("int") - 1
+        placed = documents.join(sums.select("id", place.alias("place")), "id")
+        if model.separation <= separation * (1 + settings.tolerance):
+            break
+        separation = model.separation
+
+    top_words = F.get(F.lit(_descriptions(model.votes, settings)), F.col("place"))
+    return placed.select(
+        *keys,
+        F.nvl(F.col("place") + 1, F.lit(NO_TOPIC)).alias("topic"),
+        F.nvl(top_words, F.lit("")).alias("top_words"),
     )
-    return [row.term for row in usable.orderBy(F.desc("count"), "term").take(settings.vocabulary)]
 
 
-def _co_occurrences(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often two different words share an article, each article divided by its word count."""
-    if not vocabulary:
-        return np.zeros((0, 0))
-    bags = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "bag").transform(documents)
-    scaled = Normalizer(inputCol="bag", outputCol="scaled").transform(bags).select("scaled")
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(scaled)).computeGramianMatrix().toArray()
-    return matrix - np.diag(matrix.diagonal())
+class _Model(NamedTuple):
+    """Each word's `vector` of votes, largest topic first, and how distinct the topics are."""
 
+    votes: DataFrame
+    words: int
+    separation: float
 
-def _fit(together: np.ndarray, settings: TopicSettings, seed: int) -> tuple[float, np.ndarray]:
-    """Expectation maximisation: the log likelihood and P(word, topic), largest topic first."""
-    observed = together / together.sum()
-    joint = np.random.default_rng(seed).random((len(observed), settings.topics))
-    for _ in range(settings.iterations):
-        given_topic = joint / joint.sum(axis=0)
-        expected = joint @ given_topic.T + 1e-30
-        joint = joint * ((observed / expected) @ given_topic) + 1e-30
-    return float((observed * np.log(expected)).sum()), joint[:, np.argsort(-joint.sum(axis=0))]
+
+def _fit(placed: DataFrame, count: int, settings: TopicSettings, relay: Relay) -> _Model:
+    """A word votes for a topic by how much more the topic uses it than the corpus does."""
+    places = range(settings.topics)
+    part = F.try_divide(F.lit(_UNITS), F.size("terms")).cast("long")
+    used = placed.select("place", part.alias("part"), F.explode("terms").alias("word"))
+    own_parts = [F.when(F.col("place") == k, F.col("part")).otherwise(0) for k in places]
+    masses = [F.sum(own) / _UNITS for own in own_parts]
+    table = used.groupBy("word").agg(
+        F.count("*").alias("articles"),
+        F.array(*masses).alias("mass"),
+        (F.sum("part") / _UNITS).alias("total"),
+        F.pow(F.count("*") / count + settings.rare_share, -2).alias("weight"),
+    )
+
+    mass, total, weight, seen = F.col("mass"), F.col("total"), F.col("weight"), Observation()
+    table = table.where(F.col("articles") > 1).observe(
+        seen,
+        F.count("*").alias("words"),
+        F.sum(weight * total * total).alias("whole"),
+        F.array(*[F.sum(mass[k]) for k in places]).alias("sizes"),
+        F.array(*[F.sum(weight * mass[k] * mass[k]) for k in places]).alias("own"),
+        F.array(*[F.sum(weight * mass[k] * total) for k in places]).alias("shared"),
+    )
+    table, sums = relay.stage(table), seen.get
+
+    sizes, votes, separation = [size or 0 for size in sums["sizes"]], [], 0.0
+    for k in sorted((k for k in places if sizes[k]), key=lambda k: -round(sizes[k], 6)):
+        share = sizes[k] / sum(sizes)
+        square = max(sums["own"][k] - 2 * share * sums["shared"][k] + share**2 * sums["whole"], 0)
+        votes.append(F.rint(_UNITS * weight * (mass[k] - share * total) / (math.sqrt(square) or 1)))
+        separation += square / sizes[k]
+    vector = F.array(*votes).cast("array<bigint>")
+    return _Model(table.withColumn("vector", vector), sums["words"], separation)
+
+
+def _descriptions(votes: DataFrame, settings: TopicSettings) -> list[str]:
+    each = votes.select("word", "weight", F.posexplode("vector").alias("place", "vote"))
+    telling = Window.partitionBy("place").orderBy(F.desc(F.col("vote") / F.sqrt("weight")), "word")
+    rank = F.row_number().over(telling).alias("no")
+    ranked = each.where("vote > 0").select("place", rank, "word")
+    best = sorted(ranked.where(F.col("no") <= settings.top_words).collect())
+    return [" ".join(row.word for row in best if row.place == k) for k in range(settings.topics)]

@@ -4,6 +4,7 @@ import logging
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import product
 from statistics import mean
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from pressgauge.learning import text_model
+from pressgauge.learning import text_model, word_sums
 from pressgauge.learning.topics import NO_TOPIC, TopicSettings, assign_topics
 from pressgauge.plans import models
 from pressgauge.sources.versions import current_path
@@ -77,6 +78,18 @@ def test_a_saved_model_predicts_later_articles(spark, tmp_path):
     assert blank[1:] == ("positive", pytest.approx(0.6, abs=1e-5))
 
 
+def test_a_rare_word_decides_in_a_model_too_large_to_broadcast(spark, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts = {"": (10**12, 10**12), "the": (10**12, 10**12), "rare": (2, 0), "odd": (0, 2)}
+    table = [(word, a + b, {"negative": a, "positive": b}) for word, (a, b) in counts.items()]
+    model = spark.createDataFrame(table, "word string, articles long, by_label map<string, long>")
+    news = frame(spark, "news", [{"title": "the rare"}, {"title": "the odd unknown"}])
+    broadcast = rows(text_model.predict(news, F.col("title"), model, ["id"]))
+    monkeypatch.setattr(word_sums, "MAX_BROADCAST_NUMBERS", 6)
+    assert rows(text_model.predict(news, F.col("title"), model, ["id"])) == broadcast
+    assert broadcast == [(1, "negative", pytest.approx(0.75)), (2, "positive", pytest.approx(0.75))]
+
+
 def test_learned_valences_agree_with_the_lexicon(spark, data_dir):
     texts = [
         f"{row['title'] or ''} {row['content'] or ''}".lower()
@@ -162,9 +175,24 @@ def test_planted_themes_are_found(spark):
     themes = [["wheat", "barley", "harvest", "orchard"], ["navy", "radar", "patrol", "missile"]]
     draw = random.Random(5)
     titles = [" ".join(draw.sample(themes[number % 2], 3)) for number in range(400)]
-    news = frame(spark, "news", [{"title": f"<div>the {title}"} for title in [*titles, "Orm"]])
-    settings = TopicSettings(topics=2, max_share=0.5, top_words=4)
+    news = frame(spark, "news", [*({"title": f"<div>the {t}"} for t in titles), {"title": "Orm"}])
+    settings = TopicSettings(topics=2, top_words=4)
     *found, blank = records(assign_topics(news, ROSTER, settings).orderBy("id"))
     assert blank["topic"] == NO_TOPIC
     for number, row in enumerate(found):
         assert set(row["top_words"].split()) == set(themes[number % 2])
+
+
+def test_themes_are_found_among_five_thousand_words_though_one_dominates(spark):
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=4)][:5000]
+    draw = random.Random(6)
+    themes = draw.choices(range(4), weights=[3, 1, 1, 1], k=3000)
+    titles = [" ".join(draw.sample(words[theme::4], 25) + words[theme:12:4]) for theme in themes]
+    news = frame(spark, "news", [{"title": title} for title in titles])
+    found = records(assign_topics(news, ROSTER).orderBy("id"))
+
+    by_topic = defaultdict(Counter)
+    for theme, row in zip(themes, found, strict=True):
+        by_topic[row["topic"]][theme] += 1
+    assert NO_TOPIC not in by_topic
+    assert sum(max(counts.values()) for counts in by_topic.values()) >= 0.98 * len(found)
