@@ -23,26 +23,26 @@ def audit(news: DataFrame, roster: Roster, period: Period) -> DataFrame:
         "unscored": sentiment.isNull(),
         "future_date": F.col("published_at") > F.lit(period.present),
     }
+    # Every row with a URL is charged as a repeat here, and the first of each is let off below.
+    findings = [_finding("repeated_url", F.count("url"), F.lit(None).cast("bigint"))]
     offenders = news.select(
-        *[F.when(broken, F.col("id")).alias(name) for name, broken in rules.items()]
+        "url", *[F.when(broken, F.col("id")).alias(name) for name, broken in rules.items()]
     )
-    findings = [_finding(name, F.count(name), F.min(name)) for name in rules]
+    findings += [_finding(name, F.count(name), F.min(name)) for name in rules]
     per_row = offenders.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
-    return _repeated_urls(news).unionByName(per_row)
+    totals = [F.sum("violations").alias("violations"), F.min("first_id").alias("first_id")]
+    return per_row.unionByName(_first_copies(news)).groupBy("rule_name").agg(*totals)
 
 
-def _repeated_urls(news: DataFrame) -> DataFrame:
-    # Every row beyond the first of its URL is a violation, and the lowest of them is the second
-    # row of some URL. So each task needs to pass on only two rows per URL, however hot it is.
+def _first_copies(news: DataFrame) -> DataFrame:
+    # The lowest repeat is the second row of some URL. So each task needs to pass on only two rows
+    # per URL, however hot it is, and no text.
     addressed = news.where(F.col("url").isNotNull())
     copy_no = F.row_number().over(Window.partitionBy("url").orderBy("id"))
     first_two = addressed.select("id", copy_no.alias("copy_no")).where(F.col("copy_no") <= 2)
-    urls = first_two.agg(
-        F.count_if(F.col("copy_no") == 1).alias("urls"),
-        F.min(F.when(F.col("copy_no") == 2, F.col("id"))).alias("first_id"),
-    )
-    violations = addressed.agg(F.count("*")).scalar() - F.col("urls")
-    return urls.select(F.inline(F.array(_finding("repeated_url", violations, F.col("first_id")))))
+    first_id = F.min(F.when(F.col("copy_no") == 2, F.col("id")))
+    finding = _finding("repeated_url", -F.count_if(F.col("copy_no") == 1), first_id)
+    return first_two.agg(finding.alias("finding")).select("finding.*")
 
 
 def _finding(rule: str, violations: Column, first_id: Column) -> Column:

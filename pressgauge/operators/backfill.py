@@ -48,7 +48,8 @@ def request_plan(politicians: DataFrame, period: Period) -> DataFrame:
 
 def response_counts(responses: DataFrame) -> DataFrame:
     """`responses`, `failed` ones and `articles` for each politician and month that was searched."""
-    outcomes = responses.select("payload_seq", *REQUEST, item_count().alias("items")).distinct()
+    count = F.array_size("items") if "items" in responses.columns else item_count()
+    outcomes = responses.select("payload_seq", *REQUEST, count.alias("items")).distinct()
     return outcomes.groupBy(*REQUEST).agg(
         F.count("*").alias("responses"),
         F.count_if(F.col("items").isNull()).alias("failed"),
@@ -96,7 +97,7 @@ def backfill_gaps(responses: DataFrame, roster: Roster, period: Period) -> DataF
 def archive_matches(
     archive: DataFrame, roster: Roster, period: Period, languages: Sequence[str] = LANGUAGES
 ) -> DataFrame:
-    """One row per archived article and request that it answers, without the article's body."""
+    """One row per archived article and request that it answers."""
     searchable = archive.where(F.col("lang").isin(*languages) & period.whole_months().contains())
     lowered = searchable.withColumn("_text", F.lower(article_text("title", "description")))
     return lowered.select(
@@ -107,15 +108,17 @@ def archive_matches(
         "title",
         "url",
         "published_at",
+        "description",
     )
 
 
 def search_results(matches: DataFrame, limit: int = ROW_LIMIT) -> DataFrame:
     """The newest `archive_matches` of each request, with their `result_rank`.
 
-    Each task passes on only its own newest ones, so no task receives a whole month.
+    Each task passes on only its own newest ones, so no task receives a whole month. Copies of an
+    archive row share their rank, so they can be merged afterwards.
     """
-    return _newest(matches.distinct(), limit)
+    return _newest(matches.drop("description"), limit).distinct()
 
 
 def archive_recall(
@@ -147,5 +150,5 @@ def _month_array(period: Period) -> Column:
 
 def _newest(matches: DataFrame, limit: int) -> DataFrame:
     newest_first = Window.partitionBy(*REQUEST).orderBy(F.desc("published_at"), "seq")
-    ranked = matches.withColumn("result_rank", F.row_number().over(newest_first))
+    ranked = matches.withColumn("result_rank", F.dense_rank().over(newest_first))
     return ranked.where(F.col("result_rank") <= limit)

@@ -53,7 +53,7 @@ def polar(rows: DataFrame) -> DataFrame:
 
 def daily_mentions(coverage: DataFrame, roster: Roster) -> DataFrame:
     """Articles per observed day and label, 0 if none; `Mixed` and retired labels included."""
-    return _for_every_label(_counts_by_label(coverage, "day"), coverage, roster)
+    return _for_every_label(_counts_by_label(coverage, "day"), roster)
 
 
 def mentions_rolling(coverage: DataFrame, roster: Roster, days: int = SMOOTHING_DAYS) -> DataFrame:
@@ -102,7 +102,7 @@ def weekday_profile(coverage: DataFrame, roster: Roster) -> DataFrame:
         F.col("id").cast("int"), F.lit(MIXED), F.lit(0).cast("bigint")
     )
     week = _counts_by_label(counted.union(blank_week), "weekday_no")
-    return _for_every_label(week, coverage, roster).select(
+    return _for_every_label(week, roster).select(
         "weekday_no",
         "politician",
         F.element_at(F.lit(WEEKDAYS), F.col("weekday_no")).alias("weekday"),
@@ -146,11 +146,16 @@ def sentiment_share(coverage: DataFrame, roster: Roster) -> DataFrame:
 
 def top_sources(coverage: DataFrame, roster: Roster, limit: int = TOP_SOURCES) -> DataFrame:
     """The outlets with most articles, ties by name, each split by every label."""
-    sources = _counts_by_label(coverage, "source", F.sum("articles").alias("_total"))
-    top = _top(sources, F.col("_total"), limit).drop("_total")
-    return _for_every_label(top, coverage, roster).select(
-        "source", "politician", "source_rank", "articles"
-    )
+    # A row for all sources together rides along in front, since it knows every label in use.
+    keys = ["source", "politician"]
+    by_source = coverage.groupingSets([keys, ["politician"]], *keys)
+    cells = by_source.agg(F.sum("articles").alias("articles"), F.grouping("source").alias("_all"))
+    total = F.sum("articles").alias("_total")
+    sources = cells.groupBy("_all", "source").agg(_label_counts(), total)
+    top = _top(sources, F.struct("_all", "_total"), limit + 1)
+    labelled = _for_every_label(top, roster).where(F.col("_all") == 0)
+    rank = (F.col("source_rank") - 1).alias("source_rank")
+    return labelled.select("source", "politician", rank, "articles")
 
 
 def top_sources_sentiment(coverage: DataFrame, limit: int = TOP_POLAR_SOURCES) -> DataFrame:
@@ -172,16 +177,19 @@ def _for_every_politician(coverage: DataFrame, key: str, roster: Roster) -> Data
     return cells.select(key, name.alias("politician"), "articles", "_place")
 
 
-def _counts_by_label(coverage: DataFrame, key: str, *extra: Column) -> DataFrame:
+def _counts_by_label(coverage: DataFrame, key: str) -> DataFrame:
     """A row per observed key, with `_counts` mapping the labels that occur to their articles."""
     cells = coverage.groupBy(key, "politician").agg(F.sum("articles").alias("articles"))
-    counts = F.map_from_entries(F.collect_list(F.struct("politician", "articles")))
-    return cells.groupBy(key).agg(counts.alias("_counts"), *extra)
+    return cells.groupBy(key).agg(_label_counts())
+
+
+def _label_counts() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("politician", "articles"))).alias("_counts")
 
 
-def _for_every_label(counts: DataFrame, coverage: DataFrame, roster: Roster) -> DataFrame:
-    """Spread `_counts` over all labels: the categories and the names that were once tracked."""
-    used = coverage.select("politician").distinct().agg(F.collect_list("politician")).scalar()
+def _for_every_label(counts: DataFrame, roster: Roster) -> DataFrame:
+    """Spread `_counts` over the categories and any other label in some row of a report."""
+    used = F.flatten(F.collect_set(F.map_keys("_counts")).over(Window.partitionBy()))
     cells = counts.withColumn("_labels", F.array_union(F.lit(roster.categories), used))
     cells = cells.withColumn("politician", F.explode_outer("_labels"))
     articles = F.coalesce(F.try_element_at("_counts", F.col("politician")), F.lit(0))
