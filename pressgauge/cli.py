@@ -11,9 +11,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressgauge.jobs import ingest, labels, monitor, reporting
+from pressgauge.jobs import archive, ingest, labels, monitor, reporting
+from pressgauge.jobs.cycles import repeat
 from pressgauge.operators.audit import audit
-from pressgauge.operators.sentiment import score
+from pressgauge.operators.sentiment import Scorer, score
 from pressgauge.operators.sentiment_full import score_full_rules
 from pressgauge.period import DEFAULT_PERIOD, Period
 from pressgauge.plans import collecting, estimates, insights, live, models, scoring, storing
@@ -53,10 +54,16 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _run(spark: SparkSession, options: Namespace) -> int:
-    """Run the whole monitor once: API backfill, feeds, sentiment, export and reports."""
-    tables, period = _tables(spark, options), _period(options)
-    failures = monitor.run_monitor(tables, options.store, options.output, period, options.skip)
-    return 1 if failures else 0
+    """Run the whole monitor, once or repeatedly: API backfill, feeds, sentiment and reports."""
+    places = _tables(spark, options), options.store, options.output
+    choices = options.skip, options.sanitize, _scorer(options), options.downloads
+
+    def once() -> dict[str, Exception]:
+        return monitor.run_monitor(*places, _period(options), *choices)
+
+    if options.every_hours:
+        repeat(once, timedelta(hours=options.every_hours))
+    return 1 if once() else 0
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -69,14 +76,19 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     jobs[options.channel](_tables(spark, options), options.store)
 
 
+def _fill_gaps(spark: SparkSession, options: Namespace) -> None:
+    """Save all matching articles of the provider's archive that the store lacks."""
+    archive.fill_gaps(_tables(spark, options), options.store, _period(options))
+
+
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Save the articles of payloads that have landed since the last time, once or repeatedly."""
     tables = _tables(spark, options)
     if options.every_hours:
         pause = timedelta(hours=options.every_hours)
-        keep_current(tables, options.store, options.checkpoint, pause)
+        keep_current(tables, options.store, options.checkpoint, pause, sanitize=options.sanitize)
     else:
-        ingest_landed(tables, options.store, options.checkpoint, options.skip_unreadable)
+        ingest_landed(tables, options.store, options.checkpoint, options.sanitize)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -90,8 +102,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Give every stored article without a sentiment one."""
-    scorer = score_full_rules if options.full_rules else score
-    labels.backfill_sentiment(_tables(spark, options), options.store, scorer)
+    labels.backfill_sentiment(_tables(spark, options), options.store, _scorer(options))
 
 
 def _reclassify(spark: SparkSession, options: Namespace) -> None:
@@ -160,6 +171,10 @@ def _period(options: Namespace) -> Period:
     return Period(options.start, options.present or datetime.now(timezone.utc))
 
 
+def _scorer(options: Namespace) -> Scorer:
+    return score_full_rules if options.full_rules else score
+
+
 def _table_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in TABLES or not path:
@@ -187,7 +202,7 @@ _ARGUMENTS = {
     "--skip": dict(choices=monitor.STEPS, action="append", default=[], help="leave out a step"),
     "--checkpoint": dict(required=True, help="folder that remembers which files were read"),
     "--every-hours": dict(type=float, help="keep running, with this pause between cycles"),
-    "--skip-unreadable": dict(action="store_true", help="give up landed files that cannot be read"),
+    "--downloads": dict(metavar="FOLDER", help="take the payloads from its unread plain files"),
     "--full-rules": dict(action="store_true", help="also score emoticons and idioms"),
     "--sanitize": dict(action="store_true", help="store the markup of feeds as safe HTML"),
     "--every": dict(metavar="INTERVAL", help="keep running, for example every '5 minutes'"),
@@ -199,9 +214,14 @@ _ARGUMENTS = {
     "path": dict(),
 }
 _COMMANDS = {
-    "run": (_run, "--data --table --store --output --start --present --skip"),
+    "run": (
+        _run,
+        "--data --table --store --output --start --present --skip --sanitize --full-rules "
+        "--downloads --every-hours",
+    ),
     "ingest": (_ingest, "channel --data --table --store --sanitize"),
-    "follow": (_follow, "--data --table --store --checkpoint --every-hours --skip-unreadable"),
+    "follow": (_follow, "--data --table --store --checkpoint --every-hours --sanitize"),
+    "fill-gaps": (_fill_gaps, "--data --table --store --start --present"),
     "watch": (
         _watch,
         "view --data --table --output --checkpoint --every --max-partitions --start --present",

@@ -45,15 +45,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole or not at all. An existing file is never replaced."""
-        draft = self._to_path(self._path, f".{name}.{uuid4().hex}")
-        target = self._to_path(self._path, name)
-        stream = self._fs.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Set the content of a small file."""
+        stream = self._fs.create(self._to_path(self._path, name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole or not at all. An existing file is never replaced."""
+        self.write_text(hidden := f".{name}.{uuid4().hex}", text)
+        draft, target = (self._to_path(self._path, each) for each in (hidden, name))
         try:
             created = not self._fs.exists(target) and self._fs.rename(draft, target)
         except Py4JJavaError as error:

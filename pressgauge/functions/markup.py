@@ -6,10 +6,15 @@ recognised is dropped or escaped, never passed through.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.execution import settings_rows
 from pressgauge.functions.binding import let
+from pressgauge.functions.text import strip
 from pressgauge.functions.urls import resolve_url
 
 # Elements that only structure or format text, attributes that only describe it, and link schemes
@@ -20,59 +25,96 @@ SAFE_TAGS = """
     pre q s samp section small source span strike strong sub summary sup table tbody td tfoot th
     thead time tr u ul var video
 """.split()
-URL_ATTRIBUTES = ["cite", "href", "poster", "src"]
-TEXT_ATTRIBUTES = """
-    align alt class colspan controls datetime dir height lang rel rowspan start title type width
+SAFE_ATTRIBUTES = """
+    align alt cite class colspan controls datetime dir height href lang poster rel rowspan src start
+    title type width
 """.split()
 SAFE_SCHEMES = ["ftp", "http", "https", "mailto", "tel"]
+# Attributes whose value is an address.
+URL_ATTRIBUTES = "action background cite data formaction href longdesc poster src usemap".split()
 # Elements that go together with everything inside them.
 HIDDEN_TAGS = ["applet", "iframe", "object", "script", "style", "template"]
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?"""
 _PIECE = (
-    rf"(?is)<({'|'.join(HIDDEN_TAGS)})(?![^\s/>]).*?(?:</\1\s*>|\z)"
+    rf"(?is)<({'|'.join(HIDDEN_TAGS)})(?![^\s/>]){_TAG_REST}+(?<!/>).*?(?:</\1\s*>|\z)"
     rf"|<!--.*?(?:-->|\z)|<[!?][^>]*+>?|</?[a-z]{_TAG_REST}|<|[^<]++"
 )
 _WHOLE_TAG = r"""^(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+>\z"""
 _TAG_NAME = r"^</?([^\s/>]+)"
 _ATTRIBUTE = r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?"""
-# A link is safe if it has a safe scheme, or if its first segment has nothing that a browser could
-# read as another one: no colon, and no entity that could hide a colon.
-_SAFE_URL = rf"(?i)^(?:(?:{'|'.join(SAFE_SCHEMES)}):|(?:[^/?#:&]++|&amp;)*+(?:[/?#]|\z))"
+# A link without a scheme: its first segment has no colon, and no entity that could hide one.
+_RELATIVE = r"^(?:[^/?#:&]++|&amp;)*+(?:[/?#]|\z)"
+
+
+class Allowlist(NamedTuple):
+    """The lower-case names of the tags, attributes and link schemes that cleaned HTML may keep."""
+
+    tags: Sequence[str] = SAFE_TAGS
+    attributes: Sequence[str] = SAFE_ATTRIBUTES
+    schemes: Sequence[str] = SAFE_SCHEMES
 
+    @classmethod
+    def from_table(cls, rules: DataFrame) -> Allowlist:
+        """Read a `markup_allowlist` table."""
+        rows, kinds = settings_rows(rules), ("tag", "attribute", "scheme")
+        return cls(*([row.name for row in rows if row.kind == kind] for kind in kinds))
 
-def sanitize_html(html: Column, base_url: Column) -> Column:
-    """The markup without unsafe elements, attributes and links, its relative links resolved."""
+
+def sanitize_html(html: Column, base_url: Column, allowed: Allowlist = Allowlist()) -> Column:
+    """The markup without unsafe elements, attributes and links, its relative links resolved.
+
+    The `HIDDEN_TAGS` always go, along with their content; one that closes itself has none. Of a
+    repeated attribute only the first counts, as in a browser.
+    """
+    tags = [tag for tag in allowed.tags if tag not in HIDDEN_TAGS]
 
     def clean(piece: Column) -> Column:
         name = F.lower(F.regexp_extract(piece, _TAG_NAME, 1))
+        attributes = _attributes(piece, base_url, allowed)
         return (
             F.when(~piece.startswith("<"), piece)
             .when(piece == "<", "&lt;")
-            .when(~name.isin(SAFE_TAGS) | ~piece.rlike(_WHOLE_TAG), "")
+            .when(~name.isin(tags) | ~piece.rlike(_WHOLE_TAG), "")
             .when(piece.startswith("</"), F.concat(F.lit("</"), name, F.lit(">")))
-            .otherwise(F.concat(F.lit("<"), name, _attributes(piece, base_url), F.lit(">")))
+            .otherwise(F.concat(F.lit("<"), name, attributes, F.lit(">")))
         )
 
     pieces = F.transform(F.regexp_extract_all(html, F.lit(_PIECE), 0), clean)
     return F.when(html.contains("<"), F.array_join(pieces, "")).otherwise(html)
 
 
-def _attributes(tag: Column, base_url: Column) -> Column:
-    written = F.regexp_extract_all(F.regexp_replace(tag, _TAG_NAME, ""), F.lit(_ATTRIBUTE), 0)
-    return F.array_join(F.transform(written, lambda one: _attribute(one, base_url)), "")
+def safe_link(base_url: Column, link: Column, allowed: Allowlist = Allowlist()) -> Column:
+    """The link made absolute; null if it has, or may hide, a scheme that is not allowed."""
+
+    def if_safe(url: Column) -> Column:
+        scheme = F.lower(F.regexp_extract(url, "^[^:]*+:", 0))
+        return F.when(scheme.isin([f"{s}:" for s in allowed.schemes]) | url.rlike(_RELATIVE), url)
+
+    return let(let(strip(link), if_safe), lambda url: let(resolve_url(base_url, url), if_safe))
 
 
-def _attribute(written: Column, base_url: Column) -> Column:
-    """The attribute as ` name="value"`, or null if it must go."""
-    name = F.lower(F.regexp_extract(written, _ATTRIBUTE, 1))
+def _attributes(tag: Column, base_url: Column, allowed: Allowlist) -> Column:
+    def rewrite(written: Column) -> Column:
+        def firsts(names: Column) -> Column:
+            def first(name: Column) -> Column:
+                own = F.element_at(written, F.array_position(names, name).cast("int"))
+                return _attribute(name, own, base_url, allowed)
+
+            kept = F.filter(F.array_distinct(names), lambda name: name.isin([*allowed.attributes]))
+            return F.array_join(F.transform(kept, first), "")
+
+        names = F.transform(written, lambda one: F.lower(F.regexp_extract(one, _ATTRIBUTE, 1)))
+        return let(names, firsts)
+
+    rest = F.regexp_replace(tag, _TAG_NAME, "")
+    return let(F.regexp_extract_all(rest, F.lit(_ATTRIBUTE), 0), rewrite)
+
+
+def _attribute(name: Column, written: Column, base_url: Column, allowed: Allowlist) -> Column:
+    """The attribute as ` name="value"`, or null if it is an unsafe link."""
     value = F.regexp_replace(written, f"^{_ATTRIBUTE}", "$2$3$4")
-    link = let(_if_safe(F.trim(value)), lambda url: _if_safe(resolve_url(base_url, url)))
-    kept = F.when(name.isin(URL_ATTRIBUTES), link).when(name.isin(TEXT_ATTRIBUTES), value)
+    kept = F.when(name.isin(URL_ATTRIBUTES), safe_link(base_url, value, allowed)).otherwise(value)
     for character, escaped in (('"', "&quot;"), ("<", "&lt;"), (">", "&gt;")):
         kept = F.replace(kept, F.lit(character), F.lit(escaped))
     return F.concat(F.lit(" "), name, F.lit('="'), kept, F.lit('"'))
-
-
-def _if_safe(url: Column) -> Column:
-    return let(url, lambda bound: F.when(bound.rlike(_SAFE_URL), bound))

@@ -3,28 +3,35 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import run_together, stage_counting, staging
+from pressgauge.execution import run_together, spread, stage, stage_counting, staging
 from pressgauge.operators import normalize
 from pressgauge.operators.backfill import response_counts
 from pressgauge.operators.classify import classify
-from pressgauge.operators.dedup import INSERTION_ORDER, first_unseen, narrowed_to_batch
-from pressgauge.operators.ordering import with_rising_ids
+from pressgauge.operators.dedup import INSERTION_ORDER, ORIGIN, first_unseen, narrowed_to_batch
+from pressgauge.operators.ordering import with_row_numbers
+from pressgauge.operators.skew import fits_broadcast
 from pressgauge.roster import Roster
+from pressgauge.sources.downloads import unread_downloads
 from pressgauge.sources.news_csv import read_news_csv
 from pressgauge.sources.news_store import NewsStore
+from pressgauge.sources.search_api import with_items
 from pressgauge.sources.tables import Tables
-from pressgauge.sources.versions import Batch
+from pressgauge.sources.versions import Batch, replace_table
 
 log = logging.getLogger(__name__)
 
 # From this size on, shuffling every stored URL costs more than staging the batch to narrow them.
 LARGE_STORE_ROWS = 10_000_000
-MAX_LOGGED_REQUESTS = 1000
+# Where, inside a store, the last report on the searches lies.
+SEARCH_REPORT = "searches"
 
 
 class Saved(NamedTuple):
@@ -41,24 +48,28 @@ def new_articles(articles: DataFrame, stored: DataFrame, roster: Roster) -> Data
 
 @staging()
 def save_articles(
-    store: NewsStore, articles: DataFrame, roster: Roster, batch: Batch | None = None
+    store: NewsStore,
+    articles: DataFrame,
+    roster: Roster,
+    batch: Batch | None = None,
+    once: bool = False,
+    order: Sequence[str] = INSERTION_ORDER,
 ) -> Saved:
-    """Append the `new_articles` to the store, all or none, with ids rising in insertion order.
+    """Append the `new_articles` to the store, all or none, with the next ids in `order`.
 
-    Without `batch`, saving the same articles again adds those without a URL once more. With it,
-    nothing is added twice, whether the batch is replayed or a payload comes again in a later one.
+    Saving the same articles again adds those without a URL once more. With `once`, they are known
+    by their origin and nothing is added twice. A `batch` that is replayed is skipped at no cost.
     """
     if store.has_applied(batch):
         log.info("batch %s is already in %s", batch, store.path)
         return Saved(store.read_with_origin().limit(0), {})
 
-    stored = store.read_with_origin() if batch else store.read()
-    stored_rows, last_id = stored.agg(F.count("*"), F.greatest(F.max("id"), F.lit(0))).first()
-    candidates = _candidates(articles, roster)
-    if stored_rows >= LARGE_STORE_ROWS:
-        candidates, batch_rows = stage_counting(candidates)
-        stored = narrowed_to_batch(stored, candidates, batch_rows)
-    numbered = with_rising_ids(first_unseen(candidates, stored), INSERTION_ORDER, above=last_id)
+    stored = store.read_with_origin().select("url", *ORIGIN if once or batch else ())
+    candidates, extent = _candidates(articles, roster), store.extent()
+    if extent.articles >= LARGE_STORE_ROWS:
+        candidates, stored = _narrowed(candidates, stored)
+    numbered = with_row_numbers(first_unseen(candidates, stored, order), order, "id")
+    numbered = numbered.withColumn("id", F.col("id") + extent.last_id)
 
     inserted = Observation()
     counts = [F.count_if(F.col("category") == name).alias(name) for name in roster.categories]
@@ -68,25 +79,36 @@ def save_articles(
     return Saved(rows, by_category)
 
 
-def ingest_feeds(tables: Tables, store_path: str, sanitize: bool = False) -> Saved:
+def ingest_feeds(
+    tables: Tables, store_path: str, sanitize: bool = False, downloads: str | None = None
+) -> Saved:
     """Save the articles of `feed_payloads`, creating the store if it is absent.
 
-    Markup is stored as it was delivered, unless `sanitize` asks for safe HTML.
+    Markup is stored as it was delivered, unless `sanitize` asks for safe HTML. With a folder of
+    `downloads`, the payloads are the plain files in it that this store has not read yet.
     """
-    articles = normalize.articles_from_feeds(
-        tables.texts("feed_payloads"), tables.read("feed_catalog"), sanitize
-    )
-    return _save(tables, store_path, articles)
+    allowed = tables.allowlist() if sanitize else None
+    with _payloads(tables, "feed_payloads", store_path, downloads) as payloads:
+        articles = normalize.articles_from_feeds(payloads, tables.read("feed_catalog"), allowed)
+        return _save(tables, store_path, articles, once=bool(downloads))
+
 
+@staging()
+def ingest_responses(tables: Tables, store_path: str, downloads: str | None = None) -> Saved:
+    """Save the articles of `api_responses`, or of the unread `downloads`, and report each search.
+
+    The report is logged, and published as the table `SEARCH_REPORT` in the store's folder.
+    """
+    with _payloads(tables, "api_responses", store_path, downloads) as payloads:
+        responses = stage(with_items(payloads))
+        articles = normalize.articles_from_responses(responses)
+        NewsStore.open_or_create(tables.spark, store_path)
 
-def ingest_responses(tables: Tables, store_path: str) -> Saved:
-    """Save the articles of `api_responses` and log how each search went."""
-    responses = tables.texts("api_responses")
-    articles = normalize.articles_from_responses(responses)
-    saved, _ = run_together(
-        tables.spark, [lambda: _save(tables, store_path, articles), lambda: log_searches(responses)]
-    )
-    return saved
+        def report() -> None:
+            log_searches(replace_table(response_counts(responses), f"{store_path}/{SEARCH_REPORT}"))
+
+        save = partial(_save, tables, store_path, articles, once=bool(downloads))
+        return run_together(tables.spark, [save, report])[0]
 
 
 def ingest_collected(tables: Tables, store_path: str) -> Saved:
@@ -109,25 +131,43 @@ def import_csv(spark: SparkSession, csv_path: str, store_path: str) -> None:
     store.replace_all(stored.unionByName(news, allowMissingColumns=True))
 
 
-def log_searches(responses: DataFrame) -> None:
-    """Log the items per politician and month, as a warning where responses failed."""
-    counts = response_counts(responses).orderBy(F.desc("failed"), "politician", "month_start")
-    lines = counts.take(MAX_LOGGED_REQUESTS + 1)
-    for line in lines[:MAX_LOGGED_REQUESTS]:
+def log_searches(counts: DataFrame) -> None:
+    """Log every row of `response_counts`, as a warning where responses failed."""
+    for line in counts.sortWithinPartitions("politician", "month_start").toLocalIterator():
         log.log(
             logging.WARNING if line.failed else logging.INFO,
             "%(politician)s %(month_start).7s: %(articles)d items, "
             "%(failed)d of %(responses)d responses failed",
             line.asDict(),
         )
-    if len(lines) > MAX_LOGGED_REQUESTS:
-        log.warning("only the %d searches with most failures were logged", MAX_LOGGED_REQUESTS)
+
+
+@contextmanager
+def _payloads(
+    tables: Tables, name: str, store_path: str, downloads: str | None
+) -> Iterator[DataFrame]:
+    if not downloads:
+        yield tables.texts(name)
+        return
+    ledger = f"{store_path}/read_downloads/{name}"
+    with unread_downloads(tables.spark, name, f"{downloads}/{name}", ledger) as payloads:
+        yield spread(payloads, "payload_seq")
+
+
+def _narrowed(candidates: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a save without most rows that cannot matter, before either is shuffled."""
+    candidates, batch_rows = stage_counting(candidates)
+    stored = stage(narrowed_to_batch(stored.dropna("all"), candidates, batch_rows))
+    held = stored.select("url").dropna()
+    if fits_broadcast(held):
+        candidates = candidates.join(F.broadcast(held), "url", "anti")
+    return candidates, stored
 
 
 def _candidates(articles: DataFrame, roster: Roster) -> DataFrame:
     return classify(articles, roster).drop("mentions", "published_raw")
 
 
-def _save(tables: Tables, store_path: str, articles: DataFrame) -> Saved:
+def _save(tables: Tables, store_path: str, articles: DataFrame, once: bool = False) -> Saved:
     store = NewsStore.open_or_create(tables.spark, store_path)
-    return save_articles(store, articles, tables.roster())
+    return save_articles(store, articles, tables.roster(), once=once)

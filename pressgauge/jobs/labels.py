@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.execution import counting, spread, stage_counting
+from pressgauge.execution import broadcast_if_small, counting, spread, stage
+from pressgauge.functions.times import utc_month
 from pressgauge.operators.classify import with_category
 from pressgauge.operators.sentiment import Scorer, score
-from pressgauge.sources.news_store import NewsStore
+from pressgauge.sources.news_store import NewsStore, file_key
 from pressgauge.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -19,17 +20,20 @@ log = logging.getLogger(__name__)
 def backfill_sentiment(tables: Tables, store_path: str, scorer: Scorer = score) -> int:
     """Score the stored articles that have no sentiment yet, and return how many there were.
 
-    Only those articles are read, shuffled and rewritten; without any, nothing is written.
+    Only those articles are read and rewritten; without any, nothing is written. They are scored
+    where they lie. Their text then moves once, to the task that writes its file, and meets its
+    label there.
     """
     store = NewsStore.open_or_create(tables.spark, store_path)
     if store.backlog().isEmpty():
         log.info("no article in %s is unscored", store.path)
         return 0
-    # Unscored articles crowd into the newest files. Dealing them out by id evens out the scoring,
-    # and is the partitioning that summing and joining the labels need anyway.
-    backlog = store.backlog().drop("sentiment").repartition("id")
-    labels = scorer(backlog, tables.vocabulary()).select("id", "sentiment")
-    scored, filled = counting(backlog.join(labels, "id"))
+    backlog = store.backlog().drop("sentiment")
+    labels = scorer(backlog, tables.vocabulary(), ["id", "published_at"]).drop("compound")
+    both = backlog.unionByName(labels.withColumnRenamed("sentiment", "label"), True)
+    both = both.withColumn("file", F.struct(*file_key())).repartition("file")
+    labelled = both.withColumn("sentiment", F.max("label").over(Window.partitionBy("file", "id")))
+    scored, filled = counting(labelled.where(F.isnull("label")))
     store.replace_backlog(scored)
     log.info("filled the sentiment of %d articles in %s", filled(), store.path)
     return filled()
@@ -39,18 +43,27 @@ def reclassify(tables: Tables, store_path: str) -> DataFrame:
     """Relabel the stored articles from their text, after the roster was edited.
 
     An article that names nobody keeps its label. Returns the articles whose text disagreed with
-    their label: `id`, `old_politician`, the now stored `new_politician`, and `unmatched`.
+    their label: `id`, `old_politician`, the now stored `new_politician`, and `unmatched`. Only the
+    months in which a label changes are rewritten.
     """
     store = NewsStore.open(tables.spark, store_path)
     judged = with_category(spread(store.read(), "id"), tables.roster())
-    disputed = judged.where(~F.col("category").eqNullSafe(F.col("politician"))).select(
-        "id", F.col("politician").alias("old_politician"), "category"
+    disputed = stage(
+        judged.where(~F.col("category").eqNullSafe(F.col("politician"))).select(
+            "id",
+            F.col("politician").alias("old_politician"),
+            "category",
+            utc_month("published_at").alias("month"),
+        )
     )
-    disputed, changed = stage_counting(disputed, F.col("category").isNotNull())
-    if changed:
-        merged = store.read_with_origin().join(disputed.dropna(subset="category"), "id", "left")
-        store.replace_all(merged.withColumn("politician", F.coalesce("category", "politician")))
-    log.info("relabelled %d articles in %s", changed, store.path)
+    changes = disputed.dropna(subset="category")
+    per_month = dict(changes.groupBy("month").count().collect())
+    if months := sorted(per_month):
+        new_labels = broadcast_if_small(changes.select("id", "category"))
+        merged = store.read_months(months).join(new_labels, "id", "left")
+        relabelled = merged.withColumn("politician", F.coalesce("category", "politician"))
+        store.replace_months(months, relabelled)
+    log.info("relabelled %d articles in %s", sum(per_month.values()), store.path)
 
     return disputed.join(store.read(), "id").select(
         "id",

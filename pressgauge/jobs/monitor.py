@@ -9,6 +9,7 @@ from functools import partial
 from pressgauge.jobs.ingest import ingest_feeds, ingest_responses
 from pressgauge.jobs.labels import backfill_sentiment
 from pressgauge.jobs.reporting import publish_reports
+from pressgauge.operators.sentiment import Scorer, score
 from pressgauge.period import Period
 from pressgauge.sources.news_store import NewsStore
 from pressgauge.sources.tables import Tables
@@ -19,23 +20,31 @@ STEPS = ("api", "feeds", "sentiment", "reports")
 
 
 def run_monitor(
-    tables: Tables, store_path: str, output_path: str, period: Period, skip: Collection[str] = ()
+    tables: Tables,
+    store_path: str,
+    output_path: str,
+    period: Period,
+    skip: Collection[str] = (),
+    sanitize: bool = False,
+    scorer: Scorer = score,
+    downloads: str | None = None,
 ) -> dict[str, Exception]:
     """Run the `STEPS` in order, except those in `skip`, and return the errors of any that failed.
 
     The store is created if it is absent. Each step changes it wholly or not at all, so after a
-    failure the later steps still run on what is there.
+    failure the later steps still run on what is there, and the output names the failed ones in its
+    table `failed_steps`. `sanitize` and `downloads` are as for `ingest_feeds`.
     """
     if unknown := set(skip) - set(STEPS):
         raise ValueError(f"no such steps: {sorted(unknown)}")
     NewsStore.open_or_create(tables.spark, store_path)
+    failures: dict[str, Exception] = {}
     actions = (
-        partial(ingest_responses, tables, store_path),
-        partial(ingest_feeds, tables, store_path),
-        partial(backfill_sentiment, tables, store_path),
-        partial(publish_reports, tables, store_path, output_path, period),
+        partial(ingest_responses, tables, store_path, downloads),
+        partial(ingest_feeds, tables, store_path, sanitize, downloads),
+        partial(backfill_sentiment, tables, store_path, scorer),
+        partial(publish_reports, tables, store_path, output_path, period, failures),
     )
-    failures = {}
     for step, action in zip(STEPS, actions):
         if step in skip:
             continue

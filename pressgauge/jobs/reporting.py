@@ -1,13 +1,14 @@
 """Publishing the CSV export and the report tables of a period.
 
 A run's outputs replace the earlier ones together, and only once all of them are written.
-`current_path(spark, output_path, name)` tells where the export or a report now lies.
+`current_path(spark, output_path, name)` tells where the export or a report now lies, and other
+programs find its files listed in `<output_path>/current/<name>/manifest`.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 KIND = "report output"
 CSV = "news_csv"
+FAILED_STEPS = "failed_steps"
 CELLS = "report string, item string, series string, amount double"
 
 
@@ -38,7 +40,7 @@ class Report(NamedTuple):
     column or, if there is none, each of the `amounts` as a series of its own.
     """
 
-    build: Callable[[DataFrame, Roster], DataFrame]
+    build: Callable[[DataFrame, Roster], DataFrame] | None
     item: str
     amounts: tuple[str, ...] = ("articles",)
     series: str | None = "politician"
@@ -73,17 +75,22 @@ def export_csv(spark: SparkSession, store_path: str, output_path: str, period: P
     """Export the period's articles, replacing an earlier export, and return the CSV folder."""
     news = NewsStore.open(spark, store_path).read(period)
     output = VersionedFolder(spark, output_path, KIND)
-    output.publish({**output.parts, **_write_csv(output, news)})
+    output.publish_outputs({**output.parts, **_write_csv(output, news)})
     return output.parts[CSV][0]
 
 
 def publish_reports(
-    tables: Tables, store_path: str, output_path: str, period: Period
+    tables: Tables,
+    store_path: str,
+    output_path: str,
+    period: Period,
+    failures: Mapping[str, Exception] | None = None,
 ) -> dict[str, str]:
     """Publish the CSV export and all `REPORTS`, and return the folder of each.
 
     The store is scanned once for the export and once, without its text, for all the reports. A
-    period without articles gives an export with only a header and no reports.
+    period without articles gives an export with only a header and no reports. If there were
+    `failures` of earlier steps, the table `FAILED_STEPS` warns that the figures may be incomplete.
     """
     news = NewsStore.open(tables.spark, store_path).read(period)
     output = VersionedFolder(tables.spark, output_path, KIND)
@@ -91,18 +98,21 @@ def publish_reports(
         tables.spark,
         [partial(_write_csv, output, news), partial(_write_reports, output, news, tables, period)],
     )
-    output.publish({**export, **report_tables})
+    output.publish_outputs(export | report_tables | _write_failures(output, failures))
     log.info("published the export and %d reports in %s", len(report_tables), output.path)
     return {name: paths[0] for name, paths in output.parts.items()}
 
 
 def read_cells(spark: SparkSession, output_path: str) -> DataFrame:
-    """All published reports as one table of chart cells: `report`, `item`, `series`, `amount`."""
+    """All published reports as one table of chart cells: `report`, `item`, `series`, `amount`.
+
+    Each step that failed before they were published is a cell of the report `FAILED_STEPS`.
+    """
     output = VersionedFolder(spark, output_path, KIND)
     if not output.version:
         raise FileNotFoundError(f"nothing has been published at {output_path}")
     parts = output.parts
-    readers = [partial(_cells, spark, name, parts[name][0]) for name in REPORTS if name in parts]
+    readers = [partial(_cells, spark, name, parts[name][0]) for name in parts if name != CSV]
     return reduce(DataFrame.unionByName, run_together(spark, readers), empty_table(spark, CELLS))
 
 
@@ -112,6 +122,16 @@ def _write_csv(output: VersionedFolder, news: DataFrame) -> dict[str, list[str]]
     return {CSV: [part.path]}
 
 
+def _write_failures(
+    output: VersionedFolder, failures: Mapping[str, Exception] | None
+) -> dict[str, list[str]]:
+    if not failures:
+        return {}
+    errors = F.map_from_arrays(F.lit([*failures]), F.lit([*map(str, failures.values())]))
+    table = output.spark.range(1, numPartitions=1).select(F.explode(errors).alias("step", "error"))
+    return {FAILED_STEPS: output.write_part(FAILED_STEPS, table.withColumn("failed", F.lit(1)))}
+
+
 @staging()
 def _write_reports(
     output: VersionedFolder, news: DataFrame, tables: Tables, period: Period
@@ -132,7 +152,7 @@ def _write_reports(
 
 
 def _cells(spark: SparkSession, name: str, path: str) -> DataFrame:
-    report = REPORTS[name]
+    report = REPORTS.get(name, Report(None, "step", ("failed",), series=None))
 
     def cell(amount: str) -> Column:
         series = F.col(report.series) if report.series else F.lit(amount.removesuffix("_mean"))

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.execution import stage
+from pressgauge.operators.url_filter import build_filter, screen
 
 # A run saves its articles category by category, so a later copy that names one politician goes
 # before an earlier one that names several.
 INSERTION_ORDER = ("run_seq", "turn", "category_rank", "feed_seq", "seq", "pos")
 ORIGIN = ("channel", "seq", "pos")
 
-# Up to this many articles, the 8-byte hashes of a batch's URLs are broadcast.
-MAX_BROADCAST_URLS = 4_000_000
+# The Bloom filter of a batch is sized for at most this many URLs, which take four million words.
+MAX_FILTER_URLS = 20_000_000
 
 
 def held_urls(articles: DataFrame, stored: DataFrame) -> DataFrame:
@@ -81,16 +82,15 @@ def first_unseen(
 
 
 def narrowed_to_batch(stored: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
-    """Drop, during the scan, the stored rows that cannot share a URL with a small batch.
+    """Drop, during the scan, the stored rows whose URL the batch certainly does not have.
 
     A day's batch is tiny beside the store, and without this every stored URL would be shuffled to
-    check it. Hashes may collide, which only lets a few more rows through to the exact comparison.
-    For a batch too large to broadcast, `stored` is returned as it is.
+    check it. The Bloom filter that is broadcast has a bounded size. A batch that overfills it only
+    lets more rows through to the exact comparison.
     """
-    if batch_rows > MAX_BROADCAST_URLS:
-        return stored
-    hashes = batch.select(F.xxhash64("url").alias("_url_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64("url") == F.col("_url_hash"), "left_semi")
+    url_filter = stage(build_filter(batch, capacity=min(batch_rows, MAX_FILTER_URLS)))
+    screened = screen(stored, F.broadcast(url_filter))
+    return screened.where(F.col("maybe_stored") | F.isnull("url")).drop("maybe_stored")
 
 
 def _origin_if_unaddressed(origin: Sequence[str]) -> Column:

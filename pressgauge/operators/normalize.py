@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import broadcast_if_small, stage_counting
-from pressgauge.functions.markup import sanitize_html
+from pressgauge.execution import broadcast_if_small, stage
+from pressgauge.functions.markup import Allowlist, safe_link, sanitize_html
 from pressgauge.functions.text import or_empty, or_null, strip
 from pressgauge.functions.times import feed_time, iso_text, publish_time
-from pressgauge.functions.urls import resolve_url
 from pressgauge.operators.ordering import with_row_numbers
 from pressgauge.sources.feeds import parse_feeds
 from pressgauge.sources.schemas import API, FEED
@@ -32,26 +31,6 @@ ARTICLE_COLUMNS = (
     "politician",
 )
 
-MAX_BROADCAST_PAYLOADS = 4_000_000
-
-
-def landed_once(payloads: DataFrame) -> DataFrame:
-    """Drop the further copies of payloads that were landed more than once.
-
-    Such payloads are found from their numbers alone. While those are few enough to broadcast, the
-    bodies of all the others are not shuffled.
-    """
-    copies = payloads.groupBy("payload_seq").count()
-    repeated, count = stage_counting(copies.where(F.col("count") > 1).select("payload_seq"))
-    if not count:
-        return payloads
-    if count > MAX_BROADCAST_PAYLOADS:
-        return payloads.dropDuplicates(["payload_seq"])
-    single, several = (
-        payloads.join(F.broadcast(repeated), "payload_seq", how) for how in ("anti", "semi")
-    )
-    return single.union(several.dropDuplicates(["payload_seq"]))
-
 
 def with_outlet(polled: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `feed_seq` and `source` for each catalog row of the feed; other feeds drop out."""
@@ -66,16 +45,16 @@ def dated(entries: DataFrame) -> DataFrame:
     return entries.withColumn("published_at", F.explode(usable))
 
 
-def sanitized(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Feed entries with safe HTML in the given columns, and with an absolute `link`.
+def sanitized(entries: DataFrame, columns: Sequence[str], allowed: Allowlist) -> DataFrame:
+    """Feed entries with safe HTML in the given columns, and a `link` that is absolute and safe.
 
-    Relative links in the HTML are resolved against the entry's own link, or against the feed's
-    address if the entry has none.
+    An unsafe link becomes null. Relative links in the HTML are resolved against the entry's own
+    link, or against the feed's address if the entry has none that names a host.
     """
-    link = resolve_url(F.col("feed_url"), F.col("link"))
-    located = entries.withColumn("link", or_null(strip("link"))).withColumn("link", link)
-    base = F.coalesce("link", "feed_url")
-    return located.withColumns({column: sanitize_html(F.col(column), base) for column in columns})
+    link = safe_link(F.col("feed_url"), or_null(strip("link")), allowed)
+    located = entries.withColumn("link", link)
+    base = F.when(F.col("link").contains("://"), F.col("link")).otherwise(F.col("feed_url"))
+    return located.withColumns({c: sanitize_html(F.col(c), base, allowed) for c in columns})
 
 
 def entry_texts(entries: DataFrame) -> DataFrame:
@@ -102,12 +81,15 @@ def articles_from_entries(entries: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def articles_from_feeds(
-    payloads: DataFrame, catalog: DataFrame, sanitize: bool = False
+    payloads: DataFrame, catalog: DataFrame, allowed: Allowlist | None = None
 ) -> DataFrame:
-    """The articles of landed feed documents. Feeds outside the catalog are not even parsed."""
+    """The articles of landed feed documents. Feeds outside the catalog are not even parsed.
+
+    Markup stays as it was delivered, unless it is to be `sanitized` to what is `allowed`.
+    """
     entries = parse_feeds(with_outlet(payloads, catalog))
-    if sanitize:
-        entries = sanitized(entries, ["summary", "content"])
+    if allowed:
+        entries = sanitized(entries, ["summary", "content"], allowed)
     return _feed_articles(entries.withColumnsRenamed({"payload_seq": "seq", "entry_pos": "pos"}))
 
 
@@ -144,7 +126,8 @@ def articles_from_collected(raw_articles: DataFrame) -> DataFrame:
 def in_arrival_order(feed_articles: DataFrame, api_articles: DataFrame) -> DataFrame:
     """Both channels as one batch, duplicates kept, with `arrival_no` counting from 1."""
     batch = feed_articles.unionByName(api_articles).drop("published_at")
-    return with_row_numbers(batch, ARRIVAL_ORDER, "arrival_no")
+    # The sort samples its input first, which would parse every payload twice.
+    return with_row_numbers(stage(batch), ARRIVAL_ORDER, "arrival_no")
 
 
 def _feed_articles(entries: DataFrame) -> DataFrame:

@@ -15,14 +15,6 @@ MAX_BLOCKS = 4096
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition number above these bits
 
 
-def with_rising_ids(rows: DataFrame, order: Sequence[str], above: int = 0) -> DataFrame:
-    """Add an `id` that is unique, greater than `above` and rises with `order`, leaving gaps.
-
-    `order` must identify a row. A task that is run again then hands out the same ids.
-    """
-    return _in_order(rows, order).withColumn("id", F.monotonically_increasing_id() + (above + 1))
-
-
 def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows from 1 without gaps, by an `order` that identifies a row.
 

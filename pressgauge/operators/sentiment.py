@@ -38,7 +38,7 @@ _UNITS = 10**10
 _EDGE = rf"[^{SPACE}\p{{Punct}}]"
 _TOKEN = f"{_EDGE}{NOT_SPACE}*{_EDGE}"
 
-Scorer = Callable[[DataFrame, Vocabulary], DataFrame]
+Scorer = Callable[[DataFrame, Vocabulary, Sequence[str]], DataFrame]
 
 
 def tokens(text: Column | str) -> Column:

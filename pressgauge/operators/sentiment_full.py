@@ -11,7 +11,8 @@ Scores can agree with that scorer's only given its word tables, and have not bee
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,40 +31,21 @@ from pressgauge.operators.sentiment import (
 )
 from pressgauge.vocabulary import NEGATOR, Vocabulary
 
-# The marks of which one is taken off the start or the end of a word. Emoticons keep theirs.
-EDGE_MARKS = ". ! ? , ; : - ' \" !! !!! ?? ??? ?!? !?! ?!?! !?!?".split()
-# Phrases that replace the value of a lexicon word in or just after them.
-IDIOMS = {
-    "the shit": 3.0,
-    "the bomb": 3.0,
-    "bad ass": 1.5,
-    "yeah right": -2.0,
-    "cut the mustard": 2.0,
-    "kiss of death": -1.5,
-    "hand to mouth": -2.0,
-}
-HEDGES = ("kind of", "sort of", "just enough")
 NEVER_SO_BY_DISTANCE = {2: 1.5, 3: 1.25}
 
 _OFFSETS = range(-3, 3)
 # Where an idiom is looked for, as (first, last) offsets from the word; the first one found counts.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
-_MARK = "|".join(map(re.escape, EDGE_MARKS))
 _WORD = rf"[^{SPACE}\p{{Punct}}]{{2,}}+"
-# A word with one mark after it, a word with one mark before it, or any other piece as it stands.
 _START, _END = f"(?<!{NOT_SPACE})", f"(?!{NOT_SPACE})"
-_TOKEN = (
-    f"{_START}(?:(?=\\p{{Punct}})(?:{_MARK})(?={_WORD}{_END}))?"
-    f"({_WORD}(?={_END}|(?:{_MARK}){_END})|{NOT_SPACE}{{2,}}+)"
-)
 
 
 def score_full_rules(
     articles: DataFrame, vocabulary: Vocabulary, keys: Sequence[str] = ("id",)
 ) -> DataFrame:
     """One row per article: its `keys`, a `compound` score from -1 to 1 and a `sentiment`."""
-    vocabulary = vocabulary.for_joins()
-    hits = lexicon_hits(articles, vocabulary.lexicon, keys, _tokens, _OFFSETS)
+    vocabulary, (idioms, hedges, marks) = vocabulary.for_joins(), vocabulary.read_phrases()
+    hits = lexicon_hits(articles, vocabulary.lexicon, keys, partial(_tokens, marks), _OFFSETS)
 
     value = F.col("_value")
     hits = hits.withColumn("_value", value + _direction(value <= 0) * stress(neighbour(0)))
@@ -75,8 +57,8 @@ def score_full_rules(
         modified = F.when(modifies, _modified(value, distance)).otherwise(value)
         hits = hits.withColumn("_value", modified).drop("_kind")
 
-    hedged = _pair(-3).isin(*HEDGES) | _pair(-2).isin(*HEDGES)
-    phrased = F.coalesce(_idiom(), value) - F.when(hedged, DEGREE).otherwise(0.0)
+    hedged = _pair(-3).isin([*hedges]) | _pair(-2).isin([*hedges])
+    phrased = F.coalesce(_idiom(idioms), value) - F.when(hedged, DEGREE).otherwise(0.0)
     sees_phrases = value.isNotNull() & neighbour(-3).isNotNull() & F.col("_valence_3").isNull()
     hits = hits.withColumn("_value", F.when(sees_phrases, phrased).otherwise(value))
 
@@ -91,8 +73,18 @@ def score_full_rules(
     return compound_scores(per_token, keys)
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
+def _tokens(marks: Sequence[str], text: Column) -> Column:
+    """A word without the one mark after or before it, or any other piece as it stands."""
+    mark = _any_of(marks)
+    token = (
+        f"{_START}(?:(?=\\p{{Punct}})(?:{mark})(?={_WORD}{_END}))?"
+        f"({_WORD}(?={_END}|(?:{mark}){_END})|{NOT_SPACE}{{2,}}+)"
+    )
+    return F.regexp_extract_all(text, F.lit(token), 1)
+
+
+def _any_of(texts: Sequence[str]) -> str:
+    return "|".join(map(re.escape, texts)) or "(?!)"
 
 
 def _direction(downwards: Column) -> Column:
@@ -119,17 +111,18 @@ def _pair(offset: int) -> Column:
     return F.concat(neighbour(offset), F.lit(" "), neighbour(offset + 1))
 
 
-def _idiom() -> Column:
+def _idiom(known: Mapping[str, float]) -> Column:
     """The value of the idiom that the word is part of or follows, else null."""
     around = [neighbour(offset) for offset in _OFFSETS]
-    idioms = F.map_from_arrays(F.lit(list(IDIOMS)), F.lit(list(IDIOMS.values())))
+    idioms = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+    idioms = idioms.cast("map<string, double>")
 
     def value(span: Column) -> Column:
         phrase = F.slice(F.array(*around), span[0] - _OFFSETS[0] + 1, span[1] - span[0] + 1)
         return F.try_element_at(idioms, F.array_join(phrase, " ", null_replacement=""))
 
     values = F.transform(F.lit([list(span) for span in _IDIOM_SPANS]), value)
-    any_nearby = F.concat_ws(" ", *around).rlike("|".join(IDIOMS))
+    any_nearby = F.concat_ws(" ", *around).rlike(_any_of([*known]))
     return F.when(any_nearby, F.get(F.array_compact(values), 0))
 
 

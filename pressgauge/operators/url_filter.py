@@ -34,7 +34,10 @@ def screen(articles: DataFrame, url_filter: DataFrame) -> DataFrame:
     any_row = url_filter.select("words").first()
     words = F.lit(any_row["words"] if any_row else MIN_WORDS)
     entries = url_filter.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
-    asked = articles.withColumns({"_word": _word(words), "_needed": _bits()})
+    # Articles without a URL get words that no filter has, and not all the same one.
+    nowhere = -1 - F.shiftrightunsigned(F.xxhash64(*articles.columns), 1)
+    word = F.when(F.isnull("url"), nowhere).otherwise(_word(words))
+    asked = articles.withColumns({"_word": word, "_needed": _bits()})
     all_set = F.col("_bits").bitwiseAND(F.col("_needed")).eqNullSafe(F.col("_needed"))
     return asked.join(entries, "_word", "left").select(
         *articles.columns, (F.col("url").isNotNull() & all_set).alias("maybe_stored")

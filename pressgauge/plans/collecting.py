@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressgauge.execution import stage
 from pressgauge.functions.times import collected_time, feed_time, iso_text, whole_seconds
 from pressgauge.jobs.ingest import log_searches
 from pressgauge.operators import backfill, collection, normalize
 from pressgauge.period import DEFAULT_PERIOD, Period
 from pressgauge.sources.feeds import ENTRY_FIELDS, parse_feeds
-from pressgauge.sources.search_api import ITEM_FIELDS, parse_responses
+from pressgauge.sources.search_api import ITEM_FIELDS, parse_responses, with_items
 from pressgauge.sources.tables import Tables
 
 
 def feed_entries_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the landed RSS and Atom documents, with what can be saved of damaged ones."""
-    payloads = normalize.landed_once(Tables(spark, data_dir).texts("feed_payloads"))
+    payloads = Tables(spark, data_dir).payloads("feed_payloads")
     return parse_feeds(payloads).select("payload_seq", "entry_pos", "feed_url", *ENTRY_FIELDS)
 
 
@@ -48,23 +49,30 @@ def feed_articles_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.select("seq", "feed_seq", "source", "title", "url", "published_at", "content")
 
 
-def feed_markup_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entry's summary and every version of its text, as safe HTML with absolute links."""
-    texts = normalize.entry_texts(Tables(spark, data_dir).texts("feed_entries"))
-    return normalize.sanitized(texts, ["html"]).select("seq", "part", "version_no", "link", "html")
+def feed_markup_sanitize(
+    spark: SparkSession, data_dir: str, entries: str = "feed_entries"
+) -> DataFrame:
+    """Each entry's summary and every version of its text, as safe HTML with absolute links.
+
+    `entries` may name any table that has the columns of `feed_entries`.
+    """
+    tables = Tables(spark, data_dir, {"feed_entries": Tables(spark, data_dir).path(entries)})
+    texts = normalize.entry_texts(tables.texts("feed_entries"))
+    cleaned = normalize.sanitized(texts, ["html"], tables.allowlist())
+    return cleaned.select("seq", "part", "version_no", "link", "html")
 
 
 def api_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of the sound search responses as they were sent, missing fields being null."""
-    responses = normalize.landed_once(Tables(spark, data_dir).texts("api_responses"))
+    responses = Tables(spark, data_dir).payloads("api_responses")
     return parse_responses(responses).select("payload_seq", "item_pos", *ITEM_FIELDS)
 
 
 def api_articles_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search results as articles labelled with the searched name. Failures are logged."""
-    responses = Tables(spark, data_dir).texts("api_responses")
-    log_searches(responses)
-    return normalize.articles_from_responses(normalize.landed_once(responses)).select(
+    responses = stage(with_items(Tables(spark, data_dir).payloads("api_responses")))
+    log_searches(backfill.response_counts(responses))
+    return normalize.articles_from_responses(responses).select(
         F.col("seq").alias("payload_seq"),
         F.col("pos").alias("item_pos"),
         *("politician", "source", "title", "url", "published_raw", "content"),
@@ -76,7 +84,7 @@ def union_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     batch = normalize.in_arrival_order(
         normalize.articles_from_entries(tables.read("feed_entries"), tables.read("feed_catalog")),
-        normalize.articles_from_responses(normalize.landed_once(tables.texts("api_responses"))),
+        normalize.articles_from_responses(tables.payloads("api_responses")),
     )
     return batch.select(
         *("arrival_no", "run_seq", "channel"),

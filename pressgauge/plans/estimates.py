@@ -24,7 +24,7 @@ def approx_rolling_reach(
 ) -> DataFrame:
     """Write daily summaries, then estimate from them each politician's outlets over 30 days."""
     tables = Tables(spark, data_dir)
-    roster, news = tables.roster(), tables.read("news").where(period.contains())
+    roster, news = tables.roster(), tables.read("news", period)
     summaries = sketches.daily_reach_summaries(news, roster)
     written = replace_table(summaries, work_folder(spark, "daily-reach"))
     return sketches.rolling_reach(written, roster, period)
@@ -39,7 +39,7 @@ def approx_frequent_terms(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The most frequent headline words of each label, counted in bounded memory."""
-    return sketches.frequent_terms(Tables(spark, data_dir).read("news").where(period.contains()))
+    return sketches.frequent_terms(Tables(spark, data_dir).read("news", period))
 
 
 def approx_seen_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:

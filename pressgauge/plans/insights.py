@@ -14,7 +14,7 @@ from pressgauge.sources.versions import replace_table
 def co_mentions(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Per month, how often each pair of politicians is named together, and in what tone."""
     tables = Tables(spark, data_dir)
-    return attention.co_mentions(tables.texts("news").where(period.contains()), tables.roster())
+    return attention.co_mentions(tables.texts("news", period), tables.roster())
 
 
 def weekly_share_of_voice(
@@ -22,7 +22,7 @@ def weekly_share_of_voice(
 ) -> DataFrame:
     """Each politician's weekly share of coverage, crediting an article to everyone it names."""
     tables = Tables(spark, data_dir)
-    news = tables.texts("news").where(period.contains())
+    news = tables.texts("news", period)
     return attention.weekly_share_of_voice(news, tables.roster())
 
 
@@ -31,7 +31,7 @@ def source_tone_bias(
 ) -> DataFrame:
     """The outlets that treat a politician more kindly or harshly than the rest of the press."""
     tables = Tables(spark, data_dir)
-    return tone.source_tone_bias(tables.read("news").where(period.contains()), tables.roster())
+    return tone.source_tone_bias(tables.read("news", period), tables.roster())
 
 
 def regional_coverage(
@@ -39,13 +39,13 @@ def regional_coverage(
 ) -> DataFrame:
     """How much, and in what tone, each region's outlets cover each politician."""
     tables = Tables(spark, data_dir)
-    news = tables.read("news").where(period.contains())
+    news = tables.read("news", period)
     return tone.regional_coverage(news, tables.read("feed_catalog"))
 
 
 def coverage_cube(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Publish every subtotal by month, outlet and label for dashboards; returns it as read back."""
-    news = Tables(spark, data_dir).read("news").where(period.contains())
+    news = Tables(spark, data_dir).read("news", period)
     return replace_table(attention.coverage_cube(news), work_folder(spark, "cube"))
 
 
@@ -54,7 +54,7 @@ def coverage_spikes(
 ) -> DataFrame:
     """The days on which a politician's coverage jumps, and the outlet that published most."""
     tables = Tables(spark, data_dir)
-    return attention.coverage_spikes(tables.read("news"), tables.roster(), period)
+    return attention.coverage_spikes(tables.read("news", period), tables.roster(), period)
 
 
 def rising_headline_terms(
@@ -62,14 +62,14 @@ def rising_headline_terms(
 ) -> DataFrame:
     """The headline words that gained most around each politician in the recent days."""
     tables = Tables(spark, data_dir)
-    return attention.rising_headline_terms(tables.read("news"), tables.roster(), period)
+    return attention.rising_headline_terms(tables.read("news", period), tables.roster(), period)
 
 
 def syndicated_headlines(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The stories that several outlets ran under one headline, and who had each first."""
-    news = Tables(spark, data_dir).read("news").where(period.contains())
+    news = Tables(spark, data_dir).read("news", period)
     return attention.syndicated_headlines(news)
 
 

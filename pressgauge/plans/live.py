@@ -74,7 +74,9 @@ def _drain(
 ) -> DataFrame:
     home = work_folder(spark, "stream")
     # The checkpoint serves this one run, so state stores beyond its cores would only add commits.
-    stores = spark.sparkContext.defaultParallelism if view.stateful else None
+    # Only a local session knows its cores in advance.
+    is_local = spark.sparkContext.master.startswith("local[")
+    stores = spark.sparkContext.defaultParallelism if view.stateful and is_local else None
     sink = Sink(path=f"{home}/table", checkpoint=f"{home}/checkpoint", max_partitions=stores)
     view.start(Tables(spark, data_dir), period, sink).awaitTermination()
     return view.read(spark, sink.path)

@@ -64,7 +64,7 @@ def learned_topics(
 ) -> DataFrame:
     """How each politician's articles divide among the themes of the coverage, by month."""
     tables = Tables(spark, data_dir)
-    return topic_shares(tables.texts("news").where(period.contains()), tables.roster())
+    return topic_shares(tables.texts("news", period), tables.roster())
 
 
 def learned_source_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +78,5 @@ def learned_volume_forecast(
 ) -> DataFrame:
     """Each outlet's expected and true articles on the whole days of the period's last month."""
     last_whole_day = period.present.date() - timedelta(days=1)
-    news = Tables(spark, data_dir).read("news")
+    news = Tables(spark, data_dir).read("news", period)
     return volume_forecast(news, period, forecast_from=last_whole_day.replace(day=1))

@@ -77,7 +77,7 @@ def recent_heatmap(
 ) -> DataFrame:
     """Each politician's articles on each recent day, as the cells of a heat map."""
     tables = Tables(spark, data_dir)
-    return reports.recent_heatmap(_coverage(tables, period), tables.roster())
+    return reports.recent_heatmap(_coverage(tables, period.recent()), tables.roster())
 
 
 def sentiment_rolling(
@@ -128,7 +128,10 @@ def coverage_report_run(
 def news_monitor_run(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Ingest both channels, score and publish; returns the cells of the final charts."""
+    """Ingest both channels, score and publish; returns the cells of the final charts.
+
+    A step that failed shows as a cell of the report `failed_steps`.
+    """
     tables, output = Tables(spark, data_dir), work_folder(spark, "output")
     run_monitor(tables, trial_store(tables), output, period)
     return read_cells(spark, output)
@@ -151,4 +154,4 @@ def first_run_from_api(
 
 
 def _coverage(tables: Tables, period: Period) -> DataFrame:
-    return reports.coverage(tables.read("news"), period)
+    return reports.coverage(tables.read("news", period), period)

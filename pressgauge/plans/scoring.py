@@ -46,7 +46,7 @@ def rescore_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_tone(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each politician's monthly tone, judged only from the sentences that name them."""
     tables = Tables(spark, data_dir)
-    news = tables.texts("news").where(period.contains())
+    news = tables.texts("news", period)
     return tone.mention_tone(news, tables.vocabulary(), tables.roster())
 
 
@@ -55,5 +55,5 @@ def weightiest_words(
 ) -> DataFrame:
     """The lexicon words that weigh most in each politician's coverage."""
     tables = Tables(spark, data_dir)
-    news = tables.texts("news").where(period.contains())
+    news = tables.texts("news", period)
     return tone.weightiest_words(news, tables.read("lexicon"), tables.roster())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.execution import work_folder
 from pressgauge.functions.text import article_text
-from pressgauge.jobs import ingest, labels
+from pressgauge.jobs import archive, ingest, labels
 from pressgauge.jobs.summaries import DailyCounts
 from pressgauge.operators import collection, dedup
 from pressgauge.operators.audit import audit
@@ -102,6 +102,16 @@ def api_backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_gap_fill(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Save all of the archive's matching coverage; returns the inserted rows with their `seq`."""
+    tables = Tables(spark, data_dir)
+    return archive.fill_gaps(tables, trial_store(tables), period).rows.select(
+        "seq", "politician", "id", "source", "title", "url", "published_at", "content", "sentiment"
+    )
+
+
 def reclassify_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relabel the stored articles from their text; returns those whose label was in doubt."""
     tables = Tables(spark, data_dir)
@@ -126,7 +136,7 @@ def date_range_filter(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The stored articles of the period, both bounds included."""
-    return news_scan(spark, data_dir).where(period.contains())
+    return Tables(spark, data_dir).read("news", period)
 
 
 def recent_filter(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

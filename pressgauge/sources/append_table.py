@@ -25,13 +25,21 @@ class AppendTable:
         parts = [path for paths in self._folder.parts.values() for path in paths]
         return self._folder.read_parts(parts, self._schema)
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows, unless the batch was added before."""
         if self._folder.has_applied(batch):
             return
-        parts, level = self._folder.parts, 0
-        while len(parts.get(role := f"level{level}", [])) + 1 >= PARTS_PER_LEVEL:
-            rows = rows.unionByName(self._folder.read_parts(parts.pop(role), self._schema))
-            level += 1
+        parts, role, rows = carry_over(self._folder, rows, self._schema)
         if written := self._folder.write_part(role, rows):
             self._folder.publish({**parts, role: parts.get(role, []) + written}, batch)
+
+
+def carry_over(
+    folder: VersionedFolder, rows: DataFrame, schema: str
+) -> tuple[dict[str, list[str]], str, DataFrame]:
+    """The parts that stay, the first level with room, and `rows` with those of the full levels."""
+    parts, level = folder.parts, 0
+    while len(parts.get(role := f"level{level}", [])) + 1 >= PARTS_PER_LEVEL:
+        rows = rows.unionByName(folder.read_parts(parts.pop(role), schema))
+        level += 1
+    return parts, role, rows

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pressgauge.sources.append_table import carry_over
 from pressgauge.sources.versions import Batch, VersionedFolder
 
-MAX_PARTS = 16
-
 
 class KeyedTable:
     """An upsert writes only the changed rows, and readers take the newest row of each key.
 
-    Once `MAX_PARTS` upserts have piled up, the next one folds them into a single part, so a key
-    never has more than that many rows to choose from.
+    Parts are merged level by level as in an `AppendTable`, so a key has few rows to choose from,
+    and a run of small changes does not rewrite the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
@@ -33,11 +32,15 @@ class KeyedTable:
         """Whether the table already contains the batch."""
         return self._folder.has_applied(batch)
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first upsert."""
-        log = self._log()
-        newest = self._newest(log) if len(self._parts) > 1 else log.where(~F.col("_deleted"))
-        return newest.drop("_version", "_deleted")
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda log: log) -> DataFrame:
+        """The current rows; none before the first upsert.
+
+        `narrow` drops rows before any are shuffled. If it keeps a row, it must also keep the later
+        rows of the same key.
+        """
+        log = narrow(self._log())
+        newest = self._newest(log) if len(self._parts) > 1 else log
+        return newest.where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def upsert(
         self, changes: DataFrame, batch: Batch | None = None, deleted: Column | None = None
@@ -48,26 +51,26 @@ class KeyedTable:
         """
         if self.has_applied(batch):
             return
-        log, kept = self._log(), self._parts
         changes = changes.withColumns(
             {
                 "_version": F.lit(self._folder.version + 1).cast("bigint"),
                 "_deleted": F.lit(False) if deleted is None else deleted,
             }
-        ).select(log.columns)
-        if len(kept) >= MAX_PARTS:
-            changes, kept = self._newest(log.unionByName(changes)), []
-        written = self._folder.write_part("changes", changes)
-        self._folder.publish({"changes": kept + written}, batch)
+        ).select(self._log().columns)
+        parts, role, merged = carry_over(self._folder, changes, self._schema)
+        if merged is not changes:
+            merged = self._newest(merged)
+        # A deletion is remembered for as long as an older part may hold its key.
+        written = self._folder.write_part(role, merged if parts else merged.where("NOT _deleted"))
+        self._folder.publish({**parts, role: parts.get(role, []) + written}, batch)
 
     @property
     def _parts(self) -> list[str]:
-        return self._folder.parts.get("changes", [])
+        return [path for paths in self._folder.parts.values() for path in paths]
 
     def _log(self) -> DataFrame:
         return self._folder.read_parts(self._parts, self._schema)
 
     def _newest(self, log: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
-        newest = log.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return newest.where(~F.col("_deleted"))
+        return log.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

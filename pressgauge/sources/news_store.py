@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.files import Folder
@@ -19,6 +22,19 @@ STORED = f"{NEWS}, channel string, run_seq bigint, seq bigint, pos int"
 STORED_COLUMNS = (*NEWS_COLUMNS, "channel", "run_seq", "seq", "pos")
 MONTH = "published_month"
 KIND = "news store"
+IDS_PER_FILE = 1 << 18
+
+
+class Extent(NamedTuple):
+    """How many articles a store holds, and their highest id, or 0."""
+
+    articles: int
+    last_id: int
+
+
+def file_key() -> list[Column]:
+    """What the articles of one file share: a month and a run of ids. Bounded, as ids are unique."""
+    return [utc_month("published_at"), F.floor(F.col("id") / IDS_PER_FILE)]
 
 
 class NewsStore:
@@ -32,11 +48,13 @@ class NewsStore:
     - `scored`: files of which only the rows with a sentiment count.
 
     Scoring rewrites just the unscored rows as a `scored` part, which retires the `appended` parts
-    and the unscored rows of the `base`. Reading is always a plain scan.
+    and the unscored rows of the `base`. Relabelling rewrites just some months, which are then
+    passed over in all earlier parts. Reading is always a plain scan.
     """
 
     def __init__(self, folder: VersionedFolder) -> None:
         self._folder = folder
+        self._extent = folder.facts.get("extent")
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -74,7 +92,8 @@ class NewsStore:
         if not news.exists():
             raise FileNotFoundError(f"there is no news table at {news_path}")
         original = VersionedFolder(spark, news_path, KIND)
-        folder.publish(original.parts if original.version else {"base": [news.path]})
+        parts = original.parts if original.version else {"base": [news.path]}
+        folder.publish(parts, **original.facts)
         return cls(folder)
 
     @property
@@ -92,8 +111,20 @@ class NewsStore:
 
     def read_with_origin(self, period: Period | None = None) -> DataFrame:
         """`read`, with the columns that say where each article came from."""
-        scored = self._scan(self._parts("scored"), period).where(F.col("sentiment").isNotNull())
-        return self._scan(self._parts("base", "appended"), period).unionByName(scored)
+        if period is None:
+            return self.read_months(None)
+        months = [f"{day:%Y-%m}" for day in period.months()]
+        return self.read_months(months).where(period.contains())
+
+    def read_months(self, months: Sequence[str] | None) -> DataFrame:
+        """`read_with_origin` for the given months, written as 2024-09, or for all."""
+        scored = self._scan(self._parts("scored"), months).where(F.col("sentiment").isNotNull())
+        return self._scan(self._parts("base", "appended"), months).unionByName(scored)
+
+    def extent(self) -> Extent:
+        """As noted by the last save. A store that was filled otherwise is scanned for it, once."""
+        self._extent = self._extent or self.read().agg(*_extent_of_rows()).first()
+        return Extent(*self._extent)
 
     def backlog(self) -> DataFrame:
         """The articles without a sentiment. Files that were scored earlier are not opened."""
@@ -102,10 +133,13 @@ class NewsStore:
     def append(self, articles: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add new articles, unscored, and return them as read back. No rows, no change."""
         unscored = articles.withColumn("sentiment", F.lit(None).cast("string"))
-        written = self._write("appended", unscored)
+        before, seen = self.extent(), Observation()
+        written = self._write("appended", unscored.observe(seen, *_extent_of_rows()))
         if written:
-            appended = self._parts("appended") + written
-            self._folder.publish({**self._folder.parts, "appended": appended}, batch)
+            added, appended = Extent(**seen.get), self._parts("appended") + written
+            extent = before.articles + added.articles, max(before.last_id, added.last_id)
+            self._folder.publish({**self._folder.parts, "appended": appended}, batch, extent=extent)
+            self._extent = extent
         return self._scan(written)
 
     def replace_backlog(self, scored: DataFrame) -> None:
@@ -113,9 +147,16 @@ class NewsStore:
         written = self._write("scored", scored)
         self._folder.publish({"scored": self._parts("scored", "base") + written})
 
+    def replace_months(self, months: Sequence[str], articles: DataFrame) -> None:
+        """Replace the rows of `read_months` by `articles`: the same ids, with other labels."""
+        parts, written = self._folder.parts, self._write("base", articles)
+        replaced = {_name(p): sorted({*self._replaced(p), *months}) for p in self._parts(*parts)}
+        self._folder.publish({**parts, "base": self._parts("base") + written}, replaced=replaced)
+
     def replace_all(self, articles: DataFrame) -> None:
         """Replace the whole content by `articles`, which have the columns of `read_with_origin`."""
-        self._folder.publish({"base": self._write("base", articles)})
+        self._folder.publish({"base": self._write("base", articles)}, extent=None, replaced={})
+        self._extent = None
 
     def compact(self) -> None:
         """Rewrite the many small files of daily runs as few, evenly sized ones per month."""
@@ -130,15 +171,30 @@ class NewsStore:
         rows = articles.select(*STORED_COLUMNS, utc_month("published_at").alias(MONTH))
         return self._folder.write_part(role, rows, partition_by=[MONTH])
 
-    def _scan(self, parts: list[str], period: Period | None = None) -> DataFrame:
-        folder = self._folder
-        scans = [folder.read_parts([part], STORED) for part in parts if not folder.owns(part)]
-        if own := [part for part in parts if folder.owns(part)]:
-            scan = folder.read_parts(own, f"{STORED}, {MONTH} string", basePath=folder.path)
-            if period:
-                scan = scan.where(F.col(MONTH).isin([f"{day:%Y-%m}" for day in period.months()]))
-            scans.append(scan)
-        if not scans:
-            return empty_table(folder.spark, STORED)
-        rows = reduce(DataFrame.unionByName, (scan.select(*STORED_COLUMNS) for scan in scans))
-        return rows.where(period.contains()) if period else rows
+    def _replaced(self, part: str) -> tuple[str, ...]:
+        """The months of a part that later parts have replaced."""
+        return tuple(self._folder.facts.get("replaced", {}).get(_name(part), ()))
+
+    def _scan(self, parts: list[str], months: Sequence[str] | None = None) -> DataFrame:
+        folder, alike, scans = self._folder, defaultdict(list), []
+        for part in parts:
+            alike[None if folder.owns(part) else part, self._replaced(part)].append(part)
+        for (adopted, replaced), paths in alike.items():
+            if adopted:
+                scan = folder.read_parts(paths, STORED).withColumn(MONTH, utc_month("published_at"))
+            else:
+                scan = folder.read_parts(paths, f"{STORED}, {MONTH} string", basePath=folder.path)
+            if months is not None:
+                scan = scan.where(F.col(MONTH).isin([m for m in months if m not in replaced]))
+            elif replaced:
+                scan = scan.where(~F.col(MONTH).isin(*replaced))
+            scans.append(scan.select(*STORED_COLUMNS))
+        return reduce(DataFrame.unionByName, scans) if scans else empty_table(folder.spark, STORED)
+
+
+def _extent_of_rows() -> list[Column]:
+    return [F.count("*").alias("articles"), F.greatest(F.max("id"), F.lit(0)).alias("last_id")]
+
+
+def _name(part: str) -> str:
+    return part.rpartition("/")[2]

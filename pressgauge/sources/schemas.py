@@ -38,10 +38,13 @@ TABLES = {
     "feed_catalog": "feed_seq bigint, source string, feed_url string, region string",
     "lexicon": "token string, valence decimal(4,2)",
     "modifier_words": "token string, kind string",
+    "scorer_phrases": "phrase string, kind string, valence decimal(4,2)",
+    "markup_allowlist": "rule_seq bigint, kind string, name string",
 }
 
 FEED = "feed"
 API = "api"
+ARCHIVE = "archive"
 
 POSITIVE = "positive"
 NEUTRAL = "neutral"

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import spread
+from pressgauge.execution import spread, stage_counting
+from pressgauge.files import Folder
+from pressgauge.functions.markup import Allowlist
+from pressgauge.period import Period
 from pressgauge.roster import Roster
 from pressgauge.sources.news_store import NewsStore
 from pressgauge.sources.schemas import TABLES
@@ -22,19 +25,41 @@ _TEXT_FORMATS = {
 }
 _STRICT = {"mode": "FAILFAST", "timeZone": "UTC"}
 
+MAX_BROADCAST_PAYLOADS = 4_000_000
 
-def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+
+def read_table(
+    spark: SparkSession, name: str, path: str, period: Period | None = None
+) -> DataFrame:
     """Read the table `name` from Parquet, or from a path that ends in `.csv` or `.jsonl`.
 
     `news` may also be a news store, and `lexicon` a word list that ends in `.txt`. A line that does
-    not fit the schema is an error.
+    not fit the schema is an error. With a `period`, only what was published in it is returned, and
+    a store does not open the files of other months.
     """
     if name == "news" and NewsStore.exists(spark, path):
-        return NewsStore.open(spark, path).read()
+        return NewsStore.open(spark, path).read(period)
     if name == "lexicon" and path.endswith(".txt"):
         return read_word_list(spark, path)
     file_format, options = _format(path)
-    return spark.read.load(path, file_format, TABLES[name], **options)
+    table = spark.read.load(path, file_format, TABLES[name], **options)
+    return table.where(period.contains()) if period else table
+
+
+def landed_once(scan: DataFrame) -> DataFrame:
+    """A Parquet scan of payloads without the further copies of those that landed more than once.
+
+    The copy to keep is chosen from numbers and places in the files alone. While the repeated
+    payloads are few enough to broadcast, the bodies are then read once and not shuffled.
+    """
+    placed = scan.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    kept = F.min("_place").alias("_kept")
+    copies = placed.groupBy("payload_seq").agg(F.count("*").alias("n"), kept)
+    repeated, count = stage_counting(copies.where("n > 1").drop("n"))
+    if count > MAX_BROADCAST_PAYLOADS:
+        return scan.dropDuplicates(["payload_seq"])
+    marked = placed.join(F.broadcast(repeated), "payload_seq", "left")
+    return marked.where("_kept IS NULL OR _kept = _place").select(scan.columns)
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
@@ -82,15 +107,26 @@ class Tables:
         """Where the table lies."""
         return self.paths.get(name, f"{self.folder}/{name}.parquet")
 
-    def read(self, name: str) -> DataFrame:
-        """The table."""
-        return read_table(self.spark, name, self.path(name))
+    def read(self, name: str, period: Period | None = None) -> DataFrame:
+        """The table, or the rows of it that were published in a period."""
+        return read_table(self.spark, name, self.path(name), period)
+
+    def read_files(self, name: str, files: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's files."""
+        file_format, options = _format(self.path(name))
+        return self.spark.read.load(list(files), file_format, TABLES[name], **options)
 
-    def texts(self, name: str) -> DataFrame:
-        """The table, for heavy work on its text: a small one is spread over the cores."""
-        table = self.read(name)
+    def texts(self, name: str, period: Period | None = None) -> DataFrame:
+        """`read`, for heavy work on text: a small table is spread over the cores."""
+        table = self.read(name, period)
         return spread(table, key=table.columns[0])
 
+    def payloads(self, name: str) -> DataFrame:
+        """`texts` of a landed table, with each payload once however often it landed."""
+        table, is_parquet = self.read(name), _format(self.path(name))[0] == "parquet"
+        once = landed_once(table) if is_parquet else table.dropDuplicates(["payload_seq"])
+        return spread(once, "payload_seq")
+
     def stream(self, name: str, **options: object) -> DataFrame:
         """The table as a stream, with the given options of Spark's file source."""
         return stream_table(self.spark, name, self.path(name), **options)
@@ -100,5 +136,15 @@ class Tables:
         return Roster.from_table(self.read("politicians"))
 
     def vocabulary(self) -> Vocabulary:
-        """The word tables of the sentiment scorer."""
-        return Vocabulary(self.read("lexicon"), self.read("modifier_words"))
+        """The word tables of the sentiment scorer. `scorer_phrases` may be absent."""
+        phrases = self._if_present("scorer_phrases")
+        return Vocabulary(self.read("lexicon"), self.read("modifier_words"), phrases)
+
+    def allowlist(self) -> Allowlist:
+        """What cleaned HTML may keep: `markup_allowlist`, or the usual if that table is absent."""
+        rules = self._if_present("markup_allowlist")
+        return Allowlist() if rules is None else Allowlist.from_table(rules)
+
+    def _if_present(self, name: str) -> DataFrame | None:
+        is_present = name in self.paths or Folder(self.spark, self.path(name)).exists()
+        return self.read(name) if is_present else None

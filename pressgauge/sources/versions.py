@@ -2,8 +2,11 @@
 
 Spark writes each change into a new folder, a *part*. The change takes effect when a small numbered
 manifest that lists the parts now in force appears beside them. A job that stops earlier leaves the
-previous manifest, and so the previous data, untouched. Nothing is overwritten: parts that later
+previous manifest, and so the previous data, untouched. No data is overwritten: parts that later
 manifests no longer list stay where they are until a retention policy removes them.
+
+Outputs meant for other programs also have a fixed address: `current/NAME/manifest` lists the files
+in force, one per line, which Hive, Trino and Athena read as a symlink table.
 """
 
 from __future__ import annotations
@@ -67,6 +70,11 @@ class VersionedFolder:
             for role, names in self._manifest["parts"].items()
         }
 
+    @property
+    def facts(self) -> dict:
+        """What the owner noted about this version, so as not to scan the data for it."""
+        return self._manifest.get("facts", {})
+
     def owns(self, part: str) -> bool:
         """Whether a part was written here rather than adopted from elsewhere."""
         return part.startswith(f"{self.path}/part=")
@@ -95,13 +103,16 @@ class VersionedFolder:
         part.remove()
         return []
 
-    def publish(self, parts: Mapping[str, Sequence[str]], batch: Batch | None = None) -> None:
+    def publish(
+        self, parts: Mapping[str, Sequence[str]], batch: Batch | None = None, **facts: object
+    ) -> None:
         """Put exactly these parts in force, unless another job has published in the meantime."""
         manifest = {
             "kind": self.kind,
             "version": self.version + 1,
             "parts": {role: list(map(self._name, paths)) for role, paths in parts.items()},
             "batches": {**self._manifest["batches"], **dict([batch] if batch else [])},
+            "facts": self.facts | facts,
         }
         try:
             self._manifests.create_text(f"{self.version + 1:08d}.json", json.dumps(manifest))
@@ -109,6 +120,19 @@ class VersionedFolder:
             raise ConcurrentWriteError(f"{self.path} changed while this job ran") from error
         self._manifest = manifest
 
+    def publish_outputs(self, parts: Mapping[str, Sequence[str]]) -> None:
+        """`publish`, and point the fixed addresses here. That of a dropped output is emptied."""
+        self.publish(parts)
+        current = Folder(self.spark, f"{self.path}/current")
+        for role in {*current.names(), *parts}:
+            files = [
+                f"{part}/{name}\n"
+                for part in parts.get(role, [])
+                for name in Folder(self.spark, part).names()
+                if name.startswith("part-")
+            ]
+            current.write_text(f"{role}/manifest", "".join(files))
+
     def superseded(self) -> list[str]:
         """The parts that are no longer in force, without those that may still be being written."""
         in_force = {path for paths in self.parts.values() for path in paths}
@@ -126,7 +150,7 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     folder = VersionedFolder(rows.sparkSession, path, "table")
     part = folder.new_part("table")
     rows.write.parquet(part.path)
-    folder.publish({"table": [part.path]})
+    folder.publish_outputs({"table": [part.path]})
     return rows.sparkSession.read.schema(rows.schema).parquet(part.path)
 
 

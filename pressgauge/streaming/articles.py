@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pressgauge.execution import spread
+from pressgauge.execution import spread, stage_counting
 from pressgauge.functions.times import SECONDS_PER_HOUR, publish_time, seconds_between
 from pressgauge.operators.classify import classify
 from pressgauge.operators.collection import addressed
@@ -37,7 +37,8 @@ def start_new_urls(raw_articles: DataFrame, news: DataFrame, sink: Sink) -> Stre
     def emit(arrived: DataFrame, batch: Batch) -> None:
         table = AppendTable(arrived.sparkSession, sink.path, NEW_URLS)
         seen = table.read().select("url").unionByName(news.select("url"))
-        seen = narrowed_to_batch(seen, arrived, arrived.count())
+        arrived, count = stage_counting(arrived)
+        seen = narrowed_to_batch(seen.dropna(), arrived, count)
         table.append(first_unseen(arrived, seen, order=["seq"], origin=["seq"]), batch)
 
     arriving = raw_articles.select("seq", "fetched_at", "channel", "source", "title", "url")
@@ -71,23 +72,25 @@ def read_sentiment_labels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def channel_matches(
-    feed: DataFrame, api: DataFrame, hours: int = 48, disorder: str = "1 hour"
+    feed: DataFrame, api: DataFrame, hours: int = 48, disorder: str = "1 hour", salts: int = 4
 ) -> DataFrame:
     """Pair every feed article with each API article of the same URL fetched within `hours`.
 
     Each stream must arrive in `fetched_at` order, give or take `disorder`; rows too old to find a
     partner then leave the state. Time is part of the join key, cut into slots so wide that an API
     article's partners lie in two of them. A URL that is fetched for months, such as a live page,
-    is thus spread over many tasks and compared only with its neighbours in time.
+    is thus spread over many tasks and compared only with its neighbours in time. Within a slot, its
+    feed articles are dealt out to `salts` keys, and its API articles copied to each.
     """
     reach = hours * SECONDS_PER_HOUR
     slot = F.unix_seconds("fetched_at") / (2 * reach)
 
-    def side(articles: DataFrame, name: str, slots: list[Column]) -> DataFrame:
+    def side(articles: DataFrame, name: str, slots: list[Column], own_salts: Column) -> DataFrame:
         watched = addressed(articles).withWatermark("fetched_at", disorder)
         return watched.select(
             *[F.col(c).alias(f"{name}_{c}") for c in ("seq", "url", "title", "fetched_at")],
             F.explode(F.array(*map(F.floor, slots))).alias(f"{name}_slot"),
+            F.explode(own_salts).alias(f"{name}_salt"),
         )
 
     feed_at, api_at = F.col("feed_fetched_at"), F.col("api_fetched_at")
@@ -97,11 +100,14 @@ def channel_matches(
     partners = (
         (F.col("feed_url") == F.col("api_url"))
         & (F.col("feed_slot") == F.col("api_slot"))
+        & (F.col("feed_salt") == F.col("api_salt"))
         & (api_at >= feed_at - roughly)
         & (api_at <= feed_at + roughly)
         & (F.abs(F.unix_micros(api_at) - F.unix_micros(feed_at)) <= reach * 10**6)
     )
-    pairs = side(feed, "feed", [slot]).join(side(api, "api", [slot - 0.5, slot + 0.5]), partners)
+    feed_side = side(feed, "feed", [slot], F.array(F.pmod(F.hash("seq"), F.lit(salts))))
+    api_side = side(api, "api", [slot - 0.5, slot + 0.5], F.lit(list(range(salts))))
+    pairs = feed_side.join(api_side, partners)
     return pairs.select(
         F.col("feed_seq").alias("feed_row_seq"),
         F.col("api_seq").alias("api_row_seq"),

@@ -6,11 +6,13 @@ the calendar and not with the number of articles.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pressgauge.execution import stage
+from pressgauge.execution import broadcast_if_small, stage
 from pressgauge.functions.times import SECONDS_PER_HOUR, plus_seconds, utc_day
 from pressgauge.operators.tone import count_sentiment
 from pressgauge.roster import Roster
@@ -93,10 +95,8 @@ def start_bursts(news: DataFrame, sink: Sink, gap_hours: int = BURST_GAP_HOURS)
         spans = spans.drop("slot")
         if table.exists:
             spans = stage(spans)
-            reach = plus_seconds(F.min("burst_start"), -gap)
-            since = spans.groupBy(*BEAT).agg(reach.alias("since"))
-            nearby = table.read().join(since, BEAT).where(F.col("burst_end") >= F.col("since"))
-            spans = spans.unionByName(nearby.drop("since").withColumn("stored", F.lit(True)))
+            nearby = table.read(partial(_within_reach, spans=spans, gap=gap))
+            spans = spans.unionByName(nearby.withColumn("stored", F.lit(True)))
         table.upsert(_burst_changes(spans, gap), batch, deleted=F.col("absorbed"))
 
     return start_batches(news.select(*BEAT, "published_at"), merge, sink)
@@ -107,6 +107,16 @@ def read_bursts(spark: SparkSession, path: str) -> DataFrame:
     return KeyedTable(spark, path, BURSTS, BURST_KEYS).read()
 
 
+def _within_reach(bursts: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
+    """The bursts that new spans may join. A burst only grows, so its later versions pass too."""
+    reach = spans.groupBy(*BEAT).agg(
+        plus_seconds(F.min("burst_start"), -gap).alias("since"),
+        plus_seconds(F.max("burst_end"), gap).alias("until"),
+    )
+    joined = bursts.join(broadcast_if_small(reach), BEAT)
+    return joined.where("burst_end >= since AND burst_start <= until").select(bursts.columns)
+
+
 def _burst_changes(spans: DataFrame, gap: int) -> DataFrame:
     """Join spans into bursts. A stored burst that now starts earlier is marked as `absorbed`."""
     in_order = Window.partitionBy(*BEAT).orderBy("burst_start", F.desc("stored"))

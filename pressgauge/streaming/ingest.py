@@ -2,61 +2,50 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
-import time
 from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pressgauge.execution import spread
+from pressgauge.execution import spread, stage, staging
+from pressgauge.files import Folder
+from pressgauge.jobs.cycles import repeat
 from pressgauge.jobs.ingest import save_articles
 from pressgauge.operators.normalize import articles_from_feeds, articles_from_responses
+from pressgauge.sources.append_table import AppendTable
 from pressgauge.sources.feeds import closes_an_entry
 from pressgauge.sources.news_store import NewsStore
-from pressgauge.sources.search_api import item_count
+from pressgauge.sources.schemas import TABLES, empty_table
+from pressgauge.sources.search_api import response_items
 from pressgauge.sources.tables import Tables
 from pressgauge.sources.versions import Batch
 from pressgauge.streaming.batches import Sink, start_batches
 
 log = logging.getLogger(__name__)
 
+LANDED = ("feed_payloads", "api_responses")
+# A file that has grown since it was read counts as another one.
+_FILE = ["file_path", "file_size"]
 
-def ingest_landed(
-    tables: Tables, store_path: str, checkpoint: str, skip_unreadable: bool = False
-) -> None:
+
+def ingest_landed(tables: Tables, store_path: str, checkpoint: str, sanitize: bool = False) -> None:
     """One cycle: save the articles of the unread files in `feed_payloads` and `api_responses`.
 
     Runs must land whole and in order. A cycle takes both folders together and orders what it finds
     by run, so the store does not depend on how runs fall into cycles. There is no watermark: the
     store itself remembers every URL, and no article is too late.
 
-    A bad payload is only logged. A landed file that cannot be read at all fails the cycle, unless
-    `skip_unreadable` gives it up for good.
+    A bad payload is only logged. So is a file that cannot be read, such as one still being
+    uploaded, and every later cycle tries it again: a ledger beside the checkpoint lists the files
+    that were saved, and a cycle ends by catching up on all others.
     """
-    roster = tables.roster()
     NewsStore.open_or_create(tables.spark, store_path)
-    options = {"ignoreCorruptFiles": True, "mode": "DROPMALFORMED"} if skip_unreadable else {}
-    feeds = tables.stream("feed_payloads", **options)
-    responses = tables.stream("api_responses", **options)
-
-    def save(payloads: DataFrame, batch: Batch) -> None:
-        spark = payloads.sparkSession
-        payloads = spread(payloads, "payload_seq")
-        is_feed = F.col("feed_url").isNotNull()
-        articles = articles_from_feeds(
-            payloads.where(is_feed).select(feeds.columns), tables.read("feed_catalog")
-        ).unionByName(articles_from_responses(payloads.where(~is_feed).select(responses.columns)))
-        save_articles(NewsStore.open(spark, store_path), articles, roster, batch)
-
-        useless = F.when(is_feed, ~closes_an_entry(F.col("body"))).otherwise(item_count().isNull())
-        bad = payloads.where(useless).agg(F.count("*"), F.min("payload_seq")).first()
-        if bad[0]:
-            log.warning("%d payloads failed or were empty, the first being number %d", *bad)
-
-    landed = feeds.unionByName(responses, allowMissingColumns=True)
-    start_batches(landed, save, Sink(store_path, checkpoint)).awaitTermination()
+    cycle = _Cycle(tables, store_path, f"{checkpoint}/saved_files", sanitize)
+    landed = _one_table([_with_file(tables.stream(name)) for name in LANDED])
+    start_batches(landed, cycle.take_batch, Sink(store_path, checkpoint)).awaitTermination()
+    cycle.catch_up()
 
 
 def keep_current(
@@ -65,20 +54,91 @@ def keep_current(
     checkpoint: str,
     every: timedelta = timedelta(hours=24),
     cycles: int | None = None,
+    sanitize: bool = False,
 ) -> None:
     """Run `ingest_landed` again and again, for ever unless `cycles` is given.
 
     Each cycle reads the roster and the catalog anew. One that fails is logged, and the next one
-    takes up its files from the checkpoint before going on to newer ones. A file that is still
-    unreadable by then is skipped, so that it cannot hold up all later ones.
+    takes up its files from the checkpoint before going on to newer ones.
     """
-    failed = False
-    for cycle in itertools.islice(itertools.count(), cycles):
-        if cycle:
-            time.sleep(every.total_seconds())
+    repeat(partial(ingest_landed, tables, store_path, checkpoint, sanitize), every, cycles)
+
+
+class _Cycle:
+    def __init__(self, tables: Tables, store_path: str, ledger_path: str, sanitize: bool) -> None:
+        self._tables, self._store_path, self._roster = tables, store_path, tables.roster()
+        self._allowed = tables.allowlist() if sanitize else None
+        self._ledger = AppendTable(tables.spark, ledger_path, "file_path string, file_size bigint")
+
+    def take_batch(self, payloads: DataFrame, batch: Batch) -> None:
+        """Save a micro-batch, or leave it to `catch_up` if one of its files is unreadable."""
+        try:
+            payloads = _parsed(payloads)
+        except Exception as error:
+            if not _is_unreadable(error):
+                raise
+            return
+        self._save(payloads, batch)
+        self._ledger.append(payloads.select(_FILE).distinct(), batch)
+
+    @staging()
+    def catch_up(self) -> None:
+        """Save the landed files that are not in the ledger and can be read by now."""
+        spark, frames = self._tables.spark, []
+        for name in LANDED:
+            if not Folder(spark, self._tables.path(name)).exists():
+                continue
+            listed = _with_file(spark.read.load(self._tables.path(name), "binaryFile"))
+            unsaved = listed.join(self._ledger.read(), _FILE, "anti").select("path")
+            if files := self._readable(name, [row.path for row in unsaved.collect()]):
+                frames.append(_with_file(self._tables.read_files(name, files)))
+        if frames:
+            payloads = _parsed(_one_table(frames + [empty_table(spark, TABLES[n]) for n in LANDED]))
+            self._save(payloads, batch=None)
+            self._ledger.append(payloads.select(_FILE).distinct())
+
+    def _readable(self, name: str, files: list[str]) -> list[str]:
+        """Those of the files that can be read to their end, found by halving."""
         try:
-            ingest_landed(tables, store_path, checkpoint, skip_unreadable=failed)
-            failed = False
-        except Exception:
-            log.exception("the ingest cycle failed; the next one will take up its files")
-            failed = True
+            if files:
+                self._tables.read_files(name, files).write.format("noop").mode("append").save()
+            return files
+        except Exception as error:
+            if not _is_unreadable(error):
+                raise
+        if half := len(files) // 2:
+            return self._readable(name, files[:half]) + self._readable(name, files[half:])
+        log.warning("%s cannot be read; the next cycle will try it again", files[0])
+        return []
+
+    def _save(self, payloads: DataFrame, batch: Batch | None) -> None:
+        is_feed, catalog = F.isnotnull("feed_url"), self._tables.read("feed_catalog")
+        articles = articles_from_feeds(payloads.where(is_feed), catalog, self._allowed)
+        articles = articles.unionByName(articles_from_responses(payloads.where(~is_feed)))
+        store = NewsStore.open(payloads.sparkSession, self._store_path)
+        save_articles(store, articles, self._roster, batch, once=True)
+
+
+def _parsed(payloads: DataFrame) -> DataFrame:
+    """Read the files once, parse the responses' `items`, and log the payloads that hold nothing."""
+    is_feed, seen = F.isnotnull("feed_url"), Observation()
+    parsed = spread(payloads, "payload_seq").withColumn("items", response_items())
+    parsed = parsed.withColumn("body", F.when(is_feed, F.col("body")))
+    is_bad = F.when(is_feed, ~closes_an_entry(F.col("body"))).otherwise(F.isnull("items"))
+    bad = F.when(is_bad, F.col("payload_seq"))
+    parsed = stage(parsed.observe(seen, F.count(bad).alias("count"), F.min(bad).alias("first")))
+    if seen.get["count"]:
+        log.warning("%(count)d payloads failed or were empty, from number %(first)d on", seen.get)
+    return parsed
+
+
+def _with_file(scan: DataFrame) -> DataFrame:
+    return scan.select("*", *(f"_metadata.{column}" for column in _FILE))
+
+
+def _one_table(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
+
+
+def _is_unreadable(error: Exception) -> bool:
+    return "FAILED_READ_FILE" in str(error)

@@ -2,23 +2,63 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pressgauge.execution import broadcast_if_small
+from pressgauge.execution import broadcast_if_small, settings_rows
 
 BOOSTER = "booster"
 DAMPENER = "dampener"
 NEGATOR = "negator"
 
 
+class Phrases(NamedTuple):
+    """What only the full rules need.
+
+    An idiom's value replaces that of a lexicon word in or just after it, a hedge of two tokens
+    lowers the word after it, and one of the `marks` is taken off the start or end of a word.
+    """
+
+    idioms: Mapping[str, float]
+    hedges: Sequence[str]
+    marks: Sequence[str]
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Phrases:
+        """Read a `scorer_phrases` table."""
+        rows = settings_rows(table)
+        idioms = {row.phrase: float(row.valence) for row in rows if row.kind == "idiom"}
+        return cls(idioms, *([r.phrase for r in rows if r.kind == k] for k in ("hedge", "mark")))
+
+
+ENGLISH_PHRASES = Phrases(
+    idioms={
+        "the shit": 3.0,
+        "the bomb": 3.0,
+        "bad ass": 1.5,
+        "yeah right": -2.0,
+        "cut the mustard": 2.0,
+        "kiss of death": -1.5,
+        "hand to mouth": -2.0,
+    },
+    hedges=("kind of", "sort of", "just enough"),
+    marks=". ! ? , ; : - ' \" !! !!! ?? ??? ?!? !?! ?!?! !?!?".split(),
+)
+
+
 class Vocabulary(NamedTuple):
     """`lexicon` (token, valence) and `modifiers` (token, kind), with unique lower-case tokens."""
 
     lexicon: DataFrame
     modifiers: DataFrame
+    phrases: DataFrame | None = None
 
     def for_joins(self) -> Vocabulary:
-        """Both tables, each marked for broadcast if its size allows."""
-        return Vocabulary(*map(broadcast_if_small, self))
+        """With the two word tables marked for broadcast, each if its size allows."""
+        return Vocabulary(*map(broadcast_if_small, (self.lexicon, self.modifiers)), self.phrases)
+
+    def read_phrases(self) -> Phrases:
+        """The table `phrases`, or English ones if there is none."""
+        return ENGLISH_PHRASES if self.phrases is None else Phrases.from_table(self.phrases)

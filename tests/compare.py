@@ -55,7 +55,7 @@ def assert_matches_sql(result, statement, data_dir):
 def run_sql(statement, data_dir):
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in TABLES.keys() - {"scorer_phrases", "markup_allowlist"}:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
 

@@ -2,10 +2,16 @@
 
 import math
 import string
+from pathlib import Path
 
-from pressgauge.operators.sentiment_full import EDGE_MARKS, HEDGES, IDIOMS
 from tests.compare import table_records
 
+# The English phrases that apply where a data folder has none of its own.
+IDIOMS = {"the shit": 3, "the bomb": 3, "bad ass": 1.5, "yeah right": -2, "cut the mustard": 2}
+IDIOMS |= {"kiss of death": -1.5, "hand to mouth": -2}
+HEDGES = ["kind of", "sort of", "just enough"]
+MARKS = [*".!?,;:-'\"", "!!", "!!!", "??", "???", "?!?", "!?!", "?!?!", "!?!?"]
+
 
 class PlainScorer:
     """Scores one text at a time with the word tables of a data folder."""
@@ -14,9 +20,16 @@ class PlainScorer:
         lexicon, modifiers = (table_records(data_dir, t) for t in ("lexicon", "modifier_words"))
         self.valences = {row["token"]: float(row["valence"]) for row in lexicon}
         self.kinds = {row["token"]: row["kind"] for row in modifiers}
+        self.idioms, self.hedges, self.marks = IDIOMS, HEDGES, MARKS
+        if Path(data_dir, "scorer_phrases.parquet").exists():
+            phrases = table_records(data_dir, "scorer_phrases")
+            self.idioms, self.hedges, self.marks = (
+                {row["phrase"]: float(row["valence"]) for row in phrases if row["kind"] == kind}
+                for kind in ("idiom", "hedge", "mark")
+            )
 
     def compound(self, text):
-        tokens = [_unmarked(piece) for piece in text.split() if len(piece) > 1]
+        tokens = [_unmarked(piece, self.marks) for piece in text.split() if len(piece) > 1]
         lowered = [token.lower() for token in tokens]
         but = lowered.index("but") if "but" in lowered else None
         stress = 0 if all(token.isupper() for token in tokens) else 0.733
@@ -61,8 +74,8 @@ class PlainScorer:
         if self.modifies(third):
             spans = [(3, 6), (3, 5), (2, 4), (1, 4), (1, 3), (0, 3), (0, 2)]
             phrases = [" ".join(window[start:end]) for start, end in spans]
-            value = next((IDIOMS[phrase] for phrase in phrases if phrase in IDIOMS), value)
-            if f"{third} {second}" in HEDGES or f"{second} {first}" in HEDGES:
+            value = next((self.idioms[p] for p in phrases if p in self.idioms), value)
+            if f"{third} {second}" in self.hedges or f"{second} {first}" in self.hedges:
                 value -= 0.293
         if first.lower() == "least" and second.lower() not in ("at", "very"):
             value *= -0.74
@@ -75,8 +88,8 @@ class PlainScorer:
         return {"booster": 0.293, "dampener": -0.293}.get(self.kinds.get(token.lower()), 0)
 
 
-def _unmarked(piece):
+def _unmarked(piece, marks):
     word = piece.strip(string.punctuation)
     if word == piece or len(word) < 2 or set(word) & set(string.punctuation):
         return piece
-    return word if any(piece in (word + mark, mark + word) for mark in EDGE_MARKS) else piece
+    return word if any(piece in (word + mark, mark + word) for mark in marks) else piece

@@ -93,5 +93,3 @@ def test_numbering_follows_the_order_across_many_partitions(spark, settings):
     values = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("value"))
     numbered = ordering.with_row_numbers(values, ["value"], "number")
     assert rows(numbered) == [(value + 1, value) for value in range(5000)]
-    ids = [id_ for _, id_ in rows(ordering.with_rising_ids(values, ["value"], above=70))]
-    assert ids == sorted(set(ids)) and ids[0] == 71

@@ -38,6 +38,15 @@ def clean(column):
     return markup.sanitize_html(column, F.lit(BASE))
 
 
+def assert_safe(html, allowed):
+    page = Page(html)
+    assert set(page.tags) <= set(allowed.tags), html
+    for name, value in page.attributes:
+        assert name in allowed.attributes, html
+        if name in ("href", "src", "cite"):
+            assert urlsplit(value).scheme in allowed.schemes, html
+
+
 def test_links_resolve_like_the_standard_library(spark):
     links = "g ./g g/ /g //g //g/a ?y g?y #s g#s . ./ .. ../ ../g ../.. ../../../g /./g /../g g."
     more = ["", "..g", "./../g", "g/./h", "g/../h", "g?y/../x", "g#s/../x", "mailto:a@b.example"]
@@ -57,6 +66,9 @@ def test_unsafe_markup_goes_and_the_rest_stays(spark):
         "1 < 2 &amp; R&D > 0": "1 &lt; 2 &amp; R&D > 0",
         "<P CLASS=lead onclick='x()' style=\"a:b\">Hi</P >": '<p class="lead">Hi</p>',
         "a<script>if (1<2) x('</p>')</SCRIPT>b<style>p{}</style><!-- c -->": "ab",
+        '<p>a</p><iframe src="x"/><p>rest of article</p>': "<p>a</p><p>rest of article</p>",
+        '<script title="/>">x()</script>b': "b",
+        '<a href="javascript:x()" HREF="/a" alt=1 alt=2>t</a>': '<a alt="1">t</a>',
         "a<script>never closed": "a",
         "<form><input name=q>text</form><br/>": "text<br>",
         '<a href="../tag?a=1&amp;b" title=\'"x" > y\'>t</a>': (
@@ -81,13 +93,7 @@ def test_random_markup_comes_out_safe_and_stable(spark):
     texts = {"".join(draw.choices(pieces, k=14)) for _ in range(3000)}
     cleaned = set(evaluate(spark, clean, texts).values())
     for html in cleaned:
-        page = Page(html)
-        assert set(page.tags) <= set(markup.SAFE_TAGS), html
-        for name, value in page.attributes:
-            if name in markup.URL_ATTRIBUTES:
-                assert urlsplit(value).scheme in markup.SAFE_SCHEMES, html
-            else:
-                assert name in markup.TEXT_ATTRIBUTES, html
+        assert_safe(html, markup.Allowlist())
     assert evaluate(spark, clean, cleaned) == {html: html for html in cleaned}
 
 
@@ -100,6 +106,22 @@ def test_feeds_can_be_sanitized_on_their_way_into_the_store(spark, tmp_path):
     ]
 
 
+def test_an_unsafe_link_is_neither_returned_nor_used_as_the_base(spark, tmp_path):
+    links = ["javascript:alert(1)", " &#106;avascript:x()", "file:///etc/a"]
+    entries = [{"link": link, "summary": "<a href=b>t</a>"} for link in links]
+    cleaned = feed_markup_sanitize(spark, write_tables(tmp_path, feed_entries=entries))
+    expected = None, '<a href="https://feeds.example/b">t</a>'
+    assert [row[3:] for row in rows(cleaned)] == [expected] * 3
+
+
+def test_hostile_entries_keep_only_what_the_table_allows(spark, sample_dir):
+    allowed = Tables(spark, sample_dir).allowlist()
+    assert "font" in allowed.tags and "tel" not in allowed.schemes
+    for *_, link, html in rows(feed_markup_sanitize(spark, sample_dir, "untrusted_entries")):
+        assert link is None or urlsplit(link).scheme in allowed.schemes
+        assert_safe(html, allowed)
+
+
 def test_harmless_entries_keep_their_text_and_get_absolute_links(spark, data_dir):
     found = {row[:3]: row[-1] for row in rows(feed_markup_sanitize(spark, data_dir))}
     for entry in table_records(data_dir, "feed_entries"):

@@ -5,12 +5,12 @@ from xml.parsers.expat import ExpatError
 
 import pytest
 
-from pressgauge.operators import normalize
+from pressgauge.sources import tables
 from pressgauge.sources.feeds import ENTRY_FIELDS, parse_feeds
 from pressgauge.sources.search_api import item_count, parse_responses
 from tests import plain
 from tests.compare import records
-from tests.samples import frame, item, rss
+from tests.samples import frame, item, land, rss
 
 A, B = item("a"), item("b")
 LONG_TEXT = "<p>word ] - &</p> " * 20_000 + "end"
@@ -39,6 +39,9 @@ TITLES_OF_ENTRIES = {
     "exact name": ("<media:title>x</media:title><Title>y</Title><title>z</title>", "z"),
     "no grandchildren": ("<source><title>x</title></source><title>z</title>", "z"),
     "markup stays": ('<title type="xhtml">a <b>bold</b> c</title>', "a <b>bold</b> c"),
+    "field names inside": ("<title><Title>b</Title><title/></title>", "<Title>b</Title><title/>"),
+    "tags as written": ("<title><p a='>'><br/>&amp;lt;</p ></title>", "<p a='>'><br/>&lt;</p >"),
+    "much markup": (f"<title>{'<b>a</b>' * 20_000}</title>", "<b>a</b>" * 20_000),
     "comment": ("<title>a<!-- & </item> -->b</title>", "ab"),
     "brackets in cdata": ("<title><![CDATA[a[1]]]> &amp; b</title>", "a[1] & b"),
     "long tidy text": (f"<title>{'a &amp; b' * 30_000}</title>", "a & b" * 30_000),
@@ -58,6 +61,10 @@ TITLES_OF_RESPONSES = {
     '{"data": [{"title": "a"}], "x": [': None,
     '{"data": [{"title": "a"}]}}': None,
     '{"data": [{"title": "a"}]} trailing': None,
+    '{"data":[{"title":"a"}]},"x":1': None,
+    '{"data":[{"title":"a"}]},{"seal":"1"}': None,
+    '{"data":[{"title":"a"}]},{"seal":"1"}]}': None,
+    '{"seal": [1], "data": [{"title": "a"}]}': ["a"],
     "{'data': []}": None,
     '[{"data": []}]': None,
     '{"data": {"title": "a"}}': None,
@@ -107,9 +114,6 @@ def test_random_entries_agree_with_the_standard_parser(spark):
         except ExpatError:
             assert values == dict.fromkeys(ENTRY_FIELDS), body
         else:
-            # The plain version reads no markup inside a title.
-            if "<" in (values["title"] or ""):
-                expected["title"] = values["title"]
             assert values == expected, body
 
 
@@ -127,11 +131,17 @@ def test_atom_and_rss_name_their_fields_differently(spark):
     assert [{name: entry[name] for name in expected} for entry in found] == [expected] * 2
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, normalize.MAX_BROADCAST_PAYLOADS])
-def test_a_payload_counts_once_however_often_it_landed(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(normalize, "MAX_BROADCAST_PAYLOADS", broadcast_limit)
-    landed = [{"payload_seq": number, "body": str(number)} for number in [1, 2, 3, 2] + [4] * 50]
-    once = normalize.landed_once(frame(spark, "feed_payloads", landed))
+def test_markup_inside_a_link_stays(spark):
+    (entry,) = parsed_entries(spark, [rss("<item><link>http://a/<b>x</b>y</link></item>")])
+    assert entry["link"] == "http://a/<b>x</b>y"
+
+
+@pytest.mark.parametrize("limit", [0, tables.MAX_BROADCAST_PAYLOADS])
+def test_a_payload_counts_once_however_often_it_landed(spark, monkeypatch, tmp_path, limit):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_PAYLOADS", limit)
+    for numbers in [2, 1, 3, 2], [2] + [4] * 50:
+        land(tmp_path, "feed_payloads", [{"payload_seq": n, "body": str(n)} for n in numbers])
+    once = tables.Tables(spark, "", {"feed_payloads": str(tmp_path)}).payloads("feed_payloads")
     assert sorted(row["body"] for row in records(once)) == ["1", "2", "3", "4"]
 
 

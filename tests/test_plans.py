@@ -1,6 +1,7 @@
 """The physical plans keep the properties that large tables depend on."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from pressgauge import Period, execution
 from pressgauge.files import Folder
 from pressgauge.jobs.ingest import ingest_collected
-from pressgauge.operators import dedup, stories
+from pressgauge.jobs.labels import backfill_sentiment
+from pressgauge.operators import dedup, skew, stories
 from pressgauge.plans import collecting, insights, reporting, scoring, storing
-from pressgauge.sources.news_store import NewsStore
+from pressgauge.plans.trial import trial_store
+from pressgauge.sources.news_store import NewsStore, file_key
 from pressgauge.sources.tables import Tables
 from tests.compare import rows
 
@@ -42,7 +45,8 @@ def as_if_large(settings):
     [
         (collecting.feed_articles_normalize, 0),
         (collecting.feed_markup_sanitize, 0),
-        (collecting.feed_entries_scan, 1),
+        (collecting.feed_entries_scan, 0),
+        (collecting.archive_keyword_search, 1),
         (storing.classify_articles, 0),
         (storing.dedup_by_url, 1),
         (storing.inserted_counts, 2),
@@ -63,7 +67,7 @@ def test_work_stays_in_the_jvm_with_few_shuffles(spark, sample_dir, as_if_large,
 )
 def test_patterns_are_searched_once_per_article(spark, sample_dir, as_if_large, query):
     first, *_ = Tables(spark, sample_dir).roster()
-    assert plan_of(query(spark, sample_dir)).count(f"(?={first.pattern})") == 1
+    assert plan_of(query(spark, sample_dir)).count(f"(?:{first.pattern})") == 1
 
 
 def test_a_report_reads_only_its_columns_and_period(spark, sample_dir, as_if_large):
@@ -72,11 +76,57 @@ def test_a_report_reads_only_its_columns_and_period(spark, sample_dir, as_if_lar
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(published_at.*LessThanOrEqual", plan)
 
 
-def test_the_store_opens_only_the_months_of_a_period(spark, awkward_dir, tmp_path, as_if_large):
-    ingest_collected(Tables(spark, awkward_dir), str(tmp_path))
-    period = Period(datetime(2024, 11, 1), datetime(2024, 11, 30))
-    plan = plan_of(NewsStore.open(spark, str(tmp_path)).read(period))
-    assert re.search(r"PartitionFilters: \[[^\]]*published_month#\d+ = 2024-11", plan)
+@pytest.mark.parametrize(
+    "query",
+    [
+        reporting.daily_mentions,
+        reporting.weekday_profile,
+        reporting.top_sources,
+        collecting.feed_entries_scan,
+        collecting.api_response_scan,
+    ],
+)
+def test_the_large_table_is_scanned_once(spark, sample_dir, as_if_large, query):
+    assert plan_of(query(spark, sample_dir)).count(sample_dir) == 1
+
+
+def test_queries_on_a_store_open_only_the_months_of_their_period(
+    spark, awkward_dir, tmp_path, as_if_large
+):
+    ingest_collected(Tables(spark, awkward_dir), str(tmp_path / "news.parquet"))
+    (tmp_path / "politicians.parquet").symlink_to(f"{awkward_dir}/politicians.parquet")
+    period = Period(datetime(2024, 11, 1), datetime(2024, 12, 31, 12))
+    for query, months in [
+        (storing.recent_filter, "= 2024-12"),
+        (reporting.recent_heatmap, "= 2024-12"),
+        (reporting.mentions_rolling, r"IN \(2024-11,2024-12\)"),
+        (insights.syndicated_headlines, r"IN \(2024-11,2024-12\)"),
+    ]:
+        plan = plan_of(query(spark, str(tmp_path), period))
+        assert re.search(rf"PartitionFilters: \[[^\]]*published_month#\d+ {months}", plan)
+
+
+def test_a_search_passes_on_only_each_task_s_newest_matches(spark, sample_dir, as_if_large):
+    plan = plan_of(collecting.archive_keyword_search(spark, sample_dir))
+    assert re.search(r"Exchange hashpartitioning\(politician.*\n.*WindowGroupLimit .*Partial", plan)
+
+
+def test_scoring_moves_text_once_into_few_files(spark, sample_dir, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tables, replace = Tables(spark, sample_dir), NewsStore.replace_backlog
+    store = trial_store(tables)
+
+    def explain_and_replace(self, scored):
+        scored.explain("formatted")
+        replace(self, scored)
+
+    monkeypatch.setattr(NewsStore, "replace_backlog", explain_and_replace)
+    with redirect_stdout(StringIO()) as plan:
+        backfill_sentiment(tables, store)
+    assert len(re.findall(r"\) Exchange\nInput .*content#", plan.getvalue())) == 1
+    files = [f for f in NewsStore.open(spark, store).read().inputFiles() if "-scored-" in f]
+    backlog = tables.read("news").where("sentiment IS NULL")
+    assert 1 < len(files) <= backlog.select(file_key()).distinct().count()
 
 
 def test_a_hot_url_is_thinned_out_before_the_shuffle(spark, sample_dir, as_if_large):
@@ -123,6 +173,24 @@ def test_joins_on_a_hot_key_are_split(hot_articles, operator):
     assert "skew=true" in plan_of(result)
 
 
+def test_a_table_too_large_to_broadcast_spreads_its_hot_key(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 2 == 0, F.col("id") % 1000)
+    asking = spark.range(40_000).select("id", key.alias("key"))
+    table = asking.groupBy("key").agg(F.count("*").alias("n_rows")).where("NOT key <=> 2")
+
+    def looked_up():
+        found = skew.lookup(asking, F.col("key"), table, "entry", spread=F.col("id"))
+        return rows(found.select("id", "entry.n_rows", F.spark_partition_id()))
+
+    broadcast = looked_up()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    salted = looked_up()
+    assert [row[:2] for row in salted] == [row[:2] for row in broadcast]
+    assert [row[1] for row in salted[:3]] == [40, 20_000, None]
+    assert max(Counter(row[2] for row in salted).values()) < 14_000
+
+
 def test_a_url_held_and_cited_by_every_outlet_makes_no_pairs(spark):
     outlets = 100_000
     news = spark.range(outlets).select(
@@ -149,6 +217,14 @@ def test_a_staging_block_removes_only_its_own_tables(spark):
     assert shared.names() == before
 
 
+def test_an_iteration_keeps_only_its_last_state(spark):
+    shared, relay = Folder(spark, execution.shared_folder(spark)), execution.Relay()
+    state, before = spark.range(1), len(shared.names())
+    for _ in range(3):
+        state = relay.stage(state.withColumn("id", F.col("id") + 1))
+    assert rows(state) == [(3,)] and len(shared.names()) == before + 1
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -82,9 +82,17 @@ def test_a_rerun_replaces_all_outputs_even_with_nothing(spark, awkward_dir, tmp_
     published = reporting.publish_reports(tables, store, output, DEFAULT_PERIOD)
     assert list(published) == [reporting.CSV, *reporting.REPORTS]
 
+    def listed(name):
+        lines = (tmp_path / "current" / name / "manifest").read_text().splitlines()
+        return [Path(line.removeprefix("file:")).read_bytes() for line in lines]
+
+    assert listed("top_sources")[0].startswith(b"PAR1")
+
     assert list(reporting.publish_reports(tables, store, output, NO_NEWS)) == [reporting.CSV]
     assert csv_files(current_path(spark, output, reporting.CSV)) == [[list(NEWS_COLUMNS)]]
     assert reporting.read_cells(spark, output).isEmpty()
+    assert listed(reporting.CSV) == [f"{','.join(NEWS_COLUMNS)}\n".encode()]
+    assert listed("top_sources") == []
 
 
 def test_the_store_cannot_be_mistaken_for_the_output(spark, awkward_dir):
@@ -117,7 +125,8 @@ def test_later_steps_run_after_one_fails(spark, landed, tmp_path, caplog):
     assert "the api step failed" in caplog.text
     news = NewsStore.open(spark, store).read()
     assert rows(news.select("url", "sentiment")) == [("a", "neutral"), ("b", "negative")]
-    assert not reporting.read_cells(spark, output).isEmpty()
+    cells = rows(reporting.read_cells(spark, output))
+    assert ("failed_steps", "api", "failed", 1.0) in cells and len(cells) > 1
 
 
 def test_a_run_from_the_command_line_can_be_imported_elsewhere(spark, landed, tmp_path, capsys):

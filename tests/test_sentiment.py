@@ -7,11 +7,11 @@ from decimal import Decimal
 import pytest
 
 from pressgauge.operators.sentiment import label, score
-from pressgauge.operators.sentiment_full import HEDGES, IDIOMS, score_full_rules
+from pressgauge.operators.sentiment_full import score_full_rules
 from pressgauge.plans import scoring
 from pressgauge.sources.tables import Tables
 from tests.compare import evaluate, records, rows, table_records
-from tests.plain_scorer import PlainScorer
+from tests.plain_scorer import HEDGES, IDIOMS, PlainScorer
 from tests.samples import MODIFIERS, VALENCES, frame, write_tables
 
 SHARED_SUMS = {
@@ -109,6 +109,13 @@ def test_full_rules_on_texts_dense_with_special_cases(spark, tmp_path):
     assert_full_rules_match_plain_python(spark, write_tables(tmp_path, news=news))
 
 
+def test_full_rules_on_loose_language_with_a_table_of_phrases(spark, sample_dir, tmp_path):
+    for name in ("lexicon", "modifier_words", "scorer_phrases"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
+    (tmp_path / "news.parquet").symlink_to(f"{sample_dir}/opinion_articles.parquet")
+    assert_full_rules_match_plain_python(spark, str(tmp_path))
+
+
 def test_the_special_cases_change_few_labels_of_ordinary_prose(spark, sample_dir):
     basic, full = (
         {row["id"]: row["sentiment"] for row in records(query(spark, sample_dir))}

@@ -5,11 +5,14 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pressgauge import DEFAULT_PERIOD
 from pressgauge.cli import main
+from pressgauge.jobs import cycles
 from pressgauge.plans import live_sql
 from pressgauge.sources.news_store import NewsStore
 from pressgauge.sources.tables import Tables
@@ -18,7 +21,7 @@ from pressgauge.streaming import articles, coverage, ingest, outages
 from pressgauge.streaming.batches import Sink
 from tests.compare import assert_matches_sql, assert_same_rows, rows, table_records, with_ranked_ids
 from tests.plain import PlainMonitor
-from tests.samples import ROSTER, item, land, response, rss
+from tests.samples import ROSTER, arrow_table, frame, item, land, response, rss
 
 
 class Landing:
@@ -47,8 +50,8 @@ class Landing:
 def die_after_publishing(drain):
     publish = VersionedFolder.publish
 
-    def publish_and_die(*arguments):
-        publish(*arguments)
+    def publish_and_die(*arguments, **facts):
+        publish(*arguments, **facts)
         raise OSError("the machine went down")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -151,6 +154,13 @@ def test_channel_matches_span_batches_and_old_rows_leave_the_state(spark, awkwar
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < len(arrived) / 5
 
 
+def test_the_copies_of_a_hot_url_meet_in_several_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    copies = frame(spark, "raw_articles", [{"url": "live"}] * 40)
+    tasks = rows(articles.channel_matches(copies, copies).select(F.spark_partition_id()))
+    assert len(tasks) == 40 * 40 and len(set(tasks)) > 1
+
+
 def test_outages_ignore_payloads_that_land_again_later(spark, awkward_dir, landing):
     def drain():
         payloads = landing.tables.stream("feed_payloads")
@@ -211,23 +221,42 @@ def test_daily_ingest_does_not_depend_on_cycles(spark, awkward_dir, landing):
     assert_same_rows(with_ranked_ids(stored, above=0), monitor.inserted_rows(stored.columns))
 
 
-@pytest.mark.parametrize("cause", ["store", "file"])
-def test_a_failed_cycle_does_not_block_later_ones(spark, landing, monkeypatch, caplog, cause):
+def stored_titles(spark, landing):
+    stored = NewsStore.open(spark, landing.path).read()
+    return [title for _, title in rows(stored.select("id", "title"))]
+
+
+def test_a_failed_cycle_does_not_block_later_ones(spark, landing, monkeypatch, caplog):
     landing.land("api_responses", [{"body": response({"title": "Orm"})}, {"status": 502}])
-    if cause == "store":
-        monkeypatch.setattr(ingest, "save_articles", lambda *_: 1 / 0)
-    else:
-        # A file made unreadable on purpose.
-        Path(landing.tables.path("api_responses"), "torn.parquet").write_text("not parquet at all")
+    monkeypatch.setattr(ingest, "save_articles", lambda *_, **__: 1 / 0)
 
     def a_day_passes(_):
         monkeypatch.undo()
         landing.land("feed_payloads", [{"run_seq": 2, "body": rss(item("Balik", "b"))}])
 
-    monkeypatch.setattr(ingest, "time", SimpleNamespace(sleep=a_day_passes))
+    monkeypatch.setattr(cycles, "time", SimpleNamespace(sleep=a_day_passes))
     ingest.keep_current(landing.tables, landing.path, landing.checkpoint, cycles=2)
 
-    stored = NewsStore.open(spark, landing.path).read()
-    assert [row[1] for row in rows(stored.select("id", "title"))] == ["Orm", "Balik"]
-    assert caplog.text.count("the ingest cycle failed") == 1
+    assert stored_titles(spark, landing) == ["Orm", "Balik"]
+    assert caplog.text.count("the cycle failed") == 1
     assert "1 payloads failed" in caplog.text
+
+
+def test_files_that_are_completed_later_are_saved_then_and_once(spark, landing, caplog):
+    def two_cycles():
+        for _ in range(2):
+            ingest.ingest_landed(landing.tables, landing.path, landing.checkpoint)
+        return stored_titles(spark, landing)
+
+    landing.land("api_responses", [{"body": response({"title": "Orm"})}])
+    torn, empty = (Path(landing.tables.path("api_responses"), name) for name in ("torn", "empty"))
+    # Files made unreadable on purpose, as if caught in mid-upload.
+    torn.write_text("PAR1 and no more")
+    empty.touch()
+    assert two_cycles() == ["Orm"]
+    assert caplog.text.count("torn cannot be read") == 2
+
+    for number, (path, title) in enumerate([(torn, "Balik"), (empty, "Yu Ta")], start=2):
+        late = {"payload_seq": number, "body": response({"title": title})}
+        pq.write_table(arrow_table("api_responses", [late]), path)
+    assert two_cycles() == ["Orm", "Balik", "Yu Ta"]
