@@ -47,7 +47,7 @@ class Forest:
     def __init__(self, pages: list[str]) -> None:
         self._nodes: list[tuple[int, int, str, str, int]] = []
         for html in pages:
-            self._add_page(html.removeprefix("﻿"))
+            self._add_page(html.removeprefix("\ufeff"))
         self.parents, self.depths, self.tags, self.data, self.link_chars = zip(*self._nodes)
 
     def _add_page(self, html: str) -> None:
@@ -98,4 +98,4 @@ def _decoded(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:  # A reference with more digits than Python reads as a number.
-        return unescape(re.sub(r"&#\d{20,};?", "�", text))
+        return unescape(re.sub(r"&#\d{20,};?", "\ufffd", text))

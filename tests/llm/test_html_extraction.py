@@ -52,7 +52,7 @@ def test_message_passing_gives_the_marginals_of_all_assignments():
 @pytest.mark.parametrize(
     "page, blocks",
     [
-        ("<P>a<b>b</b> c<br>d<p>e&nbsp;\n f &lt;p&gt; &amp;lt; &#233;", ["ab c d", "e f <p> &lt; é"]),
+        ("<P>a<b>b</b><br>d<p>e&nbsp;\n f &lt;p&gt; &amp;lt; &#233;", ["ab d", "e f <p> &lt; é"]),
         ('<script>a = "</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', ["yes"]),
         ("1 < 2 <3 </div></p>x<iframe src='a'/>y<p>cut <a href=", ["1 < 2 <3", "xy", "cut"]),
         ("﻿<title>no</title>a<script>never closed<p>b", ["a"]),

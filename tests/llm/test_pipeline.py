@@ -16,7 +16,8 @@ def write_corpus(spark, folder, docs, labels):
     table = spark.createDataFrame(docs, DOCUMENTS).withColumn("n_chars", length)
     clashing = dict.fromkeys(["dropped", "kept", "plan", "size", "toxic"], F.lit("clash"))
     table.withColumns(clashing).coalesce(2).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
