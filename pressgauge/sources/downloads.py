@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.execution import broadcast_if_small, stage, staging
@@ -24,6 +24,8 @@ from pressgauge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+MAX_NAMED_RETRIES = 10_000
+
 # Byte order marks; that of UTF-32LE begins like that of UTF-16LE.
 _MARKS = {
     codecs.BOM_UTF8: "utf-8-sig",
@@ -60,7 +62,7 @@ def unread_downloads(
     listed = read_table(spark, name, f"{folder}/manifest.jsonl").drop("body")
     with staging():
         unread = stage(listed.join(ledger.read(), "payload_seq", "anti").distinct())
-        files = _files_from(spark, folder, unread.agg(F.min("payload_seq")).first()[0])
+        files = _files(spark, folder).where(_may_be_unread(unread, ledger.read()))
         # Spark's own decoding knows only the Unicode encodings and Latin-1.
         body = F.udf(decode, "string", useArrow=True)("content").alias("body")
         found = files.join(broadcast_if_small(unread), "payload_seq").select(*listed.columns, body)
@@ -73,9 +75,19 @@ def unread_downloads(
         ledger.append(found.select("payload_seq"))
 
 
-def _files_from(spark: SparkSession, folder: str, first: int | None) -> DataFrame:
-    """(payload_seq, content) of the readable files from a number on. Others are not opened."""
+def _may_be_unread(unread: DataFrame, read: DataFrame) -> Column:
+    """A condition on `payload_seq` by which Spark passes over read files without opening them."""
+    (newest,) = read.agg(F.max("payload_seq")).first()
+    is_new = F.lit(True) if newest is None else F.col("payload_seq") > newest
+    retries = [row.payload_seq for row in unread.where(~is_new).take(MAX_NAMED_RETRIES + 1)]
+    if len(retries) > MAX_NAMED_RETRIES:
+        return F.lit(True)
+    return is_new | F.col("payload_seq").isin(retries)
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """(payload_seq, content) of the files that can be opened."""
     options = dict(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
     files = spark.read.load(f"{folder}/bodies", "binaryFile", **options)
     number = F.regexp_extract("_metadata.file_path", r".*/bodies/\D*(\d+)", 1).try_cast("bigint")
-    return files.where(number >= first).select(number.alias("payload_seq"), "content")
+    return files.select(number.alias("payload_seq"), "content")

@@ -84,32 +84,34 @@ class _Cycle:
     @staging()
     def catch_up(self) -> None:
         """Save the landed files that are not in the ledger and can be read by now."""
-        spark, frames = self._tables.spark, []
+        spark, frames, taken = self._tables.spark, [], []
         for name in LANDED:
             if not Folder(spark, self._tables.path(name)).exists():
                 continue
             listed = _with_file(spark.read.load(self._tables.path(name), "binaryFile"))
-            unsaved = listed.join(self._ledger.read(), _FILE, "anti").select("path")
-            if files := self._readable(name, [row.path for row in unsaved.collect()]):
-                frames.append(_with_file(self._tables.read_files(name, files)))
+            unsaved = listed.join(self._ledger.read(), _FILE, "anti")
+            files = [row.path for row in unsaved.select("path").collect()]
+            unreadable = self._unreadable(name, files) if files else []
+            if readable := sorted({*files} - {*unreadable}):
+                frames.append(_with_file(self._tables.read_files(name, readable)))
+                taken.append(unsaved.where(~F.col("path").isin(unreadable)).select(_FILE))
         if frames:
-            payloads = _parsed(_one_table(frames + [empty_table(spark, TABLES[n]) for n in LANDED]))
-            self._save(payloads, batch=None)
-            self._ledger.append(payloads.select(_FILE).distinct())
+            blanks = [empty_table(spark, TABLES[name]) for name in LANDED]
+            self._save(_parsed(_one_table(frames + blanks)), batch=None)
+            self._ledger.append(_one_table(taken))
 
-    def _readable(self, name: str, files: list[str]) -> list[str]:
-        """Those of the files that can be read to their end, found by halving."""
+    def _unreadable(self, name: str, files: list[str]) -> list[str]:
+        """Those of the files that cannot be read to their end, found by halving."""
         try:
-            if files:
-                self._tables.read_files(name, files).write.format("noop").mode("append").save()
-            return files
+            self._tables.read_files(name, files).write.format("noop").mode("append").save()
+            return []
         except Exception as error:
             if not _is_unreadable(error):
                 raise
         if half := len(files) // 2:
-            return self._readable(name, files[:half]) + self._readable(name, files[half:])
+            return self._unreadable(name, files[:half]) + self._unreadable(name, files[half:])
         log.warning("%s cannot be read; the next cycle will try it again", files[0])
-        return []
+        return files
 
     def _save(self, payloads: DataFrame, batch: Batch | None) -> None:
         is_feed, catalog = F.isnotnull("feed_url"), self._tables.read("feed_catalog")

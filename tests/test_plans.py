@@ -14,7 +14,7 @@ from pressgauge import Period, execution
 from pressgauge.files import Folder
 from pressgauge.jobs.ingest import ingest_collected
 from pressgauge.jobs.labels import backfill_sentiment
-from pressgauge.operators import dedup, skew, stories
+from pressgauge.operators import dedup, sentiment, skew, stories
 from pressgauge.plans import collecting, insights, reporting, scoring, storing
 from pressgauge.plans.trial import trial_store
 from pressgauge.sources.news_store import NewsStore, file_key
@@ -173,6 +173,16 @@ def test_joins_on_a_hot_key_are_split(hot_articles, operator):
     assert "skew=true" in plan_of(result)
 
 
+def test_a_common_word_is_split_when_the_lexicon_is_too_large_to_broadcast(
+    spark, empty_dir, hot_articles, monkeypatch
+):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 10)
+    articles = hot_articles.withColumn("content", F.col("url"))
+    result = sentiment.score(articles, Tables(spark, empty_dir).vocabulary(), ["seq"])
+    result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_a_table_too_large_to_broadcast_spreads_its_hot_key(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     key = F.when(F.col("id") % 2 == 0, F.col("id") % 1000)
