@@ -1,4 +1,4 @@
-"""Marginals against enumeration, and pages whose main text is known."""
+"""Marginals against enumeration, and made-up pages, some broken on purpose, with known text."""
 
 import html
 import re
