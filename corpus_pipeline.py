@@ -18,9 +18,12 @@ from pressgauge.llm import line_dedup, minhash_dedup, mixing, packing, queries
 from pressgauge.llm.toxicity import toxicity_score
 from pressgauge.operators.skew import spare_name
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below 0.3 under a model learned from `labels` and `docs`."""
+    _use_small_batches(spark)
     model = queries.toxicity_model(docs, queries.read(spark, sf_dir, "labels"))
     return docs.where(toxicity_score(model) < queries.TOXIC_SCORE)
 
@@ -40,6 +43,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each class of documents that share 80% of their five-word shingles."""
+    _use_small_batches(spark)
     return minhash_dedup.drop_near_duplicates(docs)
 
 
@@ -50,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each document and copy: its place in a sequence and its token ids."""
+    _use_small_batches(spark)
     return packing.pieces_of(queries.training_sequences(docs))
 
 
@@ -68,3 +73,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage_alone(partial(step, spark, docs, sf_dir))
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python 2 MB at a time, unless the session names a size of its own.
+
+    Executors and their workers keep the buffers of their largest batch through all later stages.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
