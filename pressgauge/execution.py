@@ -122,8 +122,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Left alone, Spark would start to shuffle the large side of a join whenever it cannot tell the
     size of the small one in advance.
     """
-    rows = table.limit(MAX_BROADCAST_ROWS + 1).count()
-    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if is_small(table) else table
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table of short rows has few enough of them to be broadcast."""
+    return table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
 
 
 def settings_rows(table: DataFrame) -> list[Row]:

@@ -11,7 +11,7 @@ from pressgauge.execution import stage
 from pressgauge.functions.mentions import searched_for
 from pressgauge.functions.text import article_text
 from pressgauge.functions.times import utc_month_start
-from pressgauge.operators.dedup import held_urls
+from pressgauge.operators.dedup import held_urls, not_held
 from pressgauge.operators.tally import count_each
 from pressgauge.period import Period
 from pressgauge.roster import Roster
@@ -131,8 +131,8 @@ def archive_recall(
         REQUEST,
         planned=plan,
         matches=found,
-        missed=found.join(held, "url", "left_anti"),
-        missed_in_reach=_newest(found, limit).join(held, "url", "left_anti"),
+        missed=not_held(found, held),
+        missed_in_reach=not_held(_newest(found, limit), held),
     )
     reached = F.col("matches") - F.col("missed")
     return counts.where(F.col("planned") > 0).select(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.execution import stage
+from pressgauge.operators.skew import hot_keys, salted_join
 from pressgauge.operators.url_filter import build_filter, screen
 
 # A run saves its articles category by category, so a later copy that names one politician goes
@@ -24,7 +25,7 @@ MAX_FILTER_URLS = 20_000_000
 
 
 def held_urls(articles: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct URLs of the articles that are in `stored` too, as a staged table.
+    """The articles' URLs that are in `stored` too, with their `n_rows`, as a staged table.
 
     This is an aggregation, so a URL may be hot on either side. The result is no larger than the
     batch and its size is known, so joining it back rarely has to shuffle the articles.
@@ -32,14 +33,20 @@ def held_urls(articles: DataFrame, stored: DataFrame) -> DataFrame:
     sides = articles.select("url", F.lit(False).alias("is_stored")).union(
         stored.select("url", F.lit(True))
     )
-    in_both = F.bool_or("is_stored") & ~F.bool_and("is_stored")
-    urls = sides.where(F.col("url").isNotNull()).groupBy("url").agg(in_both.alias("in_both"))
-    return stage(urls.where("in_both").select("url"))
+    held = F.when(F.bool_or("is_stored"), F.count_if(~F.col("is_stored")))
+    urls = sides.where(F.col("url").isNotNull()).groupBy("url").agg(held.alias("n_rows"))
+    return stage(urls.where("n_rows > 0"))
+
+
+def not_held(articles: DataFrame, held: DataFrame) -> DataFrame:
+    """The articles whose URL is not among their `held_urls`. A hot URL is spread by `seq`."""
+    hot, spread = hot_keys(held), F.col("seq")
+    return salted_join(articles, held.select("url"), "url", hot, spread, "anti")
 
 
 def unseen(articles: DataFrame, stored: DataFrame) -> DataFrame:
     """The articles whose URL is not in `stored`. Copies among the articles all stay."""
-    return articles.join(held_urls(articles, stored), "url", "left_anti").select(articles.columns)
+    return not_held(articles, held_urls(articles, stored)).select(articles.columns)
 
 
 def first_copies(articles: DataFrame, order: Sequence[str], origin: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Graph algorithms as joins and aggregations.
 
 No step gathers the neighbours of a node, so a node may touch any share of the graph. The joins run
-between written tables, where adaptive execution broadcasts a small side or splits a hot key.
+between written tables. Writing one reveals its hot nodes, which the next join salts.
 """
 
 from __future__ import annotations
@@ -13,30 +13,34 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pressgauge.execution import Relay, counting, stage, stage_counting
+from pressgauge.operators.skew import HotKeys, salted_join, watching
 
-JUMPS_PER_PASS = 3
+SMALL_FOREST_NODES = 200_000
+SMALL_FOREST_JUMPS = 3
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
     """From a forest's (node, parent) rows to (node, root, hops). Roots have no row in either.
 
-    Every pass lets a node jump several times to its ancestor's ancestor, so the number of passes
-    grows with the logarithm of the depth. A node that has reached its root is not written again.
+    Every pass lets a node jump to its ancestor's ancestor, so the number of passes grows with the
+    logarithm of the depth. A node that has reached its root is not written again. Once so few are
+    left that no ancestor can overload a task, they jump several times in a pass.
     """
     paths = parents.select(
         "node", F.col("parent").alias("root"), F.lit(1).alias("hops"), F.lit(False).alias("done")
     )
+    paths, unfinished, hot = _stage_paths(paths)
     finished: list[DataFrame] = []
     while True:
         known = _union([*finished, paths]).toDF("root", "_root", "_hops", "_done")
-        for _ in range(JUMPS_PER_PASS):
-            paths = paths.join(known, "root", "left").select(
+        for _ in range(SMALL_FOREST_JUMPS if unfinished <= SMALL_FOREST_NODES else 1):
+            paths = salted_join(paths, known, "root", hot, F.col("node"), "left").select(
                 "node",
                 F.coalesce("_root", "root").alias("root"),
                 (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
                 F.coalesce("_done", F.lit(True)).alias("done"),
             )
-        paths, unfinished = stage_counting(paths, ~F.col("done"))
+        paths, unfinished, hot = _stage_paths(paths)
         finished.append(paths.where("done"))
         if not unfinished:
             return _union(finished).drop("done")
@@ -52,14 +56,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges, relay = [], Relay()
     while True:
         edges, remaining = counting(_downhill(edges))
+        edges, hot_a = watching(edges, "a")
+        edges, hot_b = watching(edges, "b")
         edges = relay.stage(edges)
         if merges and not remaining():
             break
         lowest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        merged = follow_to_roots(stage(lowest)).select("node", "root")
+        merged = follow_to_roots(lowest).select("node", "root")
         merges.append(merged)
-        for end in ("a", "b"):
-            edges = edges.join(merged.withColumnRenamed("node", end), end, "left")
+        edges = edges.withColumn("edge", F.hash("a", "b"))
+        for end, hot in (("a", hot_a()), ("b", hot_b())):
+            edges = salted_join(edges, merged.toDF(end, "root"), end, hot, F.col("edge"), "left")
             edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
     if len(merges) == 1:
         return merges[0]
@@ -128,6 +135,13 @@ def _out_weights(edges: DataFrame, hubs: Hubs | None) -> DataFrame:
     return weights.groupBy("origin").agg(F.sum("weight").alias("out_weight"))
 
 
+def _stage_paths(paths: DataFrame) -> tuple[DataFrame, int, HotKeys]:
+    """The staged paths, how many of them are unfinished, and the ancestors that many point to."""
+    paths, hot = watching(paths, "root")
+    paths, unfinished = stage_counting(paths, ~F.col("done"))
+    return paths, unfinished, hot()
+
+
 def _downhill(edges: DataFrame) -> DataFrame:
     """The edges between different nodes, once each, from the higher end `a` to the lower `b`."""
     proper = edges.where(F.col("a") != F.col("b"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions.text import NOT_SPACE, SPACE, article_text, count_ascii
 from pressgauge.sources.schemas import NEGATIVE, NEUTRAL, POSITIVE
-from pressgauge.vocabulary import BOOSTER, DAMPENER, NEGATOR, Vocabulary
+from pressgauge.vocabulary import BOOSTER, DAMPENER, NEGATOR, WORD_SALTS, Vocabulary
 
 # The weights of the rules.
 CAPITALS = 0.733
@@ -125,9 +125,16 @@ def compound_scores(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def look_up(rows: DataFrame, word: Column, table: DataFrame, column: str, name: str) -> DataFrame:
-    """Add, as `name`, the `column` that a word table holds for `word`; null if it has none."""
-    entries = table.select(F.col("token").alias("_entry"), F.col(column).alias(name))
-    return rows.join(entries, word == F.col("_entry"), "left").drop("_entry")
+    """Add, as `name`, the `column` that a word table holds for `word`; null if it has none.
+
+    If the table has a copy of each word for every `salt`, a common word is spread over them all.
+    """
+    entries = table.withColumnsRenamed({"token": "_entry", "salt": "_salt", column: name})
+    matches, keys = word == F.col("_entry"), ["_entry"]
+    if "salt" in table.columns:
+        matches &= F.pmod(F.hash(*rows.columns), F.lit(WORD_SALTS)) == F.col("_salt")
+        keys.append("_salt")
+    return rows.join(entries.select(*keys, name), matches, "left").drop(*keys)
 
 
 def neighbour(offset: int) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pressgauge.execution import MAX_BROADCAST_ROWS
@@ -10,6 +12,10 @@ from pressgauge.execution import MAX_BROADCAST_ROWS
 MAX_BROADCAST_BYTES = 16 << 20
 MIN_HOT_ROWS = 10_000
 MAX_SALTS = 1024
+WATCHED_KEYS = 1000
+
+# The hashes of the keys that hold so many rows that a join has to spread them.
+HotKeys = list[int]
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -40,14 +46,55 @@ def lookup(rows: DataFrame, key: Column, table: DataFrame, into: str, spread: Co
     if fits_broadcast(table):
         return rows.join(F.broadcast(entries), key.eqNullSafe(entry_key), "left")
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = table.where(F.col("n_rows") >= MIN_HOT_ROWS).orderBy(F.desc("n_rows"))
-    hot = [row[0] for row in frequent.select(F.xxhash64(table.columns[0])).take(partitions)]
+    hot, salt = hot_keys(table), spare_name(rows, f"{into}_salt")
+    every_salt = F.sequence(F.lit(0), _salts(rows, entry_key, hot) - 1)
+    entries = entries.withColumn(salt, F.explode(every_salt))
+    same_salt = F.pmod(F.xxhash64(spread), _salts(rows, key, hot)) == F.col(salt)
+    return rows.join(entries, key.eqNullSafe(entry_key) & same_salt, "left").drop(salt)
 
-    def salts(of: Column) -> Column:
-        return F.when(F.xxhash64(of).isin(hot), min(partitions, MAX_SALTS)).otherwise(1)
 
-    salt = spare_name(rows, f"{into}_salt")
-    entries = entries.withColumn(salt, F.explode(F.sequence(F.lit(0), salts(entry_key) - 1)))
-    same_salt = F.pmod(F.xxhash64(spread), salts(key)) == F.col(salt)
-    return rows.join(entries, key.eqNullSafe(entry_key) & same_salt, "left").drop(salt)
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str, hot: HotKeys, spread: Column, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals the `rows` of `hot` keys out by `spread`.
+
+    The rows of `table` with those keys are copied to each salt, so `hot` never changes the result.
+    Rows with a null key match nothing and are always dealt out.
+    """
+    key, salt = F.col(on), f"_{on}_salt"
+    table_key = key.try_cast(rows.schema[on].dataType)  # A hash depends on the type.
+    every_salt = F.sequence(F.lit(0), _salts(rows, table_key, hot) - 1)
+    copied = table.withColumn(salt, F.explode(every_salt))
+    salts = F.when(key.isNull(), MAX_SALTS).otherwise(_salts(rows, key, hot))
+    dealt = rows.withColumn(salt, F.pmod(F.xxhash64(spread), salts))
+    return dealt.join(copied, [on, salt], how).drop(salt)
+
+
+def hot_keys(counts: DataFrame) -> HotKeys:
+    """The hot keys, at most one per partition, of a table of a key and its `n_rows`."""
+    frequent = counts.where(F.col("n_rows") >= MIN_HOT_ROWS).orderBy(F.desc("n_rows"))
+    hashes = frequent.select(F.xxhash64(counts.columns[0]))
+    return [row[0] for row in hashes.take(_partitions(counts))]
+
+
+def watching(rows: DataFrame, key: str) -> tuple[DataFrame, Callable[[], HotKeys]]:
+    """`rows`, and a function that gives the hot values of `key` once they have been written.
+
+    A sketch of bounded size rides along with the write, so this takes no pass of its own. It finds
+    every key that holds a hundredth of the rows and twice `MIN_HOT_ROWS`.
+    """
+    observation, size = Observation(), F.lit(WATCHED_KEYS)
+    top = F.call_function("approx_top_k", F.xxhash64(key), size, size).alias("top")
+
+    def hot() -> HotKeys:
+        return [hashed for hashed, count in observation.get["top"] if count >= MIN_HOT_ROWS]
+
+    return rows.observe(observation, top), hot
+
+
+def _salts(rows: DataFrame, key: Column, hot: HotKeys) -> Column:
+    return F.when(F.xxhash64(key).isin(hot), min(_partitions(rows), MAX_SALTS)).otherwise(1)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

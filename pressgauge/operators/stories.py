@@ -9,7 +9,7 @@ from pressgauge.execution import stage, stage_alone, stage_counting
 from pressgauge.functions.text import headline, or_null
 from pressgauge.functions.times import utc_day
 from pressgauge.operators.graph import Hubs, connected_components, follow_to_roots, page_rank
-from pressgauge.operators.skew import lookup
+from pressgauge.operators.skew import hot_keys, lookup, salted_join, watching
 
 INFLUENCE_ITERATIONS = 20
 INFLUENCE_DAMPING = 0.85
@@ -26,10 +26,12 @@ def story_clusters(raw_articles: DataFrame) -> DataFrame:
     members = stage_alone(lambda: _story_members(raw_articles))
     outlets = members.groupBy("story_seq", "source").count()
     sizes = outlets.groupBy("story_seq").agg(
-        F.sum("count").alias("story_rows"), F.count("*").alias("story_sources")
+        F.sum("count").alias("n_rows"), F.count("*").alias("story_sources")
     )
-    sized = members.join(stage(sizes.where(F.col("story_rows") > 1)), "story_seq", "left")
-    return sized.select("seq", "story_seq", "story_rows", "story_sources").fillna(1)
+    sizes = stage(sizes.where("n_rows > 1"))
+    sized = salted_join(members, sizes, "story_seq", hot_keys(sizes), F.col("seq"), "left")
+    story_rows = F.col("n_rows").alias("story_rows")
+    return sized.select("seq", "story_seq", story_rows, "story_sources").fillna(1)
 
 
 def citation_origins(news: DataFrame) -> DataFrame:
@@ -37,7 +39,8 @@ def citation_origins(news: DataFrame) -> DataFrame:
     parents = citation_parents(news)
     paths = follow_to_roots(parents.toDF("node", "parent")).toDF("id", "origin_id", "hops")
     outlets = news.select(F.col("id").alias("origin_id"), F.col("source").alias("origin_source"))
-    followers = parents.join(paths, "id").join(outlets, "origin_id")
+    hot = hot_keys(paths.groupBy("origin_id").agg(F.count("*").alias("n_rows")))
+    followers = salted_join(parents.join(paths, "id"), outlets, "origin_id", hot, F.col("id"))
     origins = news.join(parents, "id", "left_anti").select(
         "id",
         F.lit(None).cast("bigint").alias("parent_id"),
@@ -61,7 +64,10 @@ def citation_parents(news: DataFrame) -> DataFrame:
         F.min_by("published_at", "id").alias("lowest_id_at"),
     )
     links = news.select("id", "published_at", F.posexplode(_links()).alias("pos", "url"))
-    backward = links.join(stage(urls), "url").where(F.col("earliest") < F.col("published_at"))
+    links, hot = watching(links, "url")
+    links = stage(links)
+    resolved = salted_join(links, stage(urls), "url", hot(), F.col("id"))
+    backward = resolved.where(F.col("earliest") < F.col("published_at"))
     # Nearly always the URL's lowest id is early enough. Other links keep their URL for a search.
     plain_parent = F.when(F.col("lowest_id_at") < F.col("published_at"), F.col("lowest_id"))
     choice = F.struct(
@@ -123,10 +129,12 @@ def _story_members(raw_articles: DataFrame) -> DataFrame:
     )
     marked = lookup(marks, trait, stage(firsts.where("n_rows > 1")), "shared", spread=F.col("seq"))
     ends = marked.select("seq", "shared.first").dropna().groupBy("seq")
-    links = stage(ends.agg(F.max("first").alias("a"), F.min("first").alias("b")))
+    links, hot = watching(ends.agg(F.max("first").alias("a"), F.min("first").alias("b")), "b")
+    links = stage(links)
     roots = connected_components(links.drop("seq")).withColumnRenamed("node", "b")
 
-    placed = raw_articles.join(links.join(roots, "b", "left"), "seq", "left")
+    rooted = salted_join(links, roots, "b", hot(), F.col("seq"), "left")
+    placed = raw_articles.join(rooted, "seq", "left")
     story = F.coalesce("root", "b", "seq").alias("story_seq")
     return placed.select("seq", "source", story)
 

@@ -6,13 +6,16 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pressgauge.execution import broadcast_if_small, settings_rows
+from pressgauge.execution import is_small, settings_rows
 
 BOOSTER = "booster"
 DAMPENER = "dampener"
 NEGATOR = "negator"
 
+WORD_SALTS = 64
+
 
 class Phrases(NamedTuple):
     """What only the full rules need.
@@ -56,8 +59,13 @@ class Vocabulary(NamedTuple):
     phrases: DataFrame | None = None
 
     def for_joins(self) -> Vocabulary:
-        """With the two word tables marked for broadcast, each if its size allows."""
-        return Vocabulary(*map(broadcast_if_small, (self.lexicon, self.modifiers)), self.phrases)
+        """With each word table marked for broadcast or, if too large, copied to every `salt`."""
+
+        def prepared(table: DataFrame) -> DataFrame:
+            every_salt = F.explode(F.sequence(F.lit(0), F.lit(WORD_SALTS - 1)))
+            return F.broadcast(table) if is_small(table) else table.withColumn("salt", every_salt)
+
+        return Vocabulary(prepared(self.lexicon), prepared(self.modifiers), self.phrases)
 
     def read_phrases(self) -> Phrases:
         """The table `phrases`, or English ones if there is none."""

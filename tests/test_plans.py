@@ -167,20 +167,23 @@ def hot_articles(spark, settings):
     [lambda batch: dedup.unseen(batch, batch.where("seq % 3 = 1")), stories.story_clusters],
     ids=["unseen", "stories"],
 )
-def test_joins_on_a_hot_key_are_split(hot_articles, operator):
+def test_spark_can_split_a_key_that_is_too_rare_to_be_salted(hot_articles, operator, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20_000)
     result = operator(hot_articles)
     result.collect()
     assert "skew=true" in plan_of(result)
 
 
 def test_a_common_word_is_split_when_the_lexicon_is_too_large_to_broadcast(
-    spark, empty_dir, hot_articles, monkeypatch
+    spark, empty_dir, hot_articles, settings, monkeypatch
 ):
+    settings({"spark.sql.adaptive.enabled": "false"})
     monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 10)
     articles = hot_articles.withColumn("content", F.col("url"))
-    result = sentiment.score(articles, Tables(spark, empty_dir).vocabulary(), ["seq"])
-    result.collect()
-    assert "skew=true" in plan_of(result)
+    lexicon = Tables(spark, empty_dir).vocabulary().for_joins().lexicon
+    hits = sentiment.lexicon_hits(articles, lexicon, ["seq"], sentiment.tokens, [])
+    per_task = Counter(rows(hits.select(F.spark_partition_id(), "_value")))
+    assert sum(per_task.values()) == 30_000 and max(per_task.values()) < 6_000
 
 
 def test_a_table_too_large_to_broadcast_spreads_its_hot_key(spark, settings, monkeypatch):
