@@ -88,16 +88,18 @@ def first_unseen(
     )
 
 
-def narrowed_to_batch(stored: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
-    """Drop, during the scan, the stored rows whose URL the batch certainly does not have.
+def narrowed_to_batch(
+    stored: DataFrame, batch: DataFrame, batch_rows: int, key: str = "url"
+) -> DataFrame:
+    """Drop, during the scan, the stored rows whose `key` the batch certainly does not have.
 
     A day's batch is tiny beside the store, and without this every stored URL would be shuffled to
     check it. The Bloom filter that is broadcast has a bounded size. A batch that overfills it only
     lets more rows through to the exact comparison.
     """
-    url_filter = stage(build_filter(batch, capacity=min(batch_rows, MAX_FILTER_URLS)))
-    screened = screen(stored, F.broadcast(url_filter))
-    return screened.where(F.col("maybe_stored") | F.isnull("url")).drop("maybe_stored")
+    url_filter = stage(build_filter(batch, min(batch_rows, MAX_FILTER_URLS), key))
+    screened = screen(stored, url_filter, key)
+    return screened.where(F.col("maybe_stored") | F.isnull(key)).drop("maybe_stored")
 
 
 def _origin_if_unaddressed(origin: Sequence[str]) -> Column:

@@ -1,7 +1,7 @@
 """A Bloom filter of URLs kept as a table, so that it can outgrow the memory of any one machine.
 
 A URL sets a few bits of one 64-bit word. Building the filter is then an aggregation, and asking it
-is an equi-join on the word's number, which Spark broadcasts for as long as the filter is small.
+is an equi-join on the word's number. Any other column can stand in for the URL as the `key`.
 """
 
 from __future__ import annotations
@@ -11,46 +11,52 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.operators.skew import hot_keys, salted_join
+
 # With at most 16 bytes per row, five URLs per word take 3.2 bytes each, and about 0.8% of the
 # URLs that were never added are taken for stored. The smallest filter takes half a megabyte.
 URLS_PER_WORD = 5
 BITS_PER_URL = 5
 MIN_WORDS = 1 << 15
+MAX_BROADCAST_WORDS = 4_000_000
 
 
-def build_filter(stored: DataFrame, capacity: int) -> DataFrame:
+def build_filter(stored: DataFrame, capacity: int, key: str = "url") -> DataFrame:
     """A filter of the URLs of `stored`, sized for `capacity` of them: (word, bits, words)."""
-    words = F.lit(max(MIN_WORDS, capacity // URLS_PER_WORD)).cast("bigint")
+    words = max(MIN_WORDS, capacity // URLS_PER_WORD)
     return (
-        stored.where(F.col("url").isNotNull())
-        .groupBy(_word(words).alias("word"))
-        .agg(F.bit_or(_bits()).alias("bits"))
-        .withColumn("words", words)
+        stored.where(F.isnotnull(key))
+        .groupBy(_word(key, words).alias("word"))
+        .agg(F.bit_or(_bits(key)).alias("bits"))
+        .withColumn("words", F.lit(words).cast("bigint"))
     )
 
 
-def screen(articles: DataFrame, url_filter: DataFrame) -> DataFrame:
-    """Add `maybe_stored`, which is false only for URLs that are certainly not in the filter."""
+def screen(articles: DataFrame, url_filter: DataFrame, key: str = "url") -> DataFrame:
+    """Add `maybe_stored`, which is false only for URLs that are certainly not in the filter.
+
+    A filter of up to `MAX_BROADCAST_WORDS` is broadcast. Against a larger one hot URLs are salted.
+    """
     any_row = url_filter.select("words").first()
-    words = F.lit(any_row["words"] if any_row else MIN_WORDS)
+    words = any_row["words"] if any_row else MIN_WORDS
     entries = url_filter.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
-    # Articles without a URL get words that no filter has, and not all the same one.
-    nowhere = -1 - F.shiftrightunsigned(F.xxhash64(*articles.columns), 1)
-    word = F.when(F.isnull("url"), nowhere).otherwise(_word(words))
-    asked = articles.withColumns({"_word": word, "_needed": _bits()})
-    all_set = F.col("_bits").bitwiseAND(F.col("_needed")).eqNullSafe(F.col("_needed"))
-    return asked.join(entries, "_word", "left").select(
-        *articles.columns, (F.col("url").isNotNull() & all_set).alias("maybe_stored")
-    )
+    asked = articles.withColumn("_word", F.when(F.isnotnull(key), _word(key, words)))
+    if words <= MAX_BROADCAST_WORDS:
+        answered = asked.join(F.broadcast(entries), "_word", "left")
+    else:
+        hot = hot_keys(asked.groupBy("_word").agg(F.count("*").alias("n_rows")))
+        answered = salted_join(asked, entries, "_word", hot, F.struct(*articles.columns), "left")
+    all_set = F.col("_bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
+    return answered.select(*articles.columns, all_set.alias("maybe_stored"))
 
 
-def _word(words: Column) -> Column:
-    return F.pmod(F.xxhash64("url"), words)
+def _word(key: str, words: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(words))
 
 
-def _bits() -> Column:
+def _bits(key: str) -> Column:
     # A shift uses only the lowest six bits of its distance, so each one picks one of 64 bits.
-    mixed, one = F.xxhash64(F.xxhash64("url")), F.lit(1).cast("bigint")
+    mixed, one = F.xxhash64(F.xxhash64(key)), F.lit(1).cast("bigint")
     places = [F.shiftright(mixed, 6 * i).bitwiseAND(63).cast("int") for i in range(BITS_PER_URL)]
     masks = [F.call_function("shiftleft", one, place) for place in places]
     return reduce(lambda bits, mask: bits.bitwiseOR(mask), masks)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressgauge import execution
-from pressgauge.operators import dedup, graph, skew, stories
+from pressgauge.operators import dedup, graph, skew, stories, url_filter
 from tests.compare import assert_same_rows, rows
 
 ROWS = 6000
@@ -63,6 +63,16 @@ def test_a_hot_or_missing_url_in_a_batch(numbers, task_rows, url, new):
     assert max(task_rows) < HOT_ROWS
 
 
+@pytest.mark.parametrize("url", ["live", None])
+def test_a_hot_url_against_a_filter_too_large_to_broadcast(numbers, task_rows, monkeypatch, url):
+    batch = numbers.select("id", every_third(url).alias("url"))
+    known = url_filter.build_filter(batch.where("id < 100"), capacity=100)
+    broadcast = rows(url_filter.screen(batch, known))
+    monkeypatch.setattr(url_filter, "MAX_BROADCAST_WORDS", 0)
+    assert_same_rows(rows(execution.stage(url_filter.screen(batch, known))), broadcast)
+    assert max(task_rows) < HOT_ROWS
+
+
 def test_one_huge_story(numbers, task_rows):
     url = every_third("live")
     batch = numbers.select("id", url, F.lit(""), url).toDF("seq", "url", "title", "source")
