@@ -3,7 +3,8 @@
 Documents with equal shingle sets take part as one. The others are candidates if their signatures
 agree in a band, and all buckets with the same lowest document, their leader, form a group.
 Candidates are pruned on signatures alone; only survivors have their texts fetched and their full
-sets compared.
+sets compared. Bloom filters of bounded size keep the band keys, signatures and texts of the other
+documents out of the joins.
 
 Two passes keep a huge class from costing the square of its size. In the first, a document meets
 its lowest leader and a block of that leader's followers, which connects most of any class. The
@@ -25,8 +26,9 @@ from pressgauge.llm.frames import text_of
 from pressgauge.llm.signatures import SIGNED, MinHash, SequentialTest
 from pressgauge.llm.texts import slices
 from pressgauge.llm.tiles import deal_tiles, each_tile, unite
+from pressgauge.operators.dedup import narrowed_to_batch
 from pressgauge.operators.graph import connected_components
-from pressgauge.operators.skew import lookup
+from pressgauge.operators.skew import hot_keys, lookup, salted_join
 
 BLOCK_DOCS = 1024
 SHINGLES_PER_DOC = 512  # A longer document takes the room of several in a block.
@@ -50,7 +52,8 @@ def near_duplicate_classes(
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     signed = stage(texts.withColumn("it", sign(text_of())).select("doc_id", "text_hash", "it.*"))
     sets, copies = _distinct_sets(signed.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-    members = _group_members(sets, method)
+    members, n_members = stage_counting(_group_members(sets, method))
+    sets = narrowed_to_batch(sets, members, n_members, "doc_id")
     verifier = _Verifier(method)
 
     def links(rows: DataFrame, all_meet: bool) -> tuple[DataFrame, int]:
@@ -58,9 +61,11 @@ def near_duplicate_classes(
         tiles = deal_tiles(stage(rows.join(sets, "doc_id")), "doc_id", share)
         if all_meet:
             tiles = tiles.withColumns({"left": F.lit(True), "right": F.lit(True)})
-        survivors = stage(each_tile(tiles, verifier.prune, tiles.schema))
+        survivors, count = stage_counting(each_tile(tiles, verifier.prune, tiles.schema))
+        if not count:
+            return survivors.select("doc_id", "component").toDF("a", "b"), 0
         key = ["doc_id", "text_hash"]
-        needed = texts.join(broadcast_if_small(survivors.select(key)), key, "semi")
+        needed = narrowed_to_batch(texts, survivors, count, "doc_id")
         needed = needed.dropDuplicates(key).withColumn("text", text_of())
         forests = each_tile(survivors.join(needed, key), verifier.link, "a long, b long")
         return stage_counting(forests)
@@ -71,7 +76,8 @@ def near_duplicate_classes(
     if found:
         # The second pass links the roots of the first, which have no row of their own so far.
         merged = connected_components(second).toDF("root", "lower")
-        moved = roots.join(broadcast_if_small(merged), "root", "left")
+        hot = hot_keys(roots.groupBy("root").agg(F.count("*").alias("n_rows")))
+        moved = salted_join(roots, merged, "root", hot, F.col("doc_id"), "left")
         roots = moved.select("doc_id", F.nvl("lower", "root").alias("root")).union(merged)
 
     component = F.nvl("root", "doc_id")
@@ -116,9 +122,10 @@ def _group_members(sets: DataFrame, method: MinHash) -> DataFrame:
     banded = sets.select("doc_id", F.explode(keys).alias("key"))
     leader = F.min("doc_id").alias("group")
     buckets = banded.groupBy("key").agg(F.count("*").alias("n_rows"), leader)
-    shared = stage(buckets.where("n_rows > 1"))
+    shared, count = stage_counting(buckets.where("n_rows > 1"))
+    banded = narrowed_to_batch(banded, shared, count, "key")
     members = lookup(banded, F.col("key"), shared, "bucket", spread=F.col("doc_id"))
-    return stage(members.select("bucket.group", "doc_id").dropna().distinct())
+    return members.select("bucket.group", "doc_id").dropna().distinct()
 
 
 def _around_lowest_leaders(members: DataFrame) -> DataFrame:
