@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that over 5% of a source's documents have, and update `n_chars`.
+    """Take out the lines that over 0.1% of a source's documents have, and update `n_chars`.
 
     A document goes only if that leaves it blank.
     """

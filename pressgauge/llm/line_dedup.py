@@ -17,7 +17,7 @@ from pressgauge.execution import stage
 from pressgauge.functions.binding import let
 from pressgauge.operators.skew import lookup, spare_name
 
-MAX_RATIO = 0.05
+MAX_RATIO = 0.001  # A large site rotates its adverts and notices, so each is on few of its pages.
 MIN_PAGES = 3
 
 

@@ -93,7 +93,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that over 5% of the documents of its source have."""
+    """Each document without the lines that over 0.1% of the documents of its source have."""
     cleaned = line_dedup.drop_boilerplate(read(spark, data_dir, "documents"), F.col("source"))
     return cleaned.select("doc_id", "source", "text", "lines_dropped")
 

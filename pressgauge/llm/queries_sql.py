@@ -14,7 +14,7 @@ WITH lines AS (
     FROM lines JOIN sites ON lines.source IS NOT DISTINCT FROM sites.source
     WHERE bare <> ''
     GROUP BY lines.source, bare, pages
-    HAVING count(DISTINCT doc_id) >= 3 AND 20 * count(DISTINCT doc_id) > pages
+    HAVING count(DISTINCT doc_id) >= 3 AND 1000 * count(DISTINCT doc_id) > pages
 ), cleaned AS (
     SELECT doc_id, count(boilerplate.bare) AS lines_dropped,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (boilerplate.bare IS NULL), '')

@@ -29,6 +29,20 @@ def test_lines_go_only_above_the_ratio_of_their_own_site(spark):
     assert_same_rows(rows(cleaned), expected + [(None, "z", None, *"ccc", 1)] * 2)
 
 
+def test_footers_on_a_small_share_of_a_large_site_go(spark, sample_dir, tmp_path):
+    footers = ["advert"] * 120 + ["imprint"] * 40 + ["notice"] * 5
+    endings = footers + ["exactly at the ratio"] * 4
+    endings += [""] * (4000 - len(endings))
+    texts = [f"own {n}\n{ending}" for n, ending in enumerate(endings)]
+    documents(spark, texts).toPandas().to_parquet(tmp_path / "documents.parquet")
+    (tmp_path / "embeddings.parquet").symlink_to(f"{sample_dir}/embeddings.parquet")
+
+    expected = [(n, "site", f"own {n}", 1) for n in range(len(footers))]
+    expected += [(n, "site", texts[n], 0) for n in range(len(footers), len(texts))]
+    assert_same_rows(rows(queries.texts_without_boilerplate(spark, str(tmp_path))), expected)
+    assert_same_rows(rows(run_sql(queries_sql.TEXTS_WITHOUT_BOILERPLATE, tmp_path)), expected)
+
+
 def test_very_long_pages_with_very_much_boilerplate(spark):
     shared = "\n".join(f"line {n}" for n in range(30_000))
     pages = documents(spark, [f"{shared}\nown {n}" for n in range(3)])
