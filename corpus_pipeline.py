@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.execution import stage_alone
-from pressgauge.llm import line_dedup, minhash_dedup, mixing, packing, queries
+from pressgauge.llm import copied_pages, minhash_dedup, mixing, packing, queries
 from pressgauge.llm.toxicity import toxicity_score
-from pressgauge.operators.skew import spare_name
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -31,11 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that over 0.1% of a source's documents have, and update `n_chars`.
 
-    A document goes only if that leaves it blank.
+    Exact and near copies of a text that would lose most of itself stay whole, for the next stage to
+    keep one of them. Any other document goes only if it is left blank.
     """
-    dropped = spare_name(docs, "dropped")
-    cleaned = line_dedup.drop_boilerplate(docs, F.col("source"), count_as=dropped)
-    kept = cleaned.where((F.col(dropped) == 0) | F.col("text").rlike(r"\S")).drop(dropped)
+    kept = copied_pages.drop_boilerplate_sparing_copies(docs, F.col("source"))
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.nvl(F.length("text").cast("long"), "n_chars"))

@@ -50,6 +50,28 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert Counter(row["doc_id"] for row in after["packing"] if row["start"] == 0) == ids["mixing"]
 
 
+def test_one_whole_document_of_each_large_group_of_copies_stays(spark, tmp_path):
+    copied = [prose(90, 1000), prose(60, 1001)]
+    always_edited = [prose(40, seed) for seed in range(2000, 2005)]
+
+    def edited(lines, n):
+        return "\n".join(line + f" e{n}" * (at == n % len(lines)) for at, line in enumerate(lines))
+
+    copies = dict.fromkeys(range(30), "\n".join(copied))
+    copies |= {n: edited(copied, n) for n in range(30, 40)}
+    copies |= {n: edited(always_edited, n) for n in range(40, 60)}
+    own = {n: prose(15 if n < 64 else 100, n) for n in range(60, 89)}
+    footer = prose(30, 3000)
+    texts = copies | {n: f"{body}\n{footer}" for n, body in own.items()} | {89: footer}
+    docs = write_corpus(spark, tmp_path, [(n, text, "ab"[n % 2]) for n, text in texts.items()], [])
+
+    cleaned = stage(corpus_pipeline.drop_boilerplate(spark, docs, str(tmp_path)))
+    assert {row["doc_id"]: row["text"] for row in records(cleaned)} == copies | own
+    kept = records(corpus_pipeline.drop_near_duplicates(spark, cleaned, str(tmp_path)))
+    assert {row["doc_id"]: row["text"] for row in kept} == {0: copies[0], 40: copies[40]} | own
+    assert all(row["n_chars"] == len(row["text"]) for row in kept)
+
+
 @pytest.mark.parametrize("docs", [[], [(7, "the only text", None)]], ids=["empty", "one"])
 def test_the_whole_run_without_labels(spark, tmp_path, docs):
     write_corpus(spark, tmp_path, docs, [])
