@@ -18,13 +18,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import broadcast_if_small, stage, staging
+from pressgauge.execution import broadcast_if_small, stage, stage_counting, staging
+from pressgauge.files import Folder
+from pressgauge.sources import mounted
 from pressgauge.sources.append_table import AppendTable
 from pressgauge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 MAX_NAMED_RETRIES = 10_000
+FILES_PER_TASK = 4000
 
 # Byte order marks; that of UTF-32LE begins like that of UTF-16LE.
 _MARKS = {
@@ -61,20 +64,36 @@ def unread_downloads(
     ledger = AppendTable(spark, ledger_path, "payload_seq bigint")
     listed = read_table(spark, name, f"{folder}/manifest.jsonl").drop("body")
     with staging():
-        unread = stage(listed.join(ledger.read(), "payload_seq", "anti").distinct())
-        files = _files(spark, folder).where(_may_be_unread(unread, ledger.read()))
-        # Spark's own decoding knows only the Unicode encodings and Latin-1.
-        body = F.udf(decode, "string", useArrow=True)("content").alias("body")
-        found = files.join(broadcast_if_small(unread), "payload_seq").select(*listed.columns, body)
-        found = stage(found).dropna(subset="body")
-
-        failed = unread.join(found, "payload_seq", "anti")
+        unread, count = stage_counting(listed.join(ledger.read(), "payload_seq", "anti").distinct())
+        tasks = max(spark.sparkContext.defaultParallelism, count // FILES_PER_TASK)
+        opened = _with_bodies(unread, ledger.read(), f"{folder}/bodies", tasks)
+        # With this flag, telling which payloads were read takes no further pass over the bodies.
+        opened = stage(opened.withColumn("_readable", F.isnotnull("body")))
+        found = opened.where("_readable").select(*listed.columns, "body")
+
+        failed = stage(unread.join(found, "payload_seq", "anti"))
         for row in failed.select("payload_seq").toLocalIterator():
             log.warning("payload %d in %s is unreadable; a later run tries again", row[0], folder)
         yield found.unionByName(failed, allowMissingColumns=True)
         ledger.append(found.select("payload_seq"))
 
 
+def _with_bodies(unread: DataFrame, read: DataFrame, path: str, tasks: int) -> DataFrame:
+    """The `unread` payloads that have a file below `path`, with its decoded `body` or null."""
+    spark = unread.sparkSession
+    folder = Folder(spark, path)
+    if (root := folder.mounted_path()) and folder.is_folder():
+        files = mounted.list_files(spark, root)
+        files = files.select(_number(F.col("path").cast("string")), "path")
+        wanted = files.join(unread.hint("shuffle_hash"), "payload_seq")
+        return mounted.read_files(wanted.repartition(tasks, "path"), decode)
+
+    files = _files(spark, path).where(_may_be_unread(unread, read)).coalesce(tasks)
+    # Spark's own decoding knows only the Unicode encodings and Latin-1.
+    body = F.udf(decode, "string", useArrow=True)("content").alias("body")
+    return files.join(broadcast_if_small(unread), "payload_seq").select(*unread.columns, body)
+
+
 def _may_be_unread(unread: DataFrame, read: DataFrame) -> Column:
     """A condition on `payload_seq` by which Spark passes over read files without opening them."""
     (newest,) = read.agg(F.max("payload_seq")).first()
@@ -85,9 +104,12 @@ def _may_be_unread(unread: DataFrame, read: DataFrame) -> Column:
     return is_new | F.col("payload_seq").isin(retries)
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
+def _files(spark: SparkSession, path: str) -> DataFrame:
     """(payload_seq, content) of the files that can be opened."""
     options = dict(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    files = spark.read.load(f"{folder}/bodies", "binaryFile", **options)
-    number = F.regexp_extract("_metadata.file_path", r".*/bodies/\D*(\d+)", 1).try_cast("bigint")
-    return files.select(number.alias("payload_seq"), "content")
+    files = spark.read.load(path, "binaryFile", **options)
+    return files.select(_number(F.col("_metadata.file_path")), "content")
+
+
+def _number(path: Column) -> Column:
+    return F.regexp_extract(path, r".*/bodies/\D*(\d+)", 1).try_cast("bigint").alias("payload_seq")

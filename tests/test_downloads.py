@@ -5,7 +5,8 @@ import json
 import pytest
 
 from pressgauge.cli import main
-from pressgauge.sources.downloads import decode
+from pressgauge.sources import mounted
+from pressgauge.sources.downloads import decode, unread_downloads
 from pressgauge.sources.news_store import NewsStore
 from tests.compare import rows
 from tests.samples import FEED_URL, item, response, rss
@@ -62,3 +63,53 @@ def test_a_run_takes_unread_files_and_retries_unreadable_ones(spark, empty_dir,
     download("feed_payloads", 7, rss(item("Yu Ta", "c")).encode())
     download("feed_payloads", 8, rss(item("Orm, in a file that was read before", "d")).encode())
     assert run() == [*first, (3, "Yu Ta", "", "neutral")]
+
+
+def write_downloads(folder, numbers, files):
+    for name, content in files.items():
+        (folder / "bodies" / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / "bodies" / name).write_bytes(content)
+    lines = [json.dumps({"payload_seq": number}) for number in numbers]
+    (folder / "manifest.jsonl").write_text("\n".join(lines))
+
+
+def unread_bodies(spark, folder, ledger):
+    with unread_downloads(spark, "feed_payloads", str(folder), str(ledger)) as payloads:
+        return rows(payloads.select("payload_seq", "body"))
+
+
+def test_a_thousand_more_small_files_take_hardly_more_tasks(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def tasks(count):
+        folder, numbers = tmp_path / str(count), range(count)
+        write_downloads(folder, numbers, {f"{n}/feed.xml": b"<rss>%d" % n for n in numbers})
+        context.setLocalProperty("spark.jobGroup.id", str(folder))
+        try:
+            found = unread_bodies(spark, folder, folder / "ledger")
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert found == [(n, f"<rss>{n}") for n in numbers]
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(folder)))
+        stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return sum(stage.numCompletedTasks for stage in stages if stage)
+
+    assert tasks(1200) < tasks(200) + 20
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_every_file_system_gives_the_same_payloads(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(mounted, "CHARACTERS_PER_BATCH", 8)
+    sound = {number: f"план {number}" for number in range(10, 60)}
+    files = {f"old/feeds/{number}.xml": text.encode("utf-16") for number, text in sound.items()}
+    files |= {"1.xml": b"flat", "_seq=2/part-0": b"nested", "3.xml": b"", "4.xml": b"\xff"}
+    files |= dict.fromkeys([".5.xml", "_drafts/5.xml", "5.xml._COPYING_", "7.xml", "notes"], b"x")
+    write_downloads(tmp_path / "in", [*range(1, 7), *sound], files)
+    mount = "fs.viewfs.mounttable.downloads.link./disk"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    folder = tmp_path / "in" if is_mounted else "viewfs://downloads/disk/in"
+
+    unreadable = [(number, None) for number in range(3, 7)]
+    expected = [(1, "flat"), (2, "nested"), *unreadable, *sound.items()]
+    assert unread_bodies(spark, folder, tmp_path / "ledger") == expected
+    assert unread_bodies(spark, folder, tmp_path / "ledger") == unreadable
