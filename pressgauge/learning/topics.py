@@ -3,19 +3,23 @@
 Articles are clustered by their words as in spherical k-means (Dhillon and Modha, "Concept
 Decompositions for Large Sparse Text Data", 2001). The model is a table with a row for every word
 that occurs in two articles or more. One pass joins the articles to it and moves each to the topic
-that its words favour most; an aggregation then gives the next table.
+that its words favour most; an aggregation then gives the next table. The articles are partitioned
+by id once and stay there, so no pass has to shuffle or sort them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from pressgauge.execution import Relay, stage_counting
+from pressgauge.execution import Relay, stage
 from pressgauge.functions.mentions import without_mentions
 from pressgauge.functions.text import article_text, without_markup, words
 from pressgauge.functions.times import utc_month
@@ -23,6 +27,7 @@ from pressgauge.learning.word_sums import word_sums
 from pressgauge.roster import Roster
 
 NO_TOPIC = 0
+ARTICLES_PER_TASK = 200_000
 # Masses and votes are whole millionths, so that their sums do not depend on the order of rows.
 _UNITS = 10**6
 
@@ -68,17 +73,23 @@ def assign_topics(
     keys = ["id", "published_at", "politician"]
     prose = without_mentions(F.lower(without_markup(article_text())), roster)
     own_words, terms = F.array_distinct(words(prose, min_length=3)), F.col("terms")
-    documents, count = stage_counting(news.select(*keys, own_words.alias("terms")))
-    placed = documents.withColumn("place", F.pmod(F.xxhash64("id"), F.lit(settings.topics)))
-    relay, separation = Relay(), 0.0
-    for _ in range(settings.iterations):
-        model = _fit(placed, count, settings, relay)
-        sums = word_sums(documents, terms, ["id"], model.votes, settings.topics, model.words)
-        place = F.array_position("sums", F.array_max("sums")).cast("int") - 1
-        placed = documents.join(sums.select("id", place.alias("place")), "id")
-        if model.separation <= separation * (1 + settings.tolerance):
-            break
-        separation = model.separation
+    count, cores = news.count(), news.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(count / ARTICLES_PER_TASK))
+    by_id = news.select(*keys, own_words.alias("terms")).repartition(tasks, "id")
+    with _cached(by_id) as documents:
+        placed = documents.withColumn("place", F.pmod(F.xxhash64("id"), F.lit(settings.topics)))
+        relay, separation = Relay(), 0.0
+        for _ in range(settings.iterations):
+            model = _fit(placed, count, settings, relay)
+            sums = word_sums(documents, terms, ["id"], model.votes, settings.topics, model.words)
+            place = F.array_position("sums", F.array_max("sums")).cast("int") - 1
+            # Where rare words were shuffled, the places return to the articles, not the reverse.
+            places = sums.select("id", place.alias("place")).repartition(tasks, "id")
+            placed = documents.join(places.hint("shuffle_hash"), "id")
+            if model.separation <= separation * (1 + settings.tolerance):
+                break
+            separation = model.separation
+        placed = stage(placed.drop("terms"))
 
     top_words = F.get(F.lit(_descriptions(model.votes, settings)), F.col("place"))
     return placed.select(
@@ -88,6 +99,18 @@ def assign_topics(
     )
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows on the executors' disks. Unlike a staged table, they keep their partitioning."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark relies on that partitioning only once the cache is filled.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class _Model(NamedTuple):
     """Each word's `vector` of votes, largest topic first, and how distinct the topics are."""
 

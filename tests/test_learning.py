@@ -12,6 +12,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from pressgauge import execution
 from pressgauge.learning import text_model, word_sums
 from pressgauge.learning.topics import NO_TOPIC, TopicSettings, assign_topics
 from pressgauge.plans import models
@@ -196,3 +197,32 @@ def test_themes_are_found_among_five_thousand_words_though_one_dominates(spark):
         by_topic[row["topic"]][theme] += 1
     assert NO_TOPIC not in by_topic
     assert sum(max(counts.values()) for counts in by_topic.values()) >= 0.98 * len(found)
+
+
+@pytest.mark.parametrize("broadcast_numbers", [word_sums.MAX_BROADCAST_NUMBERS, 12])
+def test_no_pass_over_the_topics_moves_the_articles(
+    spark, settings, monkeypatch, capsys, broadcast_numbers
+):
+    words, draw = ["".join(letters) for letters in product("abc", repeat=3)], random.Random(7)
+    news = frame(spark, "news", [{"title": " ".join(draw.sample(words, 4))} for _ in range(200)])
+    model = TopicSettings(topics=2, iterations=3)
+    expected = rows(assign_topics(news, ROSTER, model))
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 5)})
+    monkeypatch.setattr(word_sums, "MAX_BROADCAST_NUMBERS", broadcast_numbers)
+    staged = execution._staged
+
+    def explained(compute):
+        table = compute()
+        table.explain("formatted")
+        return staged(lambda: table)
+
+    monkeypatch.setattr(execution, "_staged", explained)
+    found = assign_topics(news, ROSTER, model)
+    found.explain("formatted")
+    assert rows(found) == expected
+    moves = r"\) (?:Exchange|BroadcastExchange|Sort)\b.*\n(Input .*)\nArguments: (.*)"
+    moved = regex.findall(moves, capsys.readouterr().out)
+    assert moved
+    assert all("REPARTITION_BY_NUM" in how for columns, how in moved if "terms#" in columns)
