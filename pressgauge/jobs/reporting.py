@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import run_together, stage_counting, staging
+from pressgauge.execution import run_together, stage, stage_counting, staging
 from pressgauge.operators import reports
 from pressgauge.period import Period
 from pressgauge.roster import Roster
@@ -141,10 +141,14 @@ def _write_reports(
         log.warning("no article was published from %s to %s", period.start, period.present)
         return {}
     roster = tables.roster()
+    # The sums per source grow with the store, while most reports need only the calendar's.
+    calendar = stage(rollups.where(F.col("grain") != "source"))
 
     def write(name: str) -> list[str]:
         report, part = REPORTS[name], output.new_part(name)
-        table = report.build(rollups.where(F.col("by_source") == (report.item == "source")), roster)
+        grain = report.item if report.item in ("hour", "source") else "day"
+        sums = rollups if grain == "source" else calendar
+        table = report.build(sums.where(F.col("grain") == grain), roster)
         table.coalesce(1).sortWithinPartitions(*table.columns[:2]).write.parquet(part.path)
         return [part.path]
 

@@ -38,12 +38,17 @@ def coverage(news: DataFrame, period: Period) -> DataFrame:
 
 
 def rollups(coverage: DataFrame) -> DataFrame:
-    """Coverage summed over sources (`by_source` false) and summed over time (`by_source` true)."""
-    time, labels = ["day", "hour", "recent"], ["politician", "sentiment"]
-    sets = coverage.groupingSets([time + labels, ["source", *labels]], *time, "source", *labels)
-    return sets.agg(
-        F.sum("articles").alias("articles"), (F.grouping("source") == 0).alias("by_source")
+    """Coverage summed at three values of `grain`: per 'day', per 'hour' of day and per 'source'.
+
+    No report needs two of them together, and each grain counts every article once.
+    """
+    grains = {"day": ["day", "recent"], "hour": ["hour"], "source": ["source"]}
+    labels = ["politician", "sentiment"]
+    sets = coverage.groupingSets(
+        [keys + labels for keys in grains.values()], "day", "recent", "hour", "source", *labels
     )
+    grain = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in grains])
+    return sets.agg(F.sum("articles").alias("articles"), grain.alias("grain"))
 
 
 def polar(rows: DataFrame) -> DataFrame:

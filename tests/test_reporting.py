@@ -95,6 +95,37 @@ def test_a_rerun_replaces_all_outputs_even_with_nothing(spark, awkward_dir, tmp_
     assert listed("top_sources") == []
 
 
+def test_calendar_reports_read_no_sums_per_source_or_per_hour_of_each_day(
+    spark, tmp_path, monkeypatch
+):
+    news = [
+        {"published_at": datetime(2024, 9, day, hour), "source": f"Outlet {day} {hour}"}
+        for day in range(1, 11)
+        for hour in range(24)
+    ]
+    tables, report = Tables(spark, write_tables(tmp_path, news=news)), "monthly_mentions"
+    read = []
+
+    def build(sums, roster):
+        read.append(spark.read.parquet(*sums.inputFiles()).count())
+        return reports.monthly_mentions(sums, roster)
+
+    monkeypatch.setattr(reporting, "REPORTS", {report: reporting.Report(build, "month")})
+    reporting.publish_reports(tables, trial_store(tables), str(tmp_path / "out"), DEFAULT_PERIOD)
+    assert read == [10 + 24]
+
+
+def test_published_reports_count_nulls_and_repeated_rows_as_single_reports_do(spark, tmp_path):
+    late = {"id": 1, "published_at": datetime(2025, 1, 9, 23), "sentiment": "negative"}
+    news = [late, late, {"sentiment": "positive"}]
+    news += [late | {column: None} for column in NEWS_COLUMNS if column != "politician"]
+    tables, output = Tables(spark, write_tables(tmp_path, news=news)), str(tmp_path / "out")
+    published = reporting.publish_reports(tables, trial_store(tables), output, DEFAULT_PERIOD)
+    for name, report in reporting.REPORTS.items():
+        alone = report.build(coverage(spark, news), ROSTER)
+        assert rows(spark.read.parquet(published[name])) == rows(alone)
+
+
 def test_the_store_cannot_be_mistaken_for_the_output(spark, awkward_dir):
     store = trial_store(Tables(spark, awkward_dir))
     with pytest.raises(FileExistsError, match="in use as news store"):
