op5 licence scan: search texts without lower-casing them whole

Symptom: Scanning for licences took 835 CPU seconds a GB, although it only looks for a short list of words.
Evidence: Both passes lower-cased every text character by character and looked up each of its words; each took 210 JVM CPU seconds on 0.51 GB.
Fix: Find template words and anchors with a case-insensitive pattern, and lay out word by word only the texts that hold an anchor. The index, scores and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 675 -> 315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5772 -> 1456 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 68 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 302 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,7 +6,8 @@ with postings: its rarest words and their distance from the anchor. The second p
 anchor in a text, intersects the postings with the text at those distances and verifies the key
 phrases. No notice is missed for the choice of anchors, since every match has to contain its own.
 
-Both passes run in the JVM, and only counts of template words are shuffled.
+Both passes run in the JVM, and only counts of template words are shuffled. They search a text as it
+stands; only one that holds an anchor is lower-cased and laid out word by word.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +26,9 @@ from pressgauge.functions.binding import let
 from pressgauge.llm.license_templates import TEMPLATES, Template
 from pressgauge.operators.skew import spare_name
 
-# After A-Z are lower-cased: runs of a-z, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII.
+_BREAKS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_BREAKS}]+"
 
 _INDEX = """map<string, array<struct<
     template: int, label: string, anchor: int, weight: double,
@@ -68,14 +71,18 @@ def scan_licenses(
         matches = F.filter(places, lambda place: place.score >= min_score)
         return F.struct(F.size(words).cast("long").alias("n_words"), matches.alias("licenses"))
 
+    n_words = F.regexp_count(_text(), F.lit(WORD)).cast("long")
+    no_places = F.struct(n_words.alias("n_words"), F.array().alias("licenses"))
+    has_anchor = _text().rlike(_any_word(filed))
     found = spare_name(docs, "found")
-    scanned = docs.withColumn(found, let(_words(), scan))
+    scanned = docs.withColumn(found, F.when(has_anchor, let(_words(), scan)).otherwise(no_places))
     return scanned.withColumns({c: F.col(found)[c] for c in ("n_words", "licenses")}).drop(found)
 
 
 def inverse_frequencies(docs: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
     """The smoothed inverse document frequency of each of the given words, over all documents."""
-    present = F.array_intersect(_words(), F.split(F.lit(" ".join(vocabulary)), " "))
+    spellings = F.array_distinct(F.regexp_extract_all(_text(), F.lit(_any_word(vocabulary)), 1))
+    present = F.array_distinct(F.transform(spellings, _lowered))
     # The empty word is added to every document, so its count is the number of documents.
     each = docs.select(F.explode(F.array_append(present, "")).alias("word"))
     counts = dict(each.groupBy("word").count().collect())
@@ -129,9 +136,33 @@ def _place(words: Column, at: Column, entry: Column, slack: int) -> Column:
     return F.when(F.forall(entry.phrases, is_there), place)
 
 
+def _text() -> Column:
+    """The text behind a space, so that every word follows a break. Null is read as empty."""
+    return F.concat(F.lit(" "), F.coalesce("text", F.lit("")))
+
+
+def _lowered(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def _words() -> Column:
-    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.regexp_extract_all(_lowered(_text()), F.lit(WORD), 0)
+
+
+def _any_word(words: Iterable[str]) -> str:
+    """A pattern for a break and then, as group 1, one of the words in any case of A-Z."""
+    whole = sorted({word for word in words if _words_of(word) == [word]})
+    return f"[{_BREAKS}](?i)({_one_of(whole)})(?![^{_BREAKS}])"
+
+
+def _one_of(words: list[str], depth: int = 3) -> str:
+    """The sorted words as alternatives, nested by their first letters so that few are tried."""
+    if len(words) < 2 or not depth:
+        return "|".join(words) if words else "(?!)"
+    return "|".join(
+        f"{first}(?:{_one_of([word[1:] for word in alike], depth - 1)})"
+        for first, alike in groupby(words, key=lambda word: word[:1])
+    )
 
 
 def _words_of(text: str) -> list[str]:

@@ -1,11 +1,12 @@
 """Licence places against a plain scan of the words, and notices with small changes."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from pressgauge.llm import queries
+from pressgauge.llm import licenses, queries
 from pressgauge.llm.license_templates import BASE_PHRASES, Template
 from pressgauge.llm.licenses import scan_licenses
 from tests.compare import assert_same_rows, records, rows, table_records
@@ -69,6 +70,27 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
     assert [p["label"] for p in gpl + two] == ["gpl-3", "lgpl-2.1", "all-rights-reserved"]
 
 
+def test_a_text_without_an_anchor_is_not_laid_out_word_by_word(spark, monkeypatch):
+    refusal = F.raise_error(F.concat(F.lit("split: "), "text")).cast("array<string>")
+    monkeypatch.setattr(licenses, "_words", lambda: refusal)
+    docs = documents(spark, ["Unreserved, reservedly: reservedé", "?!", "", None])
+    scanned = scan_licenses(docs.union(docs), [Template("own", "reserved")])
+    found = rows(scanned.select("doc_id", "n_words", F.size("licenses")))
+    assert found == sorted(2 * [(0, 3, 0), (1, 0, 0), (2, 0, 0), (3, 0, 0)])
+
+
+def test_words_count_once_per_document_and_only_a_to_z_have_cases(spark):
+    kelvin = "\N{KELVIN SIGN}"
+    texts = ["MIT mit Mit,mitten", "mi_MIT\nok", f"MİT o{kelvin} mit\xa0mi ÉTÉ", "éTé 😀", "", None]
+    expected = {"mi": 1, "mit": 2, "mitt": 0, "mitten": 1, "ok": 1, "été": 1, "😀": 1, "mi_mit": 0}
+    docs = documents(spark, texts)
+    assert licenses.inverse_frequencies(docs.union(docs), list(expected)) == {
+        word: 1 + math.log(13 / (1 + 2 * count)) for word, count in expected.items()
+    }
+    scanned = scan_licenses(docs, [Template("own", "OK"), Template("own", "été 😀")])
+    assert rows(scanned.select("doc_id", F.explode("licenses.start"))) == [(1, 2), (3, 0)]
+
+
 def test_no_documents_give_no_rows_and_a_foreign_key_phrase_is_refused(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
