@@ -81,12 +81,17 @@ def channel_matches(
     article's partners lie in two of them. A URL that is fetched for months, such as a live page,
     is thus spread over many tasks and compared only with its neighbours in time. Within a slot, its
     feed articles are dealt out to `salts` keys, and its API articles copied to each.
+
+    Titles are only tested for equality, so those copies and the state hold the first 128 bits of
+    a title's SHA-256 in its place. URLs are compared in full.
     """
     reach = hours * SECONDS_PER_HOUR
     slot = F.unix_seconds("fetched_at") / (2 * reach)
+    title_digest = F.substring(F.unhex(F.sha2("title", 256)), 1, 16)
 
     def side(articles: DataFrame, name: str, slots: list[Column], own_salts: Column) -> DataFrame:
-        watched = addressed(articles).withWatermark("fetched_at", disorder)
+        short = addressed(articles).withColumn("title", title_digest)
+        watched = short.withWatermark("fetched_at", disorder)
         return watched.select(
             *[F.col(c).alias(f"{name}_{c}") for c in ("seq", "url", "title", "fetched_at")],
             F.explode(F.array(*map(F.floor, slots))).alias(f"{name}_slot"),

@@ -161,6 +161,30 @@ def test_the_copies_of_a_hot_url_meet_in_several_tasks(spark, settings):
     assert len(tasks) == 40 * 40 and len(set(tasks)) > 1
 
 
+def test_long_titles_do_not_swell_the_rows_that_channel_matching_keeps(spark, landing):
+    title = "Orm " * 25_000
+    arrived = [{"url": "a", "title": title, "channel": name} for name in ("feed", "api")]
+    landing.land("raw_articles", arrived)
+    stream = landing.tables.stream("raw_articles")
+    feed, api = (stream.where(stream.channel == name) for name in ("feed", "api"))
+    query = articles.start_channel_matches(feed, api, landing.sink)
+    query.awaitTermination()
+    assert rows(articles.read_channel_matches(spark, landing.path)) == [(1, 2, "a", 0, True)]
+    assert query.lastProgress["stateOperators"][0]["memoryUsedBytes"] < len(title)
+
+
+def test_channel_matches_tell_odd_titles_apart_and_keep_repeated_rows(spark):
+    titles = [None, "", " ", "Orm", "orm", "Orm ", "é", "e\u0301", "x" * 500, "x" * 500 + "y"]
+    titled = [{"url": "a", "title": title} for title in titles]
+    arrived = frame(spark, "raw_articles", [*titled, {"url": None}, {"url": ""}])
+    expected = [
+        (feed_seq, api_seq, "a", 0, None if None in (feed, api) else feed == api)
+        for feed_seq, feed in enumerate(titles, start=1)
+        for api_seq, api in enumerate(titles, start=1)
+    ]
+    assert_same_rows(rows(articles.channel_matches(arrived, arrived.union(arrived))), 2 * expected)
+
+
 def test_outages_ignore_payloads_that_land_again_later(spark, awkward_dir, landing):
     def drain():
         payloads = landing.tables.stream("feed_payloads")
