op5 licence scan: rule out template words by their first letter

Symptom: Scanning for licences took 507 CPU seconds a GB on 0.10 GB of documents.
Evidence: Counting template words was the dearer pass, at 29 and 26 JVM CPU seconds in two runs; its pattern tried every initial in turn at each word of a text.
Fix: Put the initials in groups of five behind a look at the first letter, so that most alternatives are skipped. The same words match.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 675 -> 315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5772 -> 1456 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 68 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 302 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -152,7 +152,18 @@ def _words() -> Column:
 def _any_word(words: Iterable[str]) -> str:
     """A pattern for a break and then, as group 1, one of the words in any case of A-Z."""
     whole = sorted({word for word in words if _words_of(word) == [word]})
-    return f"[{_BREAKS}](?i)({_one_of(whole)})(?![^{_BREAKS}])"
+    return f"[{_BREAKS}](?i)({_by_initials(whole)})(?![^{_BREAKS}])"
+
+
+def _by_initials(words: list[str], per_group: int = 5) -> str:
+    """`_one_of` the sorted words, in groups that one look at the first letter can rule out.
+
+    Alternatives are tried in turn, so groups of about the alphabet's square root take fewest tries.
+    """
+    initials = "".join(sorted({word[0] for word in words}))
+    groups = [initials[at : at + per_group] for at in range(0, len(initials), per_group)]
+    guarded = [f"(?=[{g}])(?:{_one_of([word for word in words if word[0] in g])})" for g in groups]
+    return "|".join(guarded) or "(?!)"
 
 
 def _one_of(words: list[str], depth: int = 3) -> str:

@@ -91,6 +91,16 @@ def test_words_count_once_per_document_and_only_a_to_z_have_cases(spark):
     assert rows(scanned.select("doc_id", F.explode("licenses.start"))) == [(1, 2), (3, 0)]
 
 
+def test_words_are_looked_up_in_groups_of_initials_and_none_is_missed(spark):
+    words = [f"{initial}x" for initial in "09abcdefghijklmnopqrstuvwxyzé😀"]
+    docs = documents(spark, [" ".join(words), ",".join(words).upper(), "", None])
+    assert licenses.inverse_frequencies(docs.union(docs), words) == {
+        word: 1 + math.log(9 / (3 if word == "éx" else 5)) for word in words
+    }
+    assert licenses.inverse_frequencies(docs, []) == {}
+    assert "(?=[abcde])" in plan_of(scan_licenses(docs, [Template(w, w) for w in words[2:9]]))
+
+
 def test_no_documents_give_no_rows_and_a_foreign_key_phrase_is_refused(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
